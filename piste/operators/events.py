@@ -43,12 +43,12 @@ FROM acc_line l JOIN acc_rental r USING (rental_id)
 """
 
 
-def log_events(t: Tables) -> DataFrame:
+def log_events(t: Tables, rentals: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
     """All audit events without ids: ``time_stamp, rental_id, event_type, equipment_id``."""
-    rentals = accepted_rentals(t)
+    rentals = accepted_rentals(t) if rentals is None else rentals
     derived = rental_events(t, rentals).withColumn("equipment_id", F.lit(None).cast("bigint"))
     recorded = recorded_events(t, rentals).withColumn("equipment_id", F.lit(None).cast("bigint"))
-    return derived.unionByName(payment_events(t, rentals)).unionByName(recorded)
+    return derived.unionByName(payment_events(t, rentals, lines)).unionByName(recorded)
 
 
 def _type_rank(col):
@@ -58,23 +58,33 @@ def _type_rank(col):
     return expr
 
 
-def event_log(t: Tables, out_path: str | None = None) -> DataFrame:
-    """The audit log with ids 1, 2, 3 ... in event order; optionally written.
+def event_log(
+    t: Tables,
+    out_path: str | None = None,
+    rentals: DataFrame | None = None,
+    lines: DataFrame | None = None,
+    after: int = 0,
+) -> DataFrame:
+    """The audit log with ids ``after + 1, after + 2, ...`` in event order; optionally written.
 
     Order: time stamp, then RENTAL, PAYMENT, RETURN, then rental (NULL first),
     then the item of a derived PAYMENT event.
     """
-    events = log_events(t)
+    log = number_events(log_events(t, rentals, lines), after)
+    if out_path is not None:
+        log.write.mode("overwrite").parquet(out_path)
+    return log
+
+
+def number_events(events: DataFrame, after: int = 0) -> DataFrame:
+    """Give events log ids ``after + 1, ...`` in event order."""
     order = [
         F.col("time_stamp").asc(),
         _type_rank(F.col("event_type")).asc(),
         F.col("rental_id").asc_nulls_first(),
         F.col("equipment_id").asc_nulls_first(),
     ]
-    log = assign_ids(events, order, "log_id").select("log_id", "time_stamp", "rental_id", "event_type")
-    if out_path is not None:
-        log.write.mode("overwrite").parquet(out_path)
-    return log
+    return assign_ids(events, order, "log_id", after).select("log_id", "time_stamp", "rental_id", "event_type")
 
 
 EVENT_LOG_SQL = ACCEPTED_SQL + """
@@ -95,3 +105,5 @@ SELECT row_number() OVER (ORDER BY time_stamp,
        time_stamp, rental_id, event_type
 FROM ev
 """
+
+STREAM_EVENT_LOG_SQL = f"SELECT time_stamp, rental_id, event_type FROM ({EVENT_LOG_SQL})"

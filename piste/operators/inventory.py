@@ -55,13 +55,15 @@ GROUP BY 1 HAVING sum(l.quantity) > 0
 """
 
 
-def stock_levels(t: Tables, as_of: str | None = None) -> DataFrame:
+def stock_levels(
+    t: Tables, as_of: str | None = None, rentals: DataFrame | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """Opening stock, units rented, units returned and stock, per gear row.
 
     With ``as_of`` only lines inserted and returns recorded at or before it count.
     """
-    rentals = accepted_rentals(t)
-    lines = accepted_lines(t, rentals)
+    rentals = accepted_rentals(t) if rentals is None else rentals
+    lines = accepted_lines(t, rentals) if lines is None else lines
     returns = valid_returns(t, rentals)
     if as_of is not None:
         cut = F.lit(as_of).cast("timestamp_ntz")

@@ -242,3 +242,20 @@ SELECT g.equipment_id, g.category, g.brand, g.size, coalesce(c.price_per_day, g.
        g.stock, c.changed_at AS last_changed_at
 FROM gear g LEFT JOIN c ON c.equipment_id = g.equipment_id AND c.rn = 1
 """
+
+
+def _merge_duplicate_renters_sql() -> str:
+    from piste.operators.quality import DUPLICATE_EMAILS_SQL
+
+    return f"""
+WITH d AS ({DUPLICATE_EMAILS_SQL}),
+s AS (SELECT email_key, min(customer_id) AS new_customer_id FROM d GROUP BY 1),
+m AS (SELECT DISTINCT d.customer_id AS old_customer_id, s.new_customer_id
+      FROM d JOIN s USING (email_key) WHERE d.customer_id <> s.new_customer_id),
+r AS (SELECT customer_id, count(*) AS n FROM (SELECT DISTINCT * FROM rental) GROUP BY 1)
+SELECT m.old_customer_id, m.new_customer_id, coalesce(r.n, 0) AS rentals_moved
+FROM m LEFT JOIN r ON r.customer_id = m.old_customer_id
+"""
+
+
+MERGE_DUPLICATE_RENTERS_SQL = _merge_duplicate_renters_sql()

@@ -97,6 +97,10 @@ SELECT shop_id, shop_name, ratings, average_rating,
 FROM ranked
 """
 
+STORE_RATINGS_SQL = _STORE_RATINGS_SQL + """
+SELECT shop_id, shop_name, ratings, average_rating FROM ranked
+"""
+
 BEST_RATED_STORE_SQL = _STORE_RATINGS_SQL + """
 SELECT shop_id, shop_name, average_rating FROM ranked
 ORDER BY average_rating DESC NULLS LAST, shop_id LIMIT 1
@@ -167,9 +171,10 @@ FROM s
 """
 
 
-def store_revenue(t: Tables, seasons: int = 2) -> DataFrame:
+def store_revenue(t: Tables, seasons: int = 2, payments: DataFrame | None = None) -> DataFrame:
     """Per store with payments: revenue, paid rentals, cost and profit over ``seasons`` seasons."""
-    per_store = paid_rentals(t).join(store_of_employee(t), "employee_id").groupBy("shop_id").agg(
+    payments = paid_rentals(t) if payments is None else payments
+    per_store = payments.join(store_of_employee(t), "employee_id").groupBy("shop_id").agg(
         F.sum("amount").cast(MONEY_TOTAL).alias("revenue"), F.count(F.lit(1)).alias("paid_rentals")
     )
     profit = (F.col("revenue") - F.col("maintenance_cost") * F.lit(seasons)).cast(MONEY_TOTAL)
@@ -178,8 +183,8 @@ def store_revenue(t: Tables, seasons: int = 2) -> DataFrame:
     )
 
 
-def store_profit_ranking(t: Tables, seasons: int = 2) -> DataFrame:
-    return store_revenue(t, seasons).withColumn(
+def store_profit_ranking(t: Tables, seasons: int = 2, payments: DataFrame | None = None) -> DataFrame:
+    return store_revenue(t, seasons, payments).withColumn(
         "rank", _rank([F.desc_nulls_last("total_revenue"), F.asc("shop_id")])
     )
 
@@ -274,9 +279,9 @@ GROUP BY 1, 2
 """
 
 
-def monthly_revenue(t: Tables) -> DataFrame:
+def monthly_revenue(t: Tables, payments: DataFrame | None = None) -> DataFrame:
     return (
-        paid_rentals(t)
+        (paid_rentals(t) if payments is None else payments)
         .groupBy(F.trunc(F.col("start_date"), "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("paid_rentals"), F.sum("amount").cast(MONEY_TOTAL).alias("revenue"))
     )
