@@ -1,15 +1,12 @@
 """Scalar column functions.
 
 All are built-in Spark expressions, so they stay inside whole-stage code
-generation, except ``fold_text``: Spark has no Unicode normalisation function,
-so accent folding is an Arrow-batched pandas UDF.
+generation. Accent folding, which Spark has no function for, is in
+``piste.functions.text``.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,17 +52,3 @@ def season_of(day: Column) -> Column:
         cond = day.between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
         expr = F.when(cond, F.lit(season)) if expr is None else expr.when(cond, F.lit(season))
     return expr.cast("int")
-
-
-def _fold(value: str | None) -> str | None:
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", value)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return stripped.lower().rstrip(" ")
-
-
-@F.pandas_udf(T.StringType())
-def fold_text(values: pd.Series) -> pd.Series:
-    """Canonical decomposition, combining marks removed, lower case, trailing blanks removed."""
-    return values.map(_fold, na_action="ignore")

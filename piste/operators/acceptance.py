@@ -210,14 +210,14 @@ FROM flagged
 def quarantine_rental_lines(t: Tables, out_dir: str | None = None) -> DataFrame:
     """Every input line with its status; optionally writes the two tables.
 
-    With ``out_dir`` the accepted lines go to ``<out_dir>/accepted_lines`` and
-    the rejected ones, with their reason, to ``<out_dir>/quarantined_lines``.
-    Both are replaced on a rerun.
+    With ``out_dir`` the lines are written once, split by outcome into
+    ``<out_dir>/lines/outcome=accepted`` (the accepted lines table) and
+    ``<out_dir>/lines/outcome=quarantined`` (rejected lines with their
+    reason), and the result is read back from them. A rerun replaces both.
     """
     status = line_status(t)
-    if out_dir is not None:
-        status.where(F.col("status") == ACCEPTED).drop("status").write.mode("overwrite").parquet(
-            f"{out_dir}/accepted_lines"
-        )
-        status.where(F.col("status") != ACCEPTED).write.mode("overwrite").parquet(f"{out_dir}/quarantined_lines")
-    return status
+    if out_dir is None:
+        return status
+    outcome = F.when(F.col("status") == ACCEPTED, F.lit("accepted")).otherwise(F.lit("quarantined"))
+    status.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/lines")
+    return t.spark.read.parquet(f"{out_dir}/lines").select(*LINE_COLUMNS, "status")

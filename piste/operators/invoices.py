@@ -30,13 +30,18 @@ def _only(t: Tables, rental_id: int | None) -> Tables:
 
 def invoice_header(t: Tables, rental_id: int | None = None) -> DataFrame:
     t = _only(t, rental_id)
+    payments = paid_rentals(t)
+    if rental_id is not None:
+        # One booking has at most one payment row: broadcasting it lets the
+        # customer table be scanned in place instead of shuffled.
+        payments = F.broadcast(payments)
     renters = t.renter.dropDuplicates(["customer_id"]).select(
         "customer_id",
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
         F.col("email").alias("customer_email"),
         F.col("phone_number").alias("customer_phone"),
     )
-    return paid_rentals(t).join(renters, "customer_id").select(
+    return payments.join(renters, "customer_id").select(
         "rental_id",
         "customer_name",
         "customer_email",

@@ -242,6 +242,8 @@ def validate_tables(t: Tables, out_path: str | None = None) -> DataFrame:
     failing = failing_rows(t)
     if out_path is not None:
         failing.write.mode("overwrite").parquet(out_path)
+        # Count from the written rows instead of running the checks again.
+        failing = t.spark.read.parquet(out_path)
     return failing.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 

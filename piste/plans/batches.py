@@ -25,16 +25,33 @@ from piste.sources.tables import Tables
 LINE_KEY = ["rental_id", "equipment_id"]
 
 
+def booking_arrival(t: Tables) -> DataFrame:
+    """Each rental row with ``_arrival``: the day it was booked, as far as the tables tell.
+
+    Bookings carry no creation time, and lines are often entered before the
+    start date, so a booking counts as arrived on its start date or on the
+    day of its first line, whichever is earlier.
+    """
+    first_line = t.rental_line.groupBy("rental_id").agg(F.to_date(F.min("inserted_at")).alias("_first_line"))
+    return t.rental.join(first_line, "rental_id", "left").select(
+        *t.rental.columns, F.least(F.col("start_date"), F.col("_first_line")).alias("_arrival")
+    )
+
+
 def split_window(t: Tables, start: str, end: str) -> tuple[Tables, Tables]:
     """(state, batch): activity before ``start``, and activity in ``[start, end)``."""
     s_day, e_day = F.lit(start).cast("date"), F.lit(end).cast("date")
     s_ts, e_ts = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    day, ins, ts = F.col("start_date"), F.col("inserted_at"), F.col("time_stamp")
+    day, ins, ts = F.col("_arrival"), F.col("inserted_at"), F.col("time_stamp")
+    booked = booking_arrival(t)
+    columns = t.rental.columns
     state = t.replace(
-        rental=t.rental.where(day < s_day), rental_line=t.rental_line.where(ins < s_ts), return_log=t.return_log.where(ts < s_ts)
+        rental=booked.where(day < s_day).select(*columns),
+        rental_line=t.rental_line.where(ins < s_ts),
+        return_log=t.return_log.where(ts < s_ts),
     )
     batch = t.replace(
-        rental=t.rental.where((day >= s_day) & (day < e_day)),
+        rental=booked.where((day >= s_day) & (day < e_day)).select(*columns),
         rental_line=t.rental_line.where((ins >= s_ts) & (ins < e_ts)),
         return_log=t.return_log.where((ts >= s_ts) & (ts < e_ts)),
     )
@@ -156,3 +173,59 @@ def _write_accepted(t: Tables, state: Tables, batch: Tables, out_dir: str) -> No
     )
     prior_events = log_events(state).count()
     number_events(events, prior_events).write.mode("overwrite").parquet(os.path.join(out_dir, "log_append"))
+
+
+ACTIVITY = ("rental", "rental_line", "return_log")
+
+
+def day_boundaries(first_day: str, days: int) -> list[str]:
+    """``days + 1`` consecutive dates starting at ``first_day``: the edges of daily batches."""
+    import datetime as dt
+
+    start = dt.date.fromisoformat(first_day)
+    return [(start + dt.timedelta(days=i)).isoformat() for i in range(days + 1)]
+
+
+def apply_batches_in_sequence(t: Tables, boundaries: list[str], out_dir: str) -> DataFrame:
+    """Apply the batches between consecutive ``boundaries`` in order.
+
+    The starting state is all activity before the first boundary. Each batch
+    is checked against the state left by the batches accepted before it; an
+    accepted batch's rows are appended under ``<out_dir>/accepted`` and join
+    the state, a rejected batch changes nothing. Returns one row per batch:
+    ``batch_start, batch_end, accepted, violations, rentals, lines, returns``.
+    """
+    spark = t.spark
+    state, _ = split_window(t, boundaries[0], boundaries[0])
+    accepted_root = os.path.join(out_dir, "accepted")
+    rows = []
+    for i, (start, end) in enumerate(zip(boundaries, boundaries[1:])):
+        _, batch = split_window(t, start, end)
+        checks = batch_violations(state, batch)
+        counts = checks.unionByName(
+            _count(batch.rental, "rentals")
+            .unionByName(_count(batch.rental_line, "lines"))
+            .unionByName(_count(batch.return_log, "returns"))
+        )
+        sizes = {r.rule: r.violations for r in counts.collect()}
+        total = sum(v for k, v in sizes.items() if k not in ("rentals", "lines", "returns"))
+        accepted = total == 0
+        rows.append((start, end, accepted, total, sizes["rentals"], sizes["lines"], sizes["returns"]))
+        if accepted:
+            for name in ACTIVITY:
+                getattr(batch, name).write.mode("overwrite").parquet(os.path.join(accepted_root, name, f"batch={i}"))
+            state = state.replace(
+                **{
+                    name: getattr(state, name).unionByName(
+                        spark.read.parquet(os.path.join(accepted_root, name, f"batch={i}"))
+                    )
+                    for name in ACTIVITY
+                }
+            )
+    schema = (
+        "batch_start string, batch_end string, accepted boolean, violations bigint, "
+        "rentals bigint, lines bigint, returns bigint"
+    )
+    return spark.createDataFrame(rows, schema).select(
+        F.col("batch_start").cast("date"), F.col("batch_end").cast("date"), "accepted", "violations", "rentals", "lines", "returns"
+    )

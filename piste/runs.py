@@ -40,6 +40,8 @@ INVOICE_RENTAL_ID = 42
 UPSERT_CUTOFF = "2024-03-01 00:00:00"
 TOP_ITEMS_K = 5
 BATCH_WINDOW = ("2024-02-01", "2024-02-08")
+SEQUENCE_FIRST_DAY = "2024-02-01"
+SEQUENCE_DAYS = 14
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -365,6 +367,12 @@ def apply_rental_batch(spark: SparkSession, folder: str) -> DataFrame:
     return batches.apply_rental_batch(load_tables(spark, folder), start, end, run_folder(spark, "batch"))
 
 
+def apply_batches_in_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    edges = batches.day_boundaries(SEQUENCE_FIRST_DAY, SEQUENCE_DAYS)
+    return batches.apply_batches_in_sequence(t, edges, run_folder(spark, "sequence"))
+
+
 # Streams: each runs until its input is drained and returns the kept result.
 
 
