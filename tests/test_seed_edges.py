@@ -204,3 +204,22 @@ def test_price_change_reprices_only_touched_bookings(spark):
     # Rentals whose last line came after the change pay 30.00 a day for item 11.
     assert repriced[29] == D("660.00") + D("10") * 2 * 3
     assert repriced[1] == D("530.00")
+
+
+def test_batches_in_sequence_see_only_accepted_state(spark, scratch_dir):
+    day = dt.date
+    t = _with(
+        spark,
+        rental=[(70, 2, day(2025, 1, 10), day(2025, 1, 13), 3), (71, 3, day(2025, 1, 11), day(2025, 1, 12), 3),
+                (72, 4, day(2025, 1, 12), day(2025, 1, 14), 3)],
+        rental_line=[(70, 11, 1, dt.datetime(2025, 1, 10, 10)), (71, 12, None, dt.datetime(2025, 1, 11, 10)),
+                     (71, 13, 1, dt.datetime(2025, 1, 12, 9)), (72, 14, 1, dt.datetime(2025, 1, 12, 10))],
+        return_log=[(dt.datetime(2025, 1, 13, 17), 70, "RETURN")],
+    )
+    edges = batches.day_boundaries("2025-01-10", 4)
+    rows = batches.apply_batches_in_sequence(t, edges, scratch_dir).orderBy("batch_start").collect()
+    # Day 2 has a line without quantity; day 3 adds a line to the rejected booking 71.
+    assert [r.accepted for r in rows] == [True, False, False, True]
+    assert [r.violations > 0 for r in rows] == [False, True, True, False]
+    kept = spark.read.parquet(f"{scratch_dir}/accepted/rental").select("rental_id").collect()
+    assert sorted(r.rental_id for r in kept) == [70]
