@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: exact decimal and date semantics, a fixed time
@@ -31,8 +33,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Reads ``spark.checkpoint.dir`` from the session and installs it on the
-    SparkContext. Jobs that must cut lineage call this; without a configured
-    folder they stop with an error instead of writing to a machine-local path.
+    SparkContext. Jobs that must cut lineage call this. On a cluster, a
+    missing setting is an error rather than a fall-back to a folder on one
+    machine; a local-mode session, whose executors share the driver's disk,
+    gets a fresh scratch folder instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,8 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="piste-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

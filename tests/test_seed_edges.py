@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from piste.operators import acceptance, billing, events, inventory, invoices, maintenance, quality, reports, returns
 from piste.plans import batches
+from piste.schema import SCHEMAS
 from seed import seed_rows, seed_tables
 
 D = Decimal
@@ -223,3 +224,32 @@ def test_batches_in_sequence_see_only_accepted_state(spark, scratch_dir):
     assert [r.violations > 0 for r in rows] == [False, True, True, False]
     kept = spark.read.parquet(f"{scratch_dir}/accepted/rental").select("rental_id").collect()
     assert sorted(r.rental_id for r in kept) == [70]
+
+
+def test_key_change_follows_references_but_not_manager_links(spark):
+    rows = seed_rows()
+    rows["shop"] = [(1, "Store 1", 1, 6000)] + rows["shop"][1:]
+    t = seed_tables(spark, rows)
+    mapping = spark.createDataFrame([(1, 101)], "old bigint, new bigint")
+    changed = maintenance.cascade_key_update(t, "staff", mapping)
+    staff_ids = {r.employee_id for r in changed.staff.collect()}
+    assert 101 in staff_ids and 1 not in staff_ids
+    # manager_id is not a declared reference, so it keeps the old value in both tables.
+    assert {r.manager_id for r in changed.staff.where("shop_id = 1").collect()} == {None, 1}
+    assert changed.shop.where("shop_id = 1").collect()[0].manager_id == 1
+    assert changed.rental.where("employee_id = 1").count() == 0
+    assert changed.rating.where("employee_id = 101").count() == t.rating.where("employee_id = 1").count()
+
+
+def test_update_delete_and_replace(spark):
+    t = seed_tables(spark)
+    shops = maintenance.update_where(t.shop, F.col("shop_id") == 2, {"manager_id": F.lit(5).cast("bigint")})
+    assert {r.shop_id: r.manager_id for r in shops.collect()} == {1: None, 2: 5, 3: None}
+    kept = maintenance.delete_where(t.rating, F.col("rating") < 4)
+    assert kept.count() == t.rating.where("rating >= 4").count()
+    nulls = spark.createDataFrame([(1, None)], "id bigint, v bigint")
+    assert maintenance.delete_where(nulls, F.col("v") > 0).count() == 1
+    new_rows = spark.createDataFrame([(2, 11, 5, dt.datetime(2023, 1, 1))], SCHEMAS["rental_line"])
+    replaced = maintenance.replace_by_key(t.rental_line, new_rows, ["rental_id"])
+    assert [tuple(r)[:3] for r in replaced.where("rental_id = 2").collect()] == [(2, 11, 5)]
+    assert replaced.count() == t.rental_line.count() - 2 + 1
