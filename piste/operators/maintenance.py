@@ -25,6 +25,24 @@ def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) ->
     return df.withColumns({c: F.when(cond, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
+def update_join(target: DataFrame, source: DataFrame, keys: list[str], assignments: dict[str, Column]) -> DataFrame:
+    """Set target columns from ``source`` rows with the same key; unmatched rows stay as they are.
+
+    ``source`` holds one row per key (reduce it first, for example with a
+    ``groupBy``); ``assignments`` are expressions over its columns.
+    """
+    values = source.select(*keys, *[expr.alias(f"_new_{c}") for c, expr in assignments.items()]).withColumn(
+        "_matched", F.lit(True)
+    )
+    joined = target.join(values, keys, "left")
+    return joined.select(
+        *[
+            F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
+            for c in target.columns
+        ]
+    )
+
+
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     """Remove rows where ``cond`` is true; a NULL condition keeps the row."""
     return df.where(~F.coalesce(cond, F.lit(False)))

@@ -167,3 +167,8 @@ SEASONS: dict[int, tuple[str, str]] = {
 
 # Rating scores allowed.
 RATING_RANGE = (0, 5)
+
+# Column defaults for rows that omit a column; every other column defaults to NULL.
+DEFAULTS: dict[tuple[str, str], object] = {
+    ("staff", "employee_id"): 0,
+}

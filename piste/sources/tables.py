@@ -64,3 +64,35 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def apply_defaults(rows: DataFrame, name: str) -> DataFrame:
+    """Rows of table ``name`` with every omitted column filled by its default.
+
+    Columns may come in any order; omitted ones take the declared default (or
+    NULL), while a NULL given explicitly stays NULL. The result has the
+    declared column order and types.
+    """
+    from pyspark.sql import functions as F
+
+    from piste.schema import DEFAULTS
+
+    present = set(rows.columns)
+    columns = []
+    for field in SCHEMAS[name].fields:
+        if field.name in present:
+            columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            columns.append(F.lit(DEFAULTS.get((name, field.name))).cast(field.dataType).alias(field.name))
+    return rows.select(*columns)
+
+
+def append_rows(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The table with ``rows`` added; ``rows`` may list its columns in any order or omit some."""
+    return table.unionByName(apply_defaults(rows, name))
+
+
+def register_views(t: Tables, prefix: str = "") -> None:
+    """Name each table as a temporary view, ``<prefix><table>``, for Spark SQL."""
+    for name, df in t.items():
+        df.createOrReplaceTempView(f"{prefix}{name}")

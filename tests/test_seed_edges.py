@@ -253,3 +253,24 @@ def test_update_delete_and_replace(spark):
     replaced = maintenance.replace_by_key(t.rental_line, new_rows, ["rental_id"])
     assert [tuple(r)[:3] for r in replaced.where("rental_id = 2").collect()] == [(2, 11, 5)]
     assert replaced.count() == t.rental_line.count() - 2 + 1
+
+
+def test_append_rows_fills_omitted_columns_only(spark):
+    from piste.sources.tables import append_rows, register_views
+
+    t = seed_tables(spark)
+    # Columns in another order; manager_id omitted, shop_id given as NULL.
+    rows = spark.createDataFrame([("Ines", "Costa", None)], "first_name string, last_name string, shop_id bigint")
+    staff = append_rows(t.staff, rows, "staff")
+    added = staff.where("first_name = 'Ines'").collect()[0]
+    assert (added.employee_id, added.manager_id, added.shop_id) == (0, None, None)
+    register_views(t.replace(staff=staff), prefix="shop_")
+    assert spark.sql("SELECT count(*) AS n FROM shop_staff").collect()[0].n == 13
+
+
+def test_update_join_sets_matched_rows(spark):
+    t = seed_tables(spark)
+    stock = spark.createDataFrame([(11, 99)], "equipment_id bigint, new_stock bigint")
+    gear = maintenance.update_join(t.gear, stock, ["equipment_id"], {"stock": F.col("new_stock")})
+    got = {r.equipment_id: r.stock for r in gear.collect()}
+    assert got[11] == 99 and got[12] == 20 and gear.columns == t.gear.columns
