@@ -7,12 +7,12 @@ Two patterns are used:
   de-duplication plus a streaming aggregation for store ratings. State lives
   in the checkpoint's state store; the file sink and the checkpoint together
   make a restart lose and repeat nothing.
-* ``foreachBatch`` with keyed batch logs where a late row can revise an
+* Per-key state (``applyInPandasWithState``) where a late row can revise an
   earlier result (an earlier-inserted copy of a line replaces the accepted
   one; a line inserted before a return but arriving after it is put back by
-  that return). Each micro-batch stores its rows, recomputes the batch job
-  for the keys it touched only, and writes them under its batch id, so a
-  replayed batch overwrites its own output.
+  that return). Each key's rows live in the state store; a micro-batch
+  recomputes the result of the keys it touched only and writes it under
+  its batch id, so a replayed batch overwrites its own output.
 
 Every job takes a ``Tables`` bundle for its static tables, the folder its
 streams read from, an output folder and a checkpoint folder, and returns the
@@ -22,6 +22,7 @@ started ``StreamingQuery``; ``drain`` runs one until the input is used up.
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +32,16 @@ from piste.functions import enum_key, midnight
 from piste.operators.acceptance import (
     ACCEPTED,
     LINE_COLUMNS,
+    NULL_QUANTITY,
+    UNKNOWN_ITEM,
+    UNKNOWN_RENTAL,
     accepted_rentals,
-    line_status,
     priced_gear,
 )
-from piste.operators.billing import paid_rentals
-from piste.operators.inventory import stock_levels
-from piste.operators.reports import season_revenue_change, store_of_employee
-from piste.schema import EVENT_TYPES, RATING_RANGE, SCHEMAS
+from piste.operators.reports import store_of_employee
+from piste.schema import EVENT_TYPES, MONEY_TOTAL, RATING_RANGE, SCHEMAS, SEASONS
 from piste.sources.tables import Tables
+from piste.streaming import state
 from piste.streaming.store import BatchLog
 
 
@@ -75,14 +77,18 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 # Payments and season revenue
 
 
-def _payments_batch(t: Tables, lines_log: BatchLog, payments_log: BatchLog, batch: DataFrame, batch_id: int):
-    spark = batch.sparkSession
-    lines_log.write(batch.select(*LINE_COLUMNS), batch_id)
-    touched = batch.select("rental_id").distinct()
-    stored = lines_log.read(spark).drop("batch_id").join(touched, "rental_id", "left_semi")
-    scoped = t.replace(rental=t.rental.join(touched, "rental_id", "left_semi"), rental_line=stored)
-    payments = paid_rentals(scoped).select("rental_id", "payment_date", "amount", "start_date")
-    payments_log.write(payments, batch_id)
+def _repriced_payments(t: Tables, source: str, max_files) -> DataFrame:
+    """Stream of repriced bookings: one row per booking touched in a micro-batch."""
+    rentals = accepted_rentals(t).select("rental_id", "start_date", "return_date")
+    lines = (
+        table_stream(t.spark, source, "rental_line", max_files)
+        .where(F.col("quantity").isNotNull())
+        .join(priced_gear(t), "equipment_id")
+        .join(rentals, "rental_id")
+    )
+    return lines.groupBy("rental_id").applyInPandasWithState(
+        state.reprice_rental, state.REPRICE_OUTPUT, state.REPRICE_STATE, "update", "NoTimeout"
+    )
 
 
 def current_payments(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -96,37 +102,80 @@ def current_payments(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_payments(
     t: Tables, source: str, out_dir: str, checkpoint: str, max_files_per_trigger=None, available_now=True
 ) -> StreamingQuery:
-    """Reprice each booking as its lines arrive; the payment table is ``current_payments``."""
-    lines_log = BatchLog(os.path.join(out_dir, "_lines"))
+    """Reprice each booking as its lines arrive; the payment table is ``current_payments``.
+
+    Each booking's accepted lines live in the state store; a micro-batch
+    writes the new payments of the bookings it touched under its batch id.
+    """
     payments_log = BatchLog(os.path.join(out_dir, "payments"))
-    stream = table_stream(t.spark, source, "rental_line", max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, i: _payments_batch(t, lines_log, payments_log, df, i))
+    repriced = _repriced_payments(t, source, max_files_per_trigger)
+    writer = repriced.writeStream.outputMode("update").foreachBatch(
+        lambda df, i: payments_log.write(df.select("rental_id", "payment_date", "amount"), i)
+    )
     return _start(writer, checkpoint, available_now)
 
 
+SEASON_TOTALS = "season_1 decimal(20,2), season_2 decimal(20,2), in_range bigint"
+
+
+def _zero_totals(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([(Decimal(0), Decimal(0), 0)], SEASON_TOTALS)
+
+
 def stream_season_revenue(
     t: Tables, source: str, out_dir: str, checkpoint: str, max_files_per_trigger=None, available_now=True
 ) -> StreamingQuery:
     """Keep the two seasons' revenue and their change current as lines arrive.
 
-    Each micro-batch reprices the bookings it touched (as ``stream_payments``)
-    and rewrites the one-row result from the current payments.
+    Each repriced booking contributes its new amount less its previous one to
+    its season; the running totals (one row) are written per batch id, from
+    the previous batch's totals, so a replay recomputes the same row.
     """
-    lines_log = BatchLog(os.path.join(out_dir, "_lines"))
-    payments_log = BatchLog(os.path.join(out_dir, "payments"))
+    totals_log = BatchLog(os.path.join(out_dir, "season_totals"))
+    (a1, b1), (a2, b2) = SEASONS[1], SEASONS[2]
+    day = F.col("start_date")
+
+    def between(lo, hi):
+        return day.between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
 
     def each(df: DataFrame, batch_id: int) -> None:
-        _payments_batch(t, lines_log, payments_log, df, batch_id)
-        season_revenue_change(t, current_payments(df.sparkSession, out_dir)).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "season_revenue")
+        spark = df.sparkSession
+        change = F.col("amount") - F.coalesce(F.col("previous_amount"), F.lit(0))
+        deltas = df.agg(
+            F.coalesce(F.sum(F.when(between(a1, b1), change)), F.lit(0)).alias("d1"),
+            F.coalesce(F.sum(F.when(between(a2, b2), change)), F.lit(0)).alias("d2"),
+            F.count(F.when(between(a1, b2) & F.col("previous_amount").isNull(), F.lit(1))).alias("dn"),
         )
+        previous = totals_log.latest_before(spark, batch_id)
+        if previous is None:
+            previous = _zero_totals(spark)
+        d = deltas.first()
+        totals = previous.select(
+            (F.col("season_1") + F.lit(d["d1"])).cast(MONEY_TOTAL).alias("season_1"),
+            (F.col("season_2") + F.lit(d["d2"])).cast(MONEY_TOTAL).alias("season_2"),
+            (F.col("in_range") + F.lit(d["dn"])).alias("in_range"),
+        )
+        totals_log.write(totals, batch_id)
 
-    stream = table_stream(t.spark, source, "rental_line", max_files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(each), checkpoint, available_now)
+    repriced = _repriced_payments(t, source, max_files_per_trigger)
+    return _start(repriced.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
 
 
 def current_season_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "season_revenue"))
+    """The one-row season comparison from the latest running totals."""
+    log = BatchLog(os.path.join(out_dir, "season_totals"))
+    ids = log.batch_ids(spark)
+    if ids:
+        totals = log.read_batch(spark, ids[-1])
+    else:
+        totals = _zero_totals(spark)
+    some = F.col("in_range") > 0
+    s1 = F.when(some, F.col("season_1")).cast(MONEY_TOTAL)
+    s2 = F.when(some, F.col("season_2")).cast(MONEY_TOTAL)
+    change = F.when(some & (F.col("season_1") != 0), F.round((F.col("season_2") - F.col("season_1")) * F.lit(100) / F.col("season_1"), 2))
+    return totals.select(
+        s1.alias("season_1_revenue"), s2.alias("season_2_revenue"), change.cast(MONEY_TOTAL).alias("percentage_increase")
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -140,25 +189,35 @@ def stream_quarantine_lines(
 ) -> StreamingQuery:
     """Validate lines as they arrive; accepted and quarantined rows go to two folders.
 
-    A micro-batch re-decides every stored row of the (rental, item) keys it
-    touched, so a late but earlier-inserted copy takes over acceptance.
+    The per-row rules come from stream-static joins. The rows of each
+    (booking, item) key live in the state store, so a late but
+    earlier-inserted copy takes over acceptance and the key's rows are
+    rewritten with their new statuses.
     """
-    lines_log = BatchLog(os.path.join(out_dir, "_lines"))
     status_log = BatchLog(os.path.join(out_dir, "lines"))
-    rentals = accepted_rentals(t)
+    known_rental = accepted_rentals(t).select("rental_id", F.lit(True).alias("_rental_ok"))
+    known_item = priced_gear(t).select("equipment_id", F.lit(True).alias("_item_ok"))
+    flagged = (
+        table_stream(t.spark, source, "rental_line", max_files_per_trigger)
+        .join(known_rental, "rental_id", "left")
+        .join(known_item, "equipment_id", "left")
+        .select(
+            *LINE_COLUMNS,
+            F.when(F.col("quantity").isNull(), F.lit(NULL_QUANTITY))
+            .when(F.col("_rental_ok").isNull(), F.lit(UNKNOWN_RENTAL))
+            .when(F.col("_item_ok").isNull(), F.lit(UNKNOWN_ITEM))
+            .alias("rule"),
+        )
+    )
+    statuses = flagged.groupBy(*LINE_KEY).applyInPandasWithState(
+        state.line_statuses, state.STATUS_OUTPUT, state.STATUS_STATE, "update", "NoTimeout"
+    )
 
     def each(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        lines_log.write(df.select(*LINE_COLUMNS), batch_id)
-        touched = df.select(*LINE_KEY).distinct()
-        stored = lines_log.read(spark).drop("batch_id").join(touched, LINE_KEY, "left_semi")
-        status = line_status(t, stored, rentals).withColumn(
-            "outcome", F.when(F.col("status") == ACCEPTED, F.lit("accepted")).otherwise(F.lit("quarantined"))
-        )
-        status_log.write(status, batch_id, partition_by=["outcome"])
+        outcome = F.when(F.col("status") == ACCEPTED, F.lit("accepted")).otherwise(F.lit("quarantined"))
+        status_log.write(df.withColumn("outcome", outcome), batch_id, partition_by=["outcome"])
 
-    stream = table_stream(t.spark, source, "rental_line", max_files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(each), checkpoint, available_now)
+    return _start(statuses.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
 
 
 def current_line_status(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -170,69 +229,82 @@ def current_line_status(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Stock on hand
 
+STOCK_TOTALS = "equipment_id bigint, rented_units bigint, returned_units bigint"
+
 
 def stream_stock_on_hand(
     t: Tables, source: str, out_dir: str, checkpoint: str, max_files_per_trigger=None, available_now=True
 ) -> StreamingQuery:
     """Keep each item's stock current as lines and returns arrive on two streams.
 
-    The streams are unioned into one micro-batch feed. Each micro-batch stores
-    its rows and recomputes the stock of the items it touched: items of new
-    lines, and items of the stored lines of rentals with new returns.
+    Both streams are keyed by booking; each booking's accepted lines and
+    valid returns live in the state store, and a micro-batch emits how the
+    touched bookings change each item's rented and returned units. The item
+    totals (one row per item) are written per batch id from the previous
+    batch's totals, so a replay recomputes the same table.
     """
-    lines_log = BatchLog(os.path.join(out_dir, "_lines"))
-    returns_log = BatchLog(os.path.join(out_dir, "_returns"))
-    stock_log = BatchLog(os.path.join(out_dir, "stock"))
+    totals_log = BatchLog(os.path.join(out_dir, "stock_totals"))
     spark = t.spark
-    lines = table_stream(spark, source, "rental_line", max_files_per_trigger).select(
-        F.lit("line").alias("kind"), *LINE_COLUMNS,
-        F.lit(None).cast("timestamp_ntz").alias("time_stamp"), F.lit(None).cast("string").alias("event_type"),
+    rentals = accepted_rentals(t).select("rental_id")
+    lines = (
+        table_stream(spark, source, "rental_line", max_files_per_trigger)
+        .where(F.col("quantity").isNotNull())
+        .join(priced_gear(t).select("equipment_id"), "equipment_id")
+        .join(rentals, "rental_id")
+        .select(
+            F.lit("line").alias("kind"), "rental_id", "equipment_id", "quantity", "inserted_at",
+            F.lit(None).cast("timestamp_ntz").alias("time_stamp"),
+        )
     )
-    returns = table_stream(spark, source, "return_log", max_files_per_trigger).select(
-        F.lit("return").alias("kind"), "rental_id",
-        F.lit(None).cast("bigint").alias("equipment_id"), F.lit(None).cast("bigint").alias("quantity"),
-        F.lit(None).cast("timestamp_ntz").alias("inserted_at"), "time_stamp", "event_type",
+    returns = (
+        table_stream(spark, source, "return_log", max_files_per_trigger)
+        .where(enum_key(F.col("event_type")) == F.lit("RETURN"))
+        .join(rentals, "rental_id")
+        .select(
+            F.lit("return").alias("kind"), "rental_id",
+            F.lit(None).cast("bigint").alias("equipment_id"), F.lit(None).cast("bigint").alias("quantity"),
+            F.lit(None).cast("timestamp_ntz").alias("inserted_at"), "time_stamp",
+        )
+    )
+    deltas = lines.unionByName(returns).groupBy("rental_id").applyInPandasWithState(
+        state.restock_rental, state.STOCK_OUTPUT, state.STOCK_STATE, "update", "NoTimeout"
     )
 
     def each(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
-        new_lines = df.where(F.col("kind") == "line").select(*LINE_COLUMNS)
-        new_returns = df.where(F.col("kind") == "return").select("time_stamp", "rental_id", "event_type")
-        lines_log.write(new_lines, batch_id)
-        returns_log.write(new_returns, batch_id)
-        all_lines = lines_log.read(s).drop("batch_id")
-        all_returns = returns_log.read(s).drop("batch_id")
-        returned_rentals = new_returns.where(F.col("rental_id").isNotNull()).select("rental_id").distinct()
-        touched = (
-            new_lines.select("equipment_id")
-            .unionByName(all_lines.join(returned_rentals, "rental_id", "left_semi").select("equipment_id"))
-            .distinct()
+        change = df.groupBy("equipment_id").agg(
+            F.sum("rented_delta").alias("dr"), F.sum("returned_delta").alias("db")
         )
-        scoped = t.replace(
-            gear=t.gear.join(touched, "equipment_id", "left_semi"),
-            rental_line=all_lines.join(touched, "equipment_id", "left_semi"),
-            return_log=all_returns,
+        previous = totals_log.latest_before(s, batch_id)
+        if previous is None:
+            previous = s.createDataFrame([], STOCK_TOTALS)
+        totals = previous.join(change, "equipment_id", "full_outer").select(
+            "equipment_id",
+            (F.coalesce("rented_units", F.lit(0)) + F.coalesce("dr", F.lit(0))).alias("rented_units"),
+            (F.coalesce("returned_units", F.lit(0)) + F.coalesce("db", F.lit(0))).alias("returned_units"),
         )
-        stock_log.write(stock_levels(scoped), batch_id)
+        totals_log.write(totals, batch_id)
 
-    return _start(lines.unionByName(returns).writeStream.foreachBatch(each), checkpoint, available_now)
+    return _start(deltas.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
 
 
 def current_stock(t: Tables, out_dir: str) -> DataFrame:
-    """Stock per gear row: recomputed rows for touched items, opening stock for the rest."""
+    """Stock per gear row from the latest item totals."""
     spark = t.spark
-    touched = BatchLog(os.path.join(out_dir, "stock")).current(spark, ["equipment_id"])
-    untouched = t.gear.select(
-        "equipment_id",
-        F.col("stock").alias("opening_stock"),
-        F.lit(0).cast("bigint").alias("rented_units"),
-        F.lit(0).cast("bigint").alias("returned_units"),
-        F.col("stock"),
+    log = BatchLog(os.path.join(out_dir, "stock_totals"))
+    ids = log.batch_ids(spark)
+    totals = log.read_batch(spark, ids[-1]) if ids else spark.createDataFrame([], STOCK_TOTALS)
+    return (
+        t.gear.select("equipment_id", F.col("stock").alias("opening_stock"))
+        .join(totals, "equipment_id", "left")
+        .select(
+            "equipment_id",
+            "opening_stock",
+            F.coalesce("rented_units", F.lit(0)).cast("bigint").alias("rented_units"),
+            F.coalesce("returned_units", F.lit(0)).cast("bigint").alias("returned_units"),
+        )
+        .withColumn("stock", F.col("opening_stock") - F.col("rented_units") + F.col("returned_units"))
     )
-    if touched is None:
-        return untouched
-    touched = touched.select("equipment_id", "opening_stock", "rented_units", "returned_units", "stock")
-    return untouched.join(touched.select("equipment_id"), "equipment_id", "left_anti").unionByName(touched)
 
 
 # ---------------------------------------------------------------------------

@@ -31,6 +31,28 @@ class BatchLog:
         fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hadoop_path)
 
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        """The batch ids written so far (a listing of one folder level)."""
+        if not self.exists(spark):
+            return []
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        ids = []
+        for status in fs.listStatus(hadoop_path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch_id="):
+                ids.append(int(name.split("=", 1)[1]))
+        return sorted(ids)
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.parquet(os.path.join(self.path, f"batch_id={int(batch_id)}"))
+
+    def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The rows written by the latest batch before ``batch_id``, or None."""
+        earlier = [i for i in self.batch_ids(spark) if i < batch_id]
+        return self.read_batch(spark, earlier[-1]) if earlier else None
+
     def read(self, spark: SparkSession) -> DataFrame | None:
         """All rows with their ``batch_id``, or None before the first batch."""
         if not self.exists(spark):

@@ -78,21 +78,31 @@ def test_stream_equals_batch_after_restart(odd, scratch_dir, name):
     _same(current(odd, out), twin(odd))
 
 
-def test_replayed_batch_leaves_one_payment_per_rental(odd, scratch_dir):
+def test_batch_replayed_after_a_crash_leaves_one_payment_per_rental(odd, scratch_dir):
     full = _split_source(odd, scratch_dir)
     live = os.path.join(scratch_dir, "live")
     _feed(full, live, first_half=True)
     _feed(full, live, first_half=False)
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    J.drain(J.stream_payments(odd, live, out, ck, max_files_per_trigger=2))
-    before = J.current_payments(odd.spark, out).collect()
-    # Run the last micro-batch again with the same id and rows, as a replay after a failure would.
-    lines_log = BatchLog(os.path.join(out, "_lines"))
-    stored = lines_log.read(odd.spark)
-    last = stored.agg({"batch_id": "max"}).first()[0]
-    batch = odd.spark.createDataFrame(stored.where(f"batch_id = {last}").drop("batch_id").collect(), stored.drop("batch_id").schema)
-    J._payments_batch(odd, lines_log, BatchLog(os.path.join(out, "payments")), batch, last)
+    payments_log = BatchLog(os.path.join(out, "payments"))
+
+    def write_then_crash(df, batch_id):
+        payments_log.write(df.select("rental_id", "payment_date", "amount"), batch_id)
+        if batch_id == 1:
+            raise RuntimeError("simulated crash after the sink wrote batch 1")
+
+    query = (
+        J._repriced_payments(odd, live, 1)
+        .writeStream.outputMode("update")
+        .foreachBatch(write_then_crash)
+        .option("checkpointLocation", ck)
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(Exception):
+        J.drain(query)
+    # The restart replays batch 1, whose output is already there, and goes on.
+    J.drain(J.stream_payments(odd, live, out, ck, max_files_per_trigger=1))
     view = J.current_payments(odd.spark, out)
     assert view.count() == view.select("rental_id").distinct().count()
-    assert normalized(view.collect()) == normalized(before)
     _same(view, billing.rental_payments(odd))
