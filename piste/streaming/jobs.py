@@ -60,6 +60,17 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(path)
 
 
+def static_snapshot(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write a static side of stream-static joins once per start and read it back.
+
+    Each micro-batch then scans this compact table instead of recomputing it
+    (for accepted bookings: a de-duplication and two semi-joins).
+    """
+    path = os.path.join(out_dir, "_static", name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait until a query started with an available-now trigger has used up its input."""
     query.awaitTermination()
@@ -77,9 +88,11 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 # Payments and season revenue
 
 
-def _repriced_payments(t: Tables, source: str, max_files) -> DataFrame:
+def _repriced_payments(t: Tables, source: str, max_files, out_dir: str) -> DataFrame:
     """Stream of repriced bookings: one row per booking touched in a micro-batch."""
-    rentals = accepted_rentals(t).select("rental_id", "start_date", "return_date")
+    rentals = static_snapshot(
+        accepted_rentals(t).select("rental_id", "start_date", "return_date"), out_dir, "accepted_rentals"
+    )
     lines = (
         table_stream(t.spark, source, "rental_line", max_files)
         .where(F.col("quantity").isNotNull())
@@ -108,7 +121,7 @@ def stream_payments(
     writes the new payments of the bookings it touched under its batch id.
     """
     payments_log = BatchLog(os.path.join(out_dir, "payments"))
-    repriced = _repriced_payments(t, source, max_files_per_trigger)
+    repriced = _repriced_payments(t, source, max_files_per_trigger, out_dir)
     writer = repriced.writeStream.outputMode("update").foreachBatch(
         lambda df, i: payments_log.write(df.select("rental_id", "payment_date", "amount"), i)
     )
@@ -157,7 +170,7 @@ def stream_season_revenue(
         )
         totals_log.write(totals, batch_id)
 
-    repriced = _repriced_payments(t, source, max_files_per_trigger)
+    repriced = _repriced_payments(t, source, max_files_per_trigger, out_dir)
     return _start(repriced.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
 
 
@@ -195,7 +208,9 @@ def stream_quarantine_lines(
     rewritten with their new statuses.
     """
     status_log = BatchLog(os.path.join(out_dir, "lines"))
-    known_rental = accepted_rentals(t).select("rental_id", F.lit(True).alias("_rental_ok"))
+    known_rental = static_snapshot(accepted_rentals(t).select("rental_id"), out_dir, "accepted_rentals").select(
+        "rental_id", F.lit(True).alias("_rental_ok")
+    )
     known_item = priced_gear(t).select("equipment_id", F.lit(True).alias("_item_ok"))
     flagged = (
         table_stream(t.spark, source, "rental_line", max_files_per_trigger)
@@ -245,7 +260,7 @@ def stream_stock_on_hand(
     """
     totals_log = BatchLog(os.path.join(out_dir, "stock_totals"))
     spark = t.spark
-    rentals = accepted_rentals(t).select("rental_id")
+    rentals = static_snapshot(accepted_rentals(t).select("rental_id"), out_dir, "accepted_rentals")
     lines = (
         table_stream(spark, source, "rental_line", max_files_per_trigger)
         .where(F.col("quantity").isNotNull())

@@ -92,7 +92,7 @@ def test_batch_replayed_after_a_crash_leaves_one_payment_per_rental(odd, scratch
             raise RuntimeError("simulated crash after the sink wrote batch 1")
 
     query = (
-        J._repriced_payments(odd, live, 1)
+        J._repriced_payments(odd, live, 1, out)
         .writeStream.outputMode("update")
         .foreachBatch(write_then_crash)
         .option("checkpointLocation", ck)
