@@ -60,6 +60,10 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(path)
 
 
+# Kept tables are compacted into a base snapshot every this many micro-batches.
+COMPACT_EVERY = 100
+
+
 def static_snapshot(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Write a static side of stream-static joins once per start and read it back.
 
@@ -113,7 +117,13 @@ def current_payments(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_payments(
-    t: Tables, source: str, out_dir: str, checkpoint: str, max_files_per_trigger=None, available_now=True
+    t: Tables,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger=None,
+    available_now=True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Reprice each booking as its lines arrive; the payment table is ``current_payments``.
 
@@ -122,9 +132,13 @@ def stream_payments(
     """
     payments_log = BatchLog(os.path.join(out_dir, "payments"))
     repriced = _repriced_payments(t, source, max_files_per_trigger, out_dir)
-    writer = repriced.writeStream.outputMode("update").foreachBatch(
-        lambda df, i: payments_log.write(df.select("rental_id", "payment_date", "amount"), i)
-    )
+
+    def each(df: DataFrame, batch_id: int) -> None:
+        payments_log.write(df.select("rental_id", "payment_date", "amount"), batch_id)
+        if batch_id and batch_id % compact_every == 0:
+            payments_log.compact(df.sparkSession, ["rental_id"], batch_id)
+
+    writer = repriced.writeStream.outputMode("update").foreachBatch(each)
     return _start(writer, checkpoint, available_now)
 
 
@@ -198,7 +212,13 @@ LINE_KEY = ["rental_id", "equipment_id"]
 
 
 def stream_quarantine_lines(
-    t: Tables, source: str, out_dir: str, checkpoint: str, max_files_per_trigger=None, available_now=True
+    t: Tables,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger=None,
+    available_now=True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Validate lines as they arrive; accepted and quarantined rows go to two folders.
 
@@ -231,6 +251,8 @@ def stream_quarantine_lines(
     def each(df: DataFrame, batch_id: int) -> None:
         outcome = F.when(F.col("status") == ACCEPTED, F.lit("accepted")).otherwise(F.lit("quarantined"))
         status_log.write(df.withColumn("outcome", outcome), batch_id, partition_by=["outcome"])
+        if batch_id and batch_id % compact_every == 0:
+            status_log.compact(df.sparkSession, LINE_KEY, batch_id)
 
     return _start(statuses.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
 

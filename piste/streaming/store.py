@@ -5,6 +5,11 @@ folder, so a replayed batch rewrites the same files instead of adding rows.
 The current state of a key is the rows written by the latest batch that
 touched it. This keeps each micro-batch's write proportional to the keys it
 touches, not to the whole table.
+
+``compact`` writes the current rows as of one batch into a base snapshot
+(``<path>_base/through=<id>``); readers then take the latest base plus the
+batches after it, so reading does not have to go through every batch ever
+written.
 """
 
 from __future__ import annotations
@@ -25,26 +30,35 @@ class BatchLog:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(os.path.join(self.path, f"batch_id={int(batch_id)}"))
 
-    def exists(self, spark: SparkSession) -> bool:
+    @property
+    def base_path(self) -> str:
+        return self.path + "_base"
+
+    @staticmethod
+    def _fs(spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self, spark: SparkSession) -> bool:
+        hadoop_path, fs = self._fs(spark, self.path)
         return fs.exists(hadoop_path)
 
-    def batch_ids(self, spark: SparkSession) -> list[int]:
-        """The batch ids written so far (a listing of one folder level)."""
-        if not self.exists(spark):
+    def _ids(self, spark: SparkSession, path: str, prefix: str) -> list[int]:
+        hadoop_path, fs = self._fs(spark, path)
+        if not fs.exists(hadoop_path):
             return []
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         ids = []
         for status in fs.listStatus(hadoop_path):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch_id="):
+            if status.isDirectory() and name.startswith(prefix):
                 ids.append(int(name.split("=", 1)[1]))
         return sorted(ids)
 
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        """The batch ids written so far (a listing of one folder level)."""
+        return self._ids(spark, self.path, "batch_id=")
+
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return spark.read.parquet(os.path.join(self.path, f"batch_id={int(batch_id)}"))
 
@@ -59,10 +73,32 @@ class BatchLog:
             return None
         return spark.read.option("basePath", self.path).parquet(self.path)
 
-    def current(self, spark: SparkSession, keys: list[str]) -> DataFrame | None:
-        """Rows from the latest batch that wrote each key (all of that batch's rows for it)."""
+    def _current_rows(self, spark: SparkSession, keys: list[str], base_before: int | None = None, through: int | None = None):
+        bases = [b for b in self._ids(spark, self.base_path, "through=") if base_before is None or b < base_before]
         rows = self.read(spark)
         if rows is None:
             return None
+        start = -1
+        if bases:
+            start = bases[-1]
+            base = spark.read.parquet(os.path.join(self.base_path, f"through={start}"))
+            rows = rows.where(F.col("batch_id") > start)
+            rows = base.withColumn("batch_id", F.lit(start).cast(rows.schema["batch_id"].dataType)).unionByName(rows)
+        if through is not None:
+            rows = rows.where(F.col("batch_id") <= through)
         latest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
         return rows.join(latest, [*keys, "batch_id"], "left_semi").drop("batch_id")
+
+    def current(self, spark: SparkSession, keys: list[str]) -> DataFrame | None:
+        """Rows from the latest batch that wrote each key (all of that batch's rows for it)."""
+        return self._current_rows(spark, keys)
+
+    def compact(self, spark: SparkSession, keys: list[str], through: int) -> None:
+        """Write the current rows as of batch ``through`` as a base snapshot.
+
+        Built from earlier bases only, so compacting again through the same
+        batch (a replay) rewrites the same snapshot.
+        """
+        rows = self._current_rows(spark, keys, base_before=through, through=through)
+        if rows is not None:
+            rows.write.mode("overwrite").parquet(os.path.join(self.base_path, f"through={int(through)}"))

@@ -106,3 +106,34 @@ def test_batch_replayed_after_a_crash_leaves_one_payment_per_rental(odd, scratch
     view = J.current_payments(odd.spark, out)
     assert view.count() == view.select("rental_id").distinct().count()
     _same(view, billing.rental_payments(odd))
+
+
+def test_compaction_keeps_the_current_rows(spark, scratch_dir):
+    log = BatchLog(os.path.join(scratch_dir, "kept"))
+    batches = [
+        [(1, "a"), (2, "b")],
+        [(2, "c"), (3, "d")],
+        [(1, "e")],
+        [(3, "f"), (4, "g")],
+    ]
+    for i, rows in enumerate(batches):
+        log.write(spark.createDataFrame(rows, "k bigint, v string"), i)
+        if i == 1:
+            log.compact(spark, ["k"], i)
+    expected = [(1, "e"), (2, "c"), (3, "f"), (4, "g")]
+    assert sorted(tuple(r) for r in log.current(spark, ["k"]).collect()) == expected
+    # Compacting again through the same batch, as a replay would, changes nothing.
+    log.compact(spark, ["k"], 1)
+    log.compact(spark, ["k"], 3)
+    assert sorted(tuple(r) for r in log.current(spark, ["k"]).collect()) == expected
+
+
+def test_compacted_stream_equals_batch(odd, scratch_dir):
+    full = _split_source(odd, scratch_dir)
+    live = os.path.join(scratch_dir, "live")
+    _feed(full, live, first_half=True)
+    _feed(full, live, first_half=False)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    J.drain(J.stream_quarantine_lines(odd, live, out, ck, max_files_per_trigger=1, compact_every=2))
+    assert os.path.isdir(os.path.join(out, "lines_base"))
+    _same(J.current_line_status(odd.spark, out), acceptance.quarantine_rental_lines(odd))
