@@ -21,10 +21,11 @@ execution splits the partitions of very active customers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piste.functions import enum_key
+from piste.operators.copies import expand_copies
 from piste.schema import EVENT_TYPES, RATING_RANGE
 from piste.sources.tables import Tables
 
@@ -78,13 +79,16 @@ def line_status(t: Tables, lines: DataFrame | None = None, rentals: DataFrame |
     """Every input line with the first rule it breaks, or ``accepted``.
 
     One output row per input row, identical copies included; of identical
-    copies at most one is accepted.
+    copies at most one is accepted. Copies are counted first (a map-side
+    aggregation), each key's winner is chosen among its distinct rows, and
+    the counts are expanded back, so a key sent many times costs no sort of
+    all its copies in one task.
     """
     lines = t.rental_line if lines is None else lines
     rentals = accepted_rentals(t) if rentals is None else rentals
     known_rental = rentals.select("rental_id", F.lit(True).alias("_rental_ok"))
     known_item = priced_gear(t).select("equipment_id", F.lit(True).alias("_item_ok"))
-    flagged = (
+    counted = (
         lines.select(*LINE_COLUMNS)
         .join(known_rental, "rental_id", "left")
         .join(known_item, "equipment_id", "left")
@@ -94,16 +98,35 @@ def line_status(t: Tables, lines: DataFrame | None = None, rentals: DataFrame |
             .when(F.col("_rental_ok").isNull(), F.lit(UNKNOWN_RENTAL))
             .when(F.col("_item_ok").isNull(), F.lit(UNKNOWN_ITEM)),
         )
+        .groupBy(*LINE_COLUMNS, "_rule")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     # Only rows that pass the first three rules compete for their key.
-    by_key = Window.partitionBy("rental_id", "equipment_id", "_rule").orderBy("inserted_at", "quantity")
-    return flagged.select(
-        *LINE_COLUMNS,
-        F.when(F.col("_rule").isNotNull(), F.col("_rule"))
-        .when(F.row_number().over(by_key) == 1, F.lit(ACCEPTED))
-        .otherwise(F.lit(DUPLICATE_KEY))
-        .alias("status"),
+    winners = (
+        counted.where(F.col("_rule").isNull())
+        .groupBy("rental_id", "equipment_id")
+        .agg(F.min(F.struct("inserted_at", "quantity")).alias("_w"))
+    )
+    decided = counted.join(winners, ["rental_id", "equipment_id"], "left")
+    wins = (
+        F.col("_rule").isNull()
+        & F.col("inserted_at").eqNullSafe(F.col("_w.inserted_at"))
+        & F.col("quantity").eqNullSafe(F.col("_w.quantity"))
+    )
+    n = F.col("_n")
+
+    def part(status, copies):
+        return F.struct(status.alias("status"), copies.alias("copies"))
+
+    parts = (
+        F.when(F.col("_rule").isNotNull(), F.array(part(F.col("_rule"), n)))
+        .when(wins, F.array(part(F.lit(ACCEPTED), F.lit(1).cast("bigint")), part(F.lit(DUPLICATE_KEY), n - 1)))
+        .otherwise(F.array(part(F.lit(DUPLICATE_KEY), n)))
+    )
+    per_status = decided.select(*LINE_COLUMNS, F.explode(parts).alias("_p")).select(
+        *LINE_COLUMNS, "_p.status", F.col("_p.copies").alias("copies")
     )
+    return expand_copies(per_status, "copies")
 
 
 def valid_returns(t: Tables, rentals: DataFrame | None = None) -> DataFrame:

@@ -274,3 +274,18 @@ def test_update_join_sets_matched_rows(spark):
     gear = maintenance.update_join(t.gear, stock, ["equipment_id"], {"stock": F.col("new_stock")})
     got = {r.equipment_id: r.stock for r in gear.collect()}
     assert got[11] == 99 and got[12] == 20 and gear.columns == t.gear.columns
+
+
+def test_many_copies_expand_back_exactly(spark):
+    from piste.operators.copies import expand_copies
+
+    counts = spark.createDataFrame([("a", 3), ("b", 0), ("c", 25)], "k string, copies bigint")
+    got = expand_copies(counts, "copies", chunk=10).groupBy("k").count().collect()
+    assert {r.k: r["count"] for r in got} == {"a": 3, "c": 25}
+
+
+def test_a_key_sent_many_times_accepts_one_copy(spark):
+    copies = [(1, 11, 1, dt.datetime(2022, 12, 22, 0, 0))] * 40
+    t = _with(spark, rental_line=copies)
+    status = acceptance.line_status(t).where("rental_id = 1 AND equipment_id = 11").groupBy("status").count().collect()
+    assert {r.status: r["count"] for r in status} == {"accepted": 1, "duplicate_key": 40}
