@@ -19,8 +19,12 @@ def assign_ids(df: DataFrame, order: list[Column], id_col: str, after: int = 0)
     """
     checkpoint_dir(df.sparkSession)
     columns = df.columns
+    # The row's position in its input partition breaks ties last, so a large
+    # group of identical rows is still spread over several ranges.
     placed = (
-        df.orderBy(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*order, F.col("_tie"))
+        .drop("_tie")
         .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos"))
         .checkpoint(eager=True)
     )

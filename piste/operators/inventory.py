@@ -16,14 +16,23 @@ from piste.sources.tables import Tables
 
 
 def return_movements(returns: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per (return, line put back): time of the return, rental, item and units."""
-    return returns.join(lines.select("rental_id", "equipment_id", "quantity", "inserted_at"), "rental_id").where(
-        F.col("inserted_at") <= F.col("time_stamp")
-    ).select("time_stamp", "rental_id", "equipment_id", "quantity")
+    """One row per (distinct return, line put back): time, rental, item, units and copies.
+
+    Identical return rows are counted first, so a return recorded many times
+    is joined to its lines once; ``copies`` says how many times it puts the
+    units back.
+    """
+    counted = returns.groupBy("rental_id", "time_stamp").agg(F.count(F.lit(1)).alias("copies"))
+    return (
+        counted.join(lines.select("rental_id", "equipment_id", "quantity", "inserted_at"), "rental_id")
+        .where(F.col("inserted_at") <= F.col("time_stamp"))
+        .select("time_stamp", "rental_id", "equipment_id", "quantity", "copies")
+    )
 
 
 def _units_by_item(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("equipment_id").agg(F.sum("quantity").alias(name))
+    units = F.col("quantity") * F.col("copies") if "copies" in df.columns else F.col("quantity")
+    return df.groupBy("equipment_id").agg(F.sum(units).alias(name))
 
 
 def stock_after_rentals(t: Tables) -> DataFrame:
@@ -125,13 +134,24 @@ def stock_at_time_sql(as_of: str) -> str:
 def running_stock(movements: DataFrame, opening: DataFrame) -> DataFrame:
     """Stock after each movement, in (at_time, kind, rental_id) order per item.
 
+    ``movements`` has ``equipment_id, at_time, kind, rental_id, delta, copies``.
+    Identical movements are merged first (their order among themselves does
+    not matter), and ``stock_after`` is the lowest level the merged group
+    reaches: after its first copy when it adds stock, after its last when it
+    takes stock out.
+
     A two-level running sum: movements are cut into (item, hour) chunks, the
     chunk totals give each chunk its starting level (a window over one row
     per chunk), and only the rows of one chunk are sorted together. A busy
     item is spread over many tasks instead of one.
     """
-    mv = movements.withColumn("_chunk", F.date_trunc("hour", F.col("at_time")))
-    totals = mv.groupBy("equipment_id", "_chunk").agg(F.sum("delta").alias("_chunk_delta"))
+    merged = movements.groupBy("equipment_id", "at_time", "kind", "rental_id", "delta").agg(
+        F.sum("copies").alias("copies")
+    )
+    mv = merged.withColumn("_chunk", F.date_trunc("hour", F.col("at_time"))).withColumn(
+        "_total", F.col("delta") * F.col("copies")
+    )
+    totals = mv.groupBy("equipment_id", "_chunk").agg(F.sum("_total").alias("_chunk_delta"))
     earlier = Window.partitionBy("equipment_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(
         "equipment_id", "_chunk", F.coalesce(F.sum("_chunk_delta").over(earlier), F.lit(0)).alias("_before")
@@ -141,22 +161,17 @@ def running_stock(movements: DataFrame, opening: DataFrame) -> DataFrame:
         .orderBy("at_time", "kind", "rental_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    level_before = F.col("opening_stock") + F.col("_before") + F.sum("_total").over(within) - F.col("_total")
+    lowest = F.when(F.col("delta") >= 0, level_before + F.col("delta")).otherwise(level_before + F.col("_total"))
     return (
         mv.join(starts, ["equipment_id", "_chunk"])
         .join(opening, "equipment_id")
-        .select(
-            "equipment_id",
-            "at_time",
-            "kind",
-            "rental_id",
-            "delta",
-            (F.col("opening_stock") + F.col("_before") + F.sum("delta").over(within)).alias("stock_after"),
-        )
+        .select("equipment_id", "at_time", "kind", "rental_id", "delta", "copies", lowest.alias("stock_after"))
     )
 
 
 def stock_movements(t: Tables) -> DataFrame:
-    """Signed stock movements: lines out at ``inserted_at`` (kind 0), returns in (kind 1)."""
+    """Signed stock movements: lines out at ``inserted_at`` (kind 0), returns in (kind 1), with copies."""
     rentals = accepted_rentals(t)
     lines = accepted_lines(t, rentals)
     out = lines.select(
@@ -165,6 +180,7 @@ def stock_movements(t: Tables) -> DataFrame:
         F.lit(0).alias("kind"),
         "rental_id",
         (-F.col("quantity")).alias("delta"),
+        F.lit(1).cast("bigint").alias("copies"),
     )
     back = return_movements(valid_returns(t, rentals), lines).select(
         "equipment_id",
@@ -172,6 +188,7 @@ def stock_movements(t: Tables) -> DataFrame:
         F.lit(1).alias("kind"),
         "rental_id",
         F.col("quantity").alias("delta"),
+        "copies",
     )
     return out.unionByName(back)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from piste.functions import enum_key
 from piste.operators.acceptance import LINE_COLUMNS, accepted_lines, accepted_rentals, priced_gear
 from piste.operators.billing import payments_from_lines
-from piste.operators.inventory import running_stock, stock_levels
+from piste.operators.inventory import return_movements, running_stock, stock_levels
 from piste.sources.tables import Tables
 
 LINE_KEY = ["rental_id", "equipment_id"]
@@ -112,17 +112,13 @@ def stock_below_zero(state: Tables, batch: Tables, prior_rentals: DataFrame, pri
     new_lines = _batch_lines(state, batch)
     out = new_lines.select(
         "equipment_id", F.col("inserted_at").alias("at_time"), F.lit(0).alias("kind"), "rental_id",
-        (-F.col("quantity")).alias("delta"),
+        (-F.col("quantity")).alias("delta"), F.lit(1).cast("bigint").alias("copies"),
     )
     returns = batch.return_log.where(enum_key(F.col("event_type")) == F.lit("RETURN")).select("time_stamp", "rental_id")
     all_lines = prior_lines.select(*LINE_COLUMNS).unionByName(new_lines.select(*LINE_COLUMNS))
-    back = (
-        returns.join(all_lines, "rental_id")
-        .where(F.col("inserted_at") <= F.col("time_stamp"))
-        .select(
-            "equipment_id", F.col("time_stamp").alias("at_time"), F.lit(1).alias("kind"), "rental_id",
-            F.col("quantity").alias("delta"),
-        )
+    back = return_movements(returns, all_lines).select(
+        "equipment_id", F.col("time_stamp").alias("at_time"), F.lit(1).alias("kind"), "rental_id",
+        F.col("quantity").alias("delta"), "copies",
     )
     moves = out.unionByName(back).join(opening.select("equipment_id"), "equipment_id", "left_semi")
     return running_stock(moves, opening).where(F.col("stock_after") < 0).select("equipment_id").distinct()
