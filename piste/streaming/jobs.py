@@ -38,6 +38,7 @@ from piste.operators.acceptance import (
     accepted_rentals,
     priced_gear,
 )
+from piste.operators.copies import expand_copies
 from piste.operators.reports import store_of_employee
 from piste.schema import EVENT_TYPES, MONEY_TOTAL, RATING_RANGE, SCHEMAS, SEASONS
 from piste.sources.tables import Tables
@@ -260,7 +261,7 @@ def stream_quarantine_lines(
 def current_line_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """Accepted and quarantined lines kept by ``stream_quarantine_lines``, as one table."""
     view = BatchLog(os.path.join(out_dir, "lines")).current(spark, LINE_KEY)
-    return view.select(*LINE_COLUMNS, "status")
+    return expand_copies(view.select(*LINE_COLUMNS, "status", "copies"), "copies")
 
 
 # ---------------------------------------------------------------------------

@@ -29,7 +29,9 @@ REPRICE_STATE = "lines string, start_date string, days int, amount string"
 STOCK_OUTPUT = "equipment_id bigint, rented_delta bigint, returned_delta bigint"
 STOCK_STATE = "lines string, returns string"
 
-STATUS_OUTPUT = "rental_id bigint, equipment_id bigint, quantity bigint, inserted_at timestamp_ntz, status string"
+STATUS_OUTPUT = (
+    "rental_id bigint, equipment_id bigint, quantity bigint, inserted_at timestamp_ntz, status string, copies bigint"
+)
 STATUS_STATE = "rows string"
 
 CENT = Decimal("0.01")
@@ -74,10 +76,10 @@ def reprice_rental(key, frames, state):
     )
 
 
-def _stock_contribution(lines: dict, returns: list) -> dict:
+def _stock_contribution(lines: dict, returns: dict) -> dict:
     out = {}
     for item, (inserted, qty) in lines.items():
-        back = sum(1 for ts in returns if ts >= inserted)
+        back = sum(count for ts, count in returns.items() if int(ts) >= inserted)
         out[item] = (qty, qty * back)
     return out
 
@@ -88,7 +90,7 @@ def restock_rental(key, frames, state):
         lines = json.loads(state.get[0])
         returns = json.loads(state.get[1])
     else:
-        lines, returns = {}, []
+        lines, returns = {}, {}
     before = _stock_contribution(lines, returns)
     for frame in frames:
         for row in frame.itertuples(index=False):
@@ -97,7 +99,9 @@ def restock_rental(key, frames, state):
                 item = str(int(row.equipment_id))
                 lines[item] = _earliest(lines.get(item), [_micros(row.inserted_at), int(row.quantity)])
             else:
-                returns.append(_micros(row.time_stamp))
+                # Identical returns are kept as a count, not one entry each.
+                ts = str(_micros(row.time_stamp))
+                returns[ts] = returns.get(ts, 0) + 1
     state.update((json.dumps(lines), json.dumps(returns)))
     after = _stock_contribution(lines, returns)
     items, rented, returned = [], [], []
@@ -112,26 +116,38 @@ def restock_rental(key, frames, state):
 
 
 def line_statuses(key, frames, state):
-    """Merge the new rows of one (booking, item) key and emit the status of all its rows."""
+    """Merge the new rows of one (booking, item) key and emit the status of all its rows.
+
+    Identical rows are kept as counts; the output gives each distinct row and
+    status with its number of copies.
+    """
     rental_id, equipment_id = key
-    rows = json.loads(state.get[0]) if state.exists else []
+    counts = json.loads(state.get[0]) if state.exists else {}
     for frame in frames:
         for row in frame.itertuples(index=False):
             qty = None if pd.isna(row.quantity) else int(row.quantity)
             rule = None if row.rule is None or (isinstance(row.rule, float) and pd.isna(row.rule)) else row.rule
-            rows.append([_micros(row.inserted_at), qty, rule])
-    state.update((json.dumps(rows),))
-    competing = sorted((r for r in rows if r[2] is None), key=lambda r: (r[0], r[1]))
-    statuses = [r[2] for r in rows if r[2] is not None]
-    ordered = [r for r in rows if r[2] is not None] + competing
-    statuses += ["accepted"] + ["duplicate_key"] * (len(competing) - 1) if competing else []
+            entry = json.dumps([_micros(row.inserted_at), qty, rule])
+            counts[entry] = counts.get(entry, 0) + 1
+    state.update((json.dumps(counts),))
+    rows = [(json.loads(entry), n) for entry, n in counts.items()]
+    competing = sorted((r for r in rows if r[0][2] is None), key=lambda r: (r[0][0], r[0][1]))
+    out = [(r, r[2], n) for r, n in rows if r[2] is not None]
+    for i, (r, n) in enumerate(competing):
+        if i == 0:
+            out.append((r, "accepted", 1))
+            if n > 1:
+                out.append((r, "duplicate_key", n - 1))
+        else:
+            out.append((r, "duplicate_key", n))
     yield pd.DataFrame(
         {
-            "rental_id": pd.Series([rental_id] * len(ordered), dtype="int64"),
-            "equipment_id": pd.Series([equipment_id] * len(ordered), dtype="int64"),
-            "quantity": pd.Series([r[1] for r in ordered], dtype="Int64"),
-            "inserted_at": pd.to_datetime([r[0] for r in ordered], unit="us"),
-            "status": statuses,
+            "rental_id": pd.Series([rental_id] * len(out), dtype="int64"),
+            "equipment_id": pd.Series([equipment_id] * len(out), dtype="int64"),
+            "quantity": pd.Series([r[1] for r, _, _ in out], dtype="Int64"),
+            "inserted_at": pd.to_datetime([r[0] for r, _, _ in out], unit="us"),
+            "status": [status for _, status, _ in out],
+            "copies": pd.Series([n for _, _, n in out], dtype="int64"),
         }
     )
 
