@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from piste.functions import billed_days, midnight
 from piste.operators.acceptance import ACCEPTED_SQL, accepted_lines, accepted_rentals
+from piste.operators.maintenance import replace_by_key
 from piste.schema import MONEY
 from piste.sources.tables import Tables
 
@@ -74,8 +75,8 @@ def upsert_payments(t: Tables, cutoff: str, out_path: str | None = None) -> Data
     repriced = payments_from_lines(lines.join(touched, "rental_id", "left_semi"), rentals).select(
         "rental_id", "payment_date", "amount"
     )
-    merged = prior.join(touched, "rental_id", "left_anti").withColumn("changed", F.lit(False)).unionByName(
-        repriced.withColumn("changed", F.lit(True))
+    merged = replace_by_key(
+        prior.withColumn("changed", F.lit(False)), repriced.withColumn("changed", F.lit(True)), ["rental_id"]
     )
     if out_path is not None:
         merged.write.mode("overwrite").parquet(out_path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from piste.functions import billed_days, enum_key, season_of
+from piste.functions import billed_days, enum_key, round_half_up, season_of
 from piste.operators.acceptance import (
     ACCEPTED_SQL,
     accepted_lines,
@@ -235,7 +235,7 @@ def season_revenue_change(t: Tables, payments: DataFrame | None = None) -> DataF
         F.sum(F.when(between(a2, b2), F.col("amount")).otherwise(F.lit(0))).cast(MONEY_TOTAL).alias("season_2_revenue"),
     )
     s1, s2 = F.col("season_1_revenue"), F.col("season_2_revenue")
-    change = F.when(s1 != 0, F.round((s2 - s1) * F.lit(100) / s1, 2)).cast(MONEY_TOTAL)
+    change = round_half_up(F.when(s1 != 0, (s2 - s1) * F.lit(100) / s1), 2, 20)
     return sums.select(s1, s2, change.alias("percentage_increase"))
 
 
