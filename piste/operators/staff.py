@@ -2,8 +2,8 @@
 
 The walk is a loop of joins with the staff table, one link per round, until
 every walk has stopped; rounds are bounded by the longest chain. Each walk
-carries the ids it has visited, so a cycle stops it. Staff is a dimension
-table, so each round is a broadcast join.
+carries the ids it has visited, so a cycle stops it. The planner picks the
+join by the staff table's measured size (a broadcast while it is small).
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def staff_reporting_chain(t: Tables) -> DataFrame:
     finished = []
     active = walks
     for _ in range(t.staff.count() + 1):
-        step = active.join(F.broadcast(links), active["next_id"] == links["_next"], "left")
+        step = active.join(links, active["next_id"] == links["_next"], "left")
         ends = (
             F.when(F.col("next_id").isNull(), F.lit(TOP))
             .when(F.col("_next").isNull(), F.lit(MISSING))
