@@ -193,3 +193,37 @@ SELECT p.rental_id, max(p.last_line_at) AS last_line_at,
 FROM priced p JOIN acc_rental r USING (rental_id)
 GROUP BY p.rental_id
 """
+
+
+def price_drift(t: Tables) -> DataFrame:
+    """Bookings whose payment at current prices differs from the one at their last line's prices.
+
+    Payments are computed at current item prices, while a booking was priced
+    when its last line arrived; this lists where the two disagree, with both
+    amounts and the difference (current less historical).
+    """
+    current = paid_rentals(t).select("rental_id", F.col("amount").alias("amount_at_current_prices"))
+    historical = price_as_of_last_line(t).select(
+        "rental_id", "last_line_at", F.col("amount").alias("amount_at_last_line")
+    )
+    return (
+        historical.join(current, "rental_id")
+        .where(F.col("amount_at_last_line") != F.col("amount_at_current_prices"))
+        .select(
+            "rental_id",
+            "last_line_at",
+            "amount_at_last_line",
+            "amount_at_current_prices",
+            (F.col("amount_at_current_prices") - F.col("amount_at_last_line")).cast("decimal(11,2)").alias("difference"),
+        )
+    )
+
+
+PRICE_DRIFT_SQL = f"""
+WITH h AS ({PRICE_AS_OF_LAST_LINE_SQL}),
+c AS ({RENTAL_PAYMENTS_SQL})
+SELECT h.rental_id, h.last_line_at, h.amount AS amount_at_last_line, c.amount AS amount_at_current_prices,
+       CAST(c.amount - h.amount AS DECIMAL(11,2)) AS difference
+FROM h JOIN c USING (rental_id)
+WHERE h.amount <> c.amount
+"""

@@ -77,6 +77,10 @@ def price_as_of_last_line(spark: SparkSession, folder: str) -> DataFrame:
     return billing.price_as_of_last_line(load_tables(spark, folder))
 
 
+def price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return billing.price_drift(load_tables(spark, folder))
+
+
 def rental_events(spark: SparkSession, folder: str) -> DataFrame:
     return events.rental_events(load_tables(spark, folder))
 

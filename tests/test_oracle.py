@@ -31,6 +31,7 @@ CASES = {
     "rental_payments": (lambda t: B.rental_payments(t), B.RENTAL_PAYMENTS_SQL),
     "upsert_payments": (lambda t: B.upsert_payments(t, CUTOFF), B.upsert_payments_sql(CUTOFF)),
     "price_as_of_last_line": (lambda t: B.price_as_of_last_line(t), B.PRICE_AS_OF_LAST_LINE_SQL),
+    "price_drift": (lambda t: B.price_drift(t), B.PRICE_DRIFT_SQL),
     "rental_events": (lambda t: E.rental_events(t), E.RENTAL_EVENTS_SQL),
     "payment_events": (lambda t: E.payment_events(t).drop("equipment_id"), E.PAYMENT_EVENTS_SQL),
     "event_log": (lambda t: E.event_log(t), E.EVENT_LOG_SQL),
