@@ -7,7 +7,7 @@ import os
 import pytest
 
 from piste import load_tables
-from piste.operators import billing, demand, events, inventory, invoices, quality, reports, returns
+from piste.operators import acceptance, billing, demand, events, inventory, invoices, quality, reports, returns
 
 
 def plan_text(df) -> str:
@@ -35,6 +35,8 @@ JOBS = {
     "record_returns": lambda t: returns.record_returns(t),
     "orphan_references": lambda t: quality.orphan_references(t),
     "invoice_details": lambda t: invoices.invoice_details(t),
+    "line_status": lambda t: acceptance.line_status(t),
+    "price_drift": lambda t: billing.price_drift(t),
 }
 
 
@@ -65,3 +67,15 @@ def test_log_ids_do_not_sort_in_one_partition(t):
     plan = plan_text(events.log_events(t).orderBy("time_stamp"))
     assert "rangepartitioning" in plan
     assert "SinglePartition" not in plan
+
+
+def test_line_decisions_sort_no_key_group(t):
+    # Copies are counted and each key's winner is an aggregate, so no window sorts a key's rows.
+    plan = plan_text(acceptance.line_status(t))
+    assert "Window" not in plan
+
+
+def test_running_stock_windows_are_per_item_and_hour(t):
+    plan = plan_text(inventory.stock_underflow(t))
+    assert "SinglePartition" not in plan
+    assert "_chunk" in plan
