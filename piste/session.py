@@ -15,6 +15,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target shuffle partition size after coalescing; set
+    # spark.sql.shuffle.partitions high (shuffle bytes / 128 MB or more) on a
+    # cluster and let adaptive execution merge small partitions.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
