@@ -223,10 +223,10 @@ def stream_quarantine_lines(
 ) -> StreamingQuery:
     """Validate lines as they arrive; accepted and quarantined rows go to two folders.
 
-    The per-row rules come from stream-static joins. The rows of each
-    (booking, item) key live in the state store, so a late but
-    earlier-inserted copy takes over acceptance and the key's rows are
-    rewritten with their new statuses.
+    The per-row rules come from stream-static joins. Each booking's rows live
+    in the state store (distinct rows with their copy counts, per item), so a
+    late but earlier-inserted copy takes over acceptance and the touched
+    items' rows are rewritten with their new statuses.
     """
     status_log = BatchLog(os.path.join(out_dir, "lines"))
     known_rental = static_snapshot(accepted_rentals(t).select("rental_id"), out_dir, "accepted_rentals").select(
@@ -245,7 +245,7 @@ def stream_quarantine_lines(
             .alias("rule"),
         )
     )
-    statuses = flagged.groupBy(*LINE_KEY).applyInPandasWithState(
+    statuses = flagged.groupBy("rental_id").applyInPandasWithState(
         state.line_statuses, state.STATUS_OUTPUT, state.STATUS_STATE, "update", "NoTimeout"
     )
 

@@ -116,38 +116,44 @@ def restock_rental(key, frames, state):
 
 
 def line_statuses(key, frames, state):
-    """Merge the new rows of one (booking, item) key and emit the status of all its rows.
+    """Merge a booking's new lines and emit the status of every row of the items they touch.
 
-    Identical rows are kept as counts; the output gives each distinct row and
-    status with its number of copies.
+    State holds, per item of the booking, its distinct rows with their number
+    of copies; the output gives each distinct row and status with its copies.
     """
-    rental_id, equipment_id = key
-    counts = json.loads(state.get[0]) if state.exists else {}
+    (rental_id,) = key
+    items = json.loads(state.get[0]) if state.exists else {}
+    touched = set()
     for frame in frames:
         for row in frame.itertuples(index=False):
+            item = str(int(row.equipment_id))
             qty = None if pd.isna(row.quantity) else int(row.quantity)
             rule = None if row.rule is None or (isinstance(row.rule, float) and pd.isna(row.rule)) else row.rule
             entry = json.dumps([_micros(row.inserted_at), qty, rule])
+            counts = items.setdefault(item, {})
             counts[entry] = counts.get(entry, 0) + 1
-    state.update((json.dumps(counts),))
-    rows = [(json.loads(entry), n) for entry, n in counts.items()]
-    competing = sorted((r for r in rows if r[0][2] is None), key=lambda r: (r[0][0], r[0][1]))
-    out = [(r, r[2], n) for r, n in rows if r[2] is not None]
-    for i, (r, n) in enumerate(competing):
-        if i == 0:
-            out.append((r, "accepted", 1))
-            if n > 1:
-                out.append((r, "duplicate_key", n - 1))
-        else:
-            out.append((r, "duplicate_key", n))
+            touched.add(item)
+    state.update((json.dumps(items),))
+    out = []
+    for item in sorted(touched):
+        rows = [(json.loads(entry), n) for entry, n in items[item].items()]
+        competing = sorted((r for r in rows if r[0][2] is None), key=lambda r: (r[0][0], r[0][1]))
+        out += [(int(item), r, r[2], n) for r, n in rows if r[2] is not None]
+        for i, (r, n) in enumerate(competing):
+            if i == 0:
+                out.append((int(item), r, "accepted", 1))
+                if n > 1:
+                    out.append((int(item), r, "duplicate_key", n - 1))
+            else:
+                out.append((int(item), r, "duplicate_key", n))
     yield pd.DataFrame(
         {
             "rental_id": pd.Series([rental_id] * len(out), dtype="int64"),
-            "equipment_id": pd.Series([equipment_id] * len(out), dtype="int64"),
-            "quantity": pd.Series([r[1] for r, _, _ in out], dtype="Int64"),
-            "inserted_at": pd.to_datetime([r[0] for r, _, _ in out], unit="us"),
-            "status": [status for _, status, _ in out],
-            "copies": pd.Series([n for _, _, n in out], dtype="int64"),
+            "equipment_id": pd.Series([o[0] for o in out], dtype="int64"),
+            "quantity": pd.Series([o[1][1] for o in out], dtype="Int64"),
+            "inserted_at": pd.to_datetime([o[1][0] for o in out], unit="us"),
+            "status": [o[2] for o in out],
+            "copies": pd.Series([o[3] for o in out], dtype="int64"),
         }
     )
 
