@@ -38,12 +38,15 @@ def booking_arrival(t: Tables) -> DataFrame:
     )
 
 
-def split_window(t: Tables, start: str, end: str) -> tuple[Tables, Tables]:
-    """(state, batch): activity before ``start``, and activity in ``[start, end)``."""
+def split_window(t: Tables, start: str, end: str, booked: DataFrame | None = None) -> tuple[Tables, Tables]:
+    """(state, batch): activity before ``start``, and activity in ``[start, end)``.
+
+    ``booked`` is ``booking_arrival(t)``, when already computed.
+    """
     s_day, e_day = F.lit(start).cast("date"), F.lit(end).cast("date")
     s_ts, e_ts = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
     day, ins, ts = F.col("_arrival"), F.col("inserted_at"), F.col("time_stamp")
-    booked = booking_arrival(t)
+    booked = booking_arrival(t) if booked is None else booked
     columns = t.rental.columns
     state = t.replace(
         rental=booked.where(day < s_day).select(*columns),
@@ -62,10 +65,39 @@ def _count(df: DataFrame, rule: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
 
 
-def batch_violations(state: Tables, batch: Tables) -> DataFrame:
+def state_summary(state: Tables, folder: str | None = None) -> dict[str, DataFrame]:
+    """What the checks need from the state: accepted bookings and lines, stock, and booking ids.
+
+    With ``folder`` they are written there once and read back, so a run of
+    many batches against an unchanged state does not recompute them.
+    """
+    rentals = accepted_rentals(state)
+    parts = {"rentals": rentals}
+    if folder is not None:
+        rentals.write.mode("overwrite").parquet(os.path.join(folder, "rentals"))
+        parts["rentals"] = state.spark.read.parquet(os.path.join(folder, "rentals"))
+    parts["lines"] = accepted_lines(state, parts["rentals"])
+    if folder is not None:
+        parts["lines"].write.mode("overwrite").parquet(os.path.join(folder, "lines"))
+        parts["lines"] = state.spark.read.parquet(os.path.join(folder, "lines"))
+    parts["stock"] = (
+        stock_levels(state, rentals=parts["rentals"], lines=parts["lines"])
+        .where(F.col("stock").isNotNull())
+        .select("equipment_id", F.col("stock").alias("opening_stock"))
+    )
+    parts["rental_ids"] = state.rental.select("rental_id").distinct()
+    if folder is not None:
+        for name in ("stock", "rental_ids"):
+            parts[name].write.mode("overwrite").parquet(os.path.join(folder, name))
+            parts[name] = state.spark.read.parquet(os.path.join(folder, name))
+    return parts
+
+
+def batch_violations(state: Tables, batch: Tables, summary: dict[str, DataFrame] | None = None) -> DataFrame:
     """``rule, violations`` for every rule, zero counts included."""
-    prior_rentals = accepted_rentals(state)
-    prior_lines = accepted_lines(state, prior_rentals)
+    summary = state_summary(state) if summary is None else summary
+    prior_rentals = summary["rentals"]
+    prior_lines = summary["lines"]
     new_rentals = batch.rental.dropDuplicates(["rental_id"])
     known_rentals = prior_rentals.select("rental_id").unionByName(
         accepted_rentals(batch).select("rental_id")
@@ -75,7 +107,7 @@ def batch_violations(state: Tables, batch: Tables) -> DataFrame:
     checks = [
         _count(new_rentals.join(state.renter.select("customer_id"), "customer_id", "left_anti"), "unknown_customer"),
         _count(new_rentals.join(state.staff.select("employee_id"), "employee_id", "left_anti"), "unknown_employee"),
-        _count(new_rentals.join(state.rental.select("rental_id"), "rental_id", "left_semi"), "duplicate_rental"),
+        _count(new_rentals.join(summary["rental_ids"], "rental_id", "left_semi"), "duplicate_rental"),
         _count(lines.where(F.col("quantity").isNull()), "null_quantity"),
         _count(lines.join(known_rentals, "rental_id", "left_anti"), "line_unknown_rental"),
         _count(lines.join(priced_gear(state).select("equipment_id"), "equipment_id", "left_anti"), "unknown_item"),
@@ -88,7 +120,7 @@ def batch_violations(state: Tables, batch: Tables) -> DataFrame:
             returns.where(F.col("rental_id").isNull()).unionByName(returns.join(known_rentals, "rental_id", "left_anti")),
             "return_unknown_rental",
         ),
-        _count(stock_below_zero(state, batch, prior_rentals, prior_lines), "stock_underflow"),
+        _count(stock_below_zero(state, batch, summary["stock"], prior_lines), "stock_underflow"),
     ]
     return functools.reduce(lambda a, b: a.unionByName(b), checks)
 
@@ -102,13 +134,8 @@ def _batch_lines(state: Tables, batch: Tables) -> DataFrame:
     )
 
 
-def stock_below_zero(state: Tables, batch: Tables, prior_rentals: DataFrame, prior_lines: DataFrame) -> DataFrame:
-    """Items whose stock goes below zero during the batch, starting from the state's stock."""
-    opening = (
-        stock_levels(state, rentals=prior_rentals, lines=prior_lines)
-        .where(F.col("stock").isNotNull())
-        .select("equipment_id", F.col("stock").alias("opening_stock"))
-    )
+def stock_below_zero(state: Tables, batch: Tables, opening: DataFrame, prior_lines: DataFrame) -> DataFrame:
+    """Items whose stock goes below zero during the batch, starting from the state's stock (``opening``)."""
     new_lines = _batch_lines(state, batch)
     out = new_lines.select(
         "equipment_id", F.col("inserted_at").alias("at_time"), F.lit(0).alias("kind"), "rental_id",
@@ -192,12 +219,16 @@ def apply_batches_in_sequence(t: Tables, boundaries: list[str], out_dir: str) ->
     ``batch_start, batch_end, accepted, violations, rentals, lines, returns``.
     """
     spark = t.spark
-    state, _ = split_window(t, boundaries[0], boundaries[0])
+    booked_path = os.path.join(out_dir, "_booked")
+    booking_arrival(t).write.mode("overwrite").parquet(booked_path)
+    booked = spark.read.parquet(booked_path)
+    state, _ = split_window(t, boundaries[0], boundaries[0], booked)
     accepted_root = os.path.join(out_dir, "accepted")
+    summary = state_summary(state, os.path.join(out_dir, "_state", "initial"))
     rows = []
     for i, (start, end) in enumerate(zip(boundaries, boundaries[1:])):
-        _, batch = split_window(t, start, end)
-        checks = batch_violations(state, batch)
+        _, batch = split_window(t, start, end, booked)
+        checks = batch_violations(state, batch, summary)
         counts = checks.unionByName(
             _count(batch.rental, "rentals")
             .unionByName(_count(batch.rental_line, "lines"))
@@ -218,6 +249,7 @@ def apply_batches_in_sequence(t: Tables, boundaries: list[str], out_dir: str) ->
                     for name in ACTIVITY
                 }
             )
+            summary = state_summary(state, os.path.join(out_dir, "_state", f"after_{i}"))
     schema = (
         "batch_start string, batch_end string, accepted boolean, violations bigint, "
         "rentals bigint, lines bigint, returns bigint"
