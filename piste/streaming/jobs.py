@@ -4,13 +4,16 @@ Two patterns are used:
 
 * Native stateful operators where Spark's streaming algebra expresses the
   job: de-duplication and stream-stream joins for the append-only audit log,
-  de-duplication plus a streaming aggregation for store ratings. State lives
+  de-duplication plus a streaming aggregation for store ratings, and a
+  streaming aggregation that keeps each booking's distinct lines for
+  payments. State lives
   in the checkpoint's state store; the file sink and the checkpoint together
   make a restart lose and repeat nothing.
 * Per-key state (``applyInPandasWithState``) where a late row can revise an
-  earlier result (an earlier-inserted copy of a line replaces the accepted
-  one; a line inserted before a return but arriving after it is put back by
-  that return). Each key's rows live in the state store; a micro-batch
+  earlier result and the sink needs the change, not just the new value
+  (season totals, stock per item, line statuses): an earlier-inserted copy
+  of a line replaces the accepted one, and a line inserted before a return
+  but arriving after it is put back by that return. Each key's rows live in the state store; a micro-batch
   recomputes the result of the keys it touched only and writes it under
   its batch id, so a replayed batch overwrites its own output.
 
@@ -38,6 +41,7 @@ from piste.operators.acceptance import (
     accepted_rentals,
     priced_gear,
 )
+from piste.operators.billing import payments_from_lines
 from piste.operators.copies import expand_copies
 from piste.operators.reports import store_of_employee
 from piste.schema import EVENT_TYPES, MONEY_TOTAL, RATING_RANGE, SCHEMAS, SEASONS
@@ -117,6 +121,47 @@ def current_payments(spark: SparkSession, out_dir: str) -> DataFrame:
     return view.select("rental_id", "payment_date", "amount")
 
 
+def _line_sets(t: Tables, source: str, max_files, out_dir: str) -> DataFrame:
+    """Stream of touched bookings with all their distinct valid lines so far.
+
+    A native streaming aggregation keeps, per accepted booking, the set of
+    its distinct priced lines (identical copies collapse), so the state is
+    bounded by the distinct lines of one booking and no Python runs.
+    """
+    rentals = static_snapshot(
+        accepted_rentals(t).select("rental_id", "customer_id", "employee_id", "start_date", "return_date"),
+        out_dir,
+        "accepted_rentals",
+    )
+    lines = (
+        table_stream(t.spark, source, "rental_line", max_files)
+        .where(F.col("quantity").isNotNull())
+        .join(priced_gear(t), "equipment_id")
+        .join(rentals, "rental_id")
+    )
+    return lines.groupBy("rental_id").agg(
+        F.collect_set(F.struct("equipment_id", "inserted_at", "quantity", "price_per_day")).alias("lines"),
+        *[F.max(c).alias(c) for c in ("customer_id", "employee_id", "start_date", "return_date")],
+    )
+
+
+def payments_of_line_sets(sets: DataFrame) -> DataFrame:
+    """Payments of the bookings in ``sets``, from their line sets, as the batch job computes them."""
+    rentals = sets.select("rental_id", "customer_id", "employee_id", "start_date", "return_date")
+    lines = (
+        sets.select("rental_id", F.explode("lines").alias("l"))
+        .groupBy("rental_id", F.col("l.equipment_id").alias("equipment_id"))
+        .agg(
+            F.min(F.struct(F.col("l.inserted_at").alias("inserted_at"), F.col("l.quantity").alias("quantity"))).alias(
+                "first"
+            ),
+            F.max("l.price_per_day").alias("price_per_day"),
+        )
+        .select("rental_id", "equipment_id", F.col("first.quantity").alias("quantity"), "price_per_day")
+    )
+    return payments_from_lines(lines, rentals).select("rental_id", "payment_date", "amount")
+
+
 def stream_payments(
     t: Tables,
     source: str,
@@ -128,18 +173,19 @@ def stream_payments(
 ) -> StreamingQuery:
     """Reprice each booking as its lines arrive; the payment table is ``current_payments``.
 
-    Each booking's accepted lines live in the state store; a micro-batch
-    writes the new payments of the bookings it touched under its batch id.
+    Each booking's distinct lines live in the state of a streaming
+    aggregation; a micro-batch prices the bookings it touched and writes
+    their payments under its batch id.
     """
     payments_log = BatchLog(os.path.join(out_dir, "payments"))
-    repriced = _repriced_payments(t, source, max_files_per_trigger, out_dir)
+    sets = _line_sets(t, source, max_files_per_trigger, out_dir)
 
     def each(df: DataFrame, batch_id: int) -> None:
-        payments_log.write(df.select("rental_id", "payment_date", "amount"), batch_id)
+        payments_log.write(payments_of_line_sets(df), batch_id)
         if batch_id and batch_id % compact_every == 0:
             payments_log.compact(df.sparkSession, ["rental_id"], batch_id)
 
-    writer = repriced.writeStream.outputMode("update").foreachBatch(each)
+    writer = sets.writeStream.outputMode("update").foreachBatch(each)
     return _start(writer, checkpoint, available_now)
 
 

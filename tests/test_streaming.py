@@ -87,12 +87,12 @@ def test_batch_replayed_after_a_crash_leaves_one_payment_per_rental(odd, scratch
     payments_log = BatchLog(os.path.join(out, "payments"))
 
     def write_then_crash(df, batch_id):
-        payments_log.write(df.select("rental_id", "payment_date", "amount"), batch_id)
+        payments_log.write(J.payments_of_line_sets(df), batch_id)
         if batch_id == 1:
             raise RuntimeError("simulated crash after the sink wrote batch 1")
 
     query = (
-        J._repriced_payments(odd, live, 1, out)
+        J._line_sets(odd, live, 1, out)
         .writeStream.outputMode("update")
         .foreachBatch(write_then_crash)
         .option("checkpointLocation", ck)
