@@ -112,7 +112,8 @@ def restock_rental(key, frames, state):
             items.append(int(item))
             rented.append(r1 - r0)
             returned.append(b1 - b0)
-    yield pd.DataFrame({"equipment_id": items, "rented_delta": rented, "returned_delta": returned}, dtype="int64")
+    if items:
+        yield pd.DataFrame({"equipment_id": items, "rented_delta": rented, "returned_delta": returned}, dtype="int64")
 
 
 def line_statuses(key, frames, state):
