@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 CHUNK = 100_000
 
 
+def _spread(df: DataFrame) -> int:
+    """How many tasks to spread big groups' chunks over: the shuffle partition count."""
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", None)
+    if setting and setting.isdigit():
+        return int(setting)
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def expand_copies(df: DataFrame, count_col: str = "copies", chunk: int = CHUNK) -> DataFrame:
     """One row per copy: a row whose ``count_col`` is n becomes n rows (n <= 0 gives none).
 
@@ -31,7 +39,7 @@ def expand_copies(df: DataFrame, count_col: str = "copies", chunk: int = CHUNK)
         df.where(n > chunk)
         .select(*columns, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.ceil(n / chunk).cast("int") - 1)).alias("_c"))
         .select(*columns, F.least(F.lit(chunk), F.col("_n") - F.col("_c") * chunk).alias("_len"))
-        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(_spread(df))
     )
     big = chunks.select(*columns, F.explode(F.array_repeat(F.lit(True), F.col("_len").cast("int"))).alias("_copy"))
     return small.unionByName(big).drop("_copy")
