@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 def _fold(value: str) -> str:
     decomposed = unicodedata.normalize("NFD", value)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
     return stripped.lower().rstrip(" ")
 
 

@@ -62,9 +62,9 @@ def accepted_lines(t: Tables, rentals: DataFrame | None = None) -> DataFrame:
     return (
         t.rental_line.where(F.col("quantity").isNotNull())
         .join(rentals.select("rental_id"), "rental_id", "left_semi")
-        .join(priced_gear(t), "equipment_id")
         .groupBy("rental_id", "equipment_id")
-        .agg(first, F.max("price_per_day").alias("price_per_day"))
+        .agg(first)
+        .join(priced_gear(t), "equipment_id")  # last, so that a busy item's lines are grouped by booking
         .select(
             "rental_id",
             "equipment_id",
@@ -89,7 +89,8 @@ def line_status(t: Tables, lines: DataFrame | None = None, rentals: DataFrame |
     known_rental = rentals.select("rental_id", F.lit(True).alias("_rental_ok"))
     known_item = priced_gear(t).select("equipment_id", F.lit(True).alias("_item_ok"))
     counted = (
-        lines.select(*LINE_COLUMNS)
+        lines.groupBy(*LINE_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_n"))
         .join(known_rental, "rental_id", "left")
         .join(known_item, "equipment_id", "left")
         .withColumn(
@@ -98,8 +99,7 @@ def line_status(t: Tables, lines: DataFrame | None = None, rentals: DataFrame |
             .when(F.col("_rental_ok").isNull(), F.lit(UNKNOWN_RENTAL))
             .when(F.col("_item_ok").isNull(), F.lit(UNKNOWN_ITEM)),
         )
-        .groupBy(*LINE_COLUMNS, "_rule")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(*LINE_COLUMNS, "_rule", "_n")
     )
     # Only rows that pass the first three rules compete for their key.
     winners = (

@@ -1,7 +1,7 @@
 """Approximate aggregates: distinct customers and quantiles from mergeable sketches.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (a
-Greenwald-Khanna summary) are built per partition and merged, so memory per
+``hll_sketch_agg`` (a HyperLogLog sketch, near exact for small groups) and
+``percentile_approx`` (a Greenwald-Khanna summary) are built per partition and merged, so memory per
 group stays bounded however many rows it has.
 """
 
@@ -15,9 +15,9 @@ from piste.operators.billing import paid_rentals
 from piste.operators.reports import store_of_employee
 from piste.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch: 1%, so a 5%
-# tolerance is five standard deviations.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch as a power of two. At 14 its relative
+# standard deviation is below 1%, so a 5% tolerance is over five of them.
+DISTINCT_SKETCH = 14
 # Quantile sketch accuracy: rank error at most 1/ACCURACY of the row count.
 QUANTILE_ACCURACY = 10000
 
@@ -30,7 +30,7 @@ def distinct_renters_approx(t: Tables) -> DataFrame:
         .where(F.col("season").isNotNull())
         .join(store_of_employee(t), "employee_id")
         .groupBy("shop_id", "season")
-        .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("renters"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_SKETCH)).cast("double").alias("renters"))
     )
 
 

@@ -26,20 +26,17 @@ def _spread(df: DataFrame) -> int:
 def expand_copies(df: DataFrame, count_col: str = "copies", chunk: int = CHUNK) -> DataFrame:
     """One row per copy: a row whose ``count_col`` is n becomes n rows (n <= 0 gives none).
 
-    Rows with more than ``chunk`` copies are first cut into chunks, which are
-    spread over tasks by a round-robin repartition, so no task generates more
-    than ``chunk`` copies of one row.
+    Every row is cut into chunks of at most ``chunk`` copies, and the chunks are spread evenly over the tasks, so no
+    task makes all copies of a frequent row.
     """
     columns = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
-    small = df.where((n > 0) & (n <= chunk)).select(
-        *columns, F.explode(F.array_repeat(F.lit(True), n.cast("int"))).alias("_copy")
-    )
     chunks = (
-        df.where(n > chunk)
+        df.where(n > 0)
         .select(*columns, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.ceil(n / chunk).cast("int") - 1)).alias("_c"))
         .select(*columns, F.least(F.lit(chunk), F.col("_n") - F.col("_c") * chunk).alias("_len"))
         .repartition(_spread(df))
     )
-    big = chunks.select(*columns, F.explode(F.array_repeat(F.lit(True), F.col("_len").cast("int"))).alias("_copy"))
-    return small.unionByName(big).drop("_copy")
+    return chunks.select(*columns, F.explode(F.array_repeat(F.lit(True), F.col("_len").cast("int"))).alias("_copy")).drop(
+        "_copy"
+    )

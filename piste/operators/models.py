@@ -29,24 +29,30 @@ from piste.sources.tables import Tables
 FORECAST_WEEKS = 8
 
 
-def weekly_demand_forecast(t: Tables, weeks: int = FORECAST_WEEKS) -> DataFrame:
-    """Forecast units per category for the ``weeks`` weeks after each category's last week."""
-    history = weekly_category_demand(t).select(
-        "category", "week_start", "units", F.weekofyear("week_start").alias("week_of_year")
+def weekly_demand_forecast(t: Tables, weeks: int = FORECAST_WEEKS, until: str | None = None) -> DataFrame:
+    """Forecast units per category for the ``weeks`` weeks that follow the history.
+
+    All categories share the history's calendar: weeks without demand count as zero. History ends before the
+    week of the latest recorded line, or before the date ``until``; bookings made further ahead are not demand yet.
+    """
+    if until is None:
+        until = t.rental_line.agg(F.to_date(F.max("inserted_at"))).first()[0]
+    end = F.date_trunc("week", F.lit(until).cast("date")).cast("date")
+    demand = weekly_category_demand(t).where(F.col("week_start") < end).select("category", "week_start", "units")
+    calendar = demand.groupBy("category").agg(F.lit(1)).select("category").join(
+        F.broadcast(demand.agg(F.min("week_start").alias("first_week")))  # one row
     )
-    seasonal = history.groupBy("category", "week_of_year").agg(F.avg("units").alias("seasonal_units"))
-    level = history.groupBy("category").agg(
-        F.avg("units").alias("mean_units"), F.max("week_start").alias("last_week")
+    all_weeks = F.explode(F.sequence("first_week", F.date_sub(end, 7), F.expr("INTERVAL 7 DAYS")))
+    history = (
+        calendar.select("category", all_weeks.alias("week_start"))
+        .join(demand, ["category", "week_start"], "left")
+        .select("category", F.weekofyear("week_start").alias("week_of_year"), F.coalesce("units", F.lit(0)).alias("units"))
     )
-    future = level.select(
-        "category",
-        "mean_units",
-        F.explode(
-            F.sequence(
-                F.date_add("last_week", 7), F.date_add("last_week", 7 * weeks), F.expr("INTERVAL 7 DAYS")
-            )
-        ).alias("week_start"),
-    ).withColumn("week_of_year", F.weekofyear("week_start"))
+    seasonal = history.groupBy("category", "week_of_year").agg(F.avg("units").alias("seasonal_units"))
+    future_weeks = F.explode(F.sequence(end, F.date_add(end, 7 * (weeks - 1)), F.expr("INTERVAL 7 DAYS")))
+    future = history.groupBy("category").agg(F.avg("units").alias("mean_units"))
+    future = future.select("category", "mean_units", future_weeks.alias("week_start"))
+    future = future.withColumn("week_of_year", F.weekofyear("week_start"))
     return future.join(seasonal, ["category", "week_of_year"], "left").select(
         "category",
         "week_start",

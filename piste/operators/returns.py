@@ -9,11 +9,13 @@ return row share the work but each still counts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piste.functions import enum_key
 from piste.operators.acceptance import ACCEPTED_SQL, accepted_lines, accepted_rentals, valid_returns
+from piste.operators.inventory import stock_levels
 from piste.schema import EVENT_TYPES
 from piste.sources.tables import Tables
 
@@ -35,12 +37,25 @@ def units_per_return(returns: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def append_new_rows(rows: DataFrame, path: str) -> None:
+    """Append the rows that the table at ``path`` lacks, each as often as it is missing."""
+    spark = rows.sparkSession
+    try:
+        known = spark.read.schema(rows.schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = rows.limit(0)
+    rows.exceptAll(known).write.mode("append").parquet(path)
+
+
 def record_returns(t: Tables, out_dir: str | None = None) -> DataFrame:
     """Every return_log row with its status and the units it puts back.
 
-    With ``out_dir``, writes ``log_rows`` (the rows the audit log keeps),
-    ``restock`` (units back per item) and ``quarantine`` (bad event type or
-    unknown booking), each replaced on a rerun.
+    With ``out_dir``, appends the rows the audit log keeps to ``log`` (rows it
+    holds already are not appended again, so a rerun adds nothing), and
+    writes ``stock`` (each item's stock with the returned units back on the
+    shelves) and ``quarantine`` (bad event type or unknown booking).
     """
     rentals = accepted_rentals(t)
     lines = accepted_lines(t, rentals)
@@ -65,18 +80,8 @@ def record_returns(t: Tables, out_dir: str | None = None) -> DataFrame:
     )
     if out_dir is not None:
         keep = flagged.where((F.col("status") != BAD_EVENT_TYPE) & (F.col("rental_id").isNull() | F.col("_ok")))
-        keep.select("time_stamp", "rental_id", key.alias("event_type")).write.mode("overwrite").parquet(
-            f"{out_dir}/log_rows"
-        )
-        (
-            restocked.select("rental_id", "time_stamp")
-            .join(lines.select("rental_id", "equipment_id", "quantity", "inserted_at"), "rental_id")
-            .where(F.col("inserted_at") <= F.col("time_stamp"))
-            .groupBy("equipment_id")
-            .agg(F.sum("quantity").alias("returned_units"))
-            .write.mode("overwrite")
-            .parquet(f"{out_dir}/restock")
-        )
+        append_new_rows(keep.select("time_stamp", "rental_id", key.alias("event_type")), f"{out_dir}/log")
+        stock_levels(t, rentals=rentals, lines=lines).write.mode("overwrite").parquet(f"{out_dir}/stock")
         flagged.where(F.col("status").isin(BAD_EVENT_TYPE, UNKNOWN_RENTAL)).select(
             "time_stamp", "rental_id", "event_type", "status"
         ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
@@ -164,7 +169,7 @@ def open_rentals(t: Tables, as_of=None) -> DataFrame:
     """Bookings with gear out at ``as_of`` (default: the latest recorded return time)."""
     if as_of is None:
         as_of = latest_return_time(t)
-    at = F.lit(str(as_of)).cast("timestamp_ntz")
+    at = F.lit(None if as_of is None else str(as_of)).cast("timestamp_ntz")  # null if nothing was ever returned
     rentals = accepted_rentals(t)
     lines = accepted_lines(t, rentals).where(F.col("inserted_at") <= at)
     out = lines.groupBy("rental_id").agg(F.sum("quantity").alias("units_out"))

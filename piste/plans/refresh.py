@@ -1,7 +1,8 @@
 """The full refresh: every derived table rebuilt from the raw tables in one run.
 
 Writes, under the output folder: ``line_status`` (partitioned by outcome,
-accepted or quarantined), ``accepted_rentals``, ``payment``, ``stock``,
+accepted or quarantined), ``accepted_rentals``, ``payment``, ``paid_rentals``
+(payments with their booking's customer, employee and dates), ``stock``,
 ``log``, ``violations`` (one row per failing row and rule) and the report
 tables under ``reports/``. Accepted rentals and lines are written once and
 read back, which cuts the lineage and lets payments, stock and the log share
@@ -53,8 +54,9 @@ def refresh_all_tables(spark: SparkSession, raw_folder: str, out_folder: str) ->
         .join(priced_gear(t), "equipment_id")
     )
 
-    paid_rentals(t, rentals, lines).write.mode("overwrite").parquet(path("payment"))
-    payments = spark.read.parquet(path("payment"))
+    paid_rentals(t, rentals, lines).write.mode("overwrite").parquet(path("paid_rentals"))
+    payments = spark.read.parquet(path("paid_rentals"))
+    payments.select("rental_id", "payment_date", "amount").write.mode("overwrite").parquet(path("payment"))
 
     stock_levels(t, rentals=rentals, lines=lines).write.mode("overwrite").parquet(path("stock"))
     event_log(t, rentals=rentals, lines=lines).write.mode("overwrite").parquet(path("log"))
@@ -69,7 +71,7 @@ def refresh_all_tables(spark: SparkSession, raw_folder: str, out_folder: str) ->
     written = [
         rows("accepted_lines", line_rows.where(F.col("outcome") == "accepted")),
         rows("quarantined_lines", line_rows.where(F.col("outcome") == "quarantined")),
-        rows("payment", payments),
+        rows("payment", spark.read.parquet(path("payment"))),
         rows("stock", spark.read.parquet(path("stock"))),
         rows("log", spark.read.parquet(path("log"))),
         rows("violations", spark.read.parquet(path("violations"))),

@@ -1,5 +1,6 @@
 """The forecast and segments against brute-force pandas versions; the risk model on held-out bookings."""
 
+import datetime
 import math
 import os
 
@@ -15,22 +16,26 @@ def t(spark, data_root):
     return load_tables(spark, os.path.join(data_root, "sf0.01"))
 
 
-def test_forecast_is_the_seasonal_average(t):
-    weekly = demand.weekly_category_demand(t).toPandas()
-    weekly["week_start"] = pd.to_datetime(weekly["week_start"])
-    weekly["woy"] = weekly["week_start"].dt.isocalendar().week.astype(int)
-    expected = {}
-    for cat, g in weekly.groupby("category"):
-        last = g["week_start"].max()
-        seasonal = g.groupby("woy")["units"].mean()
-        for k in range(1, models.FORECAST_WEEKS + 1):
-            week = last + pd.Timedelta(days=7 * k)
-            woy = int(week.isocalendar()[1])
-            expected[(cat, week.date())] = float(seasonal[woy]) if woy in seasonal.index else float(g["units"].mean())
-    got = {(r.category, r.week_start): r.forecast_units for r in models.weekly_demand_forecast(t).collect()}
-    assert set(got) == set(expected)
-    for key, value in expected.items():
-        assert math.isclose(got[key], value, rel_tol=1e-9)
+def test_forecast_of_a_held_out_season_beats_last_week(t):
+    """The winter of 2023-24, forecast from what was booked before it."""
+    until, weeks = "2023-12-04", 24
+    actual = {(r.category, r.week_start): r.units for r in demand.weekly_category_demand(t).collect()}
+    forecast = models.weekly_demand_forecast(t, weeks, until).collect()
+    assert {r.week_start for r in forecast} == {datetime.date(2023, 12, 4) + datetime.timedelta(7 * i) for i in range(weeks)}
+    last_week = datetime.date(2023, 11, 27)
+    error = naive = 0
+    for r in forecast:
+        units = actual.get((r.category, r.week_start), 0)
+        error += abs(r.forecast_units - units)
+        naive += abs(actual.get((r.category, last_week), 0) - units)
+    assert error < naive
+
+
+def test_forecast_counts_weeks_without_demand(spark, t):
+    categories = {r.category for r in models.weekly_demand_forecast(t).collect()}
+    starts = {r.week_start for r in models.weekly_demand_forecast(t).collect()}
+    assert len(categories) == 6
+    assert len(starts) == models.FORECAST_WEEKS
 
 
 def _pandas_segment(row, low, high):

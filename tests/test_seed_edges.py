@@ -289,3 +289,26 @@ def test_a_key_sent_many_times_accepts_one_copy(spark):
     t = _with(spark, rental_line=copies)
     status = acceptance.line_status(t).where("rental_id = 1 AND equipment_id = 11").groupBy("status").count().collect()
     assert {r.status: r["count"] for r in status} == {"accepted": 1, "duplicate_key": 40}
+
+
+def test_more_copies_than_a_chunk_take_the_same_path(spark):
+    from piste.operators.copies import CHUNK, expand_copies
+
+    counts = spark.createDataFrame([("a", CHUNK + 1), ("b", 2)], "k string, copies bigint")
+    got = {r.k: r["count"] for r in expand_copies(counts).groupBy("k").count().collect()}
+    assert got == {"a": CHUNK + 1, "b": 2}
+
+
+def test_nothing_is_open_without_a_recorded_return(spark):
+    t = seed_tables(spark)
+    assert returns.open_rentals(t.replace(return_log=t.return_log.limit(0))).collect() == []
+
+
+def test_returns_are_logged_once_and_restocked(spark, scratch_dir):
+    t = seed_tables(spark)
+    returns.record_returns(t, scratch_dir)
+    logged = spark.read.parquet(f"{scratch_dir}/log").count()
+    returns.record_returns(t, scratch_dir)
+    assert spark.read.parquet(f"{scratch_dir}/log").count() == logged == t.return_log.count()
+    stock = {r.equipment_id: r.stock for r in spark.read.parquet(f"{scratch_dir}/stock").collect()}
+    assert stock == {r.equipment_id: r.stock for r in inventory.stock_levels(t).collect()}
