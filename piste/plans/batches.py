@@ -10,16 +10,20 @@ batch's movements and appends its events to the log after the last id.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import os
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from piste.functions import enum_key
 from piste.operators.acceptance import LINE_COLUMNS, accepted_lines, accepted_rentals, priced_gear
 from piste.operators.billing import payments_from_lines
 from piste.operators.inventory import return_movements, running_stock, stock_levels
+from piste.operators.maintenance import replace_by_key
+from piste.schema import EVENT_TYPES
 from piste.sources.tables import Tables
 
 LINE_KEY = ["rental_id", "equipment_id"]
@@ -115,9 +119,10 @@ def batch_violations(state: Tables, batch: Tables, summary: dict[str, DataFrame]
         _count(
             lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1), "repeated_line"
         ),
-        _count(returns.where(enum_key(F.col("event_type")) != F.lit("RETURN")), "bad_event_type"),
+        _count(returns.where(~enum_key(F.col("event_type")).isin(*EVENT_TYPES)), "bad_event_type"),
+        # An event without a booking is logged and does nothing else.
         _count(
-            returns.where(F.col("rental_id").isNull()).unionByName(returns.join(known_rentals, "rental_id", "left_anti")),
+            returns.where(F.col("rental_id").isNotNull()).join(known_rentals, "rental_id", "left_anti"),
             "return_unknown_rental",
         ),
         _count(stock_below_zero(state, batch, summary["stock"], prior_lines), "stock_underflow"),
@@ -160,7 +165,26 @@ def apply_rental_batch(t: Tables, start: str, end: str, out_dir: str | None = No
     (``stock``) and the batch's new log events (``log_append``).
     """
     state, batch = split_window(t, start, end)
-    violations = batch_violations(state, batch)
+    return _apply(t, state, batch, start, out_dir)
+
+
+def apply_delivered_batch(
+    t: Tables, new: Deliveries, day: dt.date, counted: DataFrame, out_dir: str | None = None
+) -> DataFrame:
+    """``apply_rental_batch`` for the batch delivered on a day, against all activity in the tables.
+
+    ``counted`` holds the units on the shelves when the batch arrives.
+    """
+    batch = new.on([day])
+    opening = counted.groupBy("equipment_id").agg(F.sum("units").alias("opening_stock"))
+    batch = t.replace(**{name: getattr(batch, name).drop("batch_day") for name in ACTIVITY})
+    return _apply(t, t, batch, str(day), out_dir, state_summary(t) | {"stock": opening})
+
+
+def _apply(
+    t: Tables, state: Tables, batch: Tables, start: str, out_dir: str | None, summary: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    violations = batch_violations(state, batch, summary)
     total = violations.agg(F.sum("violations")).first()[0] or 0
     accepted = total == 0
     if accepted and out_dir is not None:
@@ -201,59 +225,144 @@ def _write_accepted(t: Tables, state: Tables, batch: Tables, out_dir: str) -> No
 ACTIVITY = ("rental", "rental_line", "return_log")
 
 
-def day_boundaries(first_day: str, days: int) -> list[str]:
-    """``days + 1`` consecutive dates starting at ``first_day``: the edges of daily batches."""
-    import datetime as dt
+@dataclass(frozen=True)
+class Deliveries:
+    """New activity in daily batches: bookings, lines and returns, each row with its ``batch_day``."""
 
-    start = dt.date.fromisoformat(first_day)
-    return [(start + dt.timedelta(days=i)).isoformat() for i in range(days + 1)]
+    rental: DataFrame
+    rental_line: DataFrame
+    return_log: DataFrame
 
+    def on(self, days: list[dt.date]) -> Deliveries:
+        return Deliveries(*[rows.where(F.col("batch_day").isin(days)) for rows in (self.rental, self.rental_line, self.return_log)])
 
-def apply_batches_in_sequence(t: Tables, boundaries: list[str], out_dir: str) -> DataFrame:
-    """Apply the batches between consecutive ``boundaries`` in order.
 
-    The starting state is all activity before the first boundary. Each batch
-    is checked against the state left by the batches accepted before it; an
-    accepted batch's rows are appended under ``<out_dir>/accepted`` and join
-    the state, a rejected batch changes nothing. Returns one row per batch:
-    ``batch_start, batch_end, accepted, violations, rentals, lines, returns``.
+def load_deliveries(spark: SparkSession, folder: str) -> Deliveries:
+    names = ("new_rental", "new_rental_line", "new_return")
+    return Deliveries(*[spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in names])
+
+
+def batch_facts(t: Tables, new: Deliveries) -> DataFrame:
+    """What may speak against each daily batch: ``batch_day, rule, needs, conflicts, n``.
+
+    A fact with neither list is a violation. One with ``needs`` is a violation unless the batch of one of those
+    days was accepted, one with ``conflicts`` if such a batch was. Rows are counted by day, rule and list, so
+    there are few facts however many rows a batch has.
     """
-    spark = t.spark
-    booked_path = os.path.join(out_dir, "_booked")
-    booking_arrival(t).write.mode("overwrite").parquet(booked_path)
-    booked = spark.read.parquet(booked_path)
-    state, _ = split_window(t, boundaries[0], boundaries[0], booked)
-    accepted_root = os.path.join(out_dir, "accepted")
-    summary = state_summary(state, os.path.join(out_dir, "_state", "initial"))
-    rows = []
-    for i, (start, end) in enumerate(zip(boundaries, boundaries[1:])):
-        _, batch = split_window(t, start, end, booked)
-        checks = batch_violations(state, batch, summary)
-        counts = checks.unionByName(
-            _count(batch.rental, "rentals")
-            .unionByName(_count(batch.rental_line, "lines"))
-            .unionByName(_count(batch.return_log, "returns"))
-        )
-        sizes = {r.rule: r.violations for r in counts.collect()}
-        total = sum(v for k, v in sizes.items() if k not in ("rentals", "lines", "returns"))
-        accepted = total == 0
-        rows.append((start, end, accepted, total, sizes["rentals"], sizes["lines"], sizes["returns"]))
-        if accepted:
-            for name in ACTIVITY:
-                getattr(batch, name).write.mode("overwrite").parquet(os.path.join(accepted_root, name, f"batch={i}"))
-            state = state.replace(
-                **{
-                    name: getattr(state, name).unionByName(
-                        spark.read.parquet(os.path.join(accepted_root, name, f"batch={i}"))
-                    )
-                    for name in ACTIVITY
-                }
-            )
-            summary = state_summary(state, os.path.join(out_dir, "_state", f"after_{i}"))
-    schema = (
-        "batch_start string, batch_end string, accepted boolean, violations bigint, "
-        "rentals bigint, lines bigint, returns bigint"
+    day, earlier = F.col("batch_day"), F.filter("days", lambda d: d < F.col("batch_day"))
+    none = F.lit(None).cast("array<date>")
+
+    def fact(rows: DataFrame, rule: str, needs=none, conflicts=none) -> DataFrame:
+        return rows.select("batch_day", F.lit(rule).alias("rule"), needs.alias("needs"), conflicts.alias("conflicts"))
+
+    def delivered(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.groupBy(*key).agg(F.array_sort(F.collect_set("batch_day")).alias("days"))
+
+    known = accepted_rentals(t).select("rental_id")
+    rentals = delivered(new.rental, "rental_id")
+    lines = new.rental_line.join(known, "rental_id", "left_anti").join(rentals, "rental_id", "left")
+    returns = new.return_log.where("rental_id IS NOT NULL").join(known, "rental_id", "left_anti").join(rentals, "rental_id", "left")
+    so_far = F.coalesce(F.filter("days", lambda d: d <= day), F.array().cast("array<date>"))
+    again = new.rental_line.join(delivered(new.rental_line, *LINE_KEY), LINE_KEY)
+    facts = [
+        fact(new.rental.join(t.renter.select("customer_id"), "customer_id", "left_anti"), "unknown_customer"),
+        fact(new.rental.join(t.staff.select("employee_id"), "employee_id", "left_anti"), "unknown_employee"),
+        fact(new.rental.join(t.rental.select("rental_id"), "rental_id", "left_semi"), "duplicate_rental"),
+        fact(new.rental.join(rentals, "rental_id").where(F.size(earlier) > 0), "duplicate_rental", conflicts=earlier),
+        fact(new.rental_line.where("quantity IS NULL"), "null_quantity"),
+        fact(new.rental_line.join(priced_gear(t), "equipment_id", "left_anti"), "unknown_item"),
+        fact(lines, "line_unknown_rental", needs=so_far),
+        fact(new.rental_line.join(t.rental_line.select(*LINE_KEY), LINE_KEY, "left_semi"), "duplicate_line"),
+        fact(again.where(F.size(earlier) > 0), "duplicate_line", conflicts=earlier),
+        fact(new.rental_line.groupBy("batch_day", *LINE_KEY).count().where("count > 1"), "repeated_line"),
+        fact(new.return_log.where(~enum_key(F.col("event_type")).isin(*EVENT_TYPES)), "bad_event_type"),
+        fact(returns, "return_unknown_rental", needs=so_far),
+    ]
+    rows = functools.reduce(DataFrame.unionByName, facts)
+    return rows.groupBy("batch_day", "rule", "needs", "conflicts").agg(F.count("*").alias("n"))
+
+
+def decide(days: list[dt.date], facts: list, short: set[dt.date]) -> dict[dt.date, int]:
+    """Violations of each daily batch, given those accepted before it; ``short`` are days that run out of stock."""
+    violations: dict[dt.date, int] = {}
+    for day in days:
+        accepted = {d for d, n in violations.items() if not n} | {day}
+        found = int(day in short)
+        for fact in facts:
+            if fact.batch_day == day:
+                holds = fact.needs is None or not accepted & set(fact.needs)
+                found += fact.n * (holds and (fact.conflicts is None or bool(accepted & set(fact.conflicts))))
+        violations[day] = found
+    return violations
+
+
+def stock_changes(new: Deliveries, lines: DataFrame) -> DataFrame:
+    """Units that each batch takes (negative) or brings back: ``equipment_id, batch_day, units``.
+
+    ``lines`` holds the accepted lines before the first batch, which returns may bring back, too.
+    """
+    taken = new.rental_line.select("batch_day", *LINE_COLUMNS)
+    known = lines.select(F.lit(None).cast("date").alias("line_day"), *LINE_COLUMNS).unionByName(
+        taken.withColumnRenamed("batch_day", "line_day")
     )
-    return spark.createDataFrame(rows, schema).select(
-        F.col("batch_start").cast("date"), F.col("batch_end").cast("date"), "accepted", "violations", "rentals", "lines", "returns"
+    back = new.return_log.where(enum_key(F.col("event_type")) == "RETURN").groupBy("batch_day", "rental_id", "time_stamp").count()
+    back = back.join(known, "rental_id").where("inserted_at <= time_stamp AND (line_day IS NULL OR line_day <= batch_day)")
+    moves = taken.select("batch_day", "equipment_id", (-F.col("quantity")).alias("units")).unionByName(
+        back.select("batch_day", "equipment_id", (F.col("quantity") * F.col("count")).alias("units"))
     )
+    return moves.groupBy("equipment_id", "batch_day").agg(F.sum("units").alias("units"))
+
+
+def first_short_day(changes: DataFrame, counted: DataFrame) -> dt.date | None:
+    """The first day at whose end an item has less than no units, given those counted before the first batch."""
+    shelves = counted.groupBy("equipment_id").agg(F.sum("units").alias("opening"))
+    so_far = F.sum("units").over(Window.partitionBy("equipment_id").orderBy("batch_day"))  # a row a day
+    left = changes.withColumn("so_far", so_far).join(shelves, "equipment_id")
+    # Only a day that takes more than it brings back can be at fault.
+    return left.where("opening + so_far < 0 AND units < 0").agg(F.min("batch_day")).first()[0]
+
+
+def apply_batches_in_sequence(t: Tables, new: Deliveries, counted: DataFrame, out_dir: str) -> DataFrame:
+    """Apply all daily batches in order, each accepted or rejected against what the accepted ones before it left.
+
+    What a batch may fail on is counted for all days at once, and only these counts are weighed day by day. The
+    accepted batches are then applied together under ``out_dir``: ``rental``, ``rental_line`` and ``return_log`` gain
+    their rows, ``payment`` the new prices of bookings that gained a line, ``stock`` the units taken and brought
+    back since the shelves were counted, and ``log_append`` the new events. A rejected batch changes nothing. Returns ``batch_day, accepted, violations, rentals,
+    lines, returns`` for every day with a row.
+    """
+    spark = t.spark
+    accepted_lines(t).write.mode("overwrite").parquet(os.path.join(out_dir, "_lines"))
+    lines = spark.read.parquet(os.path.join(out_dir, "_lines"))
+    sizes = functools.reduce(
+        DataFrame.unionByName,
+        [
+            rows.groupBy("batch_day").agg(F.count("*").alias("n")).withColumn("kind", F.lit(kind))
+            for kind, rows in (("rentals", new.rental), ("lines", new.rental_line), ("returns", new.return_log))
+        ],
+    ).groupBy("batch_day").pivot("kind", ["rentals", "lines", "returns"]).agg(F.sum("n")).fillna(0)
+    sizes = sizes.orderBy("batch_day").collect()  # one row a day
+    facts = batch_facts(t, new).collect()
+    days, short = [r.batch_day for r in sizes], set()
+    while True:
+        violations = decide(days, facts, short)
+        accepted = [day for day in days if not violations[day]]
+        day = first_short_day(stock_changes(new.on(accepted), lines), counted)
+        if day is None:
+            break
+        short.add(day)
+    kept = new.on(accepted)
+    batch = t.replace(**{name: getattr(kept, name).drop("batch_day") for name in ACTIVITY})
+    for name in ACTIVITY:
+        getattr(t, name).unionByName(getattr(batch, name)).write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    _write_accepted(t, t, batch, out_dir)
+    changed = spark.read.parquet(os.path.join(out_dir, "payment_changes"))
+    before = payments_from_lines(lines, accepted_rentals(t)).select("rental_id", "payment_date", "amount")
+    replace_by_key(before, changed, ["rental_id"]).write.mode("overwrite").parquet(os.path.join(out_dir, "payment"))
+    units = stock_changes(kept, lines).select("equipment_id", "units").unionByName(counted.select("equipment_id", "units"))
+    stock = counted.select("equipment_id").distinct().join(units, "equipment_id")
+    stock = stock.groupBy("equipment_id").agg(F.sum("units").alias("stock"))
+    stock.write.mode("overwrite").parquet(os.path.join(out_dir, "stock"))
+    schema = "batch_day date, accepted boolean, violations bigint, rentals bigint, lines bigint, returns bigint"
+    rows = [(r.batch_day, not violations[r.batch_day], violations[r.batch_day], r.rentals, r.lines, r.returns) for r in sizes]
+    return spark.createDataFrame(rows, schema)

@@ -9,6 +9,7 @@ beyond the tables take the defaults below; call the operator functions in
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -39,9 +40,7 @@ STOCK_AS_OF = "2024-01-31 23:59:59"
 INVOICE_RENTAL_ID = 42
 UPSERT_CUTOFF = "2024-03-01 00:00:00"
 TOP_ITEMS_K = 5
-BATCH_WINDOW = ("2024-02-01", "2024-02-08")
-SEQUENCE_FIRST_DAY = "2024-02-01"
-SEQUENCE_DAYS = 14
+BATCH_DAY = dt.date(2024, 12, 1)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -367,14 +366,13 @@ def refresh_all_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_rental_batch(spark: SparkSession, folder: str) -> DataFrame:
-    start, end = BATCH_WINDOW
-    return batches.apply_rental_batch(load_tables(spark, folder), start, end, run_folder(spark, "batch"))
+    new, counted = batches.load_deliveries(spark, folder), spark.read.parquet(os.path.join(folder, "stock_count.parquet"))
+    return batches.apply_delivered_batch(load_tables(spark, folder), new, BATCH_DAY, counted, run_folder(spark, "batch"))
 
 
 def apply_batches_in_sequence(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
-    edges = batches.day_boundaries(SEQUENCE_FIRST_DAY, SEQUENCE_DAYS)
-    return batches.apply_batches_in_sequence(t, edges, run_folder(spark, "sequence"))
+    new, counted = batches.load_deliveries(spark, folder), spark.read.parquet(os.path.join(folder, "stock_count.parquet"))
+    return batches.apply_batches_in_sequence(load_tables(spark, folder), new, counted, run_folder(spark, "sequence"))
 
 
 # Streams: each runs until its input is drained and returns the kept result.

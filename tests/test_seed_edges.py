@@ -208,22 +208,38 @@ def test_price_change_reprices_only_touched_bookings(spark):
 
 
 def test_batches_in_sequence_see_only_accepted_state(spark, scratch_dir):
-    day = dt.date
-    t = _with(
-        spark,
-        rental=[(70, 2, day(2025, 1, 10), day(2025, 1, 13), 3), (71, 3, day(2025, 1, 11), day(2025, 1, 12), 3),
-                (72, 4, day(2025, 1, 12), day(2025, 1, 14), 3)],
-        rental_line=[(70, 11, 1, dt.datetime(2025, 1, 10, 10)), (71, 12, None, dt.datetime(2025, 1, 11, 10)),
-                     (71, 13, 1, dt.datetime(2025, 1, 12, 9)), (72, 14, 1, dt.datetime(2025, 1, 12, 10))],
-        return_log=[(dt.datetime(2025, 1, 13, 17), 70, "RETURN")],
+    day, at = dt.date, dt.datetime
+    t = seed_tables(spark)
+    one, two, three, four = (day(2025, 1, d) for d in (10, 11, 12, 13))
+    rental = [(one, 70, 2, one, three, 3), (two, 71, 3, two, three, 3), (three, 71, 3, two, three, 3)]
+    line = [
+        (one, 70, 11, 2, at(2025, 1, 10, 10)),
+        (two, 71, 12, None, at(2025, 1, 11, 10)),  # no quantity: the batch is rejected
+        (three, 71, 12, 1, at(2025, 1, 12, 9)),  # delivered again, corrected
+        (four, 70, 13, 5000, at(2025, 1, 13, 9)),  # more than there is
+    ]
+    back = [(three, at(2025, 1, 12, 17), 70, "RETURN"), (three, at(2025, 1, 12, 17), None, "RETURN")]
+    new = batches.Deliveries(
+        spark.createDataFrame(rental, "batch_day date, rental_id long, customer_id long, start_date date, return_date date, employee_id long"),
+        spark.createDataFrame(line, "batch_day date, rental_id long, equipment_id long, quantity long, inserted_at timestamp_ntz"),
+        spark.createDataFrame(back, "batch_day date, time_stamp timestamp_ntz, rental_id long, event_type string"),
     )
-    edges = batches.day_boundaries("2025-01-10", 4)
-    rows = batches.apply_batches_in_sequence(t, edges, scratch_dir).orderBy("batch_start").collect()
-    # Day 2 has a line without quantity; day 3 adds a line to the rejected booking 71.
-    assert [r.accepted for r in rows] == [True, False, False, True]
-    assert [r.violations > 0 for r in rows] == [False, True, True, False]
-    kept = spark.read.parquet(f"{scratch_dir}/accepted/rental").select("rental_id").collect()
-    assert sorted(r.rental_id for r in kept) == [70]
+    counted = spark.createDataFrame([(11, 20), (12, 7), (12, 3), (13, 9)], "equipment_id long, units long")
+    before = t.rental.count(), t.rental_line.count(), t.return_log.count(), events.log_events(t).count()
+    rows = batches.apply_batches_in_sequence(t, new, counted, scratch_dir).orderBy("batch_day").collect()
+    assert [(r.accepted, r.violations) for r in rows] == [(True, 0), (False, 1), (True, 0), (False, 1)]
+    table = lambda name: spark.read.parquet(f"{scratch_dir}/{name}")
+    assert table("rental").count() == before[0] + 2
+    assert table("rental_line").count() == before[1] + 2
+    assert table("return_log").count() == before[2] + 2
+    assert {r.equipment_id: r.stock for r in table("stock").collect()} == {11: 20, 12: 9, 13: 9}
+    prices = {r.equipment_id: r.price_per_day for r in t.gear.collect()}
+    paid = {r.rental_id: r.amount for r in table("payment").collect()}
+    assert len(paid) == billing.rental_payments(t).count() + 2
+    assert (paid[70], paid[71]) == (2 * 2 * prices[11], prices[12])
+    log = table("log_append").collect()
+    assert sorted(r.event_type for r in log) == ["PAYMENT", "PAYMENT", "RENTAL", "RENTAL", "RETURN", "RETURN"]
+    assert min(r.log_id for r in log) == before[3] + 1
 
 
 def test_key_change_follows_references_but_not_manager_links(spark):
