@@ -21,6 +21,7 @@ from piste.llm.batches import materialize, slices
 TRIGRAM_SLOTS = 1 << 16
 LEVELS = 24
 KEPT_PROBABILITY = 0.5
+TRAINING_LABELS = 10_000
 MAX_SHRINKAGE = 1000.0
 
 
@@ -39,7 +40,7 @@ def _repetition(text: bytes) -> float:
 
 
 def trigram_weights(labelled: DataFrame) -> np.ndarray:
-    """Log likelihood ratio (good to bad) of each trigram slot, from all labelled texts.
+    """Log likelihood ratio (good to bad) of each trigram slot, from texts with their quality.
 
     The counts are summed by slot before they are collected: TRIGRAM_SLOTS rows, whatever the input.
     """
@@ -121,7 +122,8 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
 
     ``labels`` holds doc_id and quality (1 good, 0 bad); the lowest of several labels counts, null ones do not.
     ``host`` and ``path`` name the columns that say where a document comes from; nulls form a place of their own. A
-    place without labels takes the rate of the next wider one, and a text under three bytes has no evidence.
+    place without labels takes the rate of the next wider one, and a text under three bytes has no evidence. The
+    trigram weights are learned from TRAINING_LABELS labelled documents at most, everything else from all of them.
     Returns doc_id, text_evidence, host_rate, path_rate, probability and kept for every row.
     """
     place = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias
@@ -129,7 +131,9 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
         F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), place(host)("host"), place(path)("path")
     )
     labels = labels.filter("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    scored = materialize(_scored(docs, trigram_weights(docs.join(labels, "doc_id"))))
+    # A sample of bounded size, so that texts need no shuffle; all labels count from here on.
+    sample = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_LABELS))
+    scored = materialize(_scored(docs, trigram_weights(docs.join(sample, "doc_id"))))
     judged = materialize(scored.join(labels, "doc_id"))
     overall, hosts, paths = site_priors(judged)
     for level in ("wording", "repeating"):
