@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from piste.llm.batches import slices, texts
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 CACHED_LENGTH = 64
 WORD_END = "\0"  # stands for the vocabulary's word-end suffix; byte-level text never holds it
 LATIN = re.compile(r"[!-~À-ÖØ-öø-ſ]+")  # lower-cased letter by letter, and no two of them compose
@@ -34,7 +34,7 @@ LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z
 
 
 class Codec:
-    """Encoder and decoder for one vocabulary file.
+    """Encoder for one vocabulary file.
 
     ``backtracking=False`` leaves the merges of a word to the library, for callers that only need the ids.
     """
@@ -70,13 +70,6 @@ class Codec:
         self.byte_chars = dict(enumerate(_byte_alphabet()))
         self.pieces = _Cache(self.encode_piece if backtracking else self._library_piece)
         self.chunks = _Cache(self.encode_chunk)
-        self._offset_table(size)
-
-    def _offset_table(self, size: int) -> None:
-        """All token texts in one buffer, each followed by a blank, and where each begins."""
-        shown = [(self.library.id_to_token(i) or "").encode() + b" " for i in range(size)]
-        self.shown = np.frombuffer(b"".join(shown), np.uint8)
-        self.begins = np.concatenate(([0], np.cumsum([len(x) for x in shown])))
 
     def may_follow(self, a: int, b: int) -> bool:
         """Whether the boundary between adjacent tokens a and b outlives every merge."""
@@ -147,6 +140,16 @@ class Codec:
         """Token ids of a text, as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
 
+
+class Decoder:
+    """All token texts in one buffer, each followed by a blank, and where each begins."""
+
+    def __init__(self, path: str):
+        ids = {i: token for token, i in Tokenizer.from_file(path).get_vocab(with_added_tokens=True).items()}
+        shown = [ids.get(i, "").encode() + b" " for i in range(max(ids) + 1)]
+        self.shown = np.frombuffer(b"".join(shown), np.uint8)
+        self.begins = np.concatenate(([0], np.cumsum([len(x) for x in shown])))
+
     def decode(self, ids: bytes) -> bytes:
         """The token texts joined by blanks, in UTF-8, copied from the offset table."""
         tokens = np.frombuffer(ids, "<u4")
@@ -184,10 +187,16 @@ def _byte_alphabet() -> list[str]:
 
 @lru_cache(maxsize=2)
 def codec(path: str, backtracking: bool = True) -> Codec:
-    """The codec of a vocabulary file, loaded once per Python process."""
+    """The encoder of a vocabulary file, loaded once per Python process."""
     return Codec(path, backtracking)
 
 
+@lru_cache(maxsize=2)
+def decoder(path: str) -> Decoder:
+    """The decoder of a vocabulary file, loaded once per Python process."""
+    return Decoder(path)
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Token ids of every whole text: doc_id, ids (binary: little-endian unsigned 32-bit integers).
 
@@ -208,7 +217,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add decoded (binary: UTF-8) to encoded documents: the token texts, special ones too, joined by blanks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = codec(tokenizer_path).decode
+        decode = decoder(tokenizer_path).decode
         for batch in slices(batches, "ids"):
             decoded = pa.array([decode(ids or b"") for ids in batch.column("ids").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], ["doc_id", "ids", "decoded"])
