@@ -391,8 +391,8 @@ def stream_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_season_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    _, out = _drain(spark, folder, streams.stream_season_revenue, "stream-seasons")
-    return streams.current_season_revenue(spark, out)
+    t, out = _drain(spark, folder, streams.stream_payments, "stream-seasons")
+    return streams.current_season_revenue(t, out)
 
 
 def stream_quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:

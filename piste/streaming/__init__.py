@@ -10,7 +10,6 @@ from piste.streaming.jobs import (
     stream_event_log,
     stream_payments,
     stream_quarantine_lines,
-    stream_season_revenue,
     stream_stock_on_hand,
     stream_store_ratings,
 )
@@ -19,7 +18,6 @@ __all__ = [
     "stream_event_log",
     "stream_payments",
     "stream_quarantine_lines",
-    "stream_season_revenue",
     "stream_stock_on_hand",
     "stream_store_ratings",
 ]

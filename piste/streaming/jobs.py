@@ -9,13 +9,13 @@ Two patterns are used:
   payments. State lives
   in the checkpoint's state store; the file sink and the checkpoint together
   make a restart lose and repeat nothing.
-* Per-key state (``applyInPandasWithState``) where a late row can revise an
-  earlier result and the sink needs the change, not just the new value
-  (season totals, stock per item, line statuses): an earlier-inserted copy
-  of a line replaces the accepted one, and a line inserted before a return
-  but arriving after it is put back by that return. Each key's rows live in the state store; a micro-batch
-  recomputes the result of the keys it touched only and writes it under
-  its batch id, so a replayed batch overwrites its own output.
+* State per block of bookings (``applyInPandasWithState``) where a late row
+  can revise an earlier result and the sink needs the change, not just the
+  new value (stock per item, line statuses): an earlier-inserted copy of a
+  line replaces the accepted one, and a line inserted before a return but
+  arriving after it is put back by that return. A micro-batch recomputes the
+  result of the bookings it touched only and writes it under its batch id, so
+  a replayed batch overwrites its own output.
 
 Every job takes a ``Tables`` bundle for its static tables, the folder its
 streams read from, an output folder and a checkpoint folder, and returns the
@@ -25,7 +25,6 @@ started ``StreamingQuery``; ``drain`` runs one until the input is used up.
 from __future__ import annotations
 
 import os
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +42,11 @@ from piste.operators.acceptance import (
 )
 from piste.operators.billing import payments_from_lines
 from piste.operators.copies import expand_copies
-from piste.operators.reports import store_of_employee
-from piste.schema import EVENT_TYPES, MONEY_TOTAL, RATING_RANGE, SCHEMAS, SEASONS
+from piste.operators.reports import season_revenue_change, store_of_employee
+from piste.schema import EVENT_TYPES, RATING_RANGE, SCHEMAS
 from piste.sources.tables import Tables
 from piste.streaming import state
-from piste.streaming.store import BatchLog
+from piste.streaming.store import BatchLog, file_system
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,7 +59,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    hadoop_path, fs = file_system(spark, path)
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
 
@@ -94,23 +94,7 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 # ---------------------------------------------------------------------------
-# Payments and season revenue
-
-
-def _repriced_payments(t: Tables, source: str, max_files, out_dir: str) -> DataFrame:
-    """Stream of repriced bookings: one row per booking touched in a micro-batch."""
-    rentals = static_snapshot(
-        accepted_rentals(t).select("rental_id", "start_date", "return_date"), out_dir, "accepted_rentals"
-    )
-    lines = (
-        table_stream(t.spark, source, "rental_line", max_files)
-        .where(F.col("quantity").isNotNull())
-        .join(priced_gear(t), "equipment_id")
-        .join(rentals, "rental_id")
-    )
-    return lines.groupBy("rental_id").applyInPandasWithState(
-        state.reprice_rental, state.REPRICE_OUTPUT, state.REPRICE_STATE, "update", "NoTimeout"
-    )
+# Payments, and the season revenue they add up to
 
 
 def current_payments(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -189,67 +173,9 @@ def stream_payments(
     return _start(writer, checkpoint, available_now)
 
 
-SEASON_TOTALS = "season_1 decimal(20,2), season_2 decimal(20,2), in_range bigint"
-
-
-def _zero_totals(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(Decimal(0), Decimal(0), 0)], SEASON_TOTALS)
-
-
-def stream_season_revenue(
-    t: Tables, source: str, out_dir: str, checkpoint: str, max_files_per_trigger=None, available_now=True
-) -> StreamingQuery:
-    """Keep the two seasons' revenue and their change current as lines arrive.
-
-    Each repriced booking contributes its new amount less its previous one to
-    its season; the running totals (one row) are written per batch id, from
-    the previous batch's totals, so a replay recomputes the same row.
-    """
-    totals_log = BatchLog(os.path.join(out_dir, "season_totals"))
-    (a1, b1), (a2, b2) = SEASONS[1], SEASONS[2]
-    day = F.col("start_date")
-
-    def between(lo, hi):
-        return day.between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
-
-    def each(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        change = F.col("amount") - F.coalesce(F.col("previous_amount"), F.lit(0))
-        deltas = df.agg(
-            F.coalesce(F.sum(F.when(between(a1, b1), change)), F.lit(0)).alias("d1"),
-            F.coalesce(F.sum(F.when(between(a2, b2), change)), F.lit(0)).alias("d2"),
-            F.count(F.when(between(a1, b2) & F.col("previous_amount").isNull(), F.lit(1))).alias("dn"),
-        )
-        previous = totals_log.latest_before(spark, batch_id)
-        if previous is None:
-            previous = _zero_totals(spark)
-        d = deltas.first()
-        totals = previous.select(
-            (F.col("season_1") + F.lit(d["d1"])).cast(MONEY_TOTAL).alias("season_1"),
-            (F.col("season_2") + F.lit(d["d2"])).cast(MONEY_TOTAL).alias("season_2"),
-            (F.col("in_range") + F.lit(d["dn"])).alias("in_range"),
-        )
-        totals_log.write(totals, batch_id)
-
-    repriced = _repriced_payments(t, source, max_files_per_trigger, out_dir)
-    return _start(repriced.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
-
-
-def current_season_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The one-row season comparison from the latest running totals."""
-    log = BatchLog(os.path.join(out_dir, "season_totals"))
-    ids = log.batch_ids(spark)
-    if ids:
-        totals = log.read_batch(spark, ids[-1])
-    else:
-        totals = _zero_totals(spark)
-    some = F.col("in_range") > 0
-    s1 = F.when(some, F.col("season_1")).cast(MONEY_TOTAL)
-    s2 = F.when(some, F.col("season_2")).cast(MONEY_TOTAL)
-    change = F.when(some & (F.col("season_1") != 0), F.round((F.col("season_2") - F.col("season_1")) * F.lit(100) / F.col("season_1"), 2))
-    return totals.select(
-        s1.alias("season_1_revenue"), s2.alias("season_2_revenue"), change.cast(MONEY_TOTAL).alias("percentage_increase")
-    )
+def current_season_revenue(t: Tables, out_dir: str) -> DataFrame:
+    """The season comparison over the payments that ``stream_payments`` keeps."""
+    return season_revenue_change(t, current_payments(t.spark, out_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -291,7 +217,8 @@ def stream_quarantine_lines(
             .alias("rule"),
         )
     )
-    statuses = flagged.groupBy("rental_id").applyInPandasWithState(
+    blocks = flagged.withColumn("block", state.block_of("rental_id")).groupBy("block")
+    statuses = blocks.applyInPandasWithState(
         state.line_statuses, state.STATUS_OUTPUT, state.STATUS_STATE, "update", "NoTimeout"
     )
 
@@ -350,8 +277,9 @@ def stream_stock_on_hand(
             F.lit(None).cast("timestamp_ntz").alias("inserted_at"), "time_stamp",
         )
     )
-    deltas = lines.unionByName(returns).groupBy("rental_id").applyInPandasWithState(
-        state.restock_rental, state.STOCK_OUTPUT, state.STOCK_STATE, "update", "NoTimeout"
+    blocks = lines.unionByName(returns).withColumn("block", state.block_of("rental_id")).groupBy("block")
+    deltas = blocks.applyInPandasWithState(
+        state.restock_bookings, state.STOCK_OUTPUT, state.STOCK_STATE, "update", "NoTimeout"
     )
 
     def each(df: DataFrame, batch_id: int) -> None:

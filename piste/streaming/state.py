@@ -1,40 +1,39 @@
-"""Per-key state for the streaming jobs, run by ``applyInPandasWithState``.
+"""State of the streaming jobs that must know what changed, run by ``applyInPandasWithState``.
 
-Each function receives the new rows of one key (a booking, or a booking and
-item) and that key's state, and returns what changed for the key. State per
-key is bounded by the rows of one booking, so state grows with the number of
-bookings and a micro-batch costs in proportion to the keys it touches; no
-job re-reads the stream's history.
+One state entry holds a block of bookings with neighbouring numbers (see
+``block_of``). Calling Python and loading state cost far more for each entry
+than for each row, and lines of neighbouring bookings tend to arrive together.
+An entry is bounded by the distinct rows of its bookings; a micro-batch costs in
+proportion to the blocks it touches, and no job re-reads the stream's history.
 
-State is kept as JSON text: line times as integer microseconds, money as
-decimal strings, so arithmetic stays exact. The module is pickled by value,
-so executors need nothing of this package installed.
+State is kept as JSON text, with times as integer microseconds. The module is
+pickled by value, so executors need nothing of this package installed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import sys
-from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
-
-REPRICE_OUTPUT = (
-    "rental_id bigint, payment_date timestamp_ntz, amount decimal(10,2), start_date date, previous_amount decimal(10,2)"
-)
-REPRICE_STATE = "lines string, start_date string, days int, amount string"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 STOCK_OUTPUT = "equipment_id bigint, rented_delta bigint, returned_delta bigint"
-STOCK_STATE = "lines string, returns string"
+STOCK_STATE = "bookings string"
 
 STATUS_OUTPUT = (
     "rental_id bigint, equipment_id bigint, quantity bigint, inserted_at timestamp_ntz, status string, copies bigint"
 )
-STATUS_STATE = "rows string"
+STATUS_STATE = "bookings string"
+
+BLOCK_BITS = 6  # 64 bookings in a block
+
 
-CENT = Decimal("0.01")
+def block_of(rental_id: str) -> Column:
+    """The block whose state holds a booking."""
+    return F.shiftright(rental_id, BLOCK_BITS)
 
 
 def _micros(ts) -> int:
@@ -46,36 +45,6 @@ def _earliest(current, candidate):
     return candidate if current is None or (candidate[0], candidate[1]) < (current[0], current[1]) else current
 
 
-def reprice_rental(key, frames, state):
-    """Merge a booking's new lines and emit its new payment with the previous one."""
-    (rental_id,) = key
-    if state.exists:
-        lines_json, start_text, days, amount_text = state.get
-        lines = json.loads(lines_json)
-        previous = Decimal(amount_text) if amount_text is not None else None
-    else:
-        lines, start_text, days, previous = {}, None, None, None
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            candidate = [_micros(row.inserted_at), int(row.quantity), str(row.price_per_day)]
-            lines[str(row.equipment_id)] = _earliest(lines.get(str(row.equipment_id)), candidate)
-            start_text = row.start_date.isoformat()
-            days = (row.return_date - row.start_date).days
-    day_total = sum((Decimal(price) * qty for _, qty, price in lines.values()), Decimal(0))
-    amount = (day_total * days).quantize(CENT)
-    state.update((json.dumps(lines), start_text, days, str(amount)))
-    start = dt.date.fromisoformat(start_text)
-    yield pd.DataFrame(
-        {
-            "rental_id": [rental_id],
-            "payment_date": [pd.Timestamp(start)],
-            "amount": [amount],
-            "start_date": [start],
-            "previous_amount": [previous],
-        }
-    )
-
-
 def _stock_contribution(lines: dict, returns: dict) -> dict:
     out = {}
     for item, (inserted, qty) in lines.items():
@@ -84,16 +53,16 @@ def _stock_contribution(lines: dict, returns: dict) -> dict:
     return out
 
 
-def restock_rental(key, frames, state):
-    """Merge a booking's new lines and returns; emit the change of its units per item."""
-    if state.exists:
-        lines = json.loads(state.get[0])
-        returns = json.loads(state.get[1])
-    else:
-        lines, returns = {}, {}
-    before = _stock_contribution(lines, returns)
+def restock_bookings(key, frames, state):
+    """Merge a block's new lines and returns; emit the change of its units per item."""
+    bookings = json.loads(state.get[0]) if state.exists else {}
+    before = {}
     for frame in frames:
         for row in frame.itertuples(index=False):
+            booking = str(row.rental_id)
+            lines, returns = bookings.setdefault(booking, [{}, {}])
+            if booking not in before:
+                before[booking] = _stock_contribution(lines, returns)
             if row.kind == "line":
                 # Return rows have no item, so the column may arrive as floats.
                 item = str(int(row.equipment_id))
@@ -102,59 +71,60 @@ def restock_rental(key, frames, state):
                 # Identical returns are kept as a count, not one entry each.
                 ts = str(_micros(row.time_stamp))
                 returns[ts] = returns.get(ts, 0) + 1
-    state.update((json.dumps(lines), json.dumps(returns)))
-    after = _stock_contribution(lines, returns)
-    items, rented, returned = [], [], []
-    for item in set(before) | set(after):
-        r0, b0 = before.get(item, (0, 0))
-        r1, b1 = after.get(item, (0, 0))
-        if (r1 - r0, b1 - b0) != (0, 0):
-            items.append(int(item))
-            rented.append(r1 - r0)
-            returned.append(b1 - b0)
-    if items:
-        yield pd.DataFrame({"equipment_id": items, "rented_delta": rented, "returned_delta": returned}, dtype="int64")
+    state.update((json.dumps(bookings),))
+    changes = {}
+    for booking, old in before.items():
+        for sign, units in ((-1, old), (1, _stock_contribution(*bookings[booking]))):
+            for item, (rented, returned) in units.items():
+                change = changes.setdefault(item, [0, 0])
+                change[0] += sign * rented
+                change[1] += sign * returned
+    moved = [(int(item), *change) for item, change in changes.items() if change != [0, 0]]
+    if moved:
+        yield pd.DataFrame(moved, columns=["equipment_id", "rented_delta", "returned_delta"], dtype="int64")
+
+
+def _statuses(counts: dict) -> list:
+    """Status and copies of each distinct row of one item in one booking: (row, status, copies)."""
+    rows = [(json.loads(entry), n) for entry, n in counts.items()]
+    out = [(row, row[2], n) for row, n in rows if row[2] is not None]
+    competing = sorted(((row, n) for row, n in rows if row[2] is None), key=lambda r: (r[0][0], r[0][1]))
+    for i, (row, n) in enumerate(competing):
+        if i == 0:
+            out.append((row, "accepted", 1))
+            n -= 1
+        if n:
+            out.append((row, "duplicate_key", n))
+    return out
 
 
 def line_statuses(key, frames, state):
-    """Merge a booking's new lines and emit the status of every row of the items they touch.
+    """Merge a block's new lines and emit the status of every row of the bookings' items they touch.
 
-    State holds, per item of the booking, its distinct rows with their number
-    of copies; the output gives each distinct row and status with its copies.
+    State holds, per booking and item, the distinct rows with their number of
+    copies; the output gives each distinct row and status with its copies.
     """
-    (rental_id,) = key
-    items = json.loads(state.get[0]) if state.exists else {}
+    bookings = json.loads(state.get[0]) if state.exists else {}
     touched = set()
     for frame in frames:
         for row in frame.itertuples(index=False):
-            item = str(int(row.equipment_id))
+            booking, item = str(int(row.rental_id)), str(int(row.equipment_id))
             qty = None if pd.isna(row.quantity) else int(row.quantity)
-            rule = None if row.rule is None or (isinstance(row.rule, float) and pd.isna(row.rule)) else row.rule
+            rule = None if pd.isna(row.rule) else row.rule
             entry = json.dumps([_micros(row.inserted_at), qty, rule])
-            counts = items.setdefault(item, {})
+            counts = bookings.setdefault(booking, {}).setdefault(item, {})
             counts[entry] = counts.get(entry, 0) + 1
-            touched.add(item)
-    state.update((json.dumps(items),))
-    out = []
-    for item in sorted(touched):
-        rows = [(json.loads(entry), n) for entry, n in items[item].items()]
-        competing = sorted((r for r in rows if r[0][2] is None), key=lambda r: (r[0][0], r[0][1]))
-        out += [(int(item), r, r[2], n) for r, n in rows if r[2] is not None]
-        for i, (r, n) in enumerate(competing):
-            if i == 0:
-                out.append((int(item), r, "accepted", 1))
-                if n > 1:
-                    out.append((int(item), r, "duplicate_key", n - 1))
-            else:
-                out.append((int(item), r, "duplicate_key", n))
+            touched.add((booking, item))
+    state.update((json.dumps(bookings),))
+    out = [(booking, item, *found) for booking, item in sorted(touched) for found in _statuses(bookings[booking][item])]
     yield pd.DataFrame(
         {
-            "rental_id": pd.Series([rental_id] * len(out), dtype="int64"),
-            "equipment_id": pd.Series([o[0] for o in out], dtype="int64"),
-            "quantity": pd.Series([o[1][1] for o in out], dtype="Int64"),
-            "inserted_at": pd.to_datetime([o[1][0] for o in out], unit="us"),
-            "status": [o[2] for o in out],
-            "copies": pd.Series([o[3] for o in out], dtype="int64"),
+            "rental_id": pd.Series([int(o[0]) for o in out], dtype="int64"),
+            "equipment_id": pd.Series([int(o[1]) for o in out], dtype="int64"),
+            "quantity": pd.Series([o[2][1] for o in out], dtype="Int64"),
+            "inserted_at": pd.to_datetime([o[2][0] for o in out], unit="us"),
+            "status": [o[3] for o in out],
+            "copies": pd.Series([o[4] for o in out], dtype="int64"),
         }
     )
 

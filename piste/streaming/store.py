@@ -20,6 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def file_system(spark: SparkSession, path: str):
+    """A path and the Hadoop file system it lies on."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 class BatchLog:
     def __init__(self, path: str):
         self.path = path
@@ -34,18 +40,12 @@ class BatchLog:
     def base_path(self) -> str:
         return self.path + "_base"
 
-    @staticmethod
-    def _fs(spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
     def exists(self, spark: SparkSession) -> bool:
-        hadoop_path, fs = self._fs(spark, self.path)
+        hadoop_path, fs = file_system(spark, self.path)
         return fs.exists(hadoop_path)
 
     def _ids(self, spark: SparkSession, path: str, prefix: str) -> list[int]:
-        hadoop_path, fs = self._fs(spark, path)
+        hadoop_path, fs = file_system(spark, path)
         if not fs.exists(hadoop_path):
             return []
         ids = []

@@ -41,8 +41,8 @@ def _same(a, b):
 CASES = {
     "payments": (J.stream_payments, lambda t, out: J.current_payments(t.spark, out), lambda t: billing.rental_payments(t)),
     "season_revenue": (
-        J.stream_season_revenue,
-        lambda t, out: J.current_season_revenue(t.spark, out),
+        J.stream_payments,
+        J.current_season_revenue,
         lambda t: reports.season_revenue_change(t),
     ),
     "quarantine": (
