@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
-    python -m piste <job> <folder> [--out PATH] [--show N] [--master URL]
+    python -m piste <job> <folder> [--out PATH] [--stream-dir PATH] [--show N] [--master URL]
 
 ``job`` is a function name in ``piste.runs`` (``python -m piste --list``
 prints them); ``folder`` holds the raw tables. The result is written as
-Parquet to ``--out`` when given, else its first rows are printed.
+Parquet to ``--out`` when given, else its first rows are printed. A stream run
+with ``--stream-dir`` keeps its output and checkpoint there; run it again with the
+same folder to go on with the files that have arrived since.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--out")
+    parser.add_argument("--stream-dir")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
@@ -39,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not args.folder:
         parser.error(f"unknown job or missing folder; jobs: {', '.join(job_names())}")
-    spark = build_session(args.master)
+    spark = build_session(args.master, conf={"spark.piste.stream.dir": args.stream_dir} if args.stream_dir else None)
     result = getattr(runs, args.job)(spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

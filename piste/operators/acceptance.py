@@ -55,14 +55,17 @@ def priced_gear(t: Tables) -> DataFrame:
     return t.gear.where(F.col("price_per_day").isNotNull()).select("equipment_id", "price_per_day")
 
 
-def accepted_lines(t: Tables, rentals: DataFrame | None = None) -> DataFrame:
-    """One row per accepted line: the line's four columns plus the item's day price."""
+def accepted_lines(t: Tables, rentals: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per accepted line: the line's four columns, the item's day price and the rental's columns in ``carry``.
+
+    Carrying what a job needs of the rental saves it a second join to the rentals.
+    """
     rentals = accepted_rentals(t) if rentals is None else rentals
     first = F.min(F.struct("inserted_at", "quantity")).alias("first")
     return (
         t.rental_line.where(F.col("quantity").isNotNull())
-        .join(rentals.select("rental_id"), "rental_id", "left_semi")
-        .groupBy("rental_id", "equipment_id")
+        .join(rentals.select("rental_id", *carry), "rental_id")  # rentals have one row each
+        .groupBy("rental_id", "equipment_id", *carry)
         .agg(first)
         .join(priced_gear(t), "equipment_id")  # last, so that a busy item's lines are grouped by booking
         .select(
@@ -71,6 +74,7 @@ def accepted_lines(t: Tables, rentals: DataFrame | None = None) -> DataFrame:
             F.col("first.quantity").alias("quantity"),
             F.col("first.inserted_at").alias("inserted_at"),
             "price_per_day",
+            *carry,
         )
     )
 

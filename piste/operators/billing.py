@@ -4,28 +4,34 @@ A booking's amount is the sum of day price times quantity over its accepted
 lines, times the booked days (``return_date - start_date``), stored as
 ``decimal(10,2)``. Billing uses booked dates only; returns change nothing.
 The day count is factored out of the sum, so lines are aggregated per rental
-before the single join back to the rental.
+before they are multiplied. The rental's columns travel with its lines, so the
+rentals are read and joined once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from piste.functions import billed_days, midnight
-from piste.operators.acceptance import ACCEPTED_SQL, accepted_lines, accepted_rentals
+from piste.operators.acceptance import ACCEPTED_SQL, RENTAL_COLUMNS, accepted_lines, accepted_rentals
 from piste.operators.maintenance import replace_by_key
 from piste.schema import MONEY
 from piste.sources.tables import Tables
 
 
+def _day_total() -> Column:
+    return F.sum(F.col("price_per_day") * F.col("quantity")).alias("day_total")
+
+
 def payments_from_lines(lines: DataFrame, rentals: DataFrame) -> DataFrame:
     """Paid rentals: the rental's columns, its billed days and amount, and the payment date."""
-    day_totals = lines.groupBy("rental_id").agg(
-        F.sum(F.col("price_per_day") * F.col("quantity")).alias("day_total")
-    )
+    return _payments(lines.groupBy("rental_id").agg(_day_total()).join(rentals, "rental_id"))
+
+
+def _payments(day_totals: DataFrame) -> DataFrame:
     days = billed_days(F.col("start_date"), F.col("return_date"))
-    return day_totals.join(rentals, "rental_id").select(
+    return day_totals.select(
         "rental_id",
         "customer_id",
         "employee_id",
@@ -40,8 +46,10 @@ def payments_from_lines(lines: DataFrame, rentals: DataFrame) -> DataFrame:
 def paid_rentals(t: Tables, rentals: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
     """One row per payment, with the booking's customer, employee and dates."""
     rentals = accepted_rentals(t) if rentals is None else rentals
-    lines = accepted_lines(t, rentals) if lines is None else lines
-    return payments_from_lines(lines, rentals)
+    if lines is not None:
+        return payments_from_lines(lines, rentals)
+    lines = accepted_lines(t, rentals, carry=RENTAL_COLUMNS[1:])
+    return _payments(lines.groupBy(*RENTAL_COLUMNS).agg(_day_total()))
 
 
 def rental_payments(t: Tables, out_path: str | None = None) -> DataFrame:

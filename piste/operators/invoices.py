@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piste.functions import billed_days, money_label, normalized_enum
-from piste.operators.acceptance import ACCEPTED_SQL, accepted_lines, accepted_rentals
+from piste.operators.acceptance import ACCEPTED_SQL, accepted_lines
 from piste.operators.billing import paid_rentals
 from piste.schema import BRANDS, CATEGORIES, MONEY_TOTAL
 from piste.sources.tables import Tables
@@ -23,18 +23,20 @@ def _only(t: Tables, rental_id: int | None) -> Tables:
     if rental_id is None:
         return t
     r = F.lit(rental_id).cast("bigint")
+    rental = t.rental.where(F.col("rental_id") == r)
+    # One booking names one customer. Broadcasting that lets the customer table be filtered
+    # where it is scanned, before anything is de-duplicated or shuffled.
+    customer = F.broadcast(rental.groupBy("rental_id").agg(F.min("customer_id").alias("customer_id")))
     return t.replace(
-        rental=t.rental.where(F.col("rental_id") == r), rental_line=t.rental_line.where(F.col("rental_id") == r)
+        rental=rental,
+        rental_line=t.rental_line.where(F.col("rental_id") == r),
+        renter=t.renter.join(customer.select("customer_id"), "customer_id", "left_semi"),
     )
 
 
 def invoice_header(t: Tables, rental_id: int | None = None) -> DataFrame:
     t = _only(t, rental_id)
     payments = paid_rentals(t)
-    if rental_id is not None:
-        # One booking has at most one payment row: broadcasting it lets the
-        # customer table be scanned in place instead of shuffled.
-        payments = F.broadcast(payments)
     renters = t.renter.dropDuplicates(["customer_id"]).select(
         "customer_id",
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
@@ -54,7 +56,6 @@ def invoice_header(t: Tables, rental_id: int | None = None) -> DataFrame:
 
 def invoice_details(t: Tables, rental_id: int | None = None) -> DataFrame:
     t = _only(t, rental_id)
-    rentals = accepted_rentals(t)
     items = t.gear.select(
         "equipment_id",
         normalized_enum(F.col("category"), CATEGORIES).alias("category"),
@@ -63,8 +64,7 @@ def invoice_details(t: Tables, rental_id: int | None = None) -> DataFrame:
     )
     days = billed_days(F.col("start_date"), F.col("return_date"))
     return (
-        accepted_lines(t, rentals)
-        .join(rentals.select("rental_id", "start_date", "return_date"), "rental_id")
+        accepted_lines(t, carry=("start_date", "return_date"))
         .join(items, "equipment_id")
         .select(
             "rental_id",

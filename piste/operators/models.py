@@ -18,11 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piste.functions import season_of
+from piste.functions import billed_days, season_of
 from piste.operators.acceptance import accepted_lines, accepted_rentals, valid_ratings
 from piste.operators.billing import paid_rentals
 from piste.operators.demand import weekly_category_demand
-from piste.operators.reports import category_lines
+from piste.operators.reports import category_lines, store_of_employee
 from piste.schema import CATEGORIES
 from piste.sources.tables import Tables
 
@@ -126,22 +126,32 @@ def segment_columns(features: DataFrame, low_cut, high_cut) -> DataFrame:
 
 
 def renter_segments(t: Tables) -> DataFrame:
-    """One row per paying customer with its segment labels."""
+    """One row per customer with its segment labels; customers without a paid booking are in segment ``no bookings``."""
     features = renter_features(t)
     cuts = features.agg(F.percentile_approx(F.col("total_amount").cast("double"), [1 / 3, 2 / 3], 10000)).first()[0]
     low_cut, high_cut = (cuts or [0.0, 0.0])[:2]
-    return segment_columns(features, low_cut, high_cut)
+    everyone = t.renter.select("customer_id").distinct()
+    segments = everyone.join(segment_columns(features, low_cut, high_cut), "customer_id", "left")
+    return segments.fillna(0, ["paid_rentals", "total_amount"]).fillna("none").withColumn(
+        "segment", F.when(F.col("paid_rentals") == 0, F.lit(NO_BOOKINGS)).otherwise(F.col("segment"))
+    )
 
 
+NO_BOOKINGS = "no bookings"
 TRAIN_BEFORE = "2024-01-01"
 LOW_RATING_MAX = 2
 
 
 def booking_features(t: Tables) -> DataFrame:
-    """Per paid booking: size, price, mix of gear and the label (any valid score 0 to 2)."""
+    """Per booking: store, size, price, mix of gear and the label (any valid score 0 to 2).
+
+    Bookings without accepted lines have no units and no amount; an unknown store, employee or date is a value of its own.
+    """
     rentals = accepted_rentals(t)
     lines = accepted_lines(t, rentals)
-    payments = paid_rentals(t, rentals, lines)
+    payments = paid_rentals(t, rentals, lines).select("rental_id", "amount")
+    bookings = t.rental.dropDuplicates(["rental_id"]).select("rental_id", "employee_id", "start_date", "return_date")
+    stores = store_of_employee(t).dropDuplicates(["employee_id"])
     cat = F.col("category")
     mix = category_lines(t, lines).groupBy("rental_id").agg(
         F.sum("quantity").alias("units"),
@@ -152,13 +162,15 @@ def booking_features(t: Tables) -> DataFrame:
         F.max(F.when(F.col("rating") <= LOW_RATING_MAX, F.lit(1.0)).otherwise(F.lit(0.0))).alias("label")
     )
     return (
-        payments.join(mix, "rental_id", "left")
+        bookings.join(payments, "rental_id", "left")
+        .join(mix, "rental_id", "left")
+        .join(stores, "employee_id", "left")
         .join(scores, "rental_id", "left")
-        .fillna(0, ["units", "lines", *[f"units_{i}" for i in range(len(CATEGORIES))]])
         .withColumn("amount_d", F.col("amount").cast("double"))
-        .withColumn("days_d", F.col("days").cast("double"))
+        .withColumn("days_d", billed_days(F.col("start_date"), F.col("return_date")).cast("double"))
         .withColumn("dow", F.dayofweek("start_date").cast("double"))
         .withColumn("month", F.month("start_date").cast("double"))
+        .fillna(0, FEATURES)
     )
 
 
@@ -166,10 +178,10 @@ FEATURES = ["amount_d", "days_d", "units", "lines", "dow", "month", *[f"units_{i
 
 
 def low_rating_risk(t: Tables, train_before: str = TRAIN_BEFORE) -> DataFrame:
-    """Probability of a low rating (0 to 2) for every paid booking.
+    """Probability of a low rating (0 to 2) for every booking.
 
     Trained on rated bookings starting before ``train_before``; the employee
-    who took the booking enters as a one-hot feature. Output keeps the known
+    who took the booking and the store enter as one-hot features. Output keeps the known
     label for rated bookings so the score can be checked on later ones.
     """
     from pyspark.ml import Pipeline
@@ -177,16 +189,18 @@ def low_rating_risk(t: Tables, train_before: str = TRAIN_BEFORE) -> DataFrame:
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    data = booking_features(t).withColumn("employee", F.col("employee_id").cast("string"))
+    data = booking_features(t)
+    for name, column in (("employee", "employee_id"), ("store", "shop_id")):
+        data = data.withColumn(name, F.coalesce(F.col(column).cast("string"), F.lit("unknown")))
     for c in ["units", "lines", *[f"units_{i}" for i in range(len(CATEGORIES))]]:
         data = data.withColumn(c, F.col(c).cast("double"))
     train = data.where(F.col("label").isNotNull() & (F.col("start_date") < F.lit(train_before).cast("date")))
     stages = [
-        StringIndexer(inputCol="employee", outputCol="employee_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["employee_ix"], outputCols=["employee_vec"], handleInvalid="keep"),
+        StringIndexer(inputCols=["employee", "store"], outputCols=["employee_ix", "store_ix"], handleInvalid="keep"),
+        OneHotEncoder(inputCols=["employee_ix", "store_ix"], outputCols=["employee_vec", "store_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="scaled"),
-        VectorAssembler(inputCols=["scaled", "employee_vec"], outputCol="features"),
+        VectorAssembler(inputCols=["scaled", "employee_vec", "store_vec"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ]
     model = Pipeline(stages=stages).fit(train)

@@ -379,8 +379,13 @@ def apply_batches_in_sequence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _drain(spark: SparkSession, folder: str, job, name: str):
+    """Run a stream until its input is used up.
+
+    With ``spark.piste.stream.dir`` set, its output and checkpoint stay there, and the next run goes on from them.
+    """
     t = load_tables(spark, folder)
-    out = run_folder(spark, name)
+    kept = spark.conf.get("spark.piste.stream.dir", None)
+    out = os.path.join(kept, name) if kept else run_folder(spark, name)
     streams.drain(job(t, folder, os.path.join(out, "data"), os.path.join(out, "checkpoint")))
     return t, os.path.join(out, "data")
 

@@ -1,11 +1,10 @@
 """The forecast and segments against brute-force pandas versions; the risk model on held-out bookings."""
 
 import datetime
-import math
 import os
 
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from piste import load_tables
 from piste.operators import demand, models
@@ -58,19 +57,23 @@ def test_segments_follow_the_rules(t):
     assert got == expected
 
 
-def test_risk_scores_beat_the_base_rate_on_later_bookings(t):
-    scored = models.low_rating_risk(t).toPandas()
+def test_every_customer_has_a_segment(t):
+    segments = {r.customer_id: r for r in models.renter_segments(t).collect()}
+    assert set(segments) == {r.customer_id for r in t.renter.select("customer_id").distinct().collect()}
+    paying = {r.customer_id for r in models.renter_features(t).collect()}
+    assert {c for c, r in segments.items() if r.segment == models.NO_BOOKINGS} == set(segments) - paying
+
+
+def test_risk_scores_find_a_planted_cause(t):
+    """Made-up ratings: bookings of six days or more are rated 1, shorter ones 5. Scores must tell later ones apart."""
+    days = F.datediff("return_date", "start_date")
+    score = F.when(days >= 6, 1).otherwise(5).cast("short")
+    ratings = t.rental.distinct().select("rental_id", "employee_id", score.alias("rating"), F.lit("").alias("review"))
+    scored = models.low_rating_risk(t.replace(rating=ratings)).toPandas()
+    assert set(scored["rental_id"]) == {r.rental_id for r in t.rental.select("rental_id").distinct().collect()}
     assert scored["rental_id"].is_unique
     assert scored["low_rating_probability"].between(0, 1).all()
-    train = scored[scored["in_training"]]
     held = scored[~scored["in_training"] & scored["low_rating"].notna()]
-    assert len(held) > 0
-    base = train["low_rating"].mean()
-
-    def log_loss(p, y):
-        p = p.clip(1e-9, 1 - 1e-9)
-        return float(-(y * p.map(math.log) + (1 - y) * (1 - p).map(math.log)).mean())
-
-    model_loss = log_loss(held["low_rating_probability"], held["low_rating"])
-    base_loss = log_loss(pd.Series(base, index=held.index), held["low_rating"])
-    assert model_loss <= base_loss + 0.02
+    assert set(held["low_rating"]) == {0.0, 1.0}
+    right = (held["low_rating_probability"] > 0.5) == (held["low_rating"] == 1)
+    assert right.mean() > 0.9

@@ -57,6 +57,28 @@ def test_lookup_filter_reaches_the_scans(t):
     assert plan.count("EqualTo(rental_id,42)") >= 2
 
 
+def test_lookup_filters_customers_where_they_are_scanned(t):
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        invoices.invoice_header_lookup(t, 42).explain()
+    lines = buffer.getvalue().splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "phone_number" in line)
+    above = [line for line in lines[:scan] if "Filter" not in line and "Project" not in line]
+    assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1]
+
+
+def test_payments_read_bookings_once(spark, t):
+    """Also where no table is small enough to broadcast."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(billing.paid_rentals(t))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    scans = [part for part in plan.split("\n\n") if "Scan parquet" in part and "/rental.parquet" in part]
+    assert len(scans) == 1
+
+
 def test_scans_read_only_needed_columns(t):
     plan = plan_text(reports.most_profitable_store(t))
     assert "ReadSchema: struct<customer_id:bigint>" in plan
