@@ -162,25 +162,29 @@ def price_at(lines: DataFrame, intervals: DataFrame, at_col: str) -> DataFrame:
     )
 
 
-def price_as_of_last_line(t: Tables) -> DataFrame:
-    """Reprice every paid booking with the prices in force when its last line arrived."""
-    rentals = accepted_rentals(t)
-    lines = accepted_lines(t, rentals)
-    last = lines.groupBy("rental_id").agg(F.max("inserted_at").alias("last_line_at"))
-    with_time = lines.join(last, "rental_id").select(
-        "rental_id", "equipment_id", "quantity", "price_per_day", "last_line_at"
-    )
-    priced = price_at(with_time, price_intervals(t), "last_line_at")
-    day_totals = priced.groupBy("rental_id").agg(
-        F.max("last_line_at").alias("last_line_at"),
-        F.sum(F.coalesce(F.col("price_from_history"), F.col("price_per_day")) * F.col("quantity")).alias("day_total"),
-    )
+def _repriced(t: Tables) -> DataFrame:
+    """Per paid booking: when its last line arrived, and its amount at the prices of then and of now."""
+    arrived = F.max("inserted_at").over(Window.partitionBy("rental_id"))  # a booking has one line for each item
+    lines = accepted_lines(t, carry=("start_date", "return_date")).withColumn("last_line_at", arrived)
+    priced = price_at(lines, price_intervals(t), "last_line_at")
+    then = F.coalesce(F.col("price_from_history"), F.col("price_per_day"))
     days = billed_days(F.col("start_date"), F.col("return_date"))
-    return day_totals.join(rentals, "rental_id").select(
-        "rental_id", "last_line_at", (F.col("day_total") * days).cast(MONEY).alias("amount")
+    day_totals = priced.groupBy("rental_id", "last_line_at", "start_date", "return_date").agg(
+        F.sum(then * F.col("quantity")).alias("then"), _day_total()
+    )
+    return day_totals.select(
+        "rental_id",
+        "last_line_at",
+        (F.col("then") * days).cast(MONEY).alias("amount_at_last_line"),
+        (F.col("day_total") * days).cast(MONEY).alias("amount_at_current_prices"),
     )
 
 
+def price_as_of_last_line(t: Tables) -> DataFrame:
+    """Reprice every paid booking with the prices in force when its last line arrived."""
+    return _repriced(t).select("rental_id", "last_line_at", F.col("amount_at_last_line").alias("amount"))
+
+
 PRICE_AS_OF_LAST_LINE_SQL = ACCEPTED_SQL + """
 , last_line AS (
   SELECT rental_id, max(inserted_at) AS last_line_at FROM acc_line GROUP BY rental_id
@@ -210,12 +214,8 @@ def price_drift(t: Tables) -> DataFrame:
     when its last line arrived; this lists where the two disagree, with both
     amounts and the difference (current less historical).
     """
-    current = paid_rentals(t).select("rental_id", F.col("amount").alias("amount_at_current_prices"))
-    historical = price_as_of_last_line(t).select(
-        "rental_id", "last_line_at", F.col("amount").alias("amount_at_last_line")
-    )
     return (
-        historical.join(current, "rental_id")
+        _repriced(t)
         .where(F.col("amount_at_last_line") != F.col("amount_at_current_prices"))
         .select(
             "rental_id",

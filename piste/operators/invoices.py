@@ -54,7 +54,8 @@ def invoice_header(t: Tables, rental_id: int | None = None) -> DataFrame:
     )
 
 
-def invoice_details(t: Tables, rental_id: int | None = None) -> DataFrame:
+def invoice_details(t: Tables, rental_id: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Invoice lines of all bookings or of one; ``keep`` (start_date, return_date) adds columns of the booking."""
     t = _only(t, rental_id)
     items = t.gear.select(
         "equipment_id",
@@ -75,6 +76,7 @@ def invoice_details(t: Tables, rental_id: int | None = None) -> DataFrame:
             "quantity",
             "price_per_day",
             (F.col("quantity") * F.col("price_per_day") * days).cast(MONEY_TOTAL).alias("total_price"),
+            *keep,
         )
     )
 

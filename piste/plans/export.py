@@ -7,8 +7,6 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piste.operators.acceptance import accepted_rentals
-from piste.operators.billing import paid_rentals
 from piste.operators.invoices import invoice_details, invoice_header
 from piste.schema import MONEY_TOTAL
 from piste.sources.tables import Tables
@@ -20,25 +18,23 @@ def export_monthly_invoices(t: Tables, out_folder: str) -> DataFrame:
     Folders are written with overwrite, so a rerun replaces them without
     duplicates. The summary is read back from the written folders.
     """
-    spark = t.spark
-    month_of = accepted_rentals(t).select("rental_id", F.trunc(F.col("start_date"), "month").alias("month"))
-    headers = invoice_header(t).join(month_of, "rental_id")
-    details = invoice_details(t).join(month_of, "rental_id")
+    month = F.trunc(F.col("start_date"), "month")
+    headers = invoice_header(t).withColumn("month", month)
+    details = invoice_details(t, keep=("start_date",)).withColumn("month", month).drop("start_date")
     headers_path = os.path.join(out_folder, "headers")
     lines_path = os.path.join(out_folder, "lines")
-    headers.write.mode("overwrite").partitionBy("month").parquet(headers_path)
-    details.write.mode("overwrite").partitionBy("month").parquet(lines_path)
-
-    written_headers = spark.read.parquet(headers_path).groupBy("month").agg(F.count(F.lit(1)).alias("invoices"))
-    written_lines = spark.read.parquet(lines_path).groupBy("month").agg(F.count(F.lit(1)).alias("lines"))
-    totals = (
-        paid_rentals(t)
-        .groupBy(F.trunc(F.col("start_date"), "month").alias("month"))
-        .agg(F.sum("amount").cast(MONEY_TOTAL).alias("total"))
+    for invoices, path in ((headers, headers_path), (details, lines_path)):
+        # Few files for each month; a busy month is still split over several tasks.
+        invoices.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
+
+    amount = F.regexp_replace("total_amount", "[^0-9.-]", "").cast(MONEY_TOTAL)
+    written_headers = t.spark.read.parquet(headers_path).groupBy("month")
+    written_headers = written_headers.agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum(amount).cast(MONEY_TOTAL).alias("total")
     )
+    written_lines = t.spark.read.parquet(lines_path).groupBy("month").agg(F.count(F.lit(1)).alias("lines"))
     return (
         written_headers.join(written_lines, "month", "left")
-        .join(totals, "month", "left")
         .select(
             F.col("month").cast("date").alias("month"),
             "invoices",
