@@ -20,6 +20,10 @@ RECOMMENDED_CONF = {
     # cluster and let adaptive execution merge small partitions.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Stream state grows with the bookings, so it is kept on disk rather than on the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
