@@ -1,7 +1,7 @@
-"""Accent folding for text comparison, as an Arrow-batched pandas UDF.
+"""Unicode forms of text for comparison, as Arrow-batched pandas UDFs.
 
-Spark has no Unicode normalisation function, so this is the one Python step
-in the library. The module is pickled by value, so executors need nothing
+Spark has no Unicode normalisation function, so these are the only Python steps
+of the batch jobs on rental tables. The module is pickled by value, so executors need nothing
 installed beyond pandas to run it.
 """
 
@@ -26,7 +26,14 @@ def _fold_series(values: pd.Series) -> pd.Series:
     return values.map(_fold, na_action="ignore")
 
 
+def _plain_series(values: pd.Series) -> pd.Series:
+    return values.map(lambda value: unicodedata.normalize("NFC", value.lower()), na_action="ignore")
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Canonical decomposition, combining marks removed, lower case, trailing blanks removed.
 fold_text = F.pandas_udf(_fold_series, T.StringType())
+
+# Lower case, with accented letters in composed form.
+plain_text = F.pandas_udf(_plain_series, T.StringType())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from piste.functions import billed_days, midnight
 from piste.operators.acceptance import ACCEPTED_SQL, RENTAL_COLUMNS, accepted_lines, accepted_rentals
+from piste.operators.ids import assign_ids
 from piste.operators.maintenance import replace_by_key
 from piste.schema import MONEY
 from piste.sources.tables import Tables
@@ -100,6 +101,26 @@ FROM acc_payment p
 """
 
 
+def append_payments(entered: DataFrame, payment_path: str, log_path: str) -> DataFrame:
+    """Append payments entered as ``rental_id, amount`` to a payment table, and an event for each to the audit log.
+
+    They are dated at the current time, all at the same, and take ids above the table's highest. Returns the payment
+    table afterwards; ``appended`` marks the new rows. Entering a payment again appends it again.
+    """
+    payments = entered.sparkSession.read.parquet(payment_path)
+    last, now = payments.agg(F.coalesce(F.max("payment_id"), F.lit(0)), F.localtimestamp()).first()
+    numbered = assign_ids(entered.select("rental_id", "amount"), [F.col("rental_id")], "payment_id", after=last)
+    dated = numbered.withColumn("payment_date", F.lit(str(now)).cast("timestamp_ntz")).select(*payments.columns)
+    dated.write.mode("append").parquet(payment_path)
+    dated.select(F.col("payment_date").alias("time_stamp"), "rental_id", F.lit("PAYMENT").alias("event_type")).write.mode(
+        "append"
+    ).parquet(log_path)
+    after = entered.sparkSession.read.parquet(payment_path)
+    return after.select(
+        "payment_id", "rental_id", "payment_date", "amount", (F.col("payment_id") > last).alias("appended")
+    )
+
+
 def price_intervals(t: Tables) -> DataFrame:
     """Each item's price history as intervals ``[valid_from, valid_to)``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from piste.operators.acceptance import ACCEPTED_SQL, accepted_lines, accepted_rentals
+from piste.operators.inventory import running_total
 from piste.operators.reports import _CATEGORY_LINE_SQL, category_lines
 from piste.schema import CATEGORIES, SEASONS
 from piste.sources.tables import Tables
@@ -78,6 +79,59 @@ FROM peak p LEFT JOIN gear g USING (equipment_id) WHERE rn = 1
 """
 
 
+def overbooked_lines(t: Tables) -> DataFrame:
+    """Booking lines that took more units of an item than were left for their dates when they arrived.
+
+    Lines take units on each booked date in order of arrival, ties by booking, and in full even when too few are
+    left. ``short_days`` counts the dates with a shortage; ``short_units`` is the largest one and ``short_day`` its
+    first date. Recorded returns play no part, and items whose stock is not tracked are left out.
+    """
+    lines = accepted_lines(t, carry=("start_date", "return_date")).where(
+        (F.col("quantity") > 0) & (F.col("return_date") > F.col("start_date"))
+    )
+    days = lines.select(
+        "rental_id",
+        "equipment_id",
+        "quantity",
+        "inserted_at",
+        F.explode(F.sequence(F.col("start_date"), F.date_sub(F.col("return_date"), 1))).alias("day"),
+    )
+    taken = running_total(days, ["equipment_id", "day"], ["inserted_at", "rental_id"], "quantity", "taken")
+    tracked = t.gear.where(F.col("stock").isNotNull()).select("equipment_id", "stock")
+    short = taken.join(tracked, "equipment_id").withColumn("short", F.col("taken") - F.col("stock")).where("short > 0")
+    worst = F.min(F.struct((-F.col("short")).alias("left"), "day"))
+    return (
+        short.groupBy("rental_id", "equipment_id")
+        .agg(F.count(F.lit(1)).cast("int").alias("short_days"), worst.alias("_worst"))
+        .select(
+            "rental_id",
+            "equipment_id",
+            "short_days",
+            (-F.col("_worst.left")).alias("short_units"),
+            F.col("_worst.day").alias("short_day"),
+        )
+    )
+
+
+OVERBOOKED_LINES_SQL = ACCEPTED_SQL + """
+, day_line AS (
+  SELECT l.rental_id, l.equipment_id, l.inserted_at, l.quantity, CAST(d.day AS DATE) AS day
+  FROM acc_line l JOIN acc_rental r USING (rental_id),
+       LATERAL (SELECT unnest(generate_series(r.start_date, r.return_date - 1, INTERVAL 1 DAY)) AS day) d
+  WHERE r.return_date > r.start_date AND l.quantity > 0
+),
+short AS (
+  SELECT d.rental_id, d.equipment_id, d.day,
+         sum(d.quantity) OVER (PARTITION BY d.equipment_id, d.day ORDER BY d.inserted_at, d.rental_id) - g.stock AS units
+  FROM day_line d JOIN gear g ON g.equipment_id = d.equipment_id AND g.stock IS NOT NULL
+)
+SELECT rental_id, equipment_id, CAST(count(*) AS INT) AS short_days, max(units) AS short_units,
+       min(day) FILTER (units = most) AS short_day
+FROM (SELECT *, max(units) OVER (PARTITION BY rental_id, equipment_id) AS most FROM short WHERE units > 0)
+GROUP BY rental_id, equipment_id
+"""
+
+
 def season_days(season: int) -> int:
     lo, hi = SEASONS[season]
     import datetime

@@ -131,6 +131,25 @@ def stock_at_time_sql(as_of: str) -> str:
     return f"SELECT equipment_id, stock FROM ({inner})"
 
 
+def running_total(rows: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows of the same ``keys`` up to and with each row, in ``order``.
+
+    ``order`` begins with a time, never NULL. A two-level running sum: rows are cut into chunks of one hour,
+    the chunk totals give each chunk its start (a window over one row per chunk), and only the rows of one
+    chunk are sorted together. A busy key is spread over many tasks instead of one.
+    """
+    chunked = rows.withColumn("_chunk", F.date_trunc("hour", F.col(order[0])))
+    totals = chunked.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*keys, "_chunk", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        chunked.join(starts, [*keys, "_chunk"])
+        .withColumn(name, F.col("_before") + F.sum(value).over(within))
+        .select(*rows.columns, name)
+    )
+
+
 def running_stock(movements: DataFrame, opening: DataFrame) -> DataFrame:
     """Stock after each movement, in (at_time, kind, rental_id) order per item.
 
@@ -139,34 +158,16 @@ def running_stock(movements: DataFrame, opening: DataFrame) -> DataFrame:
     not matter), and ``stock_after`` is the lowest level the merged group
     reaches: after its first copy when it adds stock, after its last when it
     takes stock out.
-
-    A two-level running sum: movements are cut into (item, hour) chunks, the
-    chunk totals give each chunk its starting level (a window over one row
-    per chunk), and only the rows of one chunk are sorted together. A busy
-    item is spread over many tasks instead of one.
     """
     merged = movements.groupBy("equipment_id", "at_time", "kind", "rental_id", "delta").agg(
         F.sum("copies").alias("copies")
     )
-    mv = merged.withColumn("_chunk", F.date_trunc("hour", F.col("at_time"))).withColumn(
-        "_total", F.col("delta") * F.col("copies")
-    )
-    totals = mv.groupBy("equipment_id", "_chunk").agg(F.sum("_total").alias("_chunk_delta"))
-    earlier = Window.partitionBy("equipment_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(
-        "equipment_id", "_chunk", F.coalesce(F.sum("_chunk_delta").over(earlier), F.lit(0)).alias("_before")
-    )
-    within = (
-        Window.partitionBy("equipment_id", "_chunk")
-        .orderBy("at_time", "kind", "rental_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    level_before = F.col("opening_stock") + F.col("_before") + F.sum("_total").over(within) - F.col("_total")
-    lowest = F.when(F.col("delta") >= 0, level_before + F.col("delta")).otherwise(level_before + F.col("_total"))
-    return (
-        mv.join(starts, ["equipment_id", "_chunk"])
-        .join(opening, "equipment_id")
-        .select("equipment_id", "at_time", "kind", "rental_id", "delta", "copies", lowest.alias("stock_after"))
+    moved = merged.withColumn("_moved", F.col("delta") * F.col("copies"))
+    running = running_total(moved, ["equipment_id"], ["at_time", "kind", "rental_id"], "_moved", "_sum")
+    after = F.col("opening_stock") + F.col("_sum")
+    lowest = F.when(F.col("delta") >= 0, after - F.col("_moved") + F.col("delta")).otherwise(after)
+    return running.join(opening, "equipment_id").select(
+        "equipment_id", "at_time", "kind", "rental_id", "delta", "copies", lowest.alias("stock_after")
     )
 
 

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from piste.functions import enum_key
 from piste.operators.acceptance import ACCEPTED_SQL, accepted_rentals
+from piste.operators.ids import assign_ids
 from piste.operators.quality import email_groups
-from piste.schema import EVENT_TYPES
+from piste.schema import CATEGORIES, EVENT_TYPES
 from piste.sources.tables import Tables
 
+DIGIT_STEP = 10_000_000  # room for the items of one category digit
+
 
 def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) -> DataFrame:
     """Set columns on rows matching ``cond``; other rows keep their values."""
@@ -210,24 +213,71 @@ def merge_duplicate_renters(t: Tables, out_dir: str | None = None) -> DataFrame:
     return result
 
 
+def change_key(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Replace the values of a key column that ``mapping`` lists as ``old`` by their ``new`` one, all at once."""
+    m = mapping.select(F.col("old").alias("_old"), F.col("new").alias("_new"))
+    joined = df.join(m, df[column] == m["_old"], "left")
+    return joined.withColumn(column, F.coalesce(F.col("_new"), F.col(column))).select(*df.columns)
+
+
 def cascade_key_update(t: Tables, table: str, mapping: DataFrame) -> Tables:
     """Change parent keys (``old``, ``new`` columns) and every declared reference to them."""
     from piste.schema import PRIMARY_KEYS, REFERENCES
 
-    key = PRIMARY_KEYS[table][0]
-    m = mapping.select(F.col("old").alias("_old"), F.col("new").alias("_new"))
-
-    def remap(df: DataFrame, col: str) -> DataFrame:
-        joined = df.join(m, df[col] == m["_old"], "left")
-        return joined.withColumn(col, F.coalesce(F.col("_new"), F.col(col))).drop("_old", "_new")
-
-    changes = {table: remap(getattr(t, table), key)}
+    changes = {table: change_key(getattr(t, table), PRIMARY_KEYS[table][0], mapping)}
     for child, col, parent, _ in REFERENCES:
         if parent == table:
-            changes[child] = remap(changes.get(child, getattr(t, child)), col)
+            changes[child] = change_key(changes.get(child, getattr(t, child)), col, mapping)
     return t.replace(**changes)
 
 
+def renumber_gear(t: Tables, new_lines: DataFrame, counts: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Give every item an id that starts with its category's digit, and change all references to it.
+
+    The digit is the category's place in ``CATEGORIES``, or the next one for any other category; items of a digit are
+    numbered by their old id. ``new_lines`` and ``counts`` are the delivered lines and the stock count, which name
+    items, too. Returns ``old_id, new_id, moved_rows``; with ``out_dir``, writes the item table and the four tables
+    that refer to it with the new ids.
+    """
+    place = F.array_position(F.array(*map(F.lit, CATEGORIES)), enum_key(F.col("category")))
+    digit = F.when(place > 0, place).otherwise(len(CATEGORIES) + 1)
+    items = assign_ids(t.gear.select("equipment_id", digit.alias("digit")), [F.col("digit"), F.col("equipment_id")], "n")
+    firsts = items.groupBy("digit").agg(F.min("n").alias("first"))  # one row per digit
+    new_id = F.col("digit") * DIGIT_STEP + F.col("n") - F.col("first") + 1
+    mapping = items.join(F.broadcast(firsts), "digit").select(F.col("equipment_id").alias("old"), new_id.alias("new"))
+    referring = {
+        "gear_price_change": t.gear_price_change,
+        "rental_line": t.rental_line,
+        "new_rental_line": new_lines,
+        "stock_count": counts,
+    }
+    named = [df.groupBy(F.col("equipment_id").alias("old")).count() for df in referring.values()]
+    moved = functools.reduce(DataFrame.unionByName, named).groupBy("old").agg(F.sum("count").alias("moved"))
+    if out_dir is not None:
+        for name, df in {"gear": t.gear, **referring}.items():
+            change_key(df, "equipment_id", mapping).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return mapping.join(moved, "old", "left").select(
+        F.col("old").alias("old_id"), F.col("new").alias("new_id"), F.coalesce("moved", F.lit(0)).alias("moved_rows")
+    )
+
+
+RENUMBER_GEAR_SQL = f"""
+WITH item AS (
+  SELECT equipment_id, coalesce(nullif(list_position({list(CATEGORIES)}, upper(rtrim(category))), 0),
+                                {len(CATEGORIES) + 1}) AS digit
+  FROM gear
+),
+ref AS (
+  SELECT equipment_id FROM gear_price_change UNION ALL SELECT equipment_id FROM rental_line
+  UNION ALL SELECT equipment_id FROM new_rental_line UNION ALL SELECT equipment_id FROM stock_count
+)
+SELECT equipment_id AS old_id,
+       digit * {DIGIT_STEP} + row_number() OVER (PARTITION BY digit ORDER BY equipment_id) AS new_id,
+       (SELECT count(*) FROM ref WHERE ref.equipment_id = item.equipment_id) AS moved_rows
+FROM item
+"""
+
+
 def current_gear_catalog(t: Tables, as_of: str | None = None, out_path: str | None = None) -> DataFrame:
     """Each item with its latest price as of ``as_of`` (default: the latest change)."""
     changes = t.gear_price_change.where(F.col("price_per_day").isNotNull())

@@ -25,9 +25,11 @@ from piste.operators import (
     invoices,
     maintenance,
     models,
+    prices,
     quality,
     reports,
     returns,
+    reviews,
     staff,
 )
 from piste.plans import batches, export, refresh, typed
@@ -178,6 +180,10 @@ def rating_not_booking_employee(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rating_not_booking_employee(load_tables(spark, folder))
 
 
+def review_words(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_words(load_tables(spark, folder))
+
+
 def category_revenue_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_revenue_by_season(load_tables(spark, folder))
 
@@ -216,6 +222,10 @@ def peak_demand_vs_stock(spark: SparkSession, folder: str) -> DataFrame:
     return demand.peak_demand_vs_stock(load_tables(spark, folder))
 
 
+def overbooked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.overbooked_lines(load_tables(spark, folder))
+
+
 def gear_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return demand.gear_utilization(load_tables(spark, folder))
 
@@ -308,6 +318,16 @@ def current_gear_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def gear_price_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.gear_price_periods(load_tables(spark, folder), os.path.join(run_folder(spark, "prices"), "period"))
+
+
+def renumber_gear(spark: SparkSession, folder: str) -> DataFrame:
+    new_lines = batches.load_deliveries(spark, folder).rental_line
+    counts = spark.read.parquet(os.path.join(folder, "stock_count.parquet"))
+    return maintenance.renumber_gear(load_tables(spark, folder), new_lines, counts, run_folder(spark, "gear-ids"))
+
+
 def delete_restrict_report(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.delete_restrict_report(load_tables(spark, folder))
 

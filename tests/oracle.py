@@ -9,14 +9,13 @@ import os
 
 import duckdb
 
-from piste.schema import TABLE_NAMES
-
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(folder):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, file)}')")
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     return cols, res.fetchall()

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from oracle import assert_same_rows
-from piste import load_tables
+from piste import load_tables, runs
 from piste.operators import (
     acceptance as A,
     billing as B,
@@ -17,9 +17,11 @@ from piste.operators import (
     inventory as I,
     invoices as V,
     maintenance as M,
+    prices as P,
     quality as Q,
     reports as R,
     returns as RT,
+    reviews as RV,
     staff as S,
 )
 
@@ -61,6 +63,9 @@ CASES = {
     "invoice_details_lookup": (lambda t: V.invoice_details_lookup(t, 7), V.invoice_details_lookup_sql(7)),
     "daily_booked_units": (lambda t: D.daily_booked_units(t), D.DAILY_BOOKED_UNITS_SQL),
     "peak_demand_vs_stock": (lambda t: D.peak_demand_vs_stock(t), D.PEAK_DEMAND_VS_STOCK_SQL),
+    "overbooked_lines": (lambda t: D.overbooked_lines(t), D.OVERBOOKED_LINES_SQL),
+    "gear_price_periods": (lambda t: P.gear_price_periods(t), P.GEAR_PRICE_PERIODS_SQL),
+    "review_words": (lambda t: RV.review_words(t), RV.REVIEW_WORDS_SQL),
     "gear_utilization": (lambda t: D.gear_utilization(t), D.GEAR_UTILIZATION_SQL),
     "weekly_category_demand": (lambda t: D.weekly_category_demand(t), D.WEEKLY_CATEGORY_DEMAND_SQL),
     "category_pairs": (lambda t: D.category_pairs(t), D.CATEGORY_PAIRS_SQL),
@@ -102,3 +107,9 @@ def test_job_matches_sql(bundles, folder, name):
     t, path = bundles[folder]
     job, sql = CASES[name]
     assert_same_rows(job(t), path, sql)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_new_item_ids_match_sql(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    assert_same_rows(runs.renumber_gear(spark, path), path, M.RENUMBER_GEAR_SQL)

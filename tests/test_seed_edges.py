@@ -5,7 +5,20 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from piste.operators import acceptance, billing, events, inventory, invoices, maintenance, quality, reports, returns
+from piste.operators import (
+    acceptance,
+    billing,
+    demand,
+    events,
+    inventory,
+    invoices,
+    maintenance,
+    prices,
+    quality,
+    reports,
+    returns,
+    reviews,
+)
 from piste.plans import batches
 from piste.schema import SCHEMAS
 from seed import seed_rows, seed_tables
@@ -328,3 +341,82 @@ def test_returns_are_logged_once_and_restocked(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/log").count() == logged == t.return_log.count()
     stock = {r.equipment_id: r.stock for r in spark.read.parquet(f"{scratch_dir}/stock").collect()}
     assert stock == {r.equipment_id: r.stock for r in inventory.stock_levels(t).collect()}
+
+
+def test_lines_that_took_more_than_was_left(spark):
+    day, at = dt.date, dt.datetime
+    t = _with(
+        spark,
+        rental=[(80, 2, day(2025, 1, 10), day(2025, 1, 13), 3), (81, 3, day(2025, 1, 12), day(2025, 1, 15), 3), (82, 4, day(2025, 1, 9), day(2025, 1, 14), 3)],
+        # Of 20 helmets 15 are taken first, then 8 more, which leaves three too few on the 12th, then 2.
+        rental_line=[(80, 11, 15, at(2025, 1, 2)), (81, 11, 8, at(2025, 1, 3)), (82, 11, 2, at(2025, 1, 3))],
+    )
+    found = {tuple(r) for r in demand.overbooked_lines(t).collect()}
+    assert found == {(81, 11, 1, 3, day(2025, 1, 12)), (82, 11, 1, 5, day(2025, 1, 12))}
+
+
+def test_price_periods(spark):
+    day, at = dt.date, dt.datetime
+    rows = seed_rows()
+    rows["rental"], rows["rental_line"] = [(1, 1, day(2024, 1, 5), day(2024, 1, 6), 2), (2, 1, day(2024, 1, 5), day(2024, 1, 6), 2)], []
+    rows["gear_price_change"] = [
+        (11, at(2024, 1, 1), D("20.00")),  # as before: starts no period
+        (11, at(2024, 1, 3), D("21.00")),
+        (11, at(2024, 1, 3), D("22.00")),  # the higher of two at once counts
+        (11, at(2024, 1, 4), None),
+        (11, at(2024, 1, 9), D("20.00")),
+        (999, at(2024, 1, 9), D("20.00")),
+    ]
+    rows["rental_line"] = [(1, 11, 2, at(2024, 1, 2, 23)), (2, 11, 3, at(2024, 1, 3)), (2, 12, 1, at(2024, 1, 3))]
+    found = prices.gear_price_periods(seed_tables(spark, rows)).orderBy("period")
+    assert [tuple(r)[1:] for r in found.where("equipment_id = 11").collect()] == [
+        (1, D("20.00"), None, at(2024, 1, 3), 2),
+        (2, D("22.00"), at(2024, 1, 3), at(2024, 1, 9), 3),
+        (3, D("20.00"), at(2024, 1, 9), None, 0),
+    ]
+    assert [tuple(r)[1:] for r in found.where("equipment_id = 12").collect()] == [(1, D("22.50"), None, None, 1)]
+    assert found.where("equipment_id = 999").isEmpty()
+
+
+def test_words_of_reviews(spark):
+    rows = seed_rows()
+    # Reviews made up for the test: one accent stored in two ways, a repeated word, and letters of other scripts.
+    texts = ["Caf\u00e9 caf\u00e9, OK!", "cafe\u0301-ok", "ok2ok", "\u6ed1\u96ea \u039f\u039a", None, "12 !"]
+    rows["rating"] = [(r, e, score, text) for (r, e, _, _), score, text in zip(rows["rating"], (5, 4, 4, 1, 1, 1), texts)]
+    found = {tuple(r) for r in reviews.review_words(seed_tables(spark, rows)).collect()}
+    assert found == {
+        ("caf\u00e9", 2, D("4.5000")),
+        ("ok", 3, D("4.3333")),
+        ("\u6ed1\u96ea", 1, D("1.0000")),
+        ("\u03bf\u03ba", 1, D("1.0000")),
+    }
+
+
+def test_new_item_ids_reach_every_table(spark, scratch_dir):
+    rows = seed_rows()
+    # A ski whose old id is the new id of a helmet: neither is renumbered twice.
+    rows["gear"] = [(10000001, "Skis ", *g[2:]) if g[0] == 31 else g for g in rows["gear"] if g[0] in (11, 12, 31)]
+    rows["gear"].append((5, "SLED", "HEAD", "x", D("9"), 1))
+    rows["rental_line"] = [(1, item, 1, dt.datetime(2024, 1, 1)) for item in (11, 11, 10000001, 77)]
+    t = seed_tables(spark, rows)
+    counts = spark.createDataFrame([(11, 4), (12, 4)], "equipment_id long, units long")
+    moved = {tuple(r) for r in maintenance.renumber_gear(t, t.rental_line.limit(0), counts, scratch_dir).collect()}
+    assert moved == {(11, 10000001, 3), (12, 10000002, 1), (10000001, 30000001, 1), (5, 70000001, 0)}
+    items = lambda name: sorted(r.equipment_id for r in spark.read.parquet(f"{scratch_dir}/{name}").collect())
+    assert items("gear") == [10000001, 10000002, 30000001, 70000001]
+    assert items("rental_line") == [77, 10000001, 10000001, 30000001]
+    assert items("stock_count") == [10000001, 10000002]
+
+
+def test_entered_payments_get_ids_dates_and_events(spark, scratch_dir):
+    table = "payment_id long, rental_id long, payment_date timestamp_ntz, amount decimal(10,2)"
+    paid = [(7, 1, dt.datetime(2023, 1, 1), D("5.00"))]
+    spark.createDataFrame(paid, table).write.parquet(f"{scratch_dir}/payment")
+    entered = spark.createDataFrame([(3, D("1.00")), (2, D("2.00"))], "rental_id long, amount decimal(10,2)")
+    rows = billing.append_payments(entered, f"{scratch_dir}/payment", f"{scratch_dir}/log").orderBy("payment_id").collect()
+    assert [(r.payment_id, r.rental_id, r.amount, r.appended) for r in rows] == [
+        (7, 1, D("5.00"), False), (8, 2, D("2.00"), True), (9, 3, D("1.00"), True)
+    ]
+    assert rows[0].payment_date == dt.datetime(2023, 1, 1) and rows[1].payment_date == rows[2].payment_date
+    log = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/log").collect()}
+    assert log == {(rows[1].payment_date, 2, "PAYMENT"), (rows[1].payment_date, 3, "PAYMENT")}
