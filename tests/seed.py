@@ -121,7 +121,8 @@ def seed_rows() -> dict[str, list[tuple]]:
 
 def seed_tables(spark, rows: dict[str, list[tuple]] | None = None) -> Tables:
     rows = seed_rows() if rows is None else rows
-    return Tables(**{name: spark.createDataFrame(rows[name], SCHEMAS[name]) for name in SCHEMAS})
+    # One cached partition each: the rows are few, and jobs read them many times.
+    return Tables(**{name: spark.createDataFrame(rows[name], SCHEMAS[name]).coalesce(1).cache() for name in SCHEMAS})
 
 
 def expected_amounts() -> dict[int, Decimal]:
