@@ -10,6 +10,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 from piste.schema import SCHEMAS
 from piste.sources.tables import Tables
 
@@ -119,10 +123,15 @@ def seed_rows() -> dict[str, list[tuple]]:
     }
 
 
+def arrow_table(rows: list[tuple], schema: StructType) -> pa.Table:
+    columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, to_arrow_schema(schema), strict=True)], schema.names)
+
+
 def seed_tables(spark, rows: dict[str, list[tuple]] | None = None) -> Tables:
     rows = seed_rows() if rows is None else rows
-    # One cached partition each: the rows are few, and jobs read them many times.
-    return Tables(**{name: spark.createDataFrame(rows[name], SCHEMAS[name]).coalesce(1).cache() for name in SCHEMAS})
+    # From Arrow tables, Spark knows how small they are and joins them without shuffles.
+    return Tables(**{name: spark.createDataFrame(arrow_table(rows[name], SCHEMAS[name]), SCHEMAS[name]) for name in SCHEMAS})
 
 
 def expected_amounts() -> dict[int, Decimal]:
