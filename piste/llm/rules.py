@@ -1,10 +1,13 @@
 """Quality rules whose cutoffs are chosen so that few good documents are rejected.
 
-A document is measured by counts of words, symbols, repeated lines and repeated word sequences. On labelled
-documents, every cutoff of every measure in every language is tested: the exact binomial probability of seeing so few
-good documents beyond the cutoff, if its rate of false rejections were the permitted one, must stay below the
-significance level divided by the number of tests. Of the cutoffs that pass, the one that catches most bad documents
-is used, and among equals the one that rejects least. With too few labels no cutoff passes and nothing is rejected.
+A document is measured by counts of words, symbols, repeated lines and repeated word sequences. Its shares of symbols,
+repeated words and capitals are brought to one scale, and the largest of them says how far it stands out from prose. On
+labelled documents, cutoffs of that number are tested from the one that rejects least to the first that fails: the exact
+binomial probability of seeing so few good documents beyond the cutoff, if its rate of false rejections were the permitted
+one, must stay below the significance level divided by the number of languages tested. As each cutoff rejects all that the
+ones before it do, the tests of a language need no further division. Of the cutoffs that pass, the one that catches most
+bad documents is used, and among equals the one that rejects least. Languages with too few labels for a test are tested
+together. If all labels together are too few, no cutoff passes and only the fixed rules reject.
 
 Everything is built from DataFrame functions.
 """
@@ -25,8 +28,9 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 FALSE_REJECTIONS = 0.01
 SIGNIFICANCE = 0.05
-#: Shares that are compared with the cutoffs below.
-MEASURES = ("symbol_share", "repeated_share", "capital_share")
+#: How many times the share of symbols a share of repeated words or capitals must be to stand out as much.
+COMMONER = 5
+#: Cutoffs of the share of symbols, and of the other shares on its scale.
 CUTOFFS = [round(0.01 * i, 2) for i in (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 40, 50, 60, 70, 80, 90)]
 
 
@@ -83,10 +87,17 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def _shares() -> Column:
-    """The measures of a document as an array in the order of MEASURES."""
+def _base_failed() -> Column:
+    """Whether the fixed rules reject a document: too few words, or too many repeated."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
+def _oddity() -> Column:
+    """How far a document stands out from prose: its largest share, on the scale of symbols."""
     chars, words = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
-    return F.array(F.col("n_symbols") / chars, F.col("n_repeat_words") / words, F.col("n_capitals") / chars)
+    return F.greatest(
+        F.col("n_symbols") / chars, F.col("n_repeat_words") / (words * COMMONER), F.col("n_capitals") / (chars * COMMONER)
+    )
 
 
 def log_factorial(n: Column) -> Column:
@@ -110,53 +121,65 @@ def binomial_tail(k: Column, n: Column, p: Column) -> Column:
     return F.when(k >= n * p, F.lit(1.0)).otherwise(tail)
 
 
+def _strata(languages: DataFrame, false_rejections: float, significance: float) -> DataFrame:
+    """What is tested together: lang, stratum (null for the languages that share one) and n_strata.
+
+    ``languages`` holds lang and good, its number of good labels. Languages with too few for a test of their own share a
+    stratum. While it has too few as well, the next larger language joins it.
+    """
+    everywhere = Window.partitionBy(F.lit(0))  # one row for each language
+    ordered = everywhere.orderBy("good", "lang")
+    enough = F.log(significance / F.count("*").over(everywhere)) / math.log(1 - false_rejections)
+    smaller = F.sum("good").over(ordered.rowsBetween(Window.unboundedPreceding, -1))  # null for the smallest
+    shared = (F.col("good") < enough) | F.coalesce(smaller < enough, F.lit(False))
+    # The smallest language has company only if it needs it.
+    alone = F.min("good").over(everywhere) >= enough
+    strata = languages.select("lang", F.when(alone | ~shared, F.col("lang")).alias("stratum"))
+    return strata.withColumn("n_strata", F.size(F.collect_set(F.struct("stratum")).over(everywhere)))
+
+
 def choose_cutoffs(
     measured: DataFrame,
     labels: DataFrame,
     false_rejections: float = FALSE_REJECTIONS,
     significance: float = SIGNIFICANCE,
 ) -> DataFrame:
-    """The cutoff of each measure in each language that may be used: lang, measure, cutoff.
+    """The cutoff that may be used in each language: lang, cutoff.
 
     ``labels`` holds doc_id and quality (1 good, 0 bad); of several labels of a document the lowest counts, and null
-    ones do not. All rules of a language together reject more than ``false_rejections`` of its good documents with a
-    probability of ``significance`` at most, over all languages.
+    ones do not. Only documents that pass the fixed rules are counted. The cutoff of a language rejects more than
+    ``false_rejections`` of its good documents with a probability of ``significance`` at most, over all languages. For
+    languages that are tested together, this holds for their documents taken together.
     """
     judged = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    level = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda cutoff: cutoff < F.col("share")))
-    counts = (
-        measured.join(judged, "doc_id")
-        .select("lang", "quality", F.posexplode(_shares()).alias("measure", "share"))
-        .groupBy("lang", "measure", level.alias("level"))
-        .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
+    level = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda cutoff: cutoff < F.col("oddity")))
+    shown = measured.select("doc_id", "lang", _oddity().alias("oddity"), _base_failed().alias("failed"))
+    counts = materialize(
+        shown.join(judged, "doc_id", "left")
+        .groupBy("lang", level.alias("level"))
+        .agg(
+            F.count_if(~F.col("failed") & (F.col("quality") == 1)).alias("good"),
+            F.count_if(~F.col("failed") & (F.col("quality") == 0)).alias("bad"),
+        )
     )
+    strata = _strata(counts.groupBy("lang").agg(F.sum("good").alias("good")), false_rejections, significance)
     # A document of level i lies beyond the first i cutoffs.
     passed = F.explode(F.sequence(F.lit(0), F.col("level")))
-    beyond = counts.select("lang", "measure", "good", "bad", passed.alias("level")).groupBy("lang", "measure", "level")
-    beyond = beyond.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    whole = Window.partitionBy("lang", "measure")
-    everywhere = Window.partitionBy("measure")  # at most one row for each language and cutoff
-    languages = F.size(F.collect_set("lang").over(everywhere))
-    tested = beyond.withColumn("all_good", F.max("good").over(whole)).withColumn("languages", languages)
-    permitted = F.lit(false_rejections / len(MEASURES))
-    tests = F.col("languages") * (len(MEASURES) * len(CUTOFFS))
-    tail = binomial_tail(F.col("good"), F.col("all_good"), permitted)
-    tested = tested.filter((F.col("level") > 0) & (tail <= significance / tests))
-    best = tested.groupBy("lang", "measure").agg(F.max(F.struct("bad", "level")).alias("best")).filter("best.bad > 0")
-    return best.select("lang", "measure", F.array(*map(F.lit, CUTOFFS))[F.col("best.level") - 1].alias("cutoff"))
+    beyond = counts.join(strata, "lang").select("stratum", "n_strata", "good", "bad", passed.alias("level"))
+    beyond = beyond.groupBy("stratum", "n_strata", "level").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    tested = beyond.withColumn("all_good", F.max("good").over(Window.partitionBy("stratum")))
+    tail = binomial_tail(F.col("good"), F.col("all_good"), F.lit(false_rejections))
+    # The probability grows with each lower cutoff, so none passes after the first that fails.
+    tested = tested.filter((F.col("level") > 0) & (tail <= significance / F.col("n_strata")))
+    best = tested.groupBy(F.col("stratum").alias("of")).agg(F.max(F.struct("bad", "level")).alias("best")).filter("best.bad > 0")
+    cutoff = F.array(*map(F.lit, CUTOFFS))[F.col("best.level") - 1]
+    return strata.join(best, F.col("stratum").eqNullSafe(F.col("of"))).select("lang", cutoff.alias("cutoff"))
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's counts with base_failed (too few words, or too many repeated) and kept (no rule rejects it)."""
     measured = materialize(measure(docs))
-    cutoffs = choose_cutoffs(measured, labels).groupBy(F.col("lang").alias("of_lang"))
-    cutoffs = materialize(cutoffs.agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs")))
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    )
-    rejected = F.exists(
-        F.transform(_shares(), lambda share, i: share > F.try_element_at("cutoffs", i)), lambda x: F.coalesce(x, F.lit(False))
-    )
-    judged = measured.join(cutoffs, measured.lang == cutoffs.of_lang, "left").withColumn("base_failed", failed)
-    judged = judged.withColumn("kept", ~failed & ~F.coalesce(rejected, F.lit(False)))
-    return judged.drop("of_lang", "cutoffs")
+    cutoffs = materialize(choose_cutoffs(measured, labels)).withColumnRenamed("lang", "of_lang")
+    judged = measured.join(cutoffs, measured.lang == cutoffs.of_lang, "left").withColumn("base_failed", _base_failed())
+    rejected = F.coalesce(_oddity() > F.col("cutoff"), F.lit(False))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~rejected).drop("of_lang", "cutoff")

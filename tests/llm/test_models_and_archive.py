@@ -36,6 +36,15 @@ def test_cutoffs_need_enough_labels(spark):
     assert rules.judge(few, few.select("doc_id", "quality")).filter("NOT kept").isEmpty()
 
 
+def test_languages_with_few_labels_are_tested_together(spark):
+    """Made-up junk goes in every language, also in those with few labels or none."""
+    lang = F.when(F.col("doc_id") < 900, "en").when(F.col("doc_id") < 1300, "de").when(F.col("doc_id") < 1580, "fr").otherwise("es")
+    docs = planted(spark, 1600).withColumn("lang", lang)
+    labels = docs.filter("lang <> 'es'").select("doc_id", "quality")
+    rejected = {r.doc_id for r in rules.judge(docs, labels).filter("NOT kept").collect()}
+    assert rejected == set(range(0, 1600, 10))
+
+
 def test_classifier_finds_planted_documents_it_was_not_shown(spark):
     docs = planted(spark, 2000)
     result = quality.classify(docs, docs.filter("doc_id % 4 < 2").select("doc_id", "quality"))
