@@ -150,24 +150,25 @@ def running_total(rows: DataFrame, keys: list[str], order: list[str], value: str
     )
 
 
-def running_stock(movements: DataFrame, opening: DataFrame) -> DataFrame:
+def running_stock(movements: DataFrame, opening: DataFrame, keys: tuple[str, ...] = ("equipment_id",)) -> DataFrame:
     """Stock after each movement, in (at_time, kind, rental_id) order per item.
 
     ``movements`` has ``equipment_id, at_time, kind, rental_id, delta, copies``.
+    With more ``keys`` in both tables, each of their values starts from its own ``opening_stock``.
     Identical movements are merged first (their order among themselves does
     not matter), and ``stock_after`` is the lowest level the merged group
     reaches: after its first copy when it adds stock, after its last when it
     takes stock out.
     """
-    merged = movements.groupBy("equipment_id", "at_time", "kind", "rental_id", "delta").agg(
+    merged = movements.groupBy(*keys, "at_time", "kind", "rental_id", "delta").agg(
         F.sum("copies").alias("copies")
     )
     moved = merged.withColumn("_moved", F.col("delta") * F.col("copies"))
-    running = running_total(moved, ["equipment_id"], ["at_time", "kind", "rental_id"], "_moved", "_sum")
+    running = running_total(moved, [*keys], ["at_time", "kind", "rental_id"], "_moved", "_sum")
     after = F.col("opening_stock") + F.col("_sum")
     lowest = F.when(F.col("delta") >= 0, after - F.col("_moved") + F.col("delta")).otherwise(after)
-    return running.join(opening, "equipment_id").select(
-        "equipment_id", "at_time", "kind", "rental_id", "delta", "copies", lowest.alias("stock_after")
+    return running.join(opening, [*keys]).select(
+        *keys, "at_time", "kind", "rental_id", "delta", "copies", lowest.alias("stock_after")
     )
 
 

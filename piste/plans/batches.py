@@ -296,30 +296,45 @@ def decide(days: list[dt.date], facts: list, short: set[dt.date]) -> dict[dt.dat
     return violations
 
 
-def stock_changes(new: Deliveries, lines: DataFrame) -> DataFrame:
-    """Units that each batch takes (negative) or brings back: ``equipment_id, batch_day, units``.
+def daily_movements(new: Deliveries, lines: DataFrame) -> DataFrame:
+    """Every movement of stock in each batch: ``equipment_id, batch_day, at_time, kind, rental_id, delta, copies``.
 
-    ``lines`` holds the accepted lines before the first batch, which returns may bring back, too.
+    ``lines`` holds the accepted lines before the first batch, which returns may bring back, too. A line without a time
+    moves when its day begins.
     """
     taken = new.rental_line.select("batch_day", *LINE_COLUMNS)
     known = lines.select(F.lit(None).cast("date").alias("line_day"), *LINE_COLUMNS).unionByName(
         taken.withColumnRenamed("batch_day", "line_day")
     )
-    back = new.return_log.where(enum_key(F.col("event_type")) == "RETURN").groupBy("batch_day", "rental_id", "time_stamp").count()
-    back = back.join(known, "rental_id").where("inserted_at <= time_stamp AND (line_day IS NULL OR line_day <= batch_day)")
-    moves = taken.select("batch_day", "equipment_id", (-F.col("quantity")).alias("units")).unionByName(
-        back.select("batch_day", "equipment_id", (F.col("quantity") * F.col("count")).alias("units"))
+    back = new.return_log.where(enum_key(F.col("event_type")) == "RETURN").groupBy("batch_day", "rental_id", "time_stamp")
+    back = back.agg(F.count("*").alias("copies")).join(known, "rental_id")
+    back = back.where("inserted_at <= time_stamp AND (line_day IS NULL OR line_day <= batch_day)")
+    at_time = F.coalesce("inserted_at", F.col("batch_day").cast("timestamp_ntz")).alias("at_time")
+    out = taken.select(
+        "equipment_id", "batch_day", at_time, F.lit(0).alias("kind"), "rental_id", (-F.col("quantity")).alias("delta"),
+        F.lit(1).cast("bigint").alias("copies"),
     )
-    return moves.groupBy("equipment_id", "batch_day").agg(F.sum("units").alias("units"))
+    return out.unionByName(
+        back.select(
+            "equipment_id", "batch_day", F.col("time_stamp").alias("at_time"), F.lit(1).alias("kind"), "rental_id",
+            F.col("quantity").alias("delta"), "copies",
+        )
+    )
+
 
+def first_short_day(moves: DataFrame, counted: DataFrame) -> dt.date | None:
+    """The first day on which a movement takes units that are not there, given those counted before the first batch.
 
-def first_short_day(changes: DataFrame, counted: DataFrame) -> dt.date | None:
-    """The first day at whose end an item has less than no units, given those counted before the first batch."""
+    Units that come back later that day do not help.
+    """
     shelves = counted.groupBy("equipment_id").agg(F.sum("units").alias("opening"))
-    so_far = F.sum("units").over(Window.partitionBy("equipment_id").orderBy("batch_day"))  # a row a day
-    left = changes.withColumn("so_far", so_far).join(shelves, "equipment_id")
-    # Only a day that takes more than it brings back can be at fault.
-    return left.where("opening + so_far < 0 AND units < 0").agg(F.min("batch_day")).first()[0]
+    daily = moves.groupBy("equipment_id", "batch_day").agg(F.sum(F.col("delta") * F.col("copies")).alias("units"))
+    earlier = Window.partitionBy("equipment_id").orderBy("batch_day").rowsBetween(Window.unboundedPreceding, -1)  # a row a day
+    so_far = F.coalesce(F.sum("units").over(earlier), F.lit(0))
+    opening = daily.withColumn("so_far", so_far).join(shelves, "equipment_id")
+    opening = opening.select("equipment_id", "batch_day", (F.col("opening") + F.col("so_far")).alias("opening_stock"))
+    levels = running_stock(moves, opening, ("equipment_id", "batch_day"))
+    return levels.where("stock_after < 0 AND delta < 0").agg(F.min("batch_day")).first()[0]
 
 
 def apply_batches_in_sequence(t: Tables, new: Deliveries, counted: DataFrame, out_dir: str) -> DataFrame:
@@ -347,7 +362,7 @@ def apply_batches_in_sequence(t: Tables, new: Deliveries, counted: DataFrame, ou
     while True:
         violations = decide(days, facts, short)
         accepted = [day for day in days if not violations[day]]
-        day = first_short_day(stock_changes(new.on(accepted), lines), counted)
+        day = first_short_day(daily_movements(new.on(accepted), lines), counted)
         if day is None:
             break
         short.add(day)
@@ -359,7 +374,8 @@ def apply_batches_in_sequence(t: Tables, new: Deliveries, counted: DataFrame, ou
     changed = spark.read.parquet(os.path.join(out_dir, "payment_changes"))
     before = payments_from_lines(lines, accepted_rentals(t)).select("rental_id", "payment_date", "amount")
     replace_by_key(before, changed, ["rental_id"]).write.mode("overwrite").parquet(os.path.join(out_dir, "payment"))
-    units = stock_changes(kept, lines).select("equipment_id", "units").unionByName(counted.select("equipment_id", "units"))
+    moved = daily_movements(kept, lines).select("equipment_id", (F.col("delta") * F.col("copies")).alias("units"))
+    units = moved.unionByName(counted.select("equipment_id", "units"))
     stock = counted.select("equipment_id").distinct().join(units, "equipment_id")
     stock = stock.groupBy("equipment_id").agg(F.sum("units").alias("stock"))
     stock.write.mode("overwrite").parquet(os.path.join(out_dir, "stock"))

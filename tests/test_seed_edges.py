@@ -255,6 +255,27 @@ def test_batches_in_sequence_see_only_accepted_state(spark, scratch_dir):
     assert min(r.log_id for r in log) == before[3] + 1
 
 
+def test_returns_later_in_the_day_do_not_cover_a_shortage(spark, scratch_dir):
+    day, at = dt.date, dt.datetime
+    one, two, three = (day(2025, 1, d) for d in (10, 11, 12))
+    rental = [(one, 70, 2, one, three, 3), (two, 71, 3, two, three, 3), (three, 72, 3, three, three, 3)]
+    line = [
+        (one, 70, 11, 2, at(2025, 1, 10, 10)),
+        (two, 71, 11, 1, at(2025, 1, 11, 9)),  # none is left until the evening
+        (three, 72, 11, 1, at(2025, 1, 12, 10)),
+    ]
+    back = [(two, at(2025, 1, 11, 17), 70, "RETURN"), (three, at(2025, 1, 12, 9), 70, "RETURN")]
+    new = batches.Deliveries(
+        spark.createDataFrame(rental, "batch_day date, rental_id long, customer_id long, start_date date, return_date date, employee_id long"),
+        spark.createDataFrame(line, "batch_day date, rental_id long, equipment_id long, quantity long, inserted_at timestamp_ntz"),
+        spark.createDataFrame(back, "batch_day date, time_stamp timestamp_ntz, rental_id long, event_type string"),
+    )
+    counted = spark.createDataFrame([(11, 2)], "equipment_id long, units long")
+    rows = batches.apply_batches_in_sequence(seed_tables(spark), new, counted, scratch_dir).orderBy("batch_day").collect()
+    assert [r.accepted for r in rows] == [True, False, True]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/stock").collect()] == [(11, 1)]
+
+
 def test_key_change_follows_references_but_not_manager_links(spark):
     rows = seed_rows()
     rows["shop"] = [(1, "Store 1", 1, 6000)] + rows["shop"][1:]
