@@ -2,8 +2,9 @@
 
 Texts are reduced to lower-case words. A signature is a label, a keyword, a pattern over those words, a priority and
 a score. Signatures come from hand-written names, addresses and license sentences (LICENSES); each name also counts
-inside an SPDX tag and inside a grant such as "licensed under the ...". Only documents that hold one of a few gate words
-are examined, and only with signatures whose keyword they hold. A detection that lies within another one of the same
+inside an SPDX tag and inside a grant such as "licensed under the ...". The keyword is a part of the pattern that every
+match holds. Only documents that hold such a part of some signature are examined, and only with signatures whose keyword
+they hold, so this leaves out no match. A detection that lies within another one of the same
 or a better priority is suppressed, so a full notice speaks for the shorter names inside it.
 
 Everything is built from DataFrame functions.
@@ -11,6 +12,7 @@ Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -25,92 +27,117 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-GATES = ("licen", "gpl", "spdx", "cc by", "cc0", "creative commons", "public domain", "hereby granted", "redistribution")
+#: Words that many signatures need, so that few others have to be looked for in every document.
+COMMON = ("licen", "gpl", "cc by", "creative commons", "public domain", "bsd", "mpl 1 1", "mpl 2 0")
 TAG, SENTENCE, GRANT, ADDRESS, NAME = 0, 0, 1, 2, 3
 SCORES = {SENTENCE: 1.0, GRANT: 0.95, ADDRESS: 0.9, NAME: 0.8}
 GRANTED = "(?:licensed|released|distributed|published|available|provided|covered) (?:under|by) (?:the )?(?:terms of (?:the )?)?"
-#: One license a line: label; SPDX id in words; keyword; then patterns: names, addresses (@) and license sentences (=).
+#: One license a line: label; SPDX id in words; then patterns: names, addresses (@) and license sentences (=).
 LICENSES = """
-mit; mit; mit; mit licen[cs]e; (?:the )?mit x11 licen[cs]e; expat licen[cs]e; @opensource org licenses mit; =permission is hereby granted free of charge to any person obtaining a copy of this software
-mit-0; mit 0; mit; mit no attribution(?: licen[cs]e)?
-apache-2.0; apache 2 0; apache; apache (?:software )?licen[cs]e(?: version)?(?: v)? ?2(?: 0)?; apache 2(?: 0)? licen[cs]e; asl 2 0; @apache org licenses license 2 0(?: txt| html)?; =licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license
-apache-1.1; apache 1 1; apache; apache (?:software )?licen[cs]e(?: version)? 1 1; @apache org licenses license 1 1
-gpl-2.0; gpl 2 0(?: only| or later)?; g; gnu general public licen[cs]e(?: gpl)?(?: version| v)? ?2(?: 0)?; (?:gnu )?gpl ?v ?2(?: 0)?; gpl 2(?: 0)?; @gnu org licenses (?:old licenses )?gpl 2 0(?: html| txt)?; =either version 2 of the license or at your option any later version
-gpl-3.0; gpl 3 0(?: only| or later)?; g; gnu general public licen[cs]e(?: gpl)?(?: version| v)? ?3(?: 0)?; (?:gnu )?gpl ?v ?3(?: 0)?; gpl 3(?: 0)?; @gnu org licenses gpl(?: 3 0)?(?: html| txt)?; =either version 3 of the license or at your option any later version
-lgpl-2.1; lgpl 2 1(?: only| or later)?; g; gnu lesser general public licen[cs]e(?: version| v)? ?2 1; lgpl ?v? ?2 1; @gnu org licenses (?:old licenses )?lgpl 2 1(?: html| txt)?
-lgpl-3.0; lgpl 3 0(?: only| or later)?; g; gnu lesser general public licen[cs]e(?: version| v)? ?3(?: 0)?; lgpl ?v? ?3(?: 0)?; @gnu org licenses lgpl(?: 3 0)?(?: html| txt)?
-agpl-3.0; agpl 3 0(?: only| or later)?; g; gnu affero general public licen[cs]e(?: version| v)?(?: ?3)?(?: 0)?; agpl ?v? ?3(?: 0)?; @gnu org licenses agpl(?: 3 0)?(?: html| txt)?
-gfdl; gfdl 1 [123](?: only| or later)?; free documentation; gnu free documentation licen[cs]e(?: version 1 [123])?; @gnu org licenses fdl(?: 1 [123])?; =permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license
-bsd-2-clause; bsd 2 clause; bsd; (?:simplified|freebsd|2 clause|two clause) bsd licen[cs]e; bsd 2 clause(?: simplified)?(?: licen[cs]e)?; @opensource org licenses bsd 2 clause
-bsd-3-clause; bsd 3 clause; bsd; (?:new|modified|revised|3 clause|three clause) bsd licen[cs]e; bsd 3 clause(?: new| revised)?(?: licen[cs]e)?; @opensource org licenses bsd 3 clause
-bsd-4-clause; bsd 4 clause; bsd; (?:original|4 clause|four clause) bsd licen[cs]e; bsd style licen[cs]e with advertising clause
-bsd; 0bsd; bsd; bsd licen[cs]e; bsd style licen[cs]e; zero clause bsd
-bsd-text; none; redistribution and use; =redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
-isc; isc; isc; isc licen[cs]e; @opensource org licenses isc
-isc-text; none; permission to use copy modify; =permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
-mpl-1.1; mpl 1 1; m; mozilla public licen[cs]e(?: version| v)? ?1 1; mpl 1 1; @mozilla org mpl mpl 1 1
-mpl-2.0; mpl 2 0; m; mozilla public licen[cs]e(?: version| v)? ?2(?: 0)?; mpl 2 0; @mozilla org mpl 2 0; =this source code form is subject to the terms of the mozilla public license v 2 0
-epl-1.0; epl 1 0; ecl; eclipse public licen[cs]e(?: version| v)? ?1(?: 0)?; @eclipse org legal epl v10
-epl-2.0; epl 2 0; ecl; eclipse public licen[cs]e(?: version| v)? ?2(?: 0)?; @eclipse org legal epl (?:v20|2 0)
-cddl-1.0; cddl 1 [01]; common development; common development and distribution licen[cs]e(?: cddl)?(?: version)?(?: 1 [01])?; @opensource org licenses cddl 1 0
-cpl-1.0; cpl 1 0; common public; common public licen[cs]e(?: version)?(?: 1 0)?
-artistic-1.0; artistic 1 0(?: perl)?; artistic; (?:the )?(?:perl )?artistic licen[cs]e(?: 1 0)?
-artistic-2.0; artistic 2 0; artistic; artistic licen[cs]e(?: version)? 2 0; @opensource org licenses artistic license 2 0
-zlib; zlib; zlib; zlib(?: libpng)? licen[cs]e; @zlib net zlib license
-zlib-text; none; this software is provided as is; =this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages
-bsl-1.0; bsl 1 0; boost; boost software licen[cs]e(?: version)?(?: 1 0)?; @boost org license 1 0 txt
-unlicense; unlicense; unlicen; the unlicen[cs]e; @unlicense org; =this is free and unencumbered software released into the public domain
-wtfpl; wtfpl; do what the; do what the f\\S+ you want to public licen[cs]e
-cc0; cc0 1 0; c; cc0(?: 1 0)?(?: universal)?; creative commons zero; @creativecommons org publicdomain zero 1 0
-cc-by; cc by [1-4] [05]; c; cc by(?: [1-4] [05])?; creative commons attribution(?: [1-4] [05])?(?: international| unported| generic)?(?: public)?(?: licen[cs]e)?; @creativecommons org licenses by [1-4] [05]
-cc-by-sa; cc by sa [1-4] [05]; c; cc by sa(?: [1-4] [05])?; creative commons attribution share ?alike(?: [1-4] [05])?(?: international| unported| generic)?(?: public)?(?: licen[cs]e)?; @creativecommons org licenses by sa [1-4] [05]
-cc-by-nc; cc by nc [1-4] [05]; c; cc by nc(?: [1-4] [05])?; creative commons attribution non ?commercial(?: [1-4] [05])?(?: international| unported| generic)?(?: public)?(?: licen[cs]e)?; @creativecommons org licenses by nc [1-4] [05]
-cc-by-nd; cc by nd [1-4] [05]; c; cc by nd(?: [1-4] [05])?; creative commons attribution no ?deriv(?:ative)?s(?: works)?(?: [1-4] [05])?; @creativecommons org licenses by nd [1-4] [05]
-cc-by-nc-sa; cc by nc sa [1-4] [05]; c; cc by nc sa(?: [1-4] [05])?; creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?; @creativecommons org licenses by nc sa [1-4] [05]
-cc-by-nc-nd; cc by nc nd [1-4] [05]; c; cc by nc nd(?: [1-4] [05])?; creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: works)?(?: [1-4] [05])?; @creativecommons org licenses by nc nd [1-4] [05]
-public-domain; none; public domain; (?:dedicated to|placed in|released into|released to|in) the public domain; public domain dedication
-odbl-1.0; odbl 1 0; open; open database licen[cs]e(?: odbl)?(?: v)?(?: ?1 0)?; @opendatacommons org licenses odbl
-odc-by-1.0; odc by 1 0; open data; open data commons attribution licen[cs]e; @opendatacommons org licenses by
-pddl-1.0; pddl 1 0; public domain; (?:open data commons )?public domain dedication and licen[cs]e; @opendatacommons org licenses pddl
-ofl-1.1; ofl 1 1; sil; sil open font licen[cs]e(?: version)?(?: 1 1)?; @scripts sil org ofl
-ogl-3.0; ogl uk [123] 0; open government; open government licen[cs]e(?: v)?(?: ?[123] 0)?; @nationalarchives gov uk doc open government licence
-eupl-1.2; eupl 1 [012]; eu; european union public licen[cs]e(?: v)?(?: ?1 [012])?; eupl(?: 1 [012])? licen[cs]e
-ms-pl; ms pl; microsoft; microsoft public licen[cs]e(?: ms pl)?
-ms-rl; ms rl; microsoft; microsoft reciprocal licen[cs]e(?: ms rl)?
-psf-2.0; psf 2 0|python 2 0; p; python software foundation licen[cs]e(?: version 2)?; psf licen[cs]e(?: agreement)?
-php-3.01; php 3 01; php; php licen[cs]e(?: version)?(?: 3 01)?; @php net license 3 01 txt
-ruby; ruby; ruby; ruby licen[cs]e; same terms as ruby
-openssl; openssl; openssl; openssl licen[cs]e; dual openssl ssleay licen[cs]e
-postgresql; postgresql; postgresql; postgresql licen[cs]e
-w3c; w3c; w3c; w3c software (?:notice and )?licen[cs]e; @w3 org consortium legal
-ncsa; ncsa; n; (?:university of illinois )?ncsa open source licen[cs]e
-upl-1.0; upl 1 0; universal; universal permissive licen[cs]e(?: version)?(?: 1 0)?
-bsl-1.1; busl 1 1; business source; business source licen[cs]e(?: version)?(?: 1 1)?
-sspl-1.0; sspl 1 0; server side; server side public licen[cs]e(?: version)?(?: 1)?
-elastic-2.0; elastic 2 0; elastic; elastic licen[cs]e(?: version)?(?: 2 0)?
-openrail; none; rail; (?:creativeml )?open ?rail(?: \\+\\+)?(?: m)? licen[cs]e
-gpl; none; g; gnu general public licen[cs]e; gnu gpl; (?:the )?gpl licen[cs]e
-lgpl; none; g; gnu (?:lesser|library) general public licen[cs]e; lgpl licen[cs]e
-apache; none; apache; apache licen[cs]e
-proprietary; none; licen; all rights reserved (?:no|without) licen[cs]e; proprietary licen[cs]e; end user licen[cs]e agreement
+mit; mit; mit licen[cs]e; (?:the )?mit x11 licen[cs]e; expat licen[cs]e; @opensource org licenses mit; =permission is hereby granted free of charge to any person obtaining a copy of this software
+mit-0; mit 0; mit no attribution(?: licen[cs]e)?
+apache-2.0; apache 2 0; apache (?:software )?licen[cs]e(?: version)?(?: v)? ?2(?: 0)?; apache 2(?: 0)? licen[cs]e; asl 2 0; @apache org licenses license 2 0(?: txt| html)?; =licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license
+apache-1.1; apache 1 1; apache (?:software )?licen[cs]e(?: version)? 1 1; @apache org licenses license 1 1
+gpl-2.0; gpl 2 0(?: only| or later)?; gnu general public licen[cs]e(?: gpl)?(?: version| v)? ?2(?: 0)?; (?:gnu )?gpl ?v ?2(?: 0)?; gpl 2(?: 0)?; @gnu org licenses (?:old licenses )?gpl 2 0(?: html| txt)?; =either version 2 of the license or at your option any later version
+gpl-3.0; gpl 3 0(?: only| or later)?; gnu general public licen[cs]e(?: gpl)?(?: version| v)? ?3(?: 0)?; (?:gnu )?gpl ?v ?3(?: 0)?; gpl 3(?: 0)?; @gnu org licenses gpl(?: 3 0)?(?: html| txt)?; =either version 3 of the license or at your option any later version
+lgpl-2.1; lgpl 2 1(?: only| or later)?; gnu lesser general public licen[cs]e(?: version| v)? ?2 1; lgpl ?v? ?2 1; @gnu org licenses (?:old licenses )?lgpl 2 1(?: html| txt)?
+lgpl-3.0; lgpl 3 0(?: only| or later)?; gnu lesser general public licen[cs]e(?: version| v)? ?3(?: 0)?; lgpl ?v? ?3(?: 0)?; @gnu org licenses lgpl(?: 3 0)?(?: html| txt)?
+agpl-3.0; agpl 3 0(?: only| or later)?; gnu affero general public licen[cs]e(?: version| v)?(?: ?3)?(?: 0)?; agpl ?v? ?3(?: 0)?; @gnu org licenses agpl(?: 3 0)?(?: html| txt)?
+gfdl; gfdl 1 [123](?: only| or later)?; gnu free documentation licen[cs]e(?: version 1 [123])?; @gnu org licenses fdl(?: 1 [123])?; =permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license
+bsd-2-clause; bsd 2 clause; (?:simplified|freebsd|2 clause|two clause) bsd licen[cs]e; bsd 2 clause(?: simplified)?(?: licen[cs]e)?; @opensource org licenses bsd 2 clause
+bsd-3-clause; bsd 3 clause; (?:new|modified|revised|3 clause|three clause) bsd licen[cs]e; bsd 3 clause(?: new| revised)?(?: licen[cs]e)?; @opensource org licenses bsd 3 clause
+bsd-4-clause; bsd 4 clause; (?:original|4 clause|four clause) bsd licen[cs]e; bsd style licen[cs]e with advertising clause
+bsd; 0bsd; bsd licen[cs]e; bsd style licen[cs]e; zero clause bsd
+bsd-text; none; =redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+isc; isc; isc licen[cs]e; @opensource org licenses isc
+isc-text; none; =permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+mpl-1.1; mpl 1 1; mozilla public licen[cs]e(?: version| v)? ?1 1; mpl 1 1; @mozilla org mpl mpl 1 1
+mpl-2.0; mpl 2 0; mozilla public licen[cs]e(?: version| v)? ?2(?: 0)?; mpl 2 0; @mozilla org mpl 2 0; =this source code form is subject to the terms of the mozilla public license v 2 0
+epl-1.0; epl 1 0; eclipse public licen[cs]e(?: version| v)? ?1(?: 0)?; @eclipse org legal epl v10
+epl-2.0; epl 2 0; eclipse public licen[cs]e(?: version| v)? ?2(?: 0)?; @eclipse org legal epl (?:v20|2 0)
+cddl-1.0; cddl 1 [01]; common development and distribution licen[cs]e(?: cddl)?(?: version)?(?: 1 [01])?; @opensource org licenses cddl 1 0
+cpl-1.0; cpl 1 0; common public licen[cs]e(?: version)?(?: 1 0)?
+artistic-1.0; artistic 1 0(?: perl)?; (?:the )?(?:perl )?artistic licen[cs]e(?: 1 0)?
+artistic-2.0; artistic 2 0; artistic licen[cs]e(?: version)? 2 0; @opensource org licenses artistic license 2 0
+zlib; zlib; zlib(?: libpng)? licen[cs]e; @zlib net zlib license
+zlib-text; none; =this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages
+bsl-1.0; bsl 1 0; boost software licen[cs]e(?: version)?(?: 1 0)?; @boost org license 1 0 txt
+unlicense; unlicense; the unlicen[cs]e; @unlicense org; =this is free and unencumbered software released into the public domain
+wtfpl; wtfpl; do what the f\\S+ you want to public licen[cs]e
+cc0; cc0 1 0; cc0(?: 1 0)?(?: universal)?; creative commons zero; @creativecommons org publicdomain zero 1 0
+cc-by; cc by [1-4] [05]; cc by(?: [1-4] [05])?; creative commons attribution(?: [1-4] [05])?(?: international| unported| generic)?(?: public)?(?: licen[cs]e)?; @creativecommons org licenses by [1-4] [05]
+cc-by-sa; cc by sa [1-4] [05]; cc by sa(?: [1-4] [05])?; creative commons attribution share ?alike(?: [1-4] [05])?(?: international| unported| generic)?(?: public)?(?: licen[cs]e)?; @creativecommons org licenses by sa [1-4] [05]
+cc-by-nc; cc by nc [1-4] [05]; cc by nc(?: [1-4] [05])?; creative commons attribution non ?commercial(?: [1-4] [05])?(?: international| unported| generic)?(?: public)?(?: licen[cs]e)?; @creativecommons org licenses by nc [1-4] [05]
+cc-by-nd; cc by nd [1-4] [05]; cc by nd(?: [1-4] [05])?; creative commons attribution no ?deriv(?:ative)?s(?: works)?(?: [1-4] [05])?; @creativecommons org licenses by nd [1-4] [05]
+cc-by-nc-sa; cc by nc sa [1-4] [05]; cc by nc sa(?: [1-4] [05])?; creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?; @creativecommons org licenses by nc sa [1-4] [05]
+cc-by-nc-nd; cc by nc nd [1-4] [05]; cc by nc nd(?: [1-4] [05])?; creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: works)?(?: [1-4] [05])?; @creativecommons org licenses by nc nd [1-4] [05]
+public-domain; none; (?:dedicated to|placed in|released into|released to|in) the public domain; public domain dedication
+odbl-1.0; odbl 1 0; open database licen[cs]e(?: odbl)?(?: v)?(?: ?1 0)?; @opendatacommons org licenses odbl
+odc-by-1.0; odc by 1 0; open data commons attribution licen[cs]e; @opendatacommons org licenses by
+pddl-1.0; pddl 1 0; (?:open data commons )?public domain dedication and licen[cs]e; @opendatacommons org licenses pddl
+ofl-1.1; ofl 1 1; sil open font licen[cs]e(?: version)?(?: 1 1)?; @scripts sil org ofl
+ogl-3.0; ogl uk [123] 0; open government licen[cs]e(?: v)?(?: ?[123] 0)?; @nationalarchives gov uk doc open government licence
+eupl-1.2; eupl 1 [012]; european union public licen[cs]e(?: v)?(?: ?1 [012])?; eupl(?: 1 [012])? licen[cs]e
+ms-pl; ms pl; microsoft public licen[cs]e(?: ms pl)?
+ms-rl; ms rl; microsoft reciprocal licen[cs]e(?: ms rl)?
+psf-2.0; psf 2 0|python 2 0; python software foundation licen[cs]e(?: version 2)?; psf licen[cs]e(?: agreement)?
+php-3.01; php 3 01; php licen[cs]e(?: version)?(?: 3 01)?; @php net license 3 01 txt
+ruby; ruby; ruby licen[cs]e; same terms as ruby
+openssl; openssl; openssl licen[cs]e; dual openssl ssleay licen[cs]e
+postgresql; postgresql; postgresql licen[cs]e
+w3c; w3c; w3c software (?:notice and )?licen[cs]e; @w3 org consortium legal
+ncsa; ncsa; (?:university of illinois )?ncsa open source licen[cs]e
+upl-1.0; upl 1 0; universal permissive licen[cs]e(?: version)?(?: 1 0)?
+bsl-1.1; busl 1 1; business source licen[cs]e(?: version)?(?: 1 1)?
+sspl-1.0; sspl 1 0; server side public licen[cs]e(?: version)?(?: 1)?
+elastic-2.0; elastic 2 0; elastic licen[cs]e(?: version)?(?: 2 0)?
+openrail; none; (?:creativeml )?open ?rail(?: \\+\\+)?(?: m)? licen[cs]e
+gpl; none; gnu general public licen[cs]e; gnu gpl; (?:the )?gpl licen[cs]e
+lgpl; none; gnu (?:lesser|library) general public licen[cs]e; lgpl licen[cs]e
+apache; none; apache licen[cs]e
+proprietary; none; all rights reserved (?:no|without) licen[cs]e; proprietary licen[cs]e; end user licen[cs]e agreement
 """
 
 
+def needed(pattern: str) -> list[str]:
+    """The parts of a pattern that every match holds as they stand. Groups, choices and optional characters are none."""
+    while (outer := re.sub(r"\(\?:[^()]*\)\??", "\n", pattern)) != pattern:
+        pattern = outer
+    return [part for part in re.sub(r"\[[^]]*\]\??|\\.\+?|.\?", "\n", pattern).split("\n") if part.strip()]
+
+
+def _keyword(pattern: str) -> str:
+    """The needed part that says most, apart from the word license."""
+    return max(needed(pattern), key=lambda part: len(part.replace("licen", "").strip()))
+
+
 def signatures() -> list[tuple[str, str, str, int, float]]:
     """All signatures as (label, keyword, pattern, priority, score)."""
     made = []
     for row in LICENSES.strip().split("\n"):
-        label, spdx, keyword, *patterns = row.split("; ")
+        label, spdx, *patterns = row.split("; ")
         if spdx != "none":
-            made.append((label, "spdx", f"spdx licen[cs]e identifier (?:{spdx})", TAG, 1.0))
+            tag = f"spdx licen[cs]e identifier (?:{spdx})"
+            made.append((label, _keyword(tag), tag, TAG, 1.0))
         for pattern in patterns:
             kind = {"@": ADDRESS, "=": SENTENCE}.get(pattern[0], NAME)
-            made.append((label, keyword, pattern.lstrip("@="), kind, SCORES[kind]))
+            pattern = pattern.lstrip("@=")
+            made.append((label, _keyword(pattern), pattern, kind, SCORES[kind]))
             if kind == NAME:
-                made.append((label, keyword, GRANTED + f"(?:{pattern})", GRANT, SCORES[GRANT]))
+                made.append((label, _keyword(pattern), GRANTED + f"(?:{pattern})", GRANT, SCORES[GRANT]))
     return made
 
 
+def gates() -> list[str]:
+    """Words of which every text with a notice holds one: a common word that a signature needs, else its keyword."""
+    found = set()
+    for _, keyword, pattern, priority, _ in signatures():
+        if priority != GRANT:  # a grant holds a name, which is a signature itself
+            parts = needed(pattern)
+            found.add(next((word for word in COMMON if any(word in part for part in parts)), keyword))
+    return sorted(found | {next(word for word in COMMON if word in phrase) for phrase in PHRASES})
+
+
 def _places(padded: Column, pattern: Column, tag: Column) -> Column:
     """First and last word of every match of a pattern over blank-separated words, as sortable structs."""
     whole = F.concat(F.lit("(?<= )(?:"), pattern, F.lit(")(?= )"))
@@ -185,7 +212,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     """
     words = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), SEPARATORS, " "))
     blanks = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit("")))
-    gated = reduce(or_, [F.contains("words", F.lit(gate)) for gate in GATES])
+    gated = reduce(or_, [F.contains("words", F.lit(gate)) for gate in gates()])
     padded = F.when(gated, F.concat(F.lit(" "), "words", F.lit(" ")))
     phrase = F.lit("(?<= )(?:" + "|".join(PHRASES) + ")(?= )")
     rows = docs.select("doc_id", words.alias("words"))

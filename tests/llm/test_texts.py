@@ -151,6 +151,37 @@ def test_license_phrases_and_suppression(spark, docs):
     assert [d.label for d in found[apache].detections] == ["apache-2.0"]
 
 
+def example(pattern, choice):
+    """A text that a signature matches: optional parts left out, and the first or the last of its choices."""
+    while "(?:" in pattern:
+        pattern = re.sub(r"\(\?:([^()]*)\)(\??)", lambda m: "" if m[2] else m[1].split("|")[choice], pattern)
+    return re.sub(r"\[(.)[^]]*\]|\\S\+|.\?", lambda m: m[1] or ("x" if m[0] == "\\S+" else ""), pattern)
+
+
+def test_every_license_signature_is_looked_for(spark):
+    """Notices are made up for the test. None needs the word license elsewhere in the text."""
+    notices = {
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages": "zlib-text",
+        "Released under BSD-3-Clause": "bsd-3-clause",
+        "MPL 1.1": "mpl-1.1",
+        "https://mozilla.org/MPL/2.0": "mpl-2.0",
+        "same terms as Ruby": "ruby",
+        "ASL 2.0": "apache-2.0",
+        "gnu.org/licenses/fdl": "gfdl",
+        "opendatacommons.org/licenses/by": "odc-by-1.0",
+    }
+    patterns = [pattern for _, _, pattern, _, _ in licenses.signatures()]
+    made = [(example(pattern, choice), pattern) for pattern in patterns for choice in (0, -1)]
+    assert all(re.fullmatch(pattern, text) for text, pattern in made)
+    texts = [*notices, *[text for text, _ in made]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [d.label for d in r.detections] for r in licenses.license_notices(docs).collect()}
+    assert [found[i] for i in range(len(notices))] == [[label] for label in notices.values()]
+    assert [text for i, text in enumerate(texts) if not found[i]] == []
+    assert all(keyword in example(pattern, choice) for _, keyword, pattern, _, _ in licenses.signatures() for choice in (0, -1))
+
+
 def test_packing_fills_sequences_without_gaps(docs, vocabulary):
     rows = packing.pack_documents(docs, vocabulary, 256).toPandas().sort_values(["sequence_id", "offset"])
     for _, sequence in rows.groupby("sequence_id"):
