@@ -31,7 +31,8 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
     The payload is the html in UTF-8, empty where null. Of the records with equal payloads of at least
     ``min_revisit_bytes`` bytes, the one with the largest page_id is a response and the others revisit it; a null
     page_id revisits any other. All other records are responses. Repeated rows get a record each, and rows that
-    share the response's page_id are responses, too.
+    share the response's page_id are responses, too. Pages do not say when they were fetched, so a record's date is the
+    time of writing.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload")).withColumn("sha256", F.sha2("payload", 256))
@@ -42,11 +43,13 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
     responses = known.filter(F.col("bytes") >= min_revisit_bytes).groupBy("sha256").agg(F.max("page_id").alias("response"))
     records = known.join(responses, "sha256", "left")
     revisits = F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response"))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     header = F.concat_ws(
         "\r\n",
         F.lit(VERSION),
         _field("WARC-Type", F.when(revisits, "revisit").otherwise("response")),
         _field("WARC-Record-ID", _record_id(F.col("page_id"))),
+        _field("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _field("WARC-Target-URI", F.col("url")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
         F.when(revisits, _field("WARC-Refers-To", _record_id(F.col("response")))),
@@ -71,12 +74,10 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def verified_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored payloads with bytes and sha1; reading fails if one does not match its SHA-256."""
+    """The stored payloads; reading fails if one does not match its SHA-256."""
     stored = spark.read.parquet(f"{folder}/payload")
     intact = F.assert_true(F.sha2("payload", 256) == F.col("sha256"), "a stored payload does not match its digest")
-    return stored.filter(intact.isNull()).select(
-        "sha256", "payload", F.octet_length("payload").alias("bytes"), F.sha1("payload").alias("sha1")
-    )
+    return stored.filter(intact.isNull()).select("sha256", "payload")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,11 +88,10 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page as a WARC record in a new folder and read the archive back: type and payload of each record."""
     target = f"{checkpoint_dir(spark)}/archive-{uuid.uuid4().hex}"
     archive.write_archive(spark.read.parquet(f"{folder}/pages.parquet"), target)
-    payloads = archive.verified_payloads(spark, target).select("sha256", "bytes", "sha1")
-    return archive.read_headers(spark, target).join(payloads, "sha256").select(
+    return archive.read_records(spark, target).select(
         "page_id",
-        F.col("bytes").cast("long").alias("payload_bytes"),
-        F.col("sha1").alias("payload_digest"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
         "record_type",
         "refers_to",
     )

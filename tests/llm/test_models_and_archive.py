@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,7 @@ def test_archive_gives_back_every_record(spark, scratch_dir):
     )
     texts = {i: (html or "").encode() for i, _, html in rows}
     assert all(bytes(r.payload) == texts[r.page_id] for r in found)
+    assert all(re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", r.record) for r in found)
     response = next(r for r in found if r.page_id == 3)
     assert bytes(response.record).endswith(b"Content-Length: 1206\r\n\r\n" + page.encode() + b"\r\n\r\n")
     assert spark.read.parquet(f"{scratch_dir}/new/payload").count() == 3
