@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piste.llm import archive, bpe, copies, licenses, lines, packing, quality, repeats, rules, simhash, topk
+from piste.llm import archive, bpe, copies, divergence, licenses, lines, packing, quality, repeats, rules, simhash, topk
 from piste.session import checkpoint_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -116,6 +116,11 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return rules.judge(_documents(spark, folder), labels).select("doc_id", *counts, "base_failed", "kept")
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every two sources of a language diverge, and the ten terms that set each source apart."""
+    return divergence.audit(_documents(spark, folder))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the largest inner product to each vector whose id is divisible by 20."""
     return topk.top_k(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0, 20)
