@@ -28,7 +28,7 @@ TOP_TERMS = 10
 SHARES = 1_000_000_000
 SMOOTHING = 2
 SLICE_POSTINGS = 200_000
-HELD_TERMS = 300_000
+HELD_TERMS = 600_000
 PIECE_BYTES = 4 << 20
 
 # Upper-case ASCII letters become lower-case ones, and all other ASCII characters but letters separate terms.
@@ -74,13 +74,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """places and docs (bigint) of each lang, source and term: how often it occurs and in how many documents."""
+def common_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """How often each source uses each term that occurs in at least ``min_documents`` documents of its language.
+
+    Returns lang, source, term, places, lang_places (those of all sources) and is_first, true for one source of each term.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
     counted = docs.select(_named("lang"), _named("source"), text).mapInArrow(
         _count, "lang string, source string, term string, places bigint, docs bigint"
     )
-    return counted.groupBy("lang", "source", "term").agg(F.sum("places").alias("places"), F.sum("docs").alias("docs"))
+    # Dealt by term alone, so that all that follows finds a term's sources in one place.
+    counts = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("places").alias("places"), F.sum("docs").alias("docs"))
+    of_term = Window.partitionBy("lang", "term")
+    known = counts.select(
+        "lang", "source", "term", "places", F.sum("docs").over(of_term).alias("docs"), F.sum("places").over(of_term).alias("lang_places"),
+        (F.col("source") == F.min("source").over(of_term)).alias("is_first"),
+    )
+    return known.filter(F.col("docs") >= min_documents).drop("docs")
 
 
 def _named(column: str) -> Column:
@@ -146,11 +156,8 @@ def audit(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int =
     without terms are compared, too. Repeated rows count as often as they occur, other columns are ignored, and an empty
     table gives no rows.
     """
-    counts = materialize(term_counts(docs))
-    common = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("places").alias("lang_places"))
-    common = materialize(common.filter(F.col("docs") >= min_documents).drop("docs"))
-    postings = materialize(counts.drop("docs").join(common, ["lang", "term"]))
-    langs = common.groupBy("lang").agg(F.count("term").alias("n_terms"), F.sum("lang_places").alias("lang_total"))
+    postings = materialize(common_terms(docs, min_documents))
+    langs = postings.filter("is_first").groupBy("lang").agg(F.count("term").alias("n_terms"), F.sum("lang_places").alias("lang_total"))
     totals = postings.groupBy("lang", "source").agg(F.sum("places").alias("total"))
     groups = docs.select(_named("lang"), _named("source")).distinct().join(langs, "lang", "left").join(totals, ["lang", "source"], "left")
     groups = groups.fillna(0, ["n_terms", "lang_total", "total"])
