@@ -26,30 +26,43 @@ from tokenizers import Tokenizer
 
 from piste.llm.batches import slices, texts
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 400_000
+CACHED_CHUNKS = 100_000
 CACHED_LENGTH = 64
+LINE_LENGTH = 100_000
 WORD_END = "\0"  # stands for the vocabulary's word-end suffix; byte-level text never holds it
 LATIN = re.compile(r"[!-~À-ÖØ-öø-ſ]+")  # lower-cased letter by letter, and no two of them compose
-LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
+LATIN_LINE = re.compile(r"[ !-;=-~À-ÖØ-öø-ſ]*")  # the same with blanks, and without what may begin an added token
+LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^ a-z0-9ß-öø-ſ]+")
 
 
 class Codec:
     """Encoder for one vocabulary file.
 
-    ``backtracking=False`` leaves the merges of a word to the library, for callers that only need the ids.
+    ``backtracking=False`` leaves the merges of a word to the library, for callers that only need the ids. The tables
+    for backtracking are not built then, and the memory goes to a larger cache of words.
     """
 
     def __init__(self, path: str, backtracking: bool = True):
         self.library = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        model = spec["model"]
-        suffix = model["end_of_word_suffix"]
-        marked = {t[: -len(suffix)] + WORD_END if t.endswith(suffix) else t: i for t, i in model["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        size = max([*marked.values(), *self.special.values()]) + 1
+        size = max([*spec["model"]["vocab"].values(), *self.special.values()]) + 1
         self.packed = [i.to_bytes(4, "little") for i in range(size)]
+        self.byte_chars = dict(enumerate(_byte_alphabet()))
+        if backtracking:
+            self._build_tables(spec["model"], size)
+        else:
+            self.encode_piece = self._library_piece
+        self.words = _Cache(self._encode_word, CACHED_WORDS if backtracking else 2 * CACHED_WORDS)
+        self.chunks = _Cache(self.encode_chunk, CACHED_CHUNKS)
+
+    def _build_tables(self, model: dict, size: int) -> None:
+        """Automaton of all tokens, and for each token its length, next shorter prefix, and the merge that makes it."""
+        suffix = model["end_of_word_suffix"]
+        marked = {t[: -len(suffix)] + WORD_END if t.endswith(suffix) else t: i for t, i in model["vocab"].items()}
         self.lengths = [0] * size
         self.shorter = [-1] * size
         self.rank = [-1] * size
@@ -67,9 +80,6 @@ class Codec:
             self.merges[a, b] = rank
             self.rank[merged], self.parts[merged] = rank, (a, b)
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.byte_chars = dict(enumerate(_byte_alphabet()))
-        self.pieces = _Cache(self.encode_piece if backtracking else self._library_piece)
-        self.chunks = _Cache(self.encode_chunk)
 
     def may_follow(self, a: int, b: int) -> bool:
         """Whether the boundary between adjacent tokens a and b outlives every merge."""
@@ -126,19 +136,36 @@ class Codec:
             if part in self.special:
                 ids.append(self.packed[self.special[part]])
             elif LATIN.fullmatch(part):
-                for piece in LATIN_PIECES.findall(part.lower()):
-                    ids.append(self.pieces[piece if piece.isascii() else self._byte_level(piece)])
+                ids.append(self.words[part.lower()])
             elif part:
                 normal = self.library.normalizer.normalize_str(part)
-                ids += [self.pieces[piece] for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+                ids += [self.encode_piece(piece) for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
         return b"".join(ids)
 
-    def _byte_level(self, piece: str) -> str:
-        return piece.encode().decode("latin-1").translate(self.byte_chars)
+    def _encode_word(self, word: str) -> bytes:
+        """Token ids of Latin text in lower case without blanks."""
+        pieces = LATIN_PIECES.findall(word)
+        if len(pieces) != 1:
+            return b"".join([self.words[piece] for piece in pieces])
+        return self.encode_piece(word if word.isascii() else word.encode().decode("latin-1").translate(self.byte_chars))
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join([self._encode_line(part) for line in text.split("\n") for part in _parts(line)])
+
+    def _encode_line(self, line: str) -> bytes:
+        if LATIN_LINE.fullmatch(line):
+            return b"".join(map(self.words.__getitem__, line.lower().split(" ")))
+        return b"".join(map(self.chunks.__getitem__, line.split(" ")))
+
+
+def _parts(line: str) -> Iterator[str]:
+    """Cut a line at blanks into parts of about LINE_LENGTH characters, so that few words are held at once."""
+    at = 0
+    while at + LINE_LENGTH < len(line) and (end := line.find(" ", at + LINE_LENGTH)) >= 0:
+        yield line[at:end]
+        at = end + 1
+    yield line[at:]
 
 
 class Decoder:
@@ -163,16 +190,23 @@ class Decoder:
 
 
 class _Cache(dict):
-    """Ids of the words met so far; emptied when full, long words are never kept."""
+    """Ids of up to ``size`` words met lately; long words are never kept.
+
+    Half of them at most are new. When there are more, they become the old ones, and the old ones that were not met
+    again are dropped, so frequent words stay.
+    """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], size: int):
         super().__init__()
-        self.encode = encode
+        self.encode, self.size, self.old = encode, size, {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        ids = self.old.get(word)
+        if ids is None:
+            ids = self.encode(word)
         if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
+            if 2 * len(self) >= self.size:
+                self.old = dict(self)
                 self.clear()
             self[word] = ids
         return ids

@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from piste.llm.batches import slices, texts
+from piste.llm.batches import materialize, slices, texts
 from piste.llm.bpe import codec
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 BLOCK_PIECES = 250_000
+TASK_SEQUENCES = 2_000
 PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -112,7 +113,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add sequence_id and offset to pieces that carry a length from 1 to ``capacity``; other columns stay.
 
     Sequence ids are unique but not consecutive, and offsets within a sequence have no gaps. Equal pieces are
-    packed as often as they occur.
+    packed as often as they occur. The pieces are read twice, first to count their tokens.
     """
     names = pieces.columns
     schema = T.StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long")
@@ -125,8 +126,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield from block.append_column("offset", pa.array(offsets)).to_batches()
             number += int(bins.max()) + 1
 
+    # As few tasks as there is work for, since each may leave a sequence partly filled.
+    tokens = pieces.agg(F.sum("length")).first()[0] or 0
+    tasks = math.ceil((tokens + 1) / (capacity * TASK_SEQUENCES))
     # Sorted, so that a task that runs again packs the same way.
-    return pieces.repartition(*names).sortWithinPartitions(*names).mapInArrow(run, schema)
+    return pieces.repartition(tasks, *names).sortWithinPartitions(*names).mapInArrow(run, schema)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -148,7 +152,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     The ids themselves stay out of the shuffle; ``token_pieces`` gives them again in the same pieces.
     """
     pieces = token_pieces(docs, tokenizer_path, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, capacity)
+    return pack(materialize(pieces), capacity)
 
 
 def fewest_sequences(tokens: int, capacity: int = CAPACITY) -> int:

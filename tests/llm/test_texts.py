@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from piste.llm import bpe, copies, licenses, lines, packing, repeats, rules, simhash
@@ -182,15 +184,36 @@ def test_every_license_signature_is_looked_for(spark):
     assert all(keyword in example(pattern, choice) for _, keyword, pattern, _, _ in licenses.signatures() for choice in (0, -1))
 
 
-def test_packing_fills_sequences_without_gaps(docs, vocabulary):
+def test_packing_fills_sequences_without_gaps(spark, docs, vocabulary):
+    long_text = docs.limit(1).withColumns({"doc_id": F.lit(10_000).cast("long"), "text": F.repeat(F.lit("Ein sehr langer Text. "), 90_000)})
+    docs = docs.union(long_text)
     rows = packing.pack_documents(docs, vocabulary, 256).toPandas().sort_values(["sequence_id", "offset"])
     for _, sequence in rows.groupby("sequence_id"):
         ends = (sequence.offset + sequence.length).tolist()
         assert sequence.offset.tolist() == [0, *ends[:-1]]
         assert ends[-1] <= 256
-    sizes = rows.groupby("doc_id").length.sum()
-    library = Tokenizer.from_file(vocabulary)
-    assert sizes.to_dict() == {i: len(library.encode(t, add_special_tokens=False).ids) + 1 for i, t in texts_of(docs).items()}
+    library, expected = Tokenizer.from_file(vocabulary), set()
+    for doc_id, text in texts_of(docs).items():
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, packing.END_OF_DOCUMENT], "<u4")
+        for piece, start in enumerate(range(0, len(ids), 256)):
+            part = ids[start : start + 256]
+            expected.add((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
+    found = rows[["doc_id", "piece", "start", "length", "ids_crc32"]].itertuples(index=False, name=None)
+    assert len(rows) == len(expected)
+    assert {tuple(map(int, row)) for row in found} == expected
+
+
+def test_small_tables_fill_few_sequences_however_many_partitions(spark, vocabulary):
+    docs = spark.createDataFrame([(i, "a few words") for i in range(300)], "doc_id long, text string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "200"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert packing.pack_documents(docs, vocabulary).select("sequence_id").distinct().count() == 1
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
 
 
 def test_two_pieces_replace_the_smallest_if_they_fill_the_gap():
