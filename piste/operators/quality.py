@@ -233,6 +233,22 @@ def duplicate_emails(t: Tables) -> DataFrame:
     return email_groups(t)
 
 
+def row_rules(table: str) -> dict[str, F.Column]:
+    """The rules that each row of a table can break by itself; a condition is true where a row breaks the rule."""
+    rules: dict[str, F.Column] = {}
+    if table in REQUIRED:
+        rules["not_null"] = _any_null(REQUIRED[table])
+    enums = [_enum_failure(F.col(column), allowed) for (owner, column), allowed in ENUMS.items() if owner == table]
+    if enums:
+        rules["enum"] = functools.reduce(lambda a, b: a | b, enums)
+    if table == "rating":
+        rules["range"] = _rating_out_of_range()
+    domain = _domain_conditions(table)
+    if domain:
+        rules["domain"] = functools.reduce(lambda a, b: a | b, [F.coalesce(broken, F.lit(False)) for broken in domain.values()])
+    return rules
+
+
 def validate_tables(t: Tables, out_path: str | None = None) -> DataFrame:
     """Failing rows per table and rule, each row counted once per rule.
 
@@ -266,16 +282,7 @@ def failing_rows(t: Tables) -> DataFrame:
             )
             work = work.join(repeated, keys, "left")
             flags["primary_key"] = _any_null(keys) | F.col("_key_rows").isNotNull()
-        if table in REQUIRED:
-            flags["not_null"] = _any_null(REQUIRED[table])
-        enum_cols = [(c, allowed) for (tb, c), allowed in ENUMS.items() if tb == table]
-        if enum_cols:
-            flags["enum"] = functools.reduce(lambda a, b: a | b, [_enum_failure(F.col(c), v) for c, v in enum_cols])
-        if table == "rating":
-            flags["range"] = _rating_out_of_range()
-        domain = _domain_conditions(table)
-        if table in DOMAIN_TABLES and domain:
-            flags["domain"] = functools.reduce(lambda a, b: a | b, domain.values())
+        flags |= row_rules(table)
         if table == "renter":
             work = work.join(dup_customers, "customer_id", "left")
             flags["unique_email"] = F.col("_dup_email").isNotNull()

@@ -63,7 +63,7 @@ def record_returns(t: Tables, out_dir: str | None = None) -> DataFrame:
     known = rentals.select("rental_id", F.lit(True).alias("_ok"))
     flagged = t.return_log.join(known, "rental_id", "left").withColumn(
         "status",
-        F.when(~key.isin(*EVENT_TYPES), F.lit(BAD_EVENT_TYPE))
+        F.when(key.isNull() | ~key.isin(*EVENT_TYPES), F.lit(BAD_EVENT_TYPE))
         .when(key != F.lit("RETURN"), F.lit(NOT_A_RETURN))
         .when(F.col("rental_id").isNull(), F.lit(NO_RENTAL))
         .when(F.col("_ok").isNull(), F.lit(UNKNOWN_RENTAL))
@@ -91,7 +91,7 @@ def record_returns(t: Tables, out_dir: str | None = None) -> DataFrame:
 RECORD_RETURNS_SQL = ACCEPTED_SQL + """
 , f AS (
   SELECT time_stamp, rental_id, event_type,
-    CASE WHEN upper(rtrim(event_type)) NOT IN ('RENTAL', 'RETURN', 'PAYMENT') THEN 'bad_event_type'
+    CASE WHEN event_type IS NULL OR upper(rtrim(event_type)) NOT IN ('RENTAL', 'RETURN', 'PAYMENT') THEN 'bad_event_type'
          WHEN upper(rtrim(event_type)) <> 'RETURN' THEN 'not_a_return'
          WHEN rental_id IS NULL THEN 'no_rental'
          WHEN rental_id NOT IN (SELECT rental_id FROM acc_rental) THEN 'unknown_rental'

@@ -1,11 +1,12 @@
-"""Applying a batch of new activity to existing tables, all or nothing.
-
-A batch is the activity of one time window: bookings starting in it, lines
-inserted in it and returns recorded in it. The existing state is everything
-before the window. Every rule is checked against that state first; one
-violation rejects the whole batch, and then nothing is written. An accepted
-batch reprices only the bookings that gained a line, moves stock by the
-batch's movements and appends its events to the log after the last id.
+"""Applying batches of new activity to existing tables, all or nothing.
+
+A batch is the bookings, lines and returns delivered on one day. Every declared rule is checked against the tables that
+the batches accepted before it left; one violation rejects the whole batch, and then it changes nothing. What accepted
+batches change is added to a ledger as one run: their rows, the new prices of bookings that gained a line, the stock of
+the items they moved, and their log events after the last id. Readers see all of it or none.
+
+What may speak against a batch is counted for all delivered days at once. Only these counts, a few for each day, are
+weighed day by day. Of the existing activity only bookings that the batches name are looked at.
 """
 
 from __future__ import annotations
@@ -13,20 +14,52 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import os
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from piste.functions import enum_key
-from piste.operators.acceptance import LINE_COLUMNS, accepted_lines, accepted_rentals, priced_gear
+from piste.operators.acceptance import LINE_COLUMNS, accepted_lines, accepted_rentals, priced_gear, recorded_events
 from piste.operators.billing import payments_from_lines
-from piste.operators.inventory import return_movements, running_stock, stock_levels
-from piste.operators.maintenance import replace_by_key
-from piste.schema import EVENT_TYPES
+from piste.operators.events import log_events, number_events, payment_events, rental_events
+from piste.operators.inventory import running_stock, stock_levels
+from piste.operators.quality import row_rules
+from piste.session import checkpoint_dir
+from piste.sources.ledger import Ledger
 from piste.sources.tables import Tables
 
 LINE_KEY = ["rental_id", "equipment_id"]
+ACTIVITY = ("rental", "rental_line", "return_log")
+RULES = (
+    *[("rental", rule) for rule in ("not_null", "domain", "primary_key", "foreign_key")],
+    *[("rental_line", rule) for rule in ("not_null", "domain", "primary_key", "foreign_key")],
+    *[("return_log", rule) for rule in ("not_null", "enum", "foreign_key")],
+    ("gear", "stock_underflow"),
+)
+OPENING = "base"  # the ledger's first run, which sorts before those of batches
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """New activity in daily batches: bookings, lines and returns, each row with its ``batch_day``."""
+
+    rental: DataFrame
+    rental_line: DataFrame
+    return_log: DataFrame
+
+    def on(self, days: list[dt.date]) -> Deliveries:
+        return Deliveries(*[getattr(self, name).where(F.col("batch_day").isin(days)) for name in ACTIVITY])
+
+    def added_to(self, t: Tables) -> Tables:
+        """The tables with the delivered rows."""
+        return t.replace(**{name: getattr(t, name).unionByName(getattr(self, name).drop("batch_day")) for name in ACTIVITY})
+
+
+def load_deliveries(spark: SparkSession, folder: str) -> Deliveries:
+    names = ("new_rental", "new_rental_line", "new_return")
+    return Deliveries(*[spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in names])
 
 
 def booking_arrival(t: Tables) -> DataFrame:
@@ -42,267 +75,101 @@ def booking_arrival(t: Tables) -> DataFrame:
     )
 
 
-def split_window(t: Tables, start: str, end: str, booked: DataFrame | None = None) -> tuple[Tables, Tables]:
-    """(state, batch): activity before ``start``, and activity in ``[start, end)``.
-
-    ``booked`` is ``booking_arrival(t)``, when already computed.
-    """
+def split_window(t: Tables, start: str, end: str) -> tuple[Tables, Deliveries]:
+    """Activity before ``start``, and that in ``[start, end)`` as the batch of ``start``."""
     s_day, e_day = F.lit(start).cast("date"), F.lit(end).cast("date")
     s_ts, e_ts = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    day, ins, ts = F.col("_arrival"), F.col("inserted_at"), F.col("time_stamp")
-    booked = booking_arrival(t) if booked is None else booked
-    columns = t.rental.columns
-    state = t.replace(
-        rental=booked.where(day < s_day).select(*columns),
-        rental_line=t.rental_line.where(ins < s_ts),
-        return_log=t.return_log.where(ts < s_ts),
-    )
-    batch = t.replace(
-        rental=booked.where((day >= s_day) & (day < e_day)).select(*columns),
-        rental_line=t.rental_line.where((ins >= s_ts) & (ins < e_ts)),
-        return_log=t.return_log.where((ts >= s_ts) & (ts < e_ts)),
-    )
-    return state, batch
-
-
-def _count(df: DataFrame, rule: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
-
-
-def state_summary(state: Tables, folder: str | None = None) -> dict[str, DataFrame]:
-    """What the checks need from the state: accepted bookings and lines, stock, and booking ids.
-
-    With ``folder`` they are written there once and read back, so a run of
-    many batches against an unchanged state does not recompute them.
-    """
-    rentals = accepted_rentals(state)
-    parts = {"rentals": rentals}
-    if folder is not None:
-        rentals.write.mode("overwrite").parquet(os.path.join(folder, "rentals"))
-        parts["rentals"] = state.spark.read.parquet(os.path.join(folder, "rentals"))
-    parts["lines"] = accepted_lines(state, parts["rentals"])
-    if folder is not None:
-        parts["lines"].write.mode("overwrite").parquet(os.path.join(folder, "lines"))
-        parts["lines"] = state.spark.read.parquet(os.path.join(folder, "lines"))
-    parts["stock"] = (
-        stock_levels(state, rentals=parts["rentals"], lines=parts["lines"])
-        .where(F.col("stock").isNotNull())
-        .select("equipment_id", F.col("stock").alias("opening_stock"))
-    )
-    parts["rental_ids"] = state.rental.select("rental_id").distinct()
-    if folder is not None:
-        for name in ("stock", "rental_ids"):
-            parts[name].write.mode("overwrite").parquet(os.path.join(folder, name))
-            parts[name] = state.spark.read.parquet(os.path.join(folder, name))
-    return parts
-
-
-def batch_violations(state: Tables, batch: Tables, summary: dict[str, DataFrame] | None = None) -> DataFrame:
-    """``rule, violations`` for every rule, zero counts included."""
-    summary = state_summary(state) if summary is None else summary
-    prior_rentals = summary["rentals"]
-    prior_lines = summary["lines"]
-    new_rentals = batch.rental.dropDuplicates(["rental_id"])
-    known_rentals = prior_rentals.select("rental_id").unionByName(
-        accepted_rentals(batch).select("rental_id")
-    )
-    lines = batch.rental_line
-    returns = batch.return_log
-    checks = [
-        _count(new_rentals.join(state.renter.select("customer_id"), "customer_id", "left_anti"), "unknown_customer"),
-        _count(new_rentals.join(state.staff.select("employee_id"), "employee_id", "left_anti"), "unknown_employee"),
-        _count(new_rentals.join(summary["rental_ids"], "rental_id", "left_semi"), "duplicate_rental"),
-        _count(lines.where(F.col("quantity").isNull()), "null_quantity"),
-        _count(lines.join(known_rentals, "rental_id", "left_anti"), "line_unknown_rental"),
-        _count(lines.join(priced_gear(state).select("equipment_id"), "equipment_id", "left_anti"), "unknown_item"),
-        _count(lines.join(prior_lines.select(*LINE_KEY), LINE_KEY, "left_semi"), "duplicate_line"),
-        _count(
-            lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1), "repeated_line"
-        ),
-        _count(returns.where(~enum_key(F.col("event_type")).isin(*EVENT_TYPES)), "bad_event_type"),
-        # An event without a booking is logged and does nothing else.
-        _count(
-            returns.where(F.col("rental_id").isNotNull()).join(known_rentals, "rental_id", "left_anti"),
-            "return_unknown_rental",
-        ),
-        _count(stock_below_zero(state, batch, summary["stock"], prior_lines), "stock_underflow"),
-    ]
-    return functools.reduce(lambda a, b: a.unionByName(b), checks)
-
-
-def _batch_lines(state: Tables, batch: Tables) -> DataFrame:
-    """The batch's lines that pass the per-row rules, with their day price."""
-    return (
-        batch.rental_line.where(F.col("quantity").isNotNull())
-        .join(priced_gear(state), "equipment_id")
-        .select(*LINE_COLUMNS, "price_per_day")
-    )
-
-
-def stock_below_zero(state: Tables, batch: Tables, opening: DataFrame, prior_lines: DataFrame) -> DataFrame:
-    """Items whose stock goes below zero during the batch, starting from the state's stock (``opening``)."""
-    new_lines = _batch_lines(state, batch)
-    out = new_lines.select(
-        "equipment_id", F.col("inserted_at").alias("at_time"), F.lit(0).alias("kind"), "rental_id",
-        (-F.col("quantity")).alias("delta"), F.lit(1).cast("bigint").alias("copies"),
-    )
-    returns = batch.return_log.where(enum_key(F.col("event_type")) == F.lit("RETURN")).select("time_stamp", "rental_id")
-    all_lines = prior_lines.select(*LINE_COLUMNS).unionByName(new_lines.select(*LINE_COLUMNS))
-    back = return_movements(returns, all_lines).select(
-        "equipment_id", F.col("time_stamp").alias("at_time"), F.lit(1).alias("kind"), "rental_id",
-        F.col("quantity").alias("delta"), "copies",
-    )
-    moves = out.unionByName(back).join(opening.select("equipment_id"), "equipment_id", "left_semi")
-    return running_stock(moves, opening).where(F.col("stock_after") < 0).select("equipment_id").distinct()
+    booked, day = booking_arrival(t), F.col("_arrival")
 
+    def parts(rows: DataFrame, at: str, first, last) -> tuple[DataFrame, DataFrame]:
+        inside = rows.where((F.col(at) >= first) & (F.col(at) < last))
+        return rows.where(F.col(at) < first), inside.withColumn("batch_day", s_day)
 
-def apply_rental_batch(t: Tables, start: str, end: str, out_dir: str | None = None) -> DataFrame:
-    """Check the batch of ``[start, end)`` against the state before ``start``.
+    rental, new_rental = parts(booked, "_arrival", s_day, e_day)
+    line, new_line = parts(t.rental_line, "inserted_at", s_ts, e_ts)
+    returns, new_return = parts(t.return_log, "time_stamp", s_ts, e_ts)
+    state = t.replace(rental=rental.drop("_arrival"), rental_line=line, return_log=returns)
+    return state, Deliveries(new_rental.drop("_arrival"), new_line, new_return)
 
-    Returns one row per rule: ``batch_start, rule, violations, accepted``.
-    With ``out_dir`` and an accepted batch, writes the repriced payments of
-    the touched bookings (``payment_changes``), the stock after the batch
-    (``stock``) and the batch's new log events (``log_append``).
-    """
-    state, batch = split_window(t, start, end)
-    return _apply(t, state, batch, start, out_dir)
 
-
-def apply_delivered_batch(
-    t: Tables, new: Deliveries, day: dt.date, counted: DataFrame, out_dir: str | None = None
-) -> DataFrame:
-    """``apply_rental_batch`` for the batch delivered on a day, against all activity in the tables.
-
-    ``counted`` holds the units on the shelves when the batch arrives.
-    """
-    batch = new.on([day])
-    opening = counted.groupBy("equipment_id").agg(F.sum("units").alias("opening_stock"))
-    batch = t.replace(**{name: getattr(batch, name).drop("batch_day") for name in ACTIVITY})
-    return _apply(t, t, batch, str(day), out_dir, state_summary(t) | {"stock": opening})
-
-
-def _apply(
-    t: Tables, state: Tables, batch: Tables, start: str, out_dir: str | None, summary: dict[str, DataFrame] | None = None
-) -> DataFrame:
-    violations = batch_violations(state, batch, summary)
-    total = violations.agg(F.sum("violations")).first()[0] or 0
-    accepted = total == 0
-    if accepted and out_dir is not None:
-        _write_accepted(t, state, batch, out_dir)
-    return violations.select(
-        F.lit(start).cast("date").alias("batch_start"), "rule", "violations", F.lit(accepted).alias("accepted")
-    )
-
-
-def _write_accepted(t: Tables, state: Tables, batch: Tables, out_dir: str) -> None:
-    from piste.operators.acceptance import recorded_events
-    from piste.operators.events import log_events, number_events, payment_events, rental_events
-
-    after = t.replace(
-        rental=state.rental.unionByName(batch.rental),
-        rental_line=state.rental_line.unionByName(batch.rental_line),
-        return_log=state.return_log.unionByName(batch.return_log),
-    )
-    rentals = accepted_rentals(after)
-    lines = accepted_lines(after, rentals)
-    touched = batch.rental_line.select("rental_id").distinct()
-    payments_from_lines(lines.join(touched, "rental_id", "left_semi"), rentals).select(
-        "rental_id", "payment_date", "amount"
-    ).write.mode("overwrite").parquet(os.path.join(out_dir, "payment_changes"))
-    stock_levels(after, rentals=rentals, lines=lines).write.mode("overwrite").parquet(os.path.join(out_dir, "stock"))
-    batch_rentals = rentals.join(batch.rental.select("rental_id"), "rental_id", "left_semi")
-    batch_lines = lines.join(batch.rental_line.select(*LINE_KEY), LINE_KEY, "left_semi")
-    no_item = F.lit(None).cast("bigint").alias("equipment_id")
-    events = (
-        rental_events(after, batch_rentals).select("*", no_item)
-        .unionByName(payment_events(after, rentals, batch_lines))
-        .unionByName(recorded_events(batch, rentals).select("*", no_item))
-    )
-    prior_events = log_events(state).count()
-    number_events(events, prior_events).write.mode("overwrite").parquet(os.path.join(out_dir, "log_append"))
-
-
-ACTIVITY = ("rental", "rental_line", "return_log")
-
-
-@dataclass(frozen=True)
-class Deliveries:
-    """New activity in daily batches: bookings, lines and returns, each row with its ``batch_day``."""
-
-    rental: DataFrame
-    rental_line: DataFrame
-    return_log: DataFrame
-
-    def on(self, days: list[dt.date]) -> Deliveries:
-        return Deliveries(*[rows.where(F.col("batch_day").isin(days)) for rows in (self.rental, self.rental_line, self.return_log)])
-
-
-def load_deliveries(spark: SparkSession, folder: str) -> Deliveries:
-    names = ("new_rental", "new_rental_line", "new_return")
-    return Deliveries(*[spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in names])
+def concerned(t: Tables, new: Deliveries) -> Tables:
+    """The tables with the activity of only those bookings that the batches name."""
+    named = functools.reduce(DataFrame.union, [getattr(new, name).select("rental_id") for name in ACTIVITY]).distinct()
+    return t.replace(**{name: getattr(t, name).join(named, "rental_id", "left_semi") for name in ACTIVITY})
 
 
 def batch_facts(t: Tables, new: Deliveries) -> DataFrame:
-    """What may speak against each daily batch: ``batch_day, rule, needs, conflicts, n``.
+    """What may speak against each daily batch: ``batch_day, table_name, rule, needs, conflicts, n``.
 
     A fact with neither list is a violation. One with ``needs`` is a violation unless the batch of one of those
     days was accepted, one with ``conflicts`` if such a batch was. Rows are counted by day, rule and list, so
-    there are few facts however many rows a batch has.
+    there are few facts however many rows a batch has. A NULL reference breaks no foreign key.
     """
     day, earlier = F.col("batch_day"), F.filter("days", lambda d: d < F.col("batch_day"))
     none = F.lit(None).cast("array<date>")
 
-    def fact(rows: DataFrame, rule: str, needs=none, conflicts=none) -> DataFrame:
-        return rows.select("batch_day", F.lit(rule).alias("rule"), needs.alias("needs"), conflicts.alias("conflicts"))
+    def fact(rows: DataFrame, table: str, rule: str, needs=none, conflicts=none) -> DataFrame:
+        names = F.lit(table).alias("table_name"), F.lit(rule).alias("rule")
+        return rows.select("batch_day", *names, needs.alias("needs"), conflicts.alias("conflicts"))
 
     def delivered(rows: DataFrame, *key: str) -> DataFrame:
         return rows.groupBy(*key).agg(F.array_sort(F.collect_set("batch_day")).alias("days"))
 
-    known = accepted_rentals(t).select("rental_id")
-    rentals = delivered(new.rental, "rental_id")
-    lines = new.rental_line.join(known, "rental_id", "left_anti").join(rentals, "rental_id", "left")
-    returns = new.return_log.where("rental_id IS NOT NULL").join(known, "rental_id", "left_anti").join(rentals, "rental_id", "left")
+    def keys(table: str, *key: str) -> list[DataFrame]:
+        """Keys that a batch repeats, that the table holds, and that an earlier batch delivered, too."""
+        rows = getattr(new, table)
+        again = rows.join(delivered(rows, *key), [*key]).where(F.size(earlier) > 0)
+        return [
+            fact(rows.groupBy("batch_day", *key).count().where("count > 1"), table, "primary_key"),
+            fact(rows.join(getattr(t, table).select(*key), [*key], "left_semi"), table, "primary_key"),
+            fact(again, table, "primary_key", conflicts=earlier),
+        ]
+
+    def strangers(table: str, column: str, known: DataFrame) -> DataFrame:
+        return getattr(new, table).where(F.col(column).isNotNull()).join(known.select(column), column, "left_anti")
+
+    accepted, bookings = accepted_rentals(t), delivered(new.rental, "rental_id")
     so_far = F.coalesce(F.filter("days", lambda d: d <= day), F.array().cast("array<date>"))
-    again = new.rental_line.join(delivered(new.rental_line, *LINE_KEY), LINE_KEY)
     facts = [
-        fact(new.rental.join(t.renter.select("customer_id"), "customer_id", "left_anti"), "unknown_customer"),
-        fact(new.rental.join(t.staff.select("employee_id"), "employee_id", "left_anti"), "unknown_employee"),
-        fact(new.rental.join(t.rental.select("rental_id"), "rental_id", "left_semi"), "duplicate_rental"),
-        fact(new.rental.join(rentals, "rental_id").where(F.size(earlier) > 0), "duplicate_rental", conflicts=earlier),
-        fact(new.rental_line.where("quantity IS NULL"), "null_quantity"),
-        fact(new.rental_line.join(priced_gear(t), "equipment_id", "left_anti"), "unknown_item"),
-        fact(lines, "line_unknown_rental", needs=so_far),
-        fact(new.rental_line.join(t.rental_line.select(*LINE_KEY), LINE_KEY, "left_semi"), "duplicate_line"),
-        fact(again.where(F.size(earlier) > 0), "duplicate_line", conflicts=earlier),
-        fact(new.rental_line.groupBy("batch_day", *LINE_KEY).count().where("count > 1"), "repeated_line"),
-        fact(new.return_log.where(~enum_key(F.col("event_type")).isin(*EVENT_TYPES)), "bad_event_type"),
-        fact(returns, "return_unknown_rental", needs=so_far),
+        *[fact(getattr(new, name).where(broken), name, rule) for name in ACTIVITY for rule, broken in row_rules(name).items()],
+        *keys("rental", "rental_id"),
+        *keys("rental_line", *LINE_KEY),
+        fact(strangers("rental", "customer_id", t.renter), "rental", "foreign_key"),
+        fact(strangers("rental", "employee_id", t.staff), "rental", "foreign_key"),
+        fact(strangers("rental_line", "equipment_id", priced_gear(t)), "rental_line", "foreign_key"),
+        *[
+            fact(strangers(name, "rental_id", accepted).join(bookings, "rental_id", "left"), name, "foreign_key", needs=so_far)
+            for name in ("rental_line", "return_log")
+        ],
     ]
     rows = functools.reduce(DataFrame.unionByName, facts)
-    return rows.groupBy("batch_day", "rule", "needs", "conflicts").agg(F.count("*").alias("n"))
+    return rows.groupBy("batch_day", "table_name", "rule", "needs", "conflicts").agg(F.count("*").alias("n"))
 
 
-def decide(days: list[dt.date], facts: list, short: set[dt.date]) -> dict[dt.date, int]:
-    """Violations of each daily batch, given those accepted before it; ``short`` are days that run out of stock."""
-    violations: dict[dt.date, int] = {}
+def decide(days: list[dt.date], facts: list, short: set[dt.date]) -> dict[dt.date, Counter]:
+    """Violations of each daily batch by table and rule, given the batches accepted before it.
+
+    ``short`` are days that run out of stock.
+    """
+    violations: dict[dt.date, Counter] = {}
     for day in days:
-        accepted = {d for d, n in violations.items() if not n} | {day}
-        found = int(day in short)
+        accepted = {d for d, found in violations.items() if not found} | {day}
+        found = Counter({("gear", "stock_underflow"): 1} if day in short else {})
         for fact in facts:
-            if fact.batch_day == day:
-                holds = fact.needs is None or not accepted & set(fact.needs)
-                found += fact.n * (holds and (fact.conflicts is None or bool(accepted & set(fact.conflicts))))
+            if fact.batch_day == day and (fact.needs is None or not accepted & set(fact.needs)):
+                if fact.conflicts is None or accepted & set(fact.conflicts):
+                    found[fact.table_name, fact.rule] += fact.n
         violations[day] = found
     return violations
 
 
 def daily_movements(new: Deliveries, lines: DataFrame) -> DataFrame:
-    """Every movement of stock in each batch: ``equipment_id, batch_day, at_time, kind, rental_id, delta, copies``.
+    """Every movement of stock in each batch: ``equipment_id, batch_day, line_day, at_time, kind, rental_id, delta, copies``.
 
-    ``lines`` holds the accepted lines before the first batch, which returns may bring back, too. A line without a time
-    moves when its day begins.
+    ``lines`` holds the accepted lines before the first batch, which returns may bring back, too; of other lines,
+    ``line_day`` is the batch that delivered them. A line without a time moves when its day begins.
     """
-    taken = new.rental_line.select("batch_day", *LINE_COLUMNS)
+    taken = new.rental_line.where("quantity IS NOT NULL").select("batch_day", *LINE_COLUMNS)
     known = lines.select(F.lit(None).cast("date").alias("line_day"), *LINE_COLUMNS).unionByName(
         taken.withColumnRenamed("batch_day", "line_day")
     )
@@ -311,74 +178,144 @@ def daily_movements(new: Deliveries, lines: DataFrame) -> DataFrame:
     back = back.where("inserted_at <= time_stamp AND (line_day IS NULL OR line_day <= batch_day)")
     at_time = F.coalesce("inserted_at", F.col("batch_day").cast("timestamp_ntz")).alias("at_time")
     out = taken.select(
-        "equipment_id", "batch_day", at_time, F.lit(0).alias("kind"), "rental_id", (-F.col("quantity")).alias("delta"),
-        F.lit(1).cast("bigint").alias("copies"),
+        "equipment_id", "batch_day", F.col("batch_day").alias("line_day"), at_time, F.lit(0).alias("kind"), "rental_id",
+        (-F.col("quantity")).alias("delta"), F.lit(1).cast("bigint").alias("copies"),
     )
     return out.unionByName(
         back.select(
-            "equipment_id", "batch_day", F.col("time_stamp").alias("at_time"), F.lit(1).alias("kind"), "rental_id",
+            "equipment_id", "batch_day", "line_day", F.col("time_stamp").alias("at_time"), F.lit(1).alias("kind"), "rental_id",
             F.col("quantity").alias("delta"), "copies",
         )
     )
 
 
-def first_short_day(moves: DataFrame, counted: DataFrame) -> dt.date | None:
-    """The first day on which a movement takes units that are not there, given those counted before the first batch.
+def first_short_day(moves: DataFrame, stock: DataFrame) -> dt.date | None:
+    """The first day on which a movement takes units that are not there, given the ``stock`` before the first batch.
 
     Units that come back later that day do not help.
     """
-    shelves = counted.groupBy("equipment_id").agg(F.sum("units").alias("opening"))
     daily = moves.groupBy("equipment_id", "batch_day").agg(F.sum(F.col("delta") * F.col("copies")).alias("units"))
     earlier = Window.partitionBy("equipment_id").orderBy("batch_day").rowsBetween(Window.unboundedPreceding, -1)  # a row a day
     so_far = F.coalesce(F.sum("units").over(earlier), F.lit(0))
-    opening = daily.withColumn("so_far", so_far).join(shelves, "equipment_id")
-    opening = opening.select("equipment_id", "batch_day", (F.col("opening") + F.col("so_far")).alias("opening_stock"))
+    opening = daily.withColumn("so_far", so_far).join(stock, "equipment_id")
+    opening = opening.select("equipment_id", "batch_day", (F.col("stock") + F.col("so_far")).alias("opening_stock"))
     levels = running_stock(moves, opening, ("equipment_id", "batch_day"))
     return levels.where("stock_after < 0 AND delta < 0").agg(F.min("batch_day")).first()[0]
 
 
-def apply_batches_in_sequence(t: Tables, new: Deliveries, counted: DataFrame, out_dir: str) -> DataFrame:
-    """Apply all daily batches in order, each accepted or rejected against what the accepted ones before it left.
-
-    What a batch may fail on is counted for all days at once, and only these counts are weighed day by day. The
-    accepted batches are then applied together under ``out_dir``: ``rental``, ``rental_line`` and ``return_log`` gain
-    their rows, ``payment`` the new prices of bookings that gained a line, ``stock`` the units taken and brought
-    back since the shelves were counted, and ``log_append`` the new events. A rejected batch changes nothing. Returns ``batch_day, accepted, violations, rentals,
-    lines, returns`` for every day with a row.
-    """
-    spark = t.spark
-    accepted_lines(t).write.mode("overwrite").parquet(os.path.join(out_dir, "_lines"))
-    lines = spark.read.parquet(os.path.join(out_dir, "_lines"))
-    sizes = functools.reduce(
-        DataFrame.unionByName,
-        [
-            rows.groupBy("batch_day").agg(F.count("*").alias("n")).withColumn("kind", F.lit(kind))
-            for kind, rows in (("rentals", new.rental), ("lines", new.rental_line), ("returns", new.return_log))
-        ],
-    ).groupBy("batch_day").pivot("kind", ["rentals", "lines", "returns"]).agg(F.sum("n")).fillna(0)
-    sizes = sizes.orderBy("batch_day").collect()  # one row a day
-    facts = batch_facts(t, new).collect()
-    days, short = [r.batch_day for r in sizes], set()
+def weigh_batches(t: Tables, new: Deliveries, stock: DataFrame) -> tuple[dict[dt.date, Counter], DataFrame]:
+    """Violations of each day's batch, and the accepted batches' movements. ``t`` holds what the batches may refer to."""
+    checkpoint_dir(t.spark)
+    days = functools.reduce(DataFrame.union, [getattr(new, name).select("batch_day") for name in ACTIVITY])
+    days = sorted(row.batch_day for row in days.distinct().collect())
+    facts, short = batch_facts(t, new).collect(), set()
+    moves = daily_movements(new, accepted_lines(t)).checkpoint()
     while True:
         violations = decide(days, facts, short)
         accepted = [day for day in days if not violations[day]]
-        day = first_short_day(daily_movements(new.on(accepted), lines), counted)
+        kept = F.col("batch_day").isin(accepted) & (F.col("line_day").isNull() | F.col("line_day").isin(accepted))
+        moved = moves.where(kept)
+        day = first_short_day(moved, stock) if accepted else None
         if day is None:
-            break
+            return violations, moved
         short.add(day)
-    kept = new.on(accepted)
-    batch = t.replace(**{name: getattr(kept, name).drop("batch_day") for name in ACTIVITY})
-    for name in ACTIVITY:
-        getattr(t, name).unionByName(getattr(batch, name)).write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    _write_accepted(t, t, batch, out_dir)
-    changed = spark.read.parquet(os.path.join(out_dir, "payment_changes"))
-    before = payments_from_lines(lines, accepted_rentals(t)).select("rental_id", "payment_date", "amount")
-    replace_by_key(before, changed, ["rental_id"]).write.mode("overwrite").parquet(os.path.join(out_dir, "payment"))
-    moved = daily_movements(kept, lines).select("equipment_id", (F.col("delta") * F.col("copies")).alias("units"))
-    units = moved.unionByName(counted.select("equipment_id", "units"))
-    stock = counted.select("equipment_id").distinct().join(units, "equipment_id")
-    stock = stock.groupBy("equipment_id").agg(F.sum("units").alias("stock"))
-    stock.write.mode("overwrite").parquet(os.path.join(out_dir, "stock"))
-    schema = "batch_day date, accepted boolean, violations bigint, rentals bigint, lines bigint, returns bigint"
-    rows = [(r.batch_day, not violations[r.batch_day], violations[r.batch_day], r.rentals, r.lines, r.returns) for r in sizes]
-    return spark.createDataFrame(rows, schema)
+
+
+def open_ledger(t: Tables, books: Ledger, stock: DataFrame) -> None:
+    """Begin a ledger with the existing activity, its payments and log, and the ``stock`` of each tracked item."""
+    rentals = accepted_rentals(t)
+    lines = accepted_lines(t, rentals)
+    payments = payments_from_lines(lines, rentals).select("rental_id", "payment_date", "amount")
+    log = number_events(log_events(t, rentals, lines))
+    books.write(OPENING, {name: getattr(t, name) for name in ACTIVITY} | {"payment": payments, "stock": stock} | _log(log, 0))
+
+
+def _log(log: DataFrame, last: int) -> dict[str, DataFrame]:
+    """New log events, and the highest id so far, from which the next run goes on."""
+    return {"log": log, "last_log_id": log.agg(F.coalesce(F.max("log_id"), F.lit(last)).alias("log_id"))}
+
+
+def changes(t: Tables, batch: Deliveries, moves: DataFrame, stock: DataFrame, last_log_id: int) -> dict[str, DataFrame]:
+    """The rows that accepted batches add to each table of the ledger; ``t`` holds the activity before them."""
+    after = batch.added_to(t)
+    rentals = accepted_rentals(after)
+    lines = accepted_lines(after, rentals)
+    repriced = lines.join(batch.rental_line.select("rental_id"), "rental_id", "left_semi")
+    no_item = F.lit(None).cast("bigint").alias("equipment_id")
+    events = [
+        rental_events(after, rentals.join(batch.rental.select("rental_id"), "rental_id", "left_semi")).select("*", no_item),
+        payment_events(after, rentals, lines.join(batch.rental_line.select(*LINE_KEY), LINE_KEY, "left_semi")),
+        recorded_events(after.replace(return_log=batch.return_log), rentals).select("*", no_item),
+    ]
+    moved = moves.groupBy("equipment_id").agg(F.sum(F.col("delta") * F.col("copies")).alias("units"))
+    return {
+        **{name: getattr(batch, name).drop("batch_day") for name in ACTIVITY},
+        "payment": payments_from_lines(repriced, rentals).select("rental_id", "payment_date", "amount"),
+        "stock": stock.join(moved, "equipment_id").select("equipment_id", (F.col("stock") + F.col("units")).alias("stock")),
+        **_log(number_events(functools.reduce(DataFrame.unionByName, events), last_log_id), last_log_id),
+    }
+
+
+def apply_batches(t: Tables, books: Ledger, new: Deliveries) -> dict[dt.date, Counter]:
+    """Weigh daily batches in order and add the accepted ones to an open ledger as one run.
+
+    ``t`` gives the stores, staff, items and customers. Applying the ledger's last batches again replaces their run.
+    Returns the violations of each day's batch by table and rule.
+    """
+    last_day = functools.reduce(DataFrame.union, [getattr(new, name).select("batch_day") for name in ACTIVITY]).agg(F.max("batch_day")).first()[0]
+    run = f"day-{last_day}"
+    runs = books.runs(before=run)
+    if set(books.runs()) - {*runs, run}:
+        raise ValueError(f"the ledger holds later batches than {last_day}")
+    state = t.replace(**{name: books.read(name, runs).drop("run") for name in ACTIVITY})
+    state, stock = concerned(state, new), books.latest("stock", ["equipment_id"], runs)
+    violations, moves = weigh_batches(state, new, stock)
+    accepted = new.on([day for day, found in violations.items() if not found])
+    if not all(violations.values()):
+        last_log_id = books.read("last_log_id", runs[-1:]).first().log_id
+        books.write(run, changes(state, accepted, moves, stock, last_log_id))
+    return violations
+
+
+def _by_rule(t: Tables, violations: dict[dt.date, Counter]) -> DataFrame:
+    rows = [(day, table, rule, found[table, rule], not found) for day, found in violations.items() for table, rule in RULES]
+    return t.spark.createDataFrame(rows, "batch_day date, table_name string, rule string, violations bigint, accepted boolean")
+
+
+def apply_rental_batch(t: Tables, start: str, end: str, out_dir: str | None = None) -> DataFrame:
+    """Check the activity of ``[start, end)`` as one batch against that before ``start``.
+
+    Returns a row for each rule: ``batch_day, table_name, rule, violations, accepted``. With ``out_dir`` the state is
+    written there as a ledger, and an accepted batch is added to it.
+    """
+    state, batch = split_window(t, start, end)
+    stock = stock_levels(state).where("stock IS NOT NULL").select("equipment_id", "stock")
+    if out_dir is None:
+        return _by_rule(t, weigh_batches(concerned(state, batch), batch, stock)[0])
+    return apply_delivered_batch(state, batch, dt.date.fromisoformat(start), stock.withColumnRenamed("stock", "units"), out_dir)
+
+
+def apply_delivered_batch(t: Tables, new: Deliveries, day: dt.date, counted: DataFrame, out_dir: str) -> DataFrame:
+    """``apply_rental_batch`` for the batch delivered on a day, against all activity in the tables.
+
+    ``counted`` holds the units on the shelves when the batch arrives.
+    """
+    books = Ledger(t.spark, out_dir)
+    open_ledger(t, books, counted.groupBy("equipment_id").agg(F.sum("units").alias("stock")))
+    return _by_rule(t, apply_batches(t, books, new.on([day])) or {day: Counter()})
+
+
+def apply_batches_in_sequence(t: Tables, new: Deliveries, counted: DataFrame, out_dir: str) -> DataFrame:
+    """Apply all daily batches in order, each accepted or rejected against what the accepted ones before it left.
+
+    The tables and the units ``counted`` on the shelves begin a ledger under ``out_dir``, and the accepted batches are
+    added to it together. A rejected batch changes nothing. Returns ``batch_day, accepted, violations, rentals, lines,
+    returns`` for every day with a row.
+    """
+    books = Ledger(t.spark, out_dir)
+    open_ledger(t, books, counted.groupBy("equipment_id").agg(F.sum("units").alias("stock")))
+    violations = apply_batches(t, books, new)
+    sizes = [getattr(new, name).select("batch_day", F.lit(kind).alias("kind")) for name, kind in zip(ACTIVITY, ("rentals", "lines", "returns"), strict=True)]
+    sizes = functools.reduce(DataFrame.union, sizes).groupBy("batch_day").pivot("kind", ["rentals", "lines", "returns"]).count().fillna(0)
+    found = [(day, not by_rule, by_rule.total()) for day, by_rule in violations.items()]
+    return t.spark.createDataFrame(found, "batch_day date, accepted boolean, violations bigint").join(sizes, "batch_day")

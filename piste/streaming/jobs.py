@@ -44,9 +44,9 @@ from piste.operators.billing import payments_from_lines
 from piste.operators.copies import expand_copies
 from piste.operators.reports import season_revenue_change, store_of_employee
 from piste.schema import EVENT_TYPES, RATING_RANGE, SCHEMAS
-from piste.sources.tables import Tables
+from piste.sources.tables import Tables, file_system
 from piste.streaming import state
-from piste.streaming.store import BatchLog, file_system
+from piste.streaming.store import BatchLog
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -19,11 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def file_system(spark: SparkSession, path: str):
-    """A path and the Hadoop file system it lies on."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from piste.sources.tables import file_system
 
 
 class BatchLog:

@@ -21,6 +21,7 @@ from piste.operators import (
 )
 from piste.plans import batches
 from piste.schema import SCHEMAS
+from piste.sources.ledger import Ledger
 from seed import seed_rows, seed_tables
 
 D = Decimal
@@ -98,9 +99,11 @@ def test_clean_batch_is_accepted(spark, scratch_dir):
     t = _with(spark, rental=rental, rental_line=line)
     result = batches.apply_rental_batch(t, "2025-01-10", "2025-01-11", scratch_dir).collect()
     assert all(r.accepted for r in result) and sum(r.violations for r in result) == 0
-    changes = spark.read.parquet(f"{scratch_dir}/payment_changes").collect()
+    books = Ledger(spark, scratch_dir)
+    _, added = books.runs()
+    changes = books.read("payment", [added]).collect()
     assert [(r.rental_id, r.amount) for r in changes] == [(44, D("80.00"))]
-    appended = spark.read.parquet(f"{scratch_dir}/log_append").orderBy("log_id").collect()
+    appended = books.read("log", [added]).orderBy("log_id").collect()
     assert [(r.log_id, r.event_type) for r in appended] == [(153, "RENTAL"), (154, "PAYMENT")]
 
 
@@ -241,16 +244,17 @@ def test_batches_in_sequence_see_only_accepted_state(spark, scratch_dir):
     before = t.rental.count(), t.rental_line.count(), t.return_log.count(), events.log_events(t).count()
     rows = batches.apply_batches_in_sequence(t, new, counted, scratch_dir).orderBy("batch_day").collect()
     assert [(r.accepted, r.violations) for r in rows] == [(True, 0), (False, 1), (True, 0), (False, 1)]
-    table = lambda name: spark.read.parquet(f"{scratch_dir}/{name}")
+    books = Ledger(spark, scratch_dir)
+    table = books.read
     assert table("rental").count() == before[0] + 2
     assert table("rental_line").count() == before[1] + 2
     assert table("return_log").count() == before[2] + 2
-    assert {r.equipment_id: r.stock for r in table("stock").collect()} == {11: 20, 12: 9, 13: 9}
+    assert {r.equipment_id: r.stock for r in books.latest("stock", ["equipment_id"]).collect()} == {11: 20, 12: 9, 13: 9}
     prices = {r.equipment_id: r.price_per_day for r in t.gear.collect()}
-    paid = {r.rental_id: r.amount for r in table("payment").collect()}
+    paid = {r.rental_id: r.amount for r in books.latest("payment", ["rental_id"]).collect()}
     assert len(paid) == billing.rental_payments(t).count() + 2
     assert (paid[70], paid[71]) == (2 * 2 * prices[11], prices[12])
-    log = table("log_append").collect()
+    log = table("log", books.runs()[1:]).collect()
     assert sorted(r.event_type for r in log) == ["PAYMENT", "PAYMENT", "RENTAL", "RENTAL", "RETURN", "RETURN"]
     assert min(r.log_id for r in log) == before[3] + 1
 
@@ -273,7 +277,7 @@ def test_returns_later_in_the_day_do_not_cover_a_shortage(spark, scratch_dir):
     counted = spark.createDataFrame([(11, 2)], "equipment_id long, units long")
     rows = batches.apply_batches_in_sequence(seed_tables(spark), new, counted, scratch_dir).orderBy("batch_day").collect()
     assert [r.accepted for r in rows] == [True, False, True]
-    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/stock").collect()] == [(11, 1)]
+    assert [tuple(r) for r in Ledger(spark, scratch_dir).latest("stock", ["equipment_id"]).collect()] == [(11, 1)]
 
 
 def test_key_change_follows_references_but_not_manager_links(spark):
@@ -441,3 +445,15 @@ def test_entered_payments_get_ids_dates_and_events(spark, scratch_dir):
     assert rows[0].payment_date == dt.datetime(2023, 1, 1) and rows[1].payment_date == rows[2].payment_date
     log = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/log").collect()}
     assert log == {(rows[1].payment_date, 2, "PAYMENT"), (rows[1].payment_date, 3, "PAYMENT")}
+
+
+def test_a_return_without_an_event_type_restocks_nothing(spark):
+    t = _with(spark, return_log=[(dt.datetime(2024, 3, 1), 1, None)])
+    row = returns.record_returns(t).where("event_type IS NULL").first()
+    assert (row.status, row.units_back) == ("bad_event_type", 0)
+
+
+def test_a_store_without_an_id_misses_a_required_value(spark):
+    t = _with(spark, shop=[(None, "New", None, 100)])
+    missing = {(r.table_name, r.column_name): r.nulls for r in quality.missing_required_values(t).collect()}
+    assert missing["shop", "shop_id"] == 1
