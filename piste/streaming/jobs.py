@@ -5,15 +5,13 @@ Two patterns are used:
 * Native stateful operators where Spark's streaming algebra expresses the
   job: de-duplication and stream-stream joins for the append-only audit log,
   de-duplication plus a streaming aggregation for store ratings, and a
-  streaming aggregation that keeps each booking's distinct lines for
-  payments. State lives
+  streaming aggregation that keeps each booking's distinct lines (and
+  returns) for payments and stock. State lives
   in the checkpoint's state store; the file sink and the checkpoint together
   make a restart lose and repeat nothing.
-* State per block of bookings (``applyInPandasWithState``) where a late row
-  can revise an earlier result and the sink needs the change, not just the
-  new value (stock per item, line statuses): an earlier-inserted copy of a
-  line replaces the accepted one, and a line inserted before a return but
-  arriving after it is put back by that return. A micro-batch recomputes the
+* State per block of bookings (``applyInPandasWithState``) for line statuses,
+  where every copy of a line must be known, as an earlier-inserted one
+  replaces the accepted one. A micro-batch recomputes the
   result of the bookings it touched only and writes it under its batch id, so
   a replayed batch overwrites its own output.
 
@@ -243,61 +241,76 @@ def current_line_status(spark: SparkSession, out_dir: str) -> DataFrame:
 STOCK_TOTALS = "equipment_id bigint, rented_units bigint, returned_units bigint"
 
 
+def stock_changes(bookings: DataFrame) -> DataFrame:
+    """How a micro-batch changes each item's rented and returned units: ``equipment_id, rented, returned``.
+
+    ``bookings`` holds all lines and returns of the bookings it touched, each with the time of the micro-batch that
+    brought it. What a booking contributed before is worked out from the earlier ones and taken off again.
+    """
+    newest = F.greatest(F.array_max("lines.arrived"), F.array_max("returns.arrived"))  # skips the null of an empty list
+    earlier = lambda rows: F.filter(rows, lambda row: row["arrived"] < F.col("newest"))
+    sides = F.array(
+        F.struct(F.lit(-1).alias("sign"), earlier("lines").alias("lines"), earlier("returns").alias("returns")),
+        F.struct(F.lit(1).alias("sign"), F.col("lines"), F.col("returns")),
+    )
+    lines = (
+        bookings.withColumn("newest", newest)
+        .select("rental_id", F.explode(sides).alias("side"))
+        .select("rental_id", "side.sign", F.col("side.returns.time_stamp").alias("returned_at"), F.explode("side.lines").alias("line"))
+        .groupBy("rental_id", "sign", F.col("line.equipment_id").alias("equipment_id"))
+        .agg(F.min(F.struct("line.inserted_at", "line.quantity")).alias("first"), F.first("returned_at").alias("returned_at"))
+    )
+    times_back = F.size(F.filter("returned_at", lambda at: at >= F.col("first.inserted_at")))
+    rented = F.col("sign") * F.col("first.quantity")
+    return lines.groupBy("equipment_id").agg(F.sum(rented).alias("rented"), F.sum(rented * times_back).alias("returned"))
+
+
 def stream_stock_on_hand(
     t: Tables, source: str, out_dir: str, checkpoint: str, max_files_per_trigger=None, available_now=True
 ) -> StreamingQuery:
     """Keep each item's stock current as lines and returns arrive on two streams.
 
-    Both streams are keyed by booking; each booking's accepted lines and
-    valid returns live in the state store, and a micro-batch emits how the
-    touched bookings change each item's rented and returned units. The item
-    totals (one row per item) are written per batch id from the previous
-    batch's totals, so a replay recomputes the same table.
+    A native streaming aggregation keeps the distinct lines and the returns of
+    each booking, and a micro-batch works out how the bookings it touched
+    change each item's units. The item totals (one row per item) are written
+    per batch id from the previous batch's totals, so a replay recomputes the
+    same table.
     """
     totals_log = BatchLog(os.path.join(out_dir, "stock_totals"))
     spark = t.spark
     rentals = static_snapshot(accepted_rentals(t).select("rental_id"), out_dir, "accepted_rentals")
+    arrived = F.current_timestamp().alias("arrived")  # the same in all rows of a micro-batch, also when it is replayed
     lines = (
         table_stream(spark, source, "rental_line", max_files_per_trigger)
         .where(F.col("quantity").isNotNull())
         .join(priced_gear(t).select("equipment_id"), "equipment_id")
         .join(rentals, "rental_id")
-        .select(
-            F.lit("line").alias("kind"), "rental_id", "equipment_id", "quantity", "inserted_at",
-            F.lit(None).cast("timestamp_ntz").alias("time_stamp"),
-        )
+        .select("rental_id", F.struct("equipment_id", "quantity", "inserted_at", arrived).alias("line"))
     )
     returns = (
         table_stream(spark, source, "return_log", max_files_per_trigger)
         .where(enum_key(F.col("event_type")) == F.lit("RETURN"))
         .join(rentals, "rental_id")
-        .select(
-            F.lit("return").alias("kind"), "rental_id",
-            F.lit(None).cast("bigint").alias("equipment_id"), F.lit(None).cast("bigint").alias("quantity"),
-            F.lit(None).cast("timestamp_ntz").alias("inserted_at"), "time_stamp",
-        )
+        .select("rental_id", F.struct("time_stamp", arrived).alias("return"))
     )
-    blocks = lines.unionByName(returns).withColumn("block", state.block_of("rental_id")).groupBy("block")
-    deltas = blocks.applyInPandasWithState(
-        state.restock_bookings, state.STOCK_OUTPUT, state.STOCK_STATE, "update", "NoTimeout"
+    bookings = (
+        lines.unionByName(returns, allowMissingColumns=True)
+        .groupBy("rental_id")
+        .agg(F.collect_set("line").alias("lines"), F.collect_list("return").alias("returns"))
     )
 
     def each(df: DataFrame, batch_id: int) -> None:
-        s = df.sparkSession
-        change = df.groupBy("equipment_id").agg(
-            F.sum("rented_delta").alias("dr"), F.sum("returned_delta").alias("db")
-        )
-        previous = totals_log.latest_before(s, batch_id)
+        previous = totals_log.latest_before(df.sparkSession, batch_id)
         if previous is None:
-            previous = s.createDataFrame([], STOCK_TOTALS)
-        totals = previous.join(change, "equipment_id", "full_outer").select(
+            previous = df.sparkSession.createDataFrame([], STOCK_TOTALS)
+        totals = previous.join(stock_changes(df), "equipment_id", "full_outer").select(
             "equipment_id",
-            (F.coalesce("rented_units", F.lit(0)) + F.coalesce("dr", F.lit(0))).alias("rented_units"),
-            (F.coalesce("returned_units", F.lit(0)) + F.coalesce("db", F.lit(0))).alias("returned_units"),
+            (F.coalesce("rented_units", F.lit(0)) + F.coalesce("rented", F.lit(0))).alias("rented_units"),
+            (F.coalesce("returned_units", F.lit(0)) + F.coalesce("returned", F.lit(0))).alias("returned_units"),
         )
         totals_log.write(totals, batch_id)
 
-    return _start(deltas.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
+    return _start(bookings.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
 
 
 def current_stock(t: Tables, out_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""State of the streaming jobs that must know what changed, run by ``applyInPandasWithState``.
+"""State of the line quarantine, which must know every row of a line, run by ``applyInPandasWithState``.
 
 One state entry holds a block of bookings with neighbouring numbers (see
 ``block_of``). Calling Python and loading state cost far more for each entry
@@ -20,13 +20,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STOCK_OUTPUT = "equipment_id bigint, rented_delta bigint, returned_delta bigint"
-STOCK_STATE = "bookings string"
-
 STATUS_OUTPUT = (
     "rental_id bigint, equipment_id bigint, quantity bigint, inserted_at timestamp_ntz, status string, copies bigint"
 )
-STATUS_STATE = "bookings string"
+STATUS_STATE = "lines string"
 
 BLOCK_BITS = 6  # 64 bookings in a block
 
@@ -36,59 +33,20 @@ def block_of(rental_id: str) -> Column:
     return F.shiftright(rental_id, BLOCK_BITS)
 
 
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _earliest(current, candidate):
-    """Keep the earliest line of a key; ties go to the smaller quantity."""
-    return candidate if current is None or (candidate[0], candidate[1]) < (current[0], current[1]) else current
-
-
-def _stock_contribution(lines: dict, returns: dict) -> dict:
-    out = {}
-    for item, (inserted, qty) in lines.items():
-        back = sum(count for ts, count in returns.items() if int(ts) >= inserted)
-        out[item] = (qty, qty * back)
-    return out
+def _micros(ts) -> int | None:
+    return None if pd.isna(ts) else int(pd.Timestamp(ts).value // 1000)
 
 
-def restock_bookings(key, frames, state):
-    """Merge a block's new lines and returns; emit the change of its units per item."""
-    bookings = json.loads(state.get[0]) if state.exists else {}
-    before = {}
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            booking = str(row.rental_id)
-            lines, returns = bookings.setdefault(booking, [{}, {}])
-            if booking not in before:
-                before[booking] = _stock_contribution(lines, returns)
-            if row.kind == "line":
-                # Return rows have no item, so the column may arrive as floats.
-                item = str(int(row.equipment_id))
-                lines[item] = _earliest(lines.get(item), [_micros(row.inserted_at), int(row.quantity)])
-            else:
-                # Identical returns are kept as a count, not one entry each.
-                ts = str(_micros(row.time_stamp))
-                returns[ts] = returns.get(ts, 0) + 1
-    state.update((json.dumps(bookings),))
-    changes = {}
-    for booking, old in before.items():
-        for sign, units in ((-1, old), (1, _stock_contribution(*bookings[booking]))):
-            for item, (rented, returned) in units.items():
-                change = changes.setdefault(item, [0, 0])
-                change[0] += sign * rented
-                change[1] += sign * returned
-    moved = [(int(item), *change) for item, change in changes.items() if change != [0, 0]]
-    if moved:
-        yield pd.DataFrame(moved, columns=["equipment_id", "rented_delta", "returned_delta"], dtype="int64")
+def _whole(number) -> int | None:
+    return None if pd.isna(number) else int(number)
 
 
 def _statuses(counts: dict) -> list:
     """Status and copies of each distinct row of one item in one booking: (row, status, copies)."""
     rows = [(json.loads(entry), n) for entry, n in counts.items()]
     out = [(row, row[2], n) for row, n in rows if row[2] is not None]
-    competing = sorted(((row, n) for row, n in rows if row[2] is None), key=lambda r: (r[0][0], r[0][1]))
+    order = lambda r: (r[0][0] is not None, r[0][0] or 0, r[0][1])  # a line without a time comes first
+    competing = sorted(((row, n) for row, n in rows if row[2] is None), key=order)
     for i, (row, n) in enumerate(competing):
         if i == 0:
             out.append((row, "accepted", 1))
@@ -104,23 +62,21 @@ def line_statuses(key, frames, state):
     State holds, per booking and item, the distinct rows with their number of
     copies; the output gives each distinct row and status with its copies.
     """
-    bookings = json.loads(state.get[0]) if state.exists else {}
+    lines = json.loads(state.get[0]) if state.exists else {}
     touched = set()
     for frame in frames:
         for row in frame.itertuples(index=False):
-            booking, item = str(int(row.rental_id)), str(int(row.equipment_id))
-            qty = None if pd.isna(row.quantity) else int(row.quantity)
-            rule = None if pd.isna(row.rule) else row.rule
-            entry = json.dumps([_micros(row.inserted_at), qty, rule])
-            counts = bookings.setdefault(booking, {}).setdefault(item, {})
+            line = json.dumps([_whole(row.rental_id), _whole(row.equipment_id)])
+            entry = json.dumps([_micros(row.inserted_at), _whole(row.quantity), None if pd.isna(row.rule) else row.rule])
+            counts = lines.setdefault(line, {})
             counts[entry] = counts.get(entry, 0) + 1
-            touched.add((booking, item))
-    state.update((json.dumps(bookings),))
-    out = [(booking, item, *found) for booking, item in sorted(touched) for found in _statuses(bookings[booking][item])]
+            touched.add(line)
+    state.update((json.dumps(lines),))
+    out = [(*json.loads(line), *found) for line in sorted(touched) for found in _statuses(lines[line])]
     yield pd.DataFrame(
         {
-            "rental_id": pd.Series([int(o[0]) for o in out], dtype="int64"),
-            "equipment_id": pd.Series([int(o[1]) for o in out], dtype="int64"),
+            "rental_id": pd.Series([o[0] for o in out], dtype="Int64"),
+            "equipment_id": pd.Series([o[1] for o in out], dtype="Int64"),
             "quantity": pd.Series([o[2][1] for o in out], dtype="Int64"),
             "inserted_at": pd.to_datetime([o[2][0] for o in out], unit="us"),
             "status": [o[3] for o in out],

@@ -82,8 +82,9 @@ class BatchLog:
             rows = base.withColumn("batch_id", F.lit(start).cast(rows.schema["batch_id"].dataType)).unionByName(rows)
         if through is not None:
             rows = rows.where(F.col("batch_id") <= through)
-        latest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(latest, [*keys, "batch_id"], "left_semi").drop("batch_id")
+        latest = rows.groupBy(*[F.col(key).alias(f"_{key}") for key in keys]).agg(F.max("batch_id").alias("_batch_id"))
+        same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in [*keys, "batch_id"]]
+        return rows.join(latest, same, "left_semi").drop("batch_id")
 
     def current(self, spark: SparkSession, keys: list[str]) -> DataFrame | None:
         """Rows from the latest batch that wrote each key (all of that batch's rows for it)."""

@@ -1,5 +1,6 @@
 """Each stream equals its batch twin once drained, also after a stop and a restart."""
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -9,8 +10,10 @@ import pytest
 from oracle import normalized
 from piste import load_tables
 from piste.operators import acceptance, billing, events, inventory, reports
+from piste.schema import SCHEMAS
 from piste.streaming import jobs as J
 from piste.streaming.store import BatchLog
+from seed import seed_tables
 
 STREAMED = ("rental", "rental_line", "return_log", "rating")
 
@@ -137,3 +140,20 @@ def test_compacted_stream_equals_batch(odd, scratch_dir):
     J.drain(J.stream_quarantine_lines(odd, live, out, ck, max_files_per_trigger=1, compact_every=2))
     assert os.path.isdir(os.path.join(out, "lines_base"))
     _same(J.current_line_status(odd.spark, out), acceptance.quarantine_rental_lines(odd))
+
+
+def test_lines_without_a_booking_or_a_time_are_quarantined(spark, scratch_dir):
+    at = dt.datetime(2024, 2, 1)
+    rows = [(None, 11, 1, at), (None, 11, 1, at), (1, None, 1, at), (1, 14, 2, None), (1, 14, 1, at), (None, None, None, None)]
+    t = seed_tables(spark)
+    t = t.replace(rental_line=spark.createDataFrame(rows, SCHEMAS["rental_line"]))
+    live = _split_source(t, scratch_dir)
+    J.drain(J.stream_quarantine_lines(t, live, f"{scratch_dir}/out", f"{scratch_dir}/ck", max_files_per_trigger=1))
+    _same(J.current_line_status(spark, f"{scratch_dir}/out"), acceptance.quarantine_rental_lines(t))
+
+
+def test_stock_stream_runs_no_python_on_rows(odd, scratch_dir):
+    live = _split_source(odd, scratch_dir)
+    query = J.stream_stock_on_hand(odd, live, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    J.drain(query)
+    assert "Python" not in query._jsq.explainInternal(True) and "Pandas" not in query._jsq.explainInternal(True)
