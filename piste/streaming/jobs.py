@@ -3,10 +3,9 @@
 Two patterns are used:
 
 * Native stateful operators where Spark's streaming algebra expresses the
-  job: de-duplication and stream-stream joins for the append-only audit log,
-  de-duplication plus a streaming aggregation for store ratings, and a
-  streaming aggregation that keeps each booking's distinct lines (and
-  returns) for payments and stock. State lives
+  job: de-duplication plus a streaming aggregation for store ratings, and
+  streaming aggregations that keep what has arrived of each booking for
+  payments, stock and the audit log. State lives
   in the checkpoint's state store; the file sink and the checkpoint together
   make a restart lose and repeat nothing.
 * State per block of bookings (``applyInPandasWithState``) for line statuses,
@@ -336,11 +335,28 @@ def current_stock(t: Tables, out_dir: str) -> DataFrame:
 # Audit log (append only)
 
 
-def _accepted_rental_stream(t: Tables, source: str, max_files) -> DataFrame:
-    rentals = table_stream(t.spark, source, "rental", max_files).dropDuplicates(["rental_id"])
-    customers = t.renter.select("customer_id").distinct()
-    staff = t.staff.select("employee_id").distinct()
-    return rentals.join(customers, "customer_id").join(staff, "employee_id")
+def new_log_events(bookings: DataFrame) -> DataFrame:
+    """The audit events that a micro-batch completes: ``time_stamp, rental_id, event_type``.
+
+    ``bookings`` holds what has arrived of the bookings it touched, each part with the time of the micro-batch that
+    brought it, and the newest of these times. An event is due when both its own row and its booking are there, so it is new if the later of the two is.
+    """
+    known = F.col("rental.arrived")
+    due = lambda at: F.greatest("rental.arrived", at) == F.col("newest")  # skips a null
+
+    def event(time_stamp, event_type, at):
+        return F.struct(time_stamp.alias("time_stamp"), event_type.alias("event_type"), at.alias("at"))
+
+    def payment(item):
+        of_item = F.filter("lines", lambda line: line["equipment_id"] == item)
+        return event(midnight(F.col("rental.start_date")), F.lit("PAYMENT"), F.array_min(F.transform(of_item, lambda line: line["arrived"])))
+
+    rental = event(midnight(F.col("rental.start_date")), F.lit("RENTAL"), known)
+    recorded = F.transform("events", lambda row: event(row["time_stamp"], row["event_type"], row["arrived"]))
+    events = F.when(known.isNotNull(), F.concat(F.array(rental), F.transform(F.array_distinct("lines.equipment_id"), payment), recorded))
+    events = events.when(F.col("rental_id").isNull(), recorded)
+    complete = bookings.select("rental_id", F.explode(F.filter(events, lambda row: due(row["at"]))).alias("event"))
+    return complete.select("event.time_stamp", "rental_id", "event.event_type")
 
 
 def stream_event_log(
@@ -348,43 +364,51 @@ def stream_event_log(
 ) -> StreamingQuery:
     """Append audit events as bookings, lines and returns arrive; the log has no ids here.
 
-    RENTAL events come from de-duplicated accepted rentals; PAYMENT events
-    from lines de-duplicated on (rental, item) and joined to accepted rentals
-    (a stream-stream join, so a line may arrive before its booking); recorded
-    events are kept when their rental is NULL or accepted. The Parquet file
-    sink with the checkpoint makes the appends exactly once.
+    Each stream is read once. A native streaming aggregation keeps what has
+    arrived of each booking, so lines and returns wait there for their
+    booking. Recorded events without a booking are kept apart by their time.
+    Events are written under the batch id, so a replay appends nothing twice.
     """
-    spark = t.spark
-    rentals = _accepted_rental_stream(t, source, max_files_per_trigger)
-    rental_events = rentals.select(
-        midnight(F.col("start_date")).alias("time_stamp"), "rental_id", F.lit("RENTAL").alias("event_type")
+    log = BatchLog(os.path.join(out_dir, "log"))
+    spark, arrived = t.spark, F.current_timestamp().alias("arrived")
+    rentals = (
+        table_stream(spark, source, "rental", max_files_per_trigger)
+        .join(t.renter.select("customer_id").distinct(), "customer_id")
+        .join(t.staff.select("employee_id").distinct(), "employee_id")
+        .select("rental_id", F.struct(arrived, "start_date").alias("rental"))
     )
     lines = (
         table_stream(spark, source, "rental_line", max_files_per_trigger)
-        .where(F.col("quantity").isNotNull())
+        .where("quantity IS NOT NULL AND rental_id IS NOT NULL")
         .join(priced_gear(t).select("equipment_id"), "equipment_id")
-        .dropDuplicates(LINE_KEY)
+        .select("rental_id", F.struct("equipment_id", arrived).alias("line"))
     )
-    payment_events = lines.join(
-        _accepted_rental_stream(t, source, max_files_per_trigger).select("rental_id", "start_date"), "rental_id"
-    ).select(midnight(F.col("start_date")).alias("time_stamp"), "rental_id", F.lit("PAYMENT").alias("event_type"))
     key = enum_key(F.col("event_type"))
-    recorded = table_stream(spark, source, "return_log", max_files_per_trigger).where(key.isin(*EVENT_TYPES)).select(
-        "time_stamp", "rental_id", key.alias("event_type")
+    recorded = table_stream(spark, source, "return_log", max_files_per_trigger).where(key.isin(*EVENT_TYPES))
+    recorded = recorded.select(
+        "rental_id",
+        F.struct("time_stamp", key.alias("event_type"), arrived).alias("event"),
+        F.when(F.col("rental_id").isNull(), F.col("time_stamp")).alias("apart"),
+    )
+    bookings = (
+        rentals.unionByName(lines, allowMissingColumns=True)
+        .unionByName(recorded, allowMissingColumns=True)
+        .withColumn("arrived", arrived)
+        .groupBy("rental_id", "apart")
+        .agg(
+            F.min("rental").alias("rental"),
+            F.collect_set("line").alias("lines"),
+            F.collect_list("event").alias("events"),
+            F.max("arrived").alias("newest"),
+        )
     )
-    recorded_open = recorded.where(F.col("rental_id").isNull())
-    recorded_known = recorded.where(F.col("rental_id").isNotNull()).join(
-        _accepted_rental_stream(t, source, max_files_per_trigger).select("rental_id"), "rental_id"
-    ).select("time_stamp", "rental_id", "event_type")
-    events = rental_events.unionByName(payment_events).unionByName(recorded_open).unionByName(recorded_known)
-    writer = events.writeStream.format("parquet").option("path", os.path.join(out_dir, "log")).outputMode("append")
+    writer = bookings.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: log.write(new_log_events(df), batch_id))
     return _start(writer, checkpoint, available_now)
 
 
 def current_event_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema("time_stamp timestamp_ntz, rental_id bigint, event_type string").parquet(
-        os.path.join(out_dir, "log")
-    )
+    rows = BatchLog(os.path.join(out_dir, "log")).read(spark)
+    return rows.select("time_stamp", "rental_id", "event_type")
 
 
 # ---------------------------------------------------------------------------

@@ -152,8 +152,11 @@ def test_lines_without_a_booking_or_a_time_are_quarantined(spark, scratch_dir):
     _same(J.current_line_status(spark, f"{scratch_dir}/out"), acceptance.quarantine_rental_lines(t))
 
 
-def test_stock_stream_runs_no_python_on_rows(odd, scratch_dir):
+@pytest.mark.parametrize(("job", "streams"), [(J.stream_stock_on_hand, 2), (J.stream_event_log, 3)])
+def test_streams_are_read_once_and_without_python(odd, scratch_dir, job, streams):
     live = _split_source(odd, scratch_dir)
-    query = J.stream_stock_on_hand(odd, live, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    query = job(odd, live, f"{scratch_dir}/out", f"{scratch_dir}/ck")
     J.drain(query)
-    assert "Python" not in query._jsq.explainInternal(True) and "Pandas" not in query._jsq.explainInternal(True)
+    assert len(query.lastProgress["sources"]) == streams
+    plan = query._jsq.explainInternal(True)
+    assert "Python" not in plan and "Pandas" not in plan
