@@ -18,8 +18,11 @@ from piste.operators.acceptance import ACCEPTED_SQL, RENTAL_COLUMNS, accepted_li
 from piste.operators.ids import assign_ids
 from piste.operators.maintenance import replace_by_key
 from piste.schema import MONEY
+from piste.session import checkpoint_dir
 from piste.sources.tables import Tables
 
+BUCKET_BOOKINGS = 1_000_000
+
 
 def _day_total() -> Column:
     return F.sum(F.col("price_per_day") * F.col("quantity")).alias("day_total")
@@ -66,30 +69,44 @@ SELECT rental_id, payment_date, amount FROM acc_payment
 """
 
 
-def upsert_payments(t: Tables, cutoff: str, out_path: str | None = None) -> DataFrame:
-    """Merge lines that arrived at or after ``cutoff`` into the payments built before it.
+def _bucket(bookings: int) -> Column:
+    """The part of the payment table that holds a booking: neighbouring bookings, which tend to change together."""
+    return F.floor(F.col("rental_id") / bookings).alias("bucket")
+
+
+def write_payments(payments: DataFrame, path: str, bucket_bookings: int = BUCKET_BOOKINGS) -> None:
+    """Write a payment table in buckets of neighbouring bookings, which ``merge_payments`` can replace one by one."""
+    rows = payments.select("*", _bucket(bucket_bookings))
+    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def merge_payments(path: str, changed: DataFrame, bucket_bookings: int = BUCKET_BOOKINGS) -> None:
+    """Replace or add the payments of the ``changed`` bookings, rewriting only the buckets that hold one."""
+    spark = changed.sparkSession
+    rows = changed.select("*", _bucket(bucket_bookings)).checkpoint()
+    buckets = [row.bucket for row in rows.select("bucket").distinct().collect()]  # a few folder names
+    held = spark.read.parquet(path).where(F.col("bucket").isin(buckets))
+    merged = replace_by_key(held.withColumn("bucket", F.col("bucket").cast("bigint")), rows, ["rental_id"])
+    writer = merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("bucket").parquet(path)
+
 
-    The prior table is the payment table of lines inserted before the cutoff.
-    Rentals that gained a line are repriced from all their lines and replace
-    their prior row (or add one); other rows are kept as they were. ``changed``
-    marks the replaced rows.
+def upsert_payments(t: Tables, cutoff: str, path: str, bucket_bookings: int = BUCKET_BOOKINGS) -> DataFrame:
+    """Merge lines that arrived at or after ``cutoff`` into the payment table at ``path``, built from the lines before it.
+
+    Only bookings named by a late line are looked at again. Those with a new accepted line are repriced from all their
+    lines and replace their row or add one, and ``changed`` marks them; other rows are kept as they were.
     """
-    rentals = accepted_rentals(t)
-    lines = accepted_lines(t, rentals)
+    checkpoint_dir(t.spark)
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    prior = payments_from_lines(lines.where(F.col("inserted_at") < cut), rentals).select(
-        "rental_id", "payment_date", "amount"
-    )
-    touched = lines.where(F.col("inserted_at") >= cut).select("rental_id").distinct()
-    repriced = payments_from_lines(lines.join(touched, "rental_id", "left_semi"), rentals).select(
-        "rental_id", "payment_date", "amount"
-    )
-    merged = replace_by_key(
-        prior.withColumn("changed", F.lit(False)), repriced.withColumn("changed", F.lit(True)), ["rental_id"]
-    )
-    if out_path is not None:
-        merged.write.mode("overwrite").parquet(out_path)
-    return merged
+    before = rental_payments(t.replace(rental_line=t.rental_line.where(F.col("inserted_at") < cut)))
+    write_payments(before.withColumn("changed", F.lit(False)), path, bucket_bookings)
+    late = t.rental_line.where(F.col("inserted_at") >= cut).select("rental_id").distinct()
+    named = t.replace(**{name: getattr(t, name).join(late, "rental_id", "left_semi") for name in ("rental", "rental_line")})
+    lines = accepted_lines(named, carry=RENTAL_COLUMNS[1:])
+    repriced = lines.groupBy(*RENTAL_COLUMNS).agg(_day_total(), F.max("inserted_at").alias("last")).where(F.col("last") >= cut)
+    merge_payments(path, _payments(repriced).select("rental_id", "payment_date", "amount", F.lit(True).alias("changed")), bucket_bookings)
+    return t.spark.read.parquet(path).select("rental_id", "payment_date", "amount", "changed")
 
 
 def upsert_payments_sql(cutoff: str) -> str:

@@ -223,9 +223,17 @@ SELECT shop_id, shop_name, total_revenue FROM profit ORDER BY total_revenue DESC
 
 
 def season_revenue_change(t: Tables, payments: DataFrame | None = None) -> DataFrame:
-    """Revenue of the two seasons and the change between them, in percent; always one row."""
+    """Revenue of the two seasons and the change between them, in percent; always one row.
+
+    Of ``payments`` that are partitioned by month, only the months of the seasons are read.
+    """
     payments = paid_rentals(t) if payments is None else payments
     (a1, b1), (a2, b2) = SEASONS[1], SEASONS[2]
+    if "month" in payments.columns:
+        month = lambda day: F.trunc(F.lit(day).cast("date"), "month")
+        payments = payments.where(
+            F.col("month").between(month(a1), month(b1)) | F.col("month").between(month(a2), month(b2))
+        )
 
     def between(lo, hi):
         return F.col("payment_date").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"))
@@ -280,9 +288,9 @@ GROUP BY 1, 2
 
 
 def monthly_revenue(t: Tables, payments: DataFrame | None = None) -> DataFrame:
+    payments = (paid_rentals(t) if payments is None else payments).drop("month")
     return (
-        (paid_rentals(t) if payments is None else payments)
-        .groupBy(F.trunc(F.col("start_date"), "month").alias("month"))
+        payments.groupBy(F.trunc(F.col("start_date"), "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("paid_rentals"), F.sum("amount").cast(MONEY_TOTAL).alias("revenue"))
     )
 

@@ -2,7 +2,7 @@
 
 Writes, under the output folder: ``line_status`` (partitioned by outcome,
 accepted or quarantined), ``accepted_rentals``, ``payment``, ``paid_rentals``
-(payments with their booking's customer, employee and dates), ``stock``,
+(payments with their booking's customer, employee and dates, by month), ``stock``,
 ``log``, ``violations`` (one row per failing row and rule) and the report
 tables under ``reports/``. Accepted rentals and lines are written once and
 read back, which cuts the lineage and lets payments, stock and the log share
@@ -54,7 +54,8 @@ def refresh_all_tables(spark: SparkSession, raw_folder: str, out_folder: str) ->
         .join(priced_gear(t), "equipment_id")
     )
 
-    paid_rentals(t, rentals, lines).write.mode("overwrite").parquet(path("paid_rentals"))
+    paid = paid_rentals(t, rentals, lines).withColumn("month", F.trunc("start_date", "month"))
+    paid.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path("paid_rentals"))
     payments = spark.read.parquet(path("paid_rentals"))
     payments.select("rental_id", "payment_date", "amount").write.mode("overwrite").parquet(path("payment"))
 

@@ -69,9 +69,7 @@ def rental_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_payments(spark: SparkSession, folder: str) -> DataFrame:
-    out = os.path.join(run_folder(spark, "upsert"), "payment")
-    billing.upsert_payments(load_tables(spark, folder), UPSERT_CUTOFF, out)
-    return spark.read.parquet(out)
+    return billing.upsert_payments(load_tables(spark, folder), UPSERT_CUTOFF, os.path.join(run_folder(spark, "upsert"), "payment"))
 
 
 def price_as_of_last_line(spark: SparkSession, folder: str) -> DataFrame:

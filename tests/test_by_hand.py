@@ -1,6 +1,7 @@
 """Every remaining report and check on a business small enough to work out its answers by hand."""
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -65,7 +66,7 @@ def t(spark):
 NEW_YEAR, WINTER = at(2023, 1, 2), day(2024, 1, 1)
 CASES = {
     "upsert_payments": (
-        lambda t: billing.upsert_payments(t, "2024-01-10 00:00:00"),
+        lambda t: billing.upsert_payments(t, "2024-01-10 00:00:00", f"{tempfile.mkdtemp(prefix='piste-run-')}/payment"),
         [(1, NEW_YEAR, D(60), False), (2, at(2024, 1, 10), D(120), False), (3, at(2024, 1, 11), D(30), True)],
     ),
     "price_drift": (billing.price_drift, [(2, at(2024, 1, 9, 10), D(108), D(120), D(12))]),

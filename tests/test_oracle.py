@@ -4,6 +4,7 @@ The odd tables hold NULLs, repeated rows and repeated keys in every table.
 """
 
 import os
+import tempfile
 
 import pytest
 
@@ -31,7 +32,7 @@ CUTOFF = "2024-01-01 00:00:00"
 CASES = {
     "quarantine_rental_lines": (lambda t: A.quarantine_rental_lines(t), A.QUARANTINE_RENTAL_LINES_SQL),
     "rental_payments": (lambda t: B.rental_payments(t), B.RENTAL_PAYMENTS_SQL),
-    "upsert_payments": (lambda t: B.upsert_payments(t, CUTOFF), B.upsert_payments_sql(CUTOFF)),
+    "upsert_payments": (lambda t: B.upsert_payments(t, CUTOFF, f"{tempfile.mkdtemp(prefix='piste-run-')}/payment"), B.upsert_payments_sql(CUTOFF)),
     "price_as_of_last_line": (lambda t: B.price_as_of_last_line(t), B.PRICE_AS_OF_LAST_LINE_SQL),
     "price_drift": (lambda t: B.price_drift(t), B.PRICE_DRIFT_SQL),
     "rental_events": (lambda t: E.rental_events(t), E.RENTAL_EVENTS_SQL),

@@ -1,5 +1,6 @@
 """Whole runs: typed loading, the full refresh and the monthly export are complete and rerunnable."""
 
+import glob
 import os
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, normalized
 from piste import load_tables
-from piste.operators import acceptance, billing, events, inventory, quality
+from piste.operators import acceptance, billing, events, inventory, quality, reports
 from piste.plans import export, refresh, typed
 from piste.schema import SCHEMAS
+from seed import seed_tables
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +62,28 @@ def test_monthly_export_matches_and_reruns_without_duplicates(spark, odd_dir, sc
     headers = spark.read.parquet(os.path.join(scratch_dir, "headers"))
     assert headers.count() == billing.rental_payments(t).count()
     assert headers.select("rental_id").distinct().count() == headers.count()
+
+
+def test_merged_payments_rewrite_only_their_buckets(spark, scratch_dir):
+    t, path = seed_tables(spark), f"{scratch_dir}/payment"
+    billing.upsert_payments(t, "2099-01-01 00:00:00", path, bucket_bookings=10)
+    files = lambda: {file: os.path.getmtime(file) for file in glob.glob(f"{path}/bucket=*/*.parquet")}
+    before = files()
+    assert {os.path.dirname(file)[-1] for file in before} == {"0", "1", "2", "3"}
+    changed = spark.createDataFrame([(12, None, 1, True), (19, None, 2, True)], "rental_id long, payment_date timestamp_ntz, amount int, changed boolean")
+    billing.merge_payments(path, changed.withColumn("amount", changed.amount.cast("decimal(10,2)")), bucket_bookings=10)
+    kept = before.items() & files().items()
+    assert {os.path.dirname(file)[-1] for file, _ in kept} == {"0", "2", "3"}
+    rows = {r.rental_id: r.amount for r in spark.read.parquet(path).collect()}
+    assert len(rows) == 30 and (rows[12], rows[19]) == (1, 2)
+
+
+def test_season_revenue_reads_only_the_months_of_the_seasons(spark, scratch_dir):
+    t = seed_tables(spark)
+    paid = billing.paid_rentals(t).withColumn("month", F.trunc("start_date", "month"))
+    other = paid.withColumns({"month": F.to_date(F.lit("2023-08-01")), "start_date": F.to_date(F.lit("2023-08-09"))})
+    paid.union(other).write.partitionBy("month").parquet(f"{scratch_dir}/paid")
+    report = reports.season_revenue_change(t, spark.read.parquet(f"{scratch_dir}/paid"))
+    assert report.collect() == reports.season_revenue_change(t).collect()
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
