@@ -30,6 +30,18 @@ def return_movements(returns: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def with_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each line with ``returns``: the distinct times at which its rental came back after it, and the copies of each.
+
+    So one pass over the lines gives the units taken and those brought back.
+    """
+    times = returns.groupBy("rental_id", "time_stamp").agg(F.count(F.lit(1)).alias("copies"))
+    times = times.groupBy("rental_id").agg(F.collect_list(F.struct("time_stamp", "copies")).alias("returns"))
+    later = F.filter("returns", lambda back: back["time_stamp"] >= F.col("inserted_at"))
+    none = F.array().cast("array<struct<time_stamp:timestamp_ntz,copies:bigint>>")
+    return lines.join(times, "rental_id", "left").withColumn("returns", F.coalesce(later, none))
+
+
 def _units_by_item(df: DataFrame, name: str) -> DataFrame:
     units = F.col("quantity") * F.col("copies") if "copies" in df.columns else F.col("quantity")
     return df.groupBy("equipment_id").agg(F.sum(units).alias(name))
@@ -78,12 +90,13 @@ def stock_levels(
         cut = F.lit(as_of).cast("timestamp_ntz")
         lines = lines.where(F.col("inserted_at") <= cut)
         returns = returns.where(F.col("time_stamp") <= cut)
-    rented = _units_by_item(lines, "rented_units")
-    returned = _units_by_item(return_movements(returns, lines), "returned_units")
+    times_back = F.aggregate("returns", F.lit(0).cast("bigint"), lambda total, back: total + back["copies"])
+    units = with_returns(lines, returns).groupBy("equipment_id").agg(
+        F.sum("quantity").alias("rented_units"), F.sum(F.col("quantity") * times_back).alias("returned_units")
+    )
     return (
         t.gear.select("equipment_id", F.col("stock").alias("opening_stock"))
-        .join(rented, "equipment_id", "left")
-        .join(returned, "equipment_id", "left")
+        .join(units, "equipment_id", "left")
         .select(
             "equipment_id",
             "opening_stock",
@@ -175,24 +188,15 @@ def running_stock(movements: DataFrame, opening: DataFrame, keys: tuple[str, ...
 def stock_movements(t: Tables) -> DataFrame:
     """Signed stock movements: lines out at ``inserted_at`` (kind 0), returns in (kind 1), with copies."""
     rentals = accepted_rentals(t)
-    lines = accepted_lines(t, rentals)
-    out = lines.select(
-        "equipment_id",
-        F.col("inserted_at").alias("at_time"),
-        F.lit(0).alias("kind"),
-        "rental_id",
-        (-F.col("quantity")).alias("delta"),
-        F.lit(1).cast("bigint").alias("copies"),
-    )
-    back = return_movements(valid_returns(t, rentals), lines).select(
-        "equipment_id",
-        F.col("time_stamp").alias("at_time"),
-        F.lit(1).alias("kind"),
-        "rental_id",
-        F.col("quantity").alias("delta"),
-        "copies",
-    )
-    return out.unionByName(back)
+
+    def move(at_time, kind: int, delta, copies):
+        return F.struct(at_time.alias("at_time"), F.lit(kind).alias("kind"), delta.alias("delta"), copies.alias("copies"))
+
+    out = move(F.col("inserted_at"), 0, -F.col("quantity"), F.lit(1).cast("bigint"))
+    back = F.transform("returns", lambda row: move(row["time_stamp"], 1, F.col("quantity"), row["copies"]))
+    lines = with_returns(accepted_lines(t, rentals), valid_returns(t, rentals))
+    moves = lines.select("equipment_id", "rental_id", F.explode(F.concat(F.array(out), back)).alias("move"))
+    return moves.select("equipment_id", "move.at_time", "move.kind", "rental_id", "move.delta", "move.copies")
 
 
 def stock_underflow(t: Tables) -> DataFrame:

@@ -101,3 +101,11 @@ def test_running_stock_windows_are_per_item_and_hour(t):
     plan = plan_text(inventory.stock_underflow(t))
     assert "SinglePartition" not in plan
     assert "_chunk" in plan
+
+
+@pytest.mark.parametrize("job", [inventory.stock_on_hand, inventory.stock_underflow])
+def test_stock_jobs_derive_accepted_lines_once(t, job):
+    stock = job(t)
+    stock.collect()
+    plan = stock._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("partial_min(struct(inserted_at") == 1, plan
