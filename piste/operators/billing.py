@@ -19,6 +19,7 @@ from piste.operators.ids import assign_ids
 from piste.operators.maintenance import replace_by_key
 from piste.schema import MONEY
 from piste.session import checkpoint_dir
+from piste.sources.ledger import Ledger
 from piste.sources.tables import Tables
 
 BUCKET_BOOKINGS = 1_000_000
@@ -118,23 +119,21 @@ FROM acc_payment p
 """
 
 
-def append_payments(entered: DataFrame, payment_path: str, log_path: str) -> DataFrame:
-    """Append payments entered as ``rental_id, amount`` to a payment table, and an event for each to the audit log.
+def append_payments(entered: DataFrame, books: Ledger, run: str) -> DataFrame:
+    """Append payments entered as ``rental_id, amount`` to a ledger's payments, and an event for each to its log.
 
-    They are dated at the current time, all at the same, and take ids above the table's highest. Returns the payment
-    table afterwards; ``appended`` marks the new rows. Entering a payment again appends it again.
+    They are dated at the current time, all at the same, and take ids above the highest of earlier runs. Payments and
+    events appear together, and doing a run again replaces both. Returns the payment table afterwards; ``appended``
+    marks the run's rows.
     """
-    payments = entered.sparkSession.read.parquet(payment_path)
+    payments = books.read("payment", books.runs(before=run))
     last, now = payments.agg(F.coalesce(F.max("payment_id"), F.lit(0)), F.localtimestamp()).first()
     numbered = assign_ids(entered.select("rental_id", "amount"), [F.col("rental_id")], "payment_id", after=last)
-    dated = numbered.withColumn("payment_date", F.lit(str(now)).cast("timestamp_ntz")).select(*payments.columns)
-    dated.write.mode("append").parquet(payment_path)
-    dated.select(F.col("payment_date").alias("time_stamp"), "rental_id", F.lit("PAYMENT").alias("event_type")).write.mode(
-        "append"
-    ).parquet(log_path)
-    after = entered.sparkSession.read.parquet(payment_path)
-    return after.select(
-        "payment_id", "rental_id", "payment_date", "amount", (F.col("payment_id") > last).alias("appended")
+    dated = numbered.withColumn("payment_date", F.lit(str(now)).cast("timestamp_ntz"))
+    events = dated.select(F.col("payment_date").alias("time_stamp"), "rental_id", F.lit("PAYMENT").alias("event_type"))
+    books.write(run, {"payment": dated, "log": events})
+    return books.read("payment").select(
+        "payment_id", "rental_id", "payment_date", "amount", (F.col("run") == run).alias("appended")
     )
 
 

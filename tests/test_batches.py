@@ -136,3 +136,6 @@ def test_batches_build_on_each_other(spark, t, stock, scratch_dir):
     paid = {r.rental_id: r.amount for r in books.latest("payment", ["rental_id"]).collect()}
     prices = {r.equipment_id: r.price_per_day for r in t.gear.collect()}
     assert paid[70] == 2 * (2 * prices[11] + prices[31]) == Decimal("160.00")
+    log = books.read("log").select("time_stamp", "rental_id", "event_type")
+    whole = delivered(spark, DAY, [RENTAL], [LINE, (70, 31, 1, AT)]).added_to(t)
+    assert log.exceptAll(events.event_log(whole).drop("log_id")).isEmpty() and log.count() == events.event_log(whole).count()

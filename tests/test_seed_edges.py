@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from piste.operators import (
@@ -433,18 +434,29 @@ def test_new_item_ids_reach_every_table(spark, scratch_dir):
     assert items("stock_count") == [10000001, 10000002]
 
 
-def test_entered_payments_get_ids_dates_and_events(spark, scratch_dir):
+def test_entered_payments_get_ids_dates_and_events(spark, scratch_dir, monkeypatch):
+    books, event = Ledger(spark, scratch_dir), "time_stamp timestamp_ntz, rental_id long, event_type string"
     table = "payment_id long, rental_id long, payment_date timestamp_ntz, amount decimal(10,2)"
     paid = [(7, 1, dt.datetime(2023, 1, 1), D("5.00"))]
-    spark.createDataFrame(paid, table).write.parquet(f"{scratch_dir}/payment")
+    books.write("base", {"payment": spark.createDataFrame(paid, table), "log": spark.createDataFrame([], event)})
     entered = spark.createDataFrame([(3, D("1.00")), (2, D("2.00"))], "rental_id long, amount decimal(10,2)")
-    rows = billing.append_payments(entered, f"{scratch_dir}/payment", f"{scratch_dir}/log").orderBy("payment_id").collect()
-    assert [(r.payment_id, r.rental_id, r.amount, r.appended) for r in rows] == [
-        (7, 1, D("5.00"), False), (8, 2, D("2.00"), True), (9, 3, D("1.00"), True)
-    ]
-    assert rows[0].payment_date == dt.datetime(2023, 1, 1) and rows[1].payment_date == rows[2].payment_date
-    log = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/log").collect()}
-    assert log == {(rows[1].payment_date, 2, "PAYMENT"), (rows[1].payment_date, 3, "PAYMENT")}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # A run that stops after its payments leaves nothing to see, and the next one replaces them.
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Ledger, "write", lambda self, run, tables: (tables["payment"].write.parquet(f"{scratch_dir}/payment/run={run}"), stop()))
+        billing.append_payments(entered, books, "entered")
+    assert books.read("payment").count() == 1
+    for _ in range(2):
+        rows = billing.append_payments(entered, books, "entered").orderBy("payment_id").collect()
+        assert [(r.payment_id, r.rental_id, r.amount, r.appended) for r in rows] == [
+            (7, 1, D("5.00"), False), (8, 2, D("2.00"), True), (9, 3, D("1.00"), True)
+        ]
+        assert rows[0].payment_date == dt.datetime(2023, 1, 1) and rows[1].payment_date == rows[2].payment_date
+        log = sorted(tuple(r)[:3] for r in books.read("log").collect())
+        assert log == [(rows[1].payment_date, 2, "PAYMENT"), (rows[1].payment_date, 3, "PAYMENT")]
 
 
 def test_a_return_without_an_event_type_restocks_nothing(spark):
