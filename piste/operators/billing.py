@@ -20,7 +20,7 @@ from piste.operators.maintenance import replace_by_key
 from piste.schema import MONEY
 from piste.session import checkpoint_dir
 from piste.sources.ledger import Ledger
-from piste.sources.tables import Tables
+from piste.sources.tables import Tables, apply_defaults
 
 BUCKET_BOOKINGS = 1_000_000
 
@@ -127,9 +127,9 @@ def append_payments(entered: DataFrame, books: Ledger, run: str) -> DataFrame:
     marks the run's rows.
     """
     payments = books.read("payment", books.runs(before=run))
-    last, now = payments.agg(F.coalesce(F.max("payment_id"), F.lit(0)), F.localtimestamp()).first()
-    numbered = assign_ids(entered.select("rental_id", "amount"), [F.col("rental_id")], "payment_id", after=last)
-    dated = numbered.withColumn("payment_date", F.lit(str(now)).cast("timestamp_ntz"))
+    last = payments.agg(F.coalesce(F.max("payment_id"), F.lit(0))).first()[0]
+    rows = apply_defaults(entered.select("rental_id", "amount"), "payment").drop("payment_id")
+    dated = assign_ids(rows, [F.col("rental_id")], "payment_id", after=last)  # which also fixes the time
     events = dated.select(F.col("payment_date").alias("time_stamp"), "rental_id", F.lit("PAYMENT").alias("event_type"))
     books.write(run, {"payment": dated, "log": events})
     return books.read("payment").select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from piste.functions import enum_key
 from piste.operators.acceptance import ACCEPTED_SQL, accepted_rentals
 from piste.operators.ids import assign_ids
+from piste.operators.inventory import STOCK_ON_HAND_SQL, stock_levels
 from piste.operators.quality import email_groups
 from piste.schema import CATEGORIES, EVENT_TYPES
 from piste.sources.tables import Tables
@@ -79,6 +80,31 @@ SELECT s.shop_id, s.shop_name,
 FROM shop s
 """
 
+
+def gear_with_current_stock(t: Tables) -> DataFrame:
+    """The item table with each tracked item's stock set to what is on hand."""
+    on_hand = stock_levels(t).groupBy("equipment_id").agg(F.min("stock").alias("on_hand"))
+    return update_join(t.gear, on_hand, ["equipment_id"], {"stock": F.col("on_hand")})
+
+
+GEAR_WITH_CURRENT_STOCK_SQL = f"""
+WITH s AS ({STOCK_ON_HAND_SQL})
+SELECT g.* REPLACE ((SELECT min(s.stock) FROM s WHERE s.equipment_id = g.equipment_id) AS stock) FROM gear g
+"""
+
+
+def clean_return_log(t: Tables) -> DataFrame:
+    """The recorded events without those of no known type, and the others in declared spelling."""
+    key = enum_key(F.col("event_type"))
+    known = delete_where(t.return_log, key.isNull() | ~key.isin(*EVENT_TYPES))
+    return update_where(known, F.col("event_type") != key, {"event_type": key})
+
+
+CLEAN_RETURN_LOG_SQL = """
+SELECT time_stamp, rental_id, upper(rtrim(event_type)) AS event_type FROM return_log
+WHERE upper(rtrim(event_type)) IN ('RENTAL', 'RETURN', 'PAYMENT')
+"""
+
 # Parent tables and the child columns that block deleting one of their rows.
 BLOCKING_CHILDREN = {
     "shop": (("staff", "shop_id", "shop_id"),),

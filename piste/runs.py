@@ -32,7 +32,7 @@ from piste.operators import (
     reviews,
     staff,
 )
-from piste.plans import batches, export, refresh, typed
+from piste.plans import batches, export, invoice_views, refresh, typed
 from piste.session import checkpoint_dir
 from piste.sources.tables import load_tables
 from piste.streaming import jobs as streams
@@ -205,6 +205,13 @@ def invoice_details_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return invoices.invoice_details_lookup(load_tables(spark, folder), INVOICE_RENTAL_ID)
 
 
+def look_up_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "invoices")
+    invoice_views.write_invoices(load_tables(spark, folder), out)
+    invoice_views.name_views(spark, out)
+    return invoice_views.look_up_invoice(spark, INVOICE_RENTAL_ID)
+
+
 def export_monthly_invoices(spark: SparkSession, folder: str) -> DataFrame:
     return export.export_monthly_invoices(load_tables(spark, folder), run_folder(spark, "invoices"))
 
@@ -326,6 +333,14 @@ def renumber_gear(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.renumber_gear(load_tables(spark, folder), new_lines, counts, run_folder(spark, "gear-ids"))
 
 
+def gear_with_current_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.gear_with_current_stock(load_tables(spark, folder))
+
+
+def clean_return_log(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.clean_return_log(load_tables(spark, folder))
+
+
 def delete_restrict_report(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.delete_restrict_report(load_tables(spark, folder))
 

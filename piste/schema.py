@@ -75,6 +75,14 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Payments, which are derived from bookings or entered by hand.
+PAYMENT = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("rental_id", T.LongType()),
+    T.StructField("payment_date", T.TimestampNTZType()),
+    T.StructField("amount", MONEY),
+])
+
 # Primary keys of the seven keyed tables, in key order.
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "shop": ("shop_id",),
@@ -169,7 +177,10 @@ SEASONS: dict[int, tuple[str, str]] = {
 # Rating scores allowed.
 RATING_RANGE = (0, 5)
 
+NOW = object()  # stands for the time at which rows are added
+
 # Column defaults for rows that omit a column; every other column defaults to NULL.
 DEFAULTS: dict[tuple[str, str], object] = {
     ("staff", "employee_id"): 0,
+    ("payment", "payment_date"): NOW,
 }

@@ -12,8 +12,9 @@ import os
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from piste.schema import SCHEMAS
+from piste.schema import DEFAULTS, NOW, PAYMENT, SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -73,23 +74,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
 
 
 def apply_defaults(rows: DataFrame, name: str) -> DataFrame:
-    """Rows of table ``name`` with every omitted column filled by its default.
+    """Rows of table ``name`` (or ``payment``) with every omitted column filled by its default.
 
-    Columns may come in any order; omitted ones take the declared default (or
-    NULL), while a NULL given explicitly stays NULL. The result has the
-    declared column order and types.
+    Columns may come in any order; omitted ones take the declared default (the
+    current time, a value, or NULL), while a NULL given explicitly stays NULL.
+    The result has the declared column order and types.
     """
-    from pyspark.sql import functions as F
-
-    from piste.schema import DEFAULTS
-
-    present = set(rows.columns)
-    columns = []
-    for field in SCHEMAS[name].fields:
-        if field.name in present:
-            columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            columns.append(F.lit(DEFAULTS.get((name, field.name))).cast(field.dataType).alias(field.name))
+    present, columns = set(rows.columns), []
+    for field in (PAYMENT if name == "payment" else SCHEMAS[name]).fields:
+        default = DEFAULTS.get((name, field.name))
+        omitted = F.localtimestamp() if default is NOW else F.lit(default)
+        columns.append((F.col(field.name) if field.name in present else omitted).cast(field.dataType).alias(field.name))
     return rows.select(*columns)
 
 

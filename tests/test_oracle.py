@@ -38,6 +38,8 @@ CASES = {
     "rental_events": (lambda t: E.rental_events(t), E.RENTAL_EVENTS_SQL),
     "payment_events": (lambda t: E.payment_events(t).drop("equipment_id"), E.PAYMENT_EVENTS_SQL),
     "event_log": (lambda t: E.event_log(t), E.EVENT_LOG_SQL),
+    "gear_with_current_stock": (lambda t: M.gear_with_current_stock(t), M.GEAR_WITH_CURRENT_STOCK_SQL),
+    "clean_return_log": (lambda t: M.clean_return_log(t), M.CLEAN_RETURN_LOG_SQL),
     "stock_after_rentals": (lambda t: I.stock_after_rentals(t), I.STOCK_AFTER_RENTALS_SQL),
     "returned_units": (lambda t: I.returned_units(t), I.RETURNED_UNITS_SQL),
     "stock_on_hand": (lambda t: I.stock_on_hand(t), I.STOCK_ON_HAND_SQL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows, normalized
 from piste import load_tables
 from piste.operators import acceptance, billing, events, inventory, quality, reports
-from piste.plans import export, refresh, typed
+from piste.plans import export, invoice_views, refresh, typed
 from piste.schema import SCHEMAS
 from seed import seed_tables
 
@@ -87,3 +87,33 @@ def test_season_revenue_reads_only_the_months_of_the_seasons(spark, scratch_dir)
     assert report.collect() == reports.season_revenue_change(t).collect()
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def scanned_rows(df):
+    """Rows that each scan of a finished query put out."""
+    plan = df._jdf.queryExecution().executedPlan().finalPhysicalPlan()
+    leaves, counts = plan.collectLeaves(), []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        leaf = leaf.plan() if "QueryStage" in leaf.getClass().getSimpleName() else leaf
+        scans = leaf.collectLeaves()
+        counts += [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
+    return counts
+
+
+def test_an_invoice_is_looked_up_through_views_and_reads_few_rows(spark, data_root, scratch_dir):
+    t = seed_tables(spark)
+    invoice_views.write_invoices(t, f"{scratch_dir}/seed")
+    invoice_views.name_views(spark, f"{scratch_dir}/seed")
+    found = invoice_views.look_up_invoice(spark, 1).orderBy("equipment_id").collect()
+    lines = [(11, 1, "100.00"), (22, 1, "90.00"), (31, 1, "200.00"), (43, 1, "140.00")]
+    assert [(r.equipment_id, r.quantity, str(r.total_price)) for r in found] == lines
+    assert {r.total_amount for r in found} == {"530.00€"}
+
+    invoice_views.write_invoices(load_tables(spark, os.path.join(data_root, "sf0.01")), f"{scratch_dir}/many")
+    invoice_views.name_views(spark, f"{scratch_dir}/many")
+    invoice = invoice_views.look_up_invoice(spark, 42)
+    assert len(invoice.collect()) > 0
+    held = [spark.table(name).count() for name in ("invoice_header", "invoice_details")]
+    read = [rows for rows in scanned_rows(invoice) if rows < min(held) / 3]
+    assert len(read) >= 2, (scanned_rows(invoice), held)
