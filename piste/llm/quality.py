@@ -123,7 +123,7 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     ``labels`` holds doc_id and quality (1 good, 0 bad); the lowest of several labels counts, null ones do not.
     ``host`` and ``path`` name the columns that say where a document comes from; nulls form a place of their own. A
     place without labels takes the rate of the next wider one, and a text under three bytes has no evidence. The
-    trigram weights are learned from TRAINING_LABELS labelled documents at most, everything else from all of them.
+    trigram weights are learned from half of the labelled documents, TRAINING_LABELS at most, and weighed on the other half.
     Returns doc_id, text_evidence, host_rate, path_rate, probability and kept for every row.
     """
     place = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias
@@ -131,13 +131,15 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
         F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), place(host)("host"), place(path)("path")
     )
     labels = labels.filter("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    # A sample of bounded size, so that texts need no shuffle; all labels count from here on.
-    sample = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_LABELS))
+    # Half of the labels teach what wording is good, the others how far to trust that; for places all of them count.
+    teaches = F.xxhash64("doc_id") % 2 == 0
+    # A sample of bounded size, so that texts need no shuffle.
+    sample = F.broadcast(labels.filter(teaches).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_LABELS))
     scored = materialize(_scored(docs, trigram_weights(docs.join(sample, "doc_id"))))
     judged = materialize(scored.join(labels, "doc_id"))
     overall, hosts, paths = site_priors(judged)
     for level in ("wording", "repeating"):
-        scored = scored.join(F.broadcast(_evidence(judged, level)), level, "left")  # LEVELS rows at most
+        scored = scored.join(F.broadcast(_evidence(judged.filter(~teaches), level)), level, "left")  # LEVELS rows at most
     scored = scored.join(hosts, "host", "left").join(paths, ["host", "path"], "left").join(F.broadcast(overall))
     evidence = F.coalesce("wording_evidence", F.lit(0.0)) + F.coalesce("repeating_evidence", F.lit(0.0))
     host_rate = F.coalesce("host_rate", "rate")
