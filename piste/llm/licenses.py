@@ -220,15 +220,15 @@ def license_notices(docs: DataFrame) -> DataFrame:
         "doc_id", F.when(F.col("words") == "", 0).otherwise(blanks(F.col("words")) + 1).alias("n_words"), padded.alias("p")
     )
     rows = rows.withColumn("phrases", F.regexp_extract_all("p", phrase, F.lit(0)))
-    rows = rows.withColumn("parts", F.when(F.size("phrases") > 0, F.split("p", phrase, -1)))
+    rows = rows.withColumn("parts", F.when(F.array_size("phrases") > 0, F.split("p", phrase, -1)))
     labels = F.create_map(*[F.lit(x) for pair in PHRASES.items() for x in pair])
     after = blanks(F.element_at("parts", -1)) + blanks(F.element_at("phrases", -1))
     return rows.select(
         "doc_id",
         F.col("n_words").cast("long"),
-        F.coalesce(F.size("phrases"), F.lit(0)).cast("long").alias("n_phrases"),
+        F.coalesce(F.array_size("phrases"), F.lit(0)).cast("long").alias("n_phrases"),
         (blanks(F.col("parts")[0]) - 1).cast("long").alias("first_word"),
-        F.when(F.size("parts") > 0, F.col("n_words") - after).cast("long").alias("last_word"),
+        F.when(F.array_size("parts") > 0, F.col("n_words") - after).cast("long").alias("last_word"),
         F.coalesce(F.transform(F.array_distinct("phrases"), lambda x: labels[x]), F.array().cast("array<string>")).alias(
             "phrase_labels"
         ),
