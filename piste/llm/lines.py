@@ -96,14 +96,13 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: i
     sorted_keys = materialize(_keys(docs, min_chars)).repartitionByRange(*order).sortWithinPartitions(*order, "line")
     schema = f"{KEYS_SCHEMA}, keeper bigint, documents bigint, is_open boolean, is_first boolean"
     found = materialize(sorted_keys.mapInArrow(_settle(min_documents), schema))
-    # Two runs a partition are open at most, so their sums are few.
     sums = (
         found.filter("is_open AND is_first")
         .groupBy("high", "low")
         .agg(F.max("keeper").alias("last_doc"), F.sum("documents").alias("in_documents"))
         .filter(F.col("in_documents") >= min_documents)
     )
-    open_lines = found.filter("is_open").join(F.broadcast(sums), ["high", "low"])
+    open_lines = found.filter("is_open").join(sums, ["high", "low"])
     open_lines = open_lines.filter(F.coalesce("doc_id", F.lit(int(np.iinfo(np.int64).min))) != F.col("last_doc"))
     return found.filter("NOT is_open").select("doc_id", "text_key", "line").union(
         open_lines.select("doc_id", "text_key", "line")
