@@ -14,6 +14,7 @@ from piste.llm.batches import materialize
 
 MIN_REVISIT_BYTES = 1000
 VERSION = "WARC/1.1"
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _field(name: str, value: Column) -> Column:
@@ -52,6 +53,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
         _field("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _field("WARC-Target-URI", F.col("url")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
+        F.when(revisits, _field("WARC-Profile", F.lit(PROFILE))),
         F.when(revisits, _field("WARC-Refers-To", _record_id(F.col("response")))),
         F.lit("Content-Type: text/html; charset=utf-8"),
         _field("Content-Length", F.when(revisits, 0).otherwise(F.col("bytes"))),
