@@ -11,14 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from piste.llm import lines, packing, repeats, rules, simhash
-from piste.llm.batches import materialize
+from piste.llm.batches import materialize, quoted, text_key
 from piste.llm.queries import vocabulary
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among those gone. Rows that share a doc_id go together."""
-    gone = gone.select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs.doc_id.eqNullSafe(gone.gone_id), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents as row (a struct of all columns), with what tells them apart: key_id and key_text.
+
+    Rows that share a doc_id are different documents, unless their texts are equal as well.
+    """
+    row = F.struct(*map(quoted, docs.columns)).alias("row")
+    return docs.select(row, F.col("doc_id").alias("key_id"), text_key().alias("key_text"))
+
+
+def _same(rows: DataFrame) -> Column:
+    return F.col("key_id").eqNullSafe(rows.doc_id) & (F.col("key_text") == rows.text_key)
 
 
 def _with_text(changed: DataFrame, text: Column, columns: list[str]) -> DataFrame:
@@ -29,8 +36,10 @@ def _with_text(changed: DataFrame, text: Column, columns: list[str]) -> DataFram
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a quality rule rejects."""
-    judged = rules.judge(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(docs, judged.filter("NOT kept"))
+    judged = rules.judge(docs, spark.read.parquet(f"{folder}/labels.parquet")).filter("NOT kept")
+    rejected = judged.select("doc_id", "text_key", "lang").distinct()
+    same = _same(rejected) & (F.coalesce("row.lang", F.lit("")) == rejected.lang)
+    return _keyed(docs).join(rejected, same, "left_anti").select("row.*")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,15 +48,15 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    return _without(docs, simhash.near_duplicates(docs).filter("NOT doc_id <=> component_id"))
+    """Keep one document of each group of near duplicates: the one with the smallest doc_id."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = simhash.near_duplicates(docs).groupBy("root").agg(first).select("first.doc_id", "first.text_key")
+    return _keyed(docs).join(kept, _same(kept), "left_semi").dropDuplicates(["key_id", "key_text"]).select("row.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur earlier in the corpus. Characters that a cut leaves incomplete go, too."""
-    text = F.col("kept").cast("string")
-    whole = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit("")))
-    return _with_text(repeats.drop_repeats(docs), whole, docs.columns)
+    """Cut passages that occur earlier in the corpus. What a cut leaves of a character goes, too."""
+    return _with_text(repeats.drop_repeats(docs, whole_characters=True), F.col("kept").cast("string"), docs.columns)
 
 
 def packing_plan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

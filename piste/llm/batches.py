@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from piste.session import checkpoint_dir
@@ -20,9 +20,19 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def quoted(name: str) -> Column:
+    """The column of that very name, which may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def text_key() -> Column:
+    """A hash of the text that tells rows with the same doc_id apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def with_row(docs: DataFrame) -> DataFrame:
     """``texts`` with all columns but the text in a struct named row, where no name can clash."""
-    row = F.struct(*[docs[name] for name in docs.columns if name != "text"]).alias("row")
+    row = F.struct(*[quoted(name) for name in docs.columns if name != "text"]).alias("row")
     return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), row)
 
 

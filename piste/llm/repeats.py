@@ -316,9 +316,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _cut(length: int):
+def _cut(length: int, whole_characters: bool):
     """Remove from each text what repeated strings cover."""
 
+    def left(part: bytes) -> bytes:
+        return part.decode("utf-8", "ignore").encode() if whole_characters else part
+
     def spans(text: bytes, firsts: np.ndarray, runs: np.ndarray) -> np.ndarray:
         """Begin and end of each maximal removed run of bytes."""
         if len(text) < length:
@@ -339,7 +342,7 @@ def _cut(length: int):
                 found = spans(text, firsts, own).tolist()
                 ends = [0, *(end for _, end in found)]
                 begins = [*(begin for begin, _ in found), len(text)]
-                kept.append(b"".join(text[a:b] for a, b in zip(ends, begins, strict=True)) if found else text)
+                kept.append(b"".join(left(text[a:b]) for a, b in zip(ends, begins, strict=True)) if found else text)
                 removed.append([{"begin": begin, "end": end} for begin, end in found])
             columns = [batch["doc_id"], pa.array(kept, pa.binary()), pa.array(removed, _SPANS), batch["row"]]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "kept", "removed", "row"])
@@ -362,7 +365,7 @@ def sampled_buckets(docs: DataFrame, length: int) -> Buckets:
 SUFFIX_SCHEMA = "bucket int, seed bigint, context bigint, doc bigint"
 
 
-def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """Remove every byte that is covered by a string of ``length`` bytes which also begins earlier in the corpus.
 
     Earlier is a smaller doc_id, or an earlier start in the same document. Overlapping strings count, and strings
@@ -371,7 +374,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     (a struct of the document's other columns).
 
     A null text is empty and a null doc_id comes first. Rows with the same doc_id are not compared with each other.
-    ``length`` must exceed 32.
+    ``length`` must exceed 32. With ``whole_characters``, bytes of characters that a removed run cut in two go, too.
     """
     buckets = sampled_buckets(docs, length)
     count = buckets.count
@@ -389,4 +392,4 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     schema = T.StructType.fromDDL("doc_id bigint, kept binary, removed array<struct<begin:bigint,end:bigint>>")
     schema.add(rows.schema["row"])
     known = known.join(runs.hint("shuffle_hash"), "doc", "left")
-    return known.select("doc_id", "text", "contexts", "runs", "row").mapInArrow(_cut(length), schema)
+    return known.select("doc_id", "text", "contexts", "runs", "row").mapInArrow(_cut(length, whole_characters), schema)

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from piste.llm.batches import materialize
+from piste.llm.batches import materialize, text_key
 
 BLANKS = "[ \\t-\\r]+"
 WINDOW_WORDS = 5
@@ -66,7 +66,7 @@ def _repeated_words(words: Column, window: int) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Counts over every whole text: doc_id, lang, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_capitals.
+    """Counts over every whole text: doc_id, text_key, lang, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_capitals.
 
     Words are what ASCII white space separates. A null or empty text has none, and all its counts are 0. A null
     language is a language of its own. Every row is measured, repeated ones too.
@@ -77,6 +77,7 @@ def measure(docs: DataFrame) -> DataFrame:
     words = docs.select("doc_id", "lang", text.alias("text"), F.array_remove(F.split(text, BLANKS), "").alias("words"))
     return words.select(
         "doc_id",
+        text_key().alias("text_key"),
         F.coalesce("lang", F.lit("")).alias("lang"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", BLANKS, "")).cast("long").alias("word_chars"),

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piste.llm.batches import materialize, slices, texts
+from piste.llm.batches import materialize, slices, text_key, texts
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -52,15 +52,16 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (bigint, the 64 bits in two's complement) of every whole text; null counts as empty."""
+    """doc_id, text_key and fingerprint (bigint, the 64 bits in two's complement) of every whole text; null counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values = [fingerprint(text, words) for text in batch.column("text").cast(pa.binary()).to_pylist()]
             bits = pa.array(np.array(values, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "text_key"]), bits], ["doc_id", "text_key", "fingerprint"])
 
-    return texts(docs).mapInArrow(run, "doc_id bigint, fingerprint bigint")
+    keyed = texts(docs).withColumn("text_key", text_key())
+    return keyed.mapInArrow(run, "doc_id bigint, text_key bigint, fingerprint bigint")
 
 
 def covering_masks(radius: int, seed: int) -> list[int]:
@@ -168,7 +169,8 @@ def _downward(edges: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``radius`` bits, directly or over others.
 
-    Returns doc_id, fingerprint (bigint) and component_id, the smallest doc_id of the group, for every row. Null
+    Returns doc_id, text_key (a hash of the text), fingerprint (bigint), root (the same within a group and no other) and
+    component_id, the smallest doc_id of the group, for every row. Null
     and empty texts share fingerprint 0; null doc_ids are grouped but name no group unless all in it are null.
     """
     marked = materialize(fingerprints(docs, words))
@@ -178,5 +180,5 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
         "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root")
     )
     groups = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    of = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return marked.join(of, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    of = rooted.join(groups, "root").select("fingerprint", "root", "component_id")
+    return marked.join(of, "fingerprint").select("doc_id", "text_key", "fingerprint", "root", "component_id")
