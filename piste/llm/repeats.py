@@ -12,7 +12,8 @@ picked places, about one in 35 bytes, are enough to find every repeated string.
    second time, string by string, which gives the runs of repeated strings.
 
 A seed so frequent that several splitters fall on it is spread over their buckets by the next key, and counts as
-having several contexts, so that no answer depends on what lies across a bucket's boundary.
+having several contexts, so that no answer depends on what lies across a bucket's boundary. In the second sort, the
+strings of a seed with very many contexts are dealt out one by one, as digests.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,8 @@ from piste.llm.batches import materialize, slices, texts, with_row
 LENGTH = 100
 SEED_BYTES = 32
 SAMPLED_DOCUMENTS = 2_000
+SAMPLED_SUFFIXES = 200_000
+HOT_CONTEXTS = 500
 BUCKET_SUFFIXES = 1_000_000
 MERGED_SUFFIXES = 1_000_000
 BLOCK_BYTES = 1 << 20
@@ -83,7 +87,7 @@ def _sliding(pick: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
 class Suffixes:
     """The picked suffixes of one text: strings that begin at ``first`` to ``last`` picked the seed.
 
-    Contexts are even numbers. ``periodic`` tells that a context holds its seed twice, so that its own strings may
+    Contexts are multiples of four. ``periodic`` tells that a context holds its seed twice, so that its own strings may
     repeat each other.
     """
 
@@ -116,7 +120,7 @@ def suffixes(text: bytes, length: int) -> Suffixes:
     periodic = np.zeros(len(first), bool)
     periodic[np.searchsorted(first, np.maximum(again - window + 1, 0), side="right") - 1] = True
     seed = (seed << np.uint64(32) | seed >> np.uint64(32)).view(np.int64)
-    return Suffixes(first, last, seed, (context & ~np.uint64(1)).view(np.int64), periodic)
+    return Suffixes(first, last, seed, (context & ~np.uint64(3)).view(np.int64), periodic)
 
 
 def multikey_sort(keys: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -154,7 +158,7 @@ class Buckets:
         )
 
     def of(self, seed: np.ndarray, key: np.ndarray) -> np.ndarray:
-        return (np.searchsorted(self.splitters, seed) + (key >> 1) % self.width(seed)).astype(np.int32)
+        return (np.searchsorted(self.splitters, seed) + (key >> 2) % self.width(seed)).astype(np.int32)
 
 
 def _merged_suffixes(length: int, buckets: Buckets | None):
@@ -186,8 +190,11 @@ def _merged_suffixes(length: int, buckets: Buckets | None):
     return run
 
 
-def _first_contexts(buckets: Buckets):
-    """The first document of each context in a bucket; an odd context marks a seed with several contexts."""
+def _first_contexts(buckets: Buckets, hot_contexts: int):
+    """The first document of each context in a bucket.
+
+    The lowest bit of a context marks a seed with several contexts, the next one a seed with more than ``hot_contexts``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, _SUFFIX_TYPE)
@@ -196,8 +203,9 @@ def _first_contexts(buckets: Buckets):
         seed, context, doc = (table.column(name).to_numpy() for name in ("seed", "context", "doc"))
         order, (new_seed, new_context, _) = multikey_sort([seed, context, doc])
         group = np.cumsum(new_seed) - 1
-        several = (np.bincount(group, weights=new_context) > 1) | (buckets.width(seed[order[new_seed]]) > 1)
-        context = context[order] | several[group]
+        contexts, spread = np.bincount(group, weights=new_context), buckets.width(seed[order[new_seed]]) > 1
+        marks = (spread | (contexts > 1)) + 2 * (spread | (contexts > hot_contexts))
+        context = context[order] | marks[group]
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc[order[new_context]]), pa.array(context[new_context])], ["doc", "context"]
         )
@@ -210,60 +218,61 @@ _SUFFIX_TYPE = pa.schema(
 )
 
 
-def _own_first(found: Suffixes, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of a document's suffixes hold a context for the first time, and which of those must be compared."""
+def _own_first(found: Suffixes, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of a document's suffixes hold a context for the first time, and which of those must be compared, as a whole
+    or string by string."""
     firsts = np.sort(firsts)
     at = np.minimum(np.searchsorted(firsts, found.context), max(len(firsts) - 1, 0))
-    known = (firsts[at] | 1) == (found.context | 1) if len(firsts) else np.zeros(len(at), bool)
+    marks = firsts[at] & 3 if len(firsts) else np.zeros(len(at), np.int64)
+    known = firsts[at] - marks == found.context if len(firsts) else np.zeros(len(at), bool)
     order, (_, new) = multikey_sort([found.seed, found.context])
     # Of equal contexts in the document the one that begins first counts.
     earliest = np.minimum.reduceat(order, np.flatnonzero(new)) if len(order) else order
     is_first = np.zeros(len(at), bool)
     is_first[earliest] = True
     is_first &= known
-    compared = is_first & (found.periodic | ((firsts[at] & 1) == 1 if len(firsts) else False))
-    return is_first, compared
+    compared = is_first & (found.periodic | (marks > 0))
+    return is_first, compared & (marks < 2), compared & (marks >= 2)
 
 
 def _contested(length: int, buckets: Buckets):
-    """The bytes of contexts that share a seed with others: start, number of strings and the bytes of all of them."""
+    """The contexts that share a seed with others: start, number of strings and the bytes of all of them.
+
+    Strings of very frequent seeds come one by one, with a digest in place of the bytes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = []
+            rows, single = [], [np.zeros((4, 0), np.int64)]
             for doc, text, firsts in _texts_with(batch, "contexts", np.int64):
                 if len(text) < length:
                     continue
                 found = suffixes(text, length)
-                at = np.flatnonzero(_own_first(found, firsts)[1])
-                for seed, first, last, width in zip(
-                    *(x[at].tolist() for x in (found.seed, found.first, found.last)),
-                    buckets.width(found.seed[at]).tolist(),
-                    strict=True,
-                ):
-                    if width == 1:
-                        rows.append((seed, doc, first, last - first + 1, text[first : last + length], 0))
-                    else:  # a very frequent seed: its strings are dealt out one by one
-                        for start in range(first, last + 1):
-                            string = text[start : start + length]
-                            rows.append((seed, doc, start, 1, string, hash_bytes(string)))
-            if rows:
-                seed, doc, start, strings, data, key = zip(*rows, strict=True)
-                seed = np.array(seed, np.int64)
-                bucket = buckets.of(seed, np.array(key, np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket), pa.array(seed), pa.array(doc, pa.int64()), pa.array(start, pa.int64())]
-                    + [pa.array(strings, pa.int64()), pa.array(data, pa.binary())],
-                    ["bucket", "seed", "doc", "start", "strings", "bytes"],
-                )
+                _, whole, one_by_one = _own_first(found, firsts)
+                for seed, first, last in zip(*(x[whole].tolist() for x in (found.seed, found.first, found.last)), strict=True):
+                    rows.append((seed, doc, first, last - first + 1, text[first : last + length]))
+                if one_by_one.any():
+                    seed, first = found.seed[one_by_one], found.first[one_by_one]
+                    strings = found.last[one_by_one] - first + 1
+                    start = np.repeat(first - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
+                    digest = _string_digests(np.frombuffer(text, np.uint8), start, length)
+                    single.append(np.stack([np.repeat(seed, strings), np.full(len(start), doc), start, digest]))
+            hot = np.concatenate(single, axis=1)
+            seed, doc, start, strings, data = zip(*rows, strict=True) if rows else ([],) * 5
+            none = np.zeros(len(rows), np.int64)
+            bucket = buckets.of(np.array(seed, np.int64), none), ((hot[3] & 0x7FFFFFFF) % buckets.count).astype(np.int32)
+            columns = [bucket, (seed, hot[0]), (doc, hot[1]), (start, hot[2]), (strings, np.ones(len(hot[3]))), (none, hot[3])]
+            kinds = [np.int32, *[np.int64] * 5]
+            arrays = [pa.array(np.concatenate([np.array(x, kind) for x in both])) for both, kind in zip(columns, kinds, strict=True)]
+            arrays.append(pa.array([*data, *[b""] * hot.shape[1]], pa.binary()))
+            yield pa.RecordBatch.from_arrays(arrays, ["bucket", "seed", "doc", "start", "strings", "digest", "bytes"])
 
     return run
 
 
-def hash_bytes(string: bytes) -> int:
-    """A non-negative 63-bit hash that is the same in every process."""
-    hashes = _seed_hashes(np.frombuffer(string, np.uint8))
-    return int(_digests(hashes, np.array([0]), np.array([len(hashes)]))[0] >> np.uint64(1))
+def _string_digests(data: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """A digest of the string that begins at each place."""
+    return _digests(_seed_hashes(data), start, start + length - SEED_BYTES + 1).view(np.int64)
 
 
 def _texts_with(batch: pa.RecordBatch, column: str, kind: type) -> Iterator[tuple[int, bytes, np.ndarray]]:
@@ -278,14 +287,18 @@ def _repeated_runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for table in _blocks(batches):
+            is_single = pc.equal(pc.binary_length(table.column("bytes")), 0)
+            parts.append(tuple(table.filter(is_single).column(x).to_numpy() for x in ("seed", "digest", "doc", "start")))
+            table = table.filter(pc.invert(is_single))
+            if not table.num_rows:
+                continue
             data = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8)
             seed, doc, start, strings = (table.column(x).to_numpy() for x in ("seed", "doc", "start", "strings"))
             begins = np.cumsum(strings + length - 1) - (strings + length - 1)
             row = np.repeat(np.arange(len(strings)), strings)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
             at = begins[row] + nth
-            digest = _digests(_seed_hashes(data), at, at + length - SEED_BYTES + 1)
-            parts.append((seed[row], digest.view(np.int64), doc[row], start[row] + nth))
+            parts.append((seed[row], _string_digests(data, at, length), doc[row], start[row] + nth))
         if not parts:
             return
         keys = [np.concatenate(x) for x in zip(*parts, strict=True)]
@@ -354,18 +367,21 @@ _SPANS = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
 
 def sampled_buckets(docs: DataFrame, length: int) -> Buckets:
-    """Splitters from about SAMPLED_DOCUMENTS documents, with as many buckets as all suffixes need."""
+    """Splitters from SAMPLED_SUFFIXES suffixes of about SAMPLED_DOCUMENTS documents, with as many buckets as all need."""
     share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
     sample = texts(docs.sample(share, seed=0)).mapInArrow(_merged_suffixes(length, None), SUFFIX_SCHEMA)
-    seeds = sample.select("seed").toArrow().column("seed").to_numpy()
+    sample = materialize(sample.select("seed"))
+    seeds = sample.orderBy(F.rand(0)).limit(SAMPLED_SUFFIXES).toArrow().column("seed").to_numpy()
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return Buckets(seeds, max(least, int(len(seeds) / share) // BUCKET_SUFFIXES))
+    return Buckets(seeds, max(least, int(sample.count() / share) // BUCKET_SUFFIXES))
 
 
 SUFFIX_SCHEMA = "bucket int, seed bigint, context bigint, doc bigint"
 
 
-def drop_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+def drop_repeats(
+    docs: DataFrame, length: int = LENGTH, whole_characters: bool = False, hot_contexts: int = HOT_CONTEXTS
+) -> DataFrame:
     """Remove every byte that is covered by a string of ``length`` bytes which also begins earlier in the corpus.
 
     Earlier is a smaller doc_id, or an earlier start in the same document. Overlapping strings count, and strings
@@ -379,13 +395,13 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool =
     buckets = sampled_buckets(docs, length)
     count = buckets.count
     merged = texts(docs).mapInArrow(_merged_suffixes(length, buckets), SUFFIX_SCHEMA).repartitionById(count, "bucket")
-    firsts = merged.mapInArrow(_first_contexts(buckets), "doc bigint, context bigint")
+    firsts = merged.mapInArrow(_first_contexts(buckets, hot_contexts), "doc bigint, context bigint")
     firsts = materialize(firsts.groupBy("doc").agg(F.collect_list("context").alias("contexts")))
 
     rows = with_row(docs).withColumn("doc", F.coalesce("doc_id", F.lit(NO_DOCUMENT))).repartition("doc")
     known = rows.join(firsts.hint("shuffle_hash"), "doc", "left")
     contested = known.select("doc_id", "text", "contexts").mapInArrow(
-        _contested(length, buckets), "bucket int, seed bigint, doc bigint, start bigint, strings bigint, bytes binary"
+        _contested(length, buckets), "bucket int, seed bigint, doc bigint, start bigint, strings bigint, digest bigint, bytes binary"
     )
     runs = contested.repartitionById(count, "bucket").mapInArrow(_repeated_runs(length), "doc bigint, run array<bigint>")
     runs = runs.groupBy("doc").agg(F.flatten(F.collect_list("run")).alias("runs"))

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -53,8 +54,9 @@ def removed_by_definition(texts, length):
     return kept
 
 
-def test_repeated_passages(docs):
-    rows = repeats.drop_repeats(docs, 100).collect()
+@pytest.mark.parametrize("hot_contexts", [repeats.HOT_CONTEXTS, 1, 3])
+def test_repeated_passages(docs, hot_contexts):
+    rows = repeats.drop_repeats(docs, 100, hot_contexts=hot_contexts).collect()
     found = {r.doc_id: (bytes(r.kept), sum(x.end - x.begin for x in r.removed)) for r in rows}
     assert found == removed_by_definition(texts_of(docs), 100)
 
