@@ -91,6 +91,41 @@ upl-1.0; upl 1 0; universal permissive licen[cs]e(?: version)?(?: 1 0)?
 bsl-1.1; busl 1 1; business source licen[cs]e(?: version)?(?: 1 1)?
 sspl-1.0; sspl 1 0; server side public licen[cs]e(?: version)?(?: 1)?
 elastic-2.0; elastic 2 0; elastic licen[cs]e(?: version)?(?: 2 0)?
+afl-3.0; afl [123] [012]; academic free licen[cs]e(?: version| v)?(?: ?[123] [012])?; @opensource org licenses afl 3 0
+apsl-2.0; apsl [12] [012]; apple public source licen[cs]e(?: version)?(?: [12] [012])?; @opensource apple com license apsl
+beerware; beerware; beer ?ware licen[cs]e; =if we meet some day and you think this stuff is worth it you can buy me a beer in return
+blueoak-1.0.0; blueoak 1 0 0; blue oak model licen[cs]e(?: 1 0 0)?; @blueoakcouncil org license 1 0 0
+cecill-2.1; cecill [12] [01]; cecill(?: free software)? licen[cs]e(?: agreement)?(?: version)?(?: [12] [01])?; @cecill info licences
+cdla; cdla (?:permissive|sharing) [12] 0; community data licen[cs]e agreement(?: permissive| sharing)?; @cdla dev
+cern-ohl; cern ohl [psw] 2 0; cern open hardware licen[cs]e(?: version)?(?: 2)?; @ohwr org cernohl
+curl; curl; curl licen[cs]e; @curl se docs copyright html
+ecl-2.0; ecl 2 0; educational community licen[cs]e(?: version)?(?: 2 0)?; @opensource org licenses ecl 2 0
+etalab-2.0; etalab 2 0; licen[cs]e ouverte(?: etalab)?; @etalab gouv fr licence ouverte
+free-art; lal 1 [23]; free art licen[cs]e(?: 1 [23])?; licen[cs]e art libre; @artlibre org licence
+freetype; ftl; freetype(?: project)? licen[cs]e; =portions of this software are copyright the freetype project
+hpnd; hpnd; historical permission notice and disclaimer; =permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted
+ibm-1.0; ipl 1 0; ibm public licen[cs]e(?: version)?(?: 1 0)?; @opensource org licenses ipl 1 0
+icu; icu; icu licen[cs]e; @source icu project org repos icu
+ijg; ijg; independent jpeg group(?: s)? licen[cs]e; =this software is based in part on the work of the independent jpeg group
+imagemagick; imagemagick; imagemagick licen[cs]e; @imagemagick org script license php
+json; json; json licen[cs]e; @json org license html; =the software shall be used for good not evil
+libpng; libpng 2 0; libpng licen[cs]e(?: version)?(?: 2)?; png reference library licen[cs]e; @libpng org pub png src libpng license txt
+lppl-1.3; lppl 1 [0123]; latex project public licen[cs]e(?: version)?(?: 1 [0123])?; @latex project org lppl
+mulan-2.0; mulanpsl [12] 0; mulan permissive software licen[cs]e(?: version| v)?(?: ?[12])?; @license coscl org cn mulanpsl2
+nasa-1.3; nasa 1 3; nasa open source agreement(?: version)?(?: 1 3)?; @opensource org licenses nasa 1 3
+openldap; oldap 2 [0-8]; openldap public licen[cs]e(?: version)?(?: 2 [0-8])?; @openldap org software release license html
+osl-3.0; osl [123] [01]; open software licen[cs]e(?: version| v)?(?: ?[123] [01])?; @opensource org licenses osl 3 0
+polyform; polyform (?:noncommercial|small business) 1 0 0; polyform (?:noncommercial|small business|shield|strict) licen[cs]e; @polyformproject org licenses
+qpl-1.0; qpl 1 0; q public licen[cs]e(?: version)?(?: 1 0)?; @opensource org licenses qpl 1 0
+rpl-1.5; rpl 1 [15]; reciprocal public licen[cs]e(?: version)?(?: 1 [15])?; @opensource org licenses rpl 1 5
+sleepycat; sleepycat; sleepycat(?: public)? licen[cs]e; berkeley db licen[cs]e; @opensource org licenses sleepycat
+unicode; unicode 3 0|unicode dfs 2016; unicode licen[cs]e(?: agreement)?(?: v3)?; @unicode org license txt; @unicode org copyright html
+vim; vim; vim licen[cs]e; @vimhelp org uganda txt html
+x11; x11; x11 licen[cs]e; x consortium licen[cs]e; @xfree86 org current license
+zope-2.1; zpl [12] [01]; zope public licen[cs]e(?: version)?(?: [12] [01])?; @opensource org licenses zpl 2 1
+commons-clause; none; commons clause(?: licen[cs]e)? condition; @commonsclause com
+hippocratic; hippocratic 2 1; hippocratic licen[cs]e(?: version)?(?: [123] [01])?; @firstdonoharm dev
+llama; none; llama(?: [234])?(?: [123])? community licen[cs]e(?: agreement)?; @ai meta com llama license
 openrail; none; (?:creativeml )?open ?rail(?: \\+\\+)?(?: m)? licen[cs]e
 gpl; none; gnu general public licen[cs]e; gnu gpl; (?:the )?gpl licen[cs]e
 lgpl; none; gnu (?:lesser|library) general public licen[cs]e; lgpl licen[cs]e
