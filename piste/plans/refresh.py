@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import functools
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,33 +39,36 @@ def refresh_all_tables(spark: SparkSession, raw_folder: str, out_folder: str) ->
     def path(name: str) -> str:
         return os.path.join(out_folder, name)
 
-    failing_rows(t).write.mode("overwrite").parquet(path("violations"))
-
-    accepted_rentals(t).write.mode("overwrite").parquet(path("accepted_rentals"))
-    rentals = spark.read.parquet(path("accepted_rentals"))
-
-    status = line_status(t, rentals=rentals).withColumn(
-        "outcome", F.when(F.col("status") == ACCEPTED, F.lit("accepted")).otherwise(F.lit("quarantined"))
-    )
-    status.write.mode("overwrite").partitionBy("outcome").parquet(path("line_status"))
-    line_rows = spark.read.parquet(path("line_status"))
-    lines = (
-        line_rows.where(F.col("outcome") == "accepted")
-        .select("rental_id", "equipment_id", "quantity", "inserted_at")
-        .join(priced_gear(t), "equipment_id")
-    )
-
-    paid = paid_rentals(t, rentals, lines).withColumn("month", F.trunc("start_date", "month"))
-    paid.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path("paid_rentals"))
-    payments = spark.read.parquet(path("paid_rentals"))
-    payments.select("rental_id", "payment_date", "amount").write.mode("overwrite").parquet(path("payment"))
-
-    stock_levels(t, rentals=rentals, lines=lines).write.mode("overwrite").parquet(path("stock"))
-    event_log(t, rentals=rentals, lines=lines).write.mode("overwrite").parquet(path("log"))
-
-    store_profit_ranking(t, payments=payments).write.mode("overwrite").parquet(path("reports/store_profit_ranking"))
-    season_revenue_change(t, payments).write.mode("overwrite").parquet(path("reports/season_revenue_change"))
-    monthly_revenue(t, payments).write.mode("overwrite").parquet(path("reports/monthly_revenue"))
+    def write(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path(name))
+        return spark.read.parquet(path(name))
+
+    def write_payments(rentals: DataFrame, lines: DataFrame) -> None:
+        paid = paid_rentals(t, rentals, lines).withColumn("month", F.trunc("start_date", "month"))
+        payments = write(paid.repartition("month"), "paid_rentals", "month")
+        write(payments.select("rental_id", "payment_date", "amount"), "payment")
+        write(store_profit_ranking(t, payments=payments), "reports/store_profit_ranking")
+        write(season_revenue_change(t, payments), "reports/season_revenue_change")
+        write(monthly_revenue(t, payments), "reports/monthly_revenue")
+
+    # Tables that do not need each other are written side by side, so that no job's last tasks leave the cluster idle.
+    with ThreadPoolExecutor() as pool:
+        jobs = [pool.submit(write, failing_rows(t), "violations")]
+        rentals = write(accepted_rentals(t), "accepted_rentals")
+        status = line_status(t, rentals=rentals).withColumn(
+            "outcome", F.when(F.col("status") == ACCEPTED, F.lit("accepted")).otherwise(F.lit("quarantined"))
+        )
+        line_rows = write(status, "line_status", "outcome")
+        lines = (
+            line_rows.where(F.col("outcome") == "accepted")
+            .select("rental_id", "equipment_id", "quantity", "inserted_at")
+            .join(priced_gear(t), "equipment_id")
+        )
+        jobs.append(pool.submit(write_payments, rentals, lines))
+        jobs.append(pool.submit(write, stock_levels(t, rentals=rentals, lines=lines), "stock"))
+        event_log(t, path("log"), rentals, lines)
+        for job in jobs:
+            job.result()
 
     def rows(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
