@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--out")
+    parser.add_argument("--table-dir")
     parser.add_argument("--stream-dir")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
@@ -42,7 +43,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not args.folder:
         parser.error(f"unknown job or missing folder; jobs: {', '.join(job_names())}")
-    spark = build_session(args.master, conf={"spark.piste.stream.dir": args.stream_dir} if args.stream_dir else None)
+    folders = {"spark.piste.output.dir": args.table_dir, "spark.piste.stream.dir": args.stream_dir}
+    spark = build_session(args.master, conf={name: folder for name, folder in folders.items() if folder})
     result = getattr(runs, args.job)(spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

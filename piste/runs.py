@@ -2,7 +2,7 @@
 
 Every function takes ``(spark, folder)``: a SparkSession and the folder that
 holds ``<name>.parquet`` for each raw table. Jobs that write tables write them
-under a fresh run folder (see ``run_folder``). Parameters that a job needs
+under a folder of their own (see ``run_folder``). Parameters that a job needs
 beyond the tables take the defaults below; call the operator functions in
 ``piste.operators`` directly to choose others.
 """
@@ -45,14 +45,17 @@ TOP_ITEMS_K = 5
 BATCH_DAY = dt.date(2024, 12, 1)
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run's written tables.
+def run_folder(spark: SparkSession, job: str, fresh: bool = False) -> str:
+    """The folder for a job's written tables.
 
-    Under ``spark.piste.output.dir`` when set, else under the shared
-    checkpoint folder; each run gets its own subfolder.
+    With ``spark.piste.output.dir`` set it is the job's own folder there, so a
+    rerun replaces what the last one wrote. Without it, or if ``fresh``, it is
+    a new one below the shared checkpoint folder.
     """
-    root = spark.conf.get("spark.piste.output.dir", None) or os.path.join(checkpoint_dir(spark), "piste-runs")
-    return os.path.join(root, f"{job}-{uuid.uuid4().hex}")
+    root = spark.conf.get("spark.piste.output.dir", None)
+    if root and not fresh:
+        return os.path.join(root, job)
+    return os.path.join(checkpoint_dir(spark), "piste-runs", f"{job}-{uuid.uuid4().hex}")
 
 
 # Acceptance, payments and the audit log
@@ -206,7 +209,7 @@ def invoice_details_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def look_up_invoice(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "invoices")
+    out = run_folder(spark, "invoice-views")
     invoice_views.write_invoices(load_tables(spark, folder), out)
     invoice_views.name_views(spark, out)
     return invoice_views.look_up_invoice(spark, INVOICE_RENTAL_ID)
@@ -418,7 +421,7 @@ def _drain(spark: SparkSession, folder: str, job, name: str):
     """
     t = load_tables(spark, folder)
     kept = spark.conf.get("spark.piste.stream.dir", None)
-    out = os.path.join(kept, name) if kept else run_folder(spark, name)
+    out = os.path.join(kept, name) if kept else run_folder(spark, name, fresh=True)
     streams.drain(job(t, folder, os.path.join(out, "data"), os.path.join(out, "checkpoint")))
     return t, os.path.join(out, "data")
 

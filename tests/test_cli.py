@@ -37,3 +37,16 @@ def test_a_stream_goes_on_where_it_stopped(spark, data_root, scratch_dir):
     assert len(os.listdir(os.path.join(kept, "stream-payments", "checkpoint", "commits"))) > 2
     paid = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert paid == sorted(tuple(r) for r in billing.rental_payments(tables).collect())
+
+
+def test_a_rerun_replaces_the_written_tables(spark, data_root, scratch_dir):
+    folder, kept = os.path.join(data_root, "odd"), os.path.join(scratch_dir, "kept")
+    spark.conf.set("spark.piste.output.dir", kept)
+    try:
+        for job in (runs.export_monthly_invoices, runs.upsert_payments, runs.apply_rental_batch, runs.record_returns):
+            assert sorted(map(str, job(spark, folder).collect())) == sorted(map(str, job(spark, folder).collect()))
+    finally:
+        spark.conf.unset("spark.piste.output.dir")
+    assert sorted(os.listdir(kept)) == ["batch", "invoices", "returns", "upsert"]
+    payments = spark.read.parquet(os.path.join(kept, "upsert", "payment"))
+    assert payments.count() == payments.select("rental_id").distinct().count()
