@@ -84,10 +84,13 @@ def common_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFra
         _count, "lang string, source string, term string, places bigint, docs bigint"
     )
     # Dealt by term alone, so that all that follows finds a term's sources in one place.
-    counts = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("places").alias("places"), F.sum("docs").alias("docs"))
+    counts = counted.repartition("lang", "term").groupBy("lang", "term", "source")
+    counts = counts.agg(F.sum("places").alias("places"), F.sum("docs").alias("docs"))
     of_term = Window.partitionBy("lang", "term")
     known = counts.select(
-        "lang", "source", "term", "places", F.sum("docs").over(of_term).alias("docs"), F.sum("places").over(of_term).alias("lang_places"),
+        *("lang", "source", "term", "places"),
+        F.sum("docs").over(of_term).alias("docs"),
+        F.sum("places").over(of_term).alias("lang_places"),
         (F.col("source") == F.min("source").over(of_term)).alias("is_first"),
     )
     return known.filter(F.col("docs") >= min_documents).drop("docs")
@@ -146,7 +149,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "item", "value"])
 
 
-def audit(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS, slice_postings: int = SLICE_POSTINGS) -> DataFrame:
+def audit(
+    docs: DataFrame,
+    min_documents: int = MIN_DOCUMENTS,
+    top_terms: int = TOP_TERMS,
+    slice_postings: int = SLICE_POSTINGS,
+) -> DataFrame:
     """Divergence of every two sources of a language, and the terms that set each source apart from its language.
 
     Takes text, lang and source; null ones count as empty. Terms are runs of letters and non-ASCII characters with A-Z
@@ -157,9 +165,11 @@ def audit(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int =
     table gives no rows.
     """
     postings = materialize(common_terms(docs, min_documents))
-    langs = postings.filter("is_first").groupBy("lang").agg(F.count("term").alias("n_terms"), F.sum("lang_places").alias("lang_total"))
+    langs = postings.filter("is_first").groupBy("lang")
+    langs = langs.agg(F.count("term").alias("n_terms"), F.sum("lang_places").alias("lang_total"))
     totals = postings.groupBy("lang", "source").agg(F.sum("places").alias("total"))
-    groups = docs.select(_named("lang"), _named("source")).distinct().join(langs, "lang", "left").join(totals, ["lang", "source"], "left")
+    groups = docs.select(_named("lang"), _named("source")).distinct()
+    groups = groups.join(langs, "lang", "left").join(totals, ["lang", "source"], "left")
     groups = groups.fillna(0, ["n_terms", "lang_total", "total"])
     groups = materialize(groups.withColumn("base", F.coalesce(_share("0", "total"), F.lit(1))))
 
@@ -167,13 +177,16 @@ def audit(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int =
         "lang", "source", "term", _share("places", "total").alias("share"), _share("lang_places", "lang_total").alias("usual")
     )
     value = F.expr("(share - usual) * (share - usual) div (share + usual)")
-    apart = shares.filter("share > usual").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), value.alias("value"))
+    apart = shares.filter("share > usual").withColumns({"part": F.lit("term"), "item": F.col("term"), "value": value})
+    apart = apart.select("lang", "source", "part", "item", "value")
 
     slices = math.ceil((postings.count() + 1) / slice_postings)
-    index = shares.select("lang", F.pmod(F.xxhash64("term"), F.lit(slices)).alias("slice"), "source", "term", "share", F.lit(None).cast("bigint").alias("base"))
+    slice_of_term, none = F.pmod(F.xxhash64("term"), F.lit(slices)).alias("slice"), F.lit(None).cast("bigint")
+    index = shares.select("lang", slice_of_term, "source", "term", "share", none.alias("base"))
     every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slices - 1).cast("bigint"))).alias("slice")
-    baselines = groups.select("lang", every, "source", F.lit(None).cast("string"), F.lit(None).cast("bigint"), "base")
-    sums = index.union(baselines).groupBy("lang", "slice").applyInArrow(_compare, "lang string, source string, item string, value bigint")
+    baselines = groups.select("lang", every, "source", F.lit(None).cast("string"), none, "base")
+    sums = index.union(baselines).groupBy("lang", "slice")
+    sums = sums.applyInArrow(_compare, "lang string, source string, item string, value bigint")
     pairs = sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value")
 

@@ -75,7 +75,8 @@ def _cut(parts: DataFrame, half: int) -> DataFrame:
         F.element_at("nodes", half)["name"].alias("begin"),
         F.slice("nodes", F.lit(half + 1), F.col("length") - half).alias("nodes"),
     )
-    return _parts(parts.select("n_convs", "conv_id", F.explode(F.array(upper, lower)).alias("part")).select("part.*", "n_convs", "conv_id"))
+    both = parts.select("n_convs", "conv_id", F.explode(F.array(upper, lower)).alias("part"))
+    return _parts(both.select("part.*", "n_convs", "conv_id"))
 
 
 def _merged_parts(named: DataFrame, passes: int) -> list[DataFrame]:
@@ -84,12 +85,14 @@ def _merged_parts(named: DataFrame, passes: int) -> list[DataFrame]:
     A part has above (turns before it), begin (the prefix it follows), nodes, n_convs and conv_id (how many conversations
     pass through it, and the smallest of them).
     """
-    whole = named.select(F.lit(0).alias("above"), F.lit(ROOT).alias("begin"), "nodes", F.lit(1).cast("bigint").alias("n_convs"), "conv_id")
+    whole = named.withColumns({"above": F.lit(0), "begin": F.lit(ROOT), "n_convs": F.lit(1).cast("bigint")})
+    whole = whole.select("above", "begin", "nodes", "n_convs", "conv_id")
     waiting, merged = [_parts(whole.filter(F.size("nodes") > 0))], []
     for size in (1 << i for i in range(passes, -1, -1)):
         parts = reduce(DataFrame.unionByName, waiting).filter((F.col("length") > size // 2) & (F.col("length") <= size))
         same = [F.first(name).alias(name) for name in ("above", "begin", "nodes", "length")]
-        parts = materialize(parts.groupBy("name").agg(*same, F.sum("n_convs").alias("n_convs"), F.min("conv_id").alias("conv_id")))
+        parts = parts.groupBy("name").agg(*same, F.sum("n_convs").alias("n_convs"), F.min("conv_id").alias("conv_id"))
+        parts = materialize(parts)
         merged.append(parts)
         if size > 1:
             waiting.append(_cut(parts, size // 2))
@@ -106,7 +109,8 @@ def _grafts(own: DataFrame, merged: list[DataFrame]) -> DataFrame:
         names = F.col("nodes.name")
         path = F.arrays_zip(names.alias("name"), F.concat(F.array("begin"), F.slice(names, 1, (1 << i) - 1)).alias("begin"))
         upper = parts.filter(F.col("length") == 1 << i).select(F.col("name").alias("cut"), "above", path.alias("path"))
-        reached = forests.join(upper, forests.begin == upper.cut).select("above", "leaves", "saved", F.posexplode("path").alias("at", "node"))
+        reached = forests.join(upper, forests.begin == upper.cut)
+        reached = reached.select("above", "leaves", "saved", F.posexplode("path").alias("at", "node"))
         reached = reached.select("node.*", (F.col("above") + F.col("at") + 1).alias("depth"), "leaves", "saved")
         reached = reached.groupBy("name", "begin", "depth").agg(F.sum("leaves").alias("leaves"), F.sum("saved").alias("saved"))
         found.append(materialize(reached))
@@ -126,7 +130,8 @@ def prefix_trie(named: DataFrame) -> DataFrame:
     children = merged[0].groupBy(F.col("begin").alias("parent")).agg(F.count("*").alias("n_children"))
     nodes = merged[0].withColumns({"depth": F.col("above") + 1, "size": F.col("nodes")[0]["size"]})
     nodes = nodes.join(children, nodes.name == children.parent, "left").select(
-        "name", "begin", "depth", "conv_id", "n_convs", "size", F.coalesce("n_children", F.lit(0)).cast("bigint").alias("n_children")
+        *("name", "begin", "depth", "conv_id", "n_convs", "size"),
+        F.coalesce("n_children", F.lit(0)).cast("bigint").alias("n_children"),
     )
     nodes = materialize(nodes)
     leaf, saved = (F.col("n_children") == 0).cast("bigint"), (F.col("n_convs") - 1) * F.col("size")
@@ -137,7 +142,8 @@ def prefix_trie(named: DataFrame) -> DataFrame:
     below = nodes.join(totals, "name").join(parents, "begin", "left")
     below = below.withColumn("parent_conv_id", F.coalesce("parent_conv_id", F.lit(total.first)))
     n_children = F.coalesce(F.sum((F.col("depth") == 1).cast("bigint")), F.lit(0).cast("bigint"))
-    root = own.agg(n_children.alias("n_children"), F.greatest(F.sum("leaves"), F.lit(1)).alias("n_leaves"), F.coalesce(F.sum("saved"), F.lit(0)).alias("saved"))
+    n_leaves, saved = F.greatest(F.sum("leaves"), F.lit(1)), F.coalesce(F.sum("saved"), F.lit(0))
+    root = own.agg(n_children.alias("n_children"), n_leaves.alias("n_leaves"), saved.alias("saved"))
     root = root.filter(F.lit(total.n > 0)).withColumns(
         {
             "name": F.lit(ROOT),
@@ -156,8 +162,9 @@ def _join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, ids = batch.column("name").to_pylist(), batch.column("conv_id").to_pylist()
         starts = [i for i in range(len(names)) if not i or names[i] != names[i - 1]]
         pieces = [",".join(map(str, ids[a:b])) for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)]
-        columns = [pa.array([names[i] for i in starts], pa.binary()), pa.array([ids[i] for i in starts], pa.int64()), pa.array(pieces, pa.string())]
-        yield pa.RecordBatch.from_arrays(columns, ["name", "first", "ids"])
+        columns = [names[i] for i in starts], [ids[i] for i in starts], pieces
+        arrays = [pa.array(x, kind) for x, kind in zip(columns, (pa.binary(), pa.int64(), pa.string()), strict=True)]
+        yield pa.RecordBatch.from_arrays(arrays, ["name", "first", "ids"])
 
 
 def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,4 +195,5 @@ def endings(named: DataFrame) -> DataFrame:
     whole = named.select(last.alias("name"), "conv_id")
     pieces = whole.repartitionByRange("name", "conv_id").sortWithinPartitions("name", "conv_id")
     pieces = pieces.mapInArrow(_join_ids, "name binary, first bigint, ids string")
-    return pieces.repartition("name").sortWithinPartitions("name", "first").mapInArrow(_digest_ids, "name binary, ids_sha256 string")
+    pieces = pieces.repartition("name").sortWithinPartitions("name", "first")
+    return pieces.mapInArrow(_digest_ids, "name binary, ids_sha256 string")

@@ -155,7 +155,8 @@ class Block:
                 tied &= ~bits
                 need -= count
         rows = np.concatenate([_positions(sure), _positions(tied)[:need]])  # rows lie in the order of their ids
-        found = (np.array(sums[:64], np.uint64).reshape(-1, len(self.rows))[:, rows >> 6] >> (rows & 63).astype(np.uint64)) & np.uint64(1)
+        digits = np.array(sums[:64], np.uint64).reshape(-1, len(self.rows))
+        found = (digits[:, rows >> 6] >> (rows & 63).astype(np.uint64)) & np.uint64(1)
         weights = np.uint64(1) << np.arange(len(found), dtype=np.uint64)
         scores = (found * weights[:, None]).sum(axis=0, dtype=np.uint64) + np.uint64(constant % (1 << 64))
         return self.ids[rows], scores.view(np.int64)
