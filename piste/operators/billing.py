@@ -106,7 +106,8 @@ def upsert_payments(t: Tables, cutoff: str, path: str, bucket_bookings: int = BU
     named = t.replace(**{name: getattr(t, name).join(late, "rental_id", "left_semi") for name in ("rental", "rental_line")})
     lines = accepted_lines(named, carry=RENTAL_COLUMNS[1:])
     repriced = lines.groupBy(*RENTAL_COLUMNS).agg(_day_total(), F.max("inserted_at").alias("last")).where(F.col("last") >= cut)
-    merge_payments(path, _payments(repriced).select("rental_id", "payment_date", "amount", F.lit(True).alias("changed")), bucket_bookings)
+    changed = _payments(repriced).select("rental_id", "payment_date", "amount", F.lit(True).alias("changed"))
+    merge_payments(path, changed, bucket_bookings)
     return t.spark.read.parquet(path).select("rental_id", "payment_date", "amount", "changed")
 
 

@@ -52,6 +52,11 @@ class Deliveries:
     def on(self, days: list[dt.date]) -> Deliveries:
         return Deliveries(*[getattr(self, name).where(F.col("batch_day").isin(days)) for name in ACTIVITY])
 
+    def days(self) -> list[dt.date]:
+        """The days with a row, in order."""
+        days = functools.reduce(DataFrame.union, [getattr(self, name).select("batch_day") for name in ACTIVITY])
+        return sorted(row.batch_day for row in days.distinct().collect())
+
     def added_to(self, t: Tables) -> Tables:
         """The tables with the delivered rows."""
         return t.replace(**{name: getattr(t, name).unionByName(getattr(self, name).drop("batch_day")) for name in ACTIVITY})
@@ -206,8 +211,7 @@ def first_short_day(moves: DataFrame, stock: DataFrame) -> dt.date | None:
 def weigh_batches(t: Tables, new: Deliveries, stock: DataFrame) -> tuple[dict[dt.date, Counter], DataFrame]:
     """Violations of each day's batch, and the accepted batches' movements. ``t`` holds what the batches may refer to."""
     checkpoint_dir(t.spark)
-    days = functools.reduce(DataFrame.union, [getattr(new, name).select("batch_day") for name in ACTIVITY])
-    days = sorted(row.batch_day for row in days.distinct().collect())
+    days = new.days()
     facts, short = batch_facts(t, new).collect(), set()
     moves = daily_movements(new, accepted_lines(t)).checkpoint()
     while True:
@@ -262,11 +266,13 @@ def apply_batches(t: Tables, books: Ledger, new: Deliveries) -> dict[dt.date, Co
     ``t`` gives the stores, staff, items and customers. Applying the ledger's last batches again replaces their run.
     Returns the violations of each day's batch by table and rule.
     """
-    last_day = functools.reduce(DataFrame.union, [getattr(new, name).select("batch_day") for name in ACTIVITY]).agg(F.max("batch_day")).first()[0]
-    run = f"day-{last_day}"
+    last_day = new.days()[-1:]
+    if not last_day:
+        return {}
+    run = f"day-{last_day[0]}"
     runs = books.runs(before=run)
     if set(books.runs()) - {*runs, run}:
-        raise ValueError(f"the ledger holds later batches than {last_day}")
+        raise ValueError(f"the ledger holds later batches than {last_day[0]}")
     state = t.replace(**{name: books.read(name, runs).drop("run") for name in ACTIVITY})
     state, stock = concerned(state, new), books.latest("stock", ["equipment_id"], runs)
     violations, moves = weigh_batches(state, new, stock)
@@ -278,8 +284,9 @@ def apply_batches(t: Tables, books: Ledger, new: Deliveries) -> dict[dt.date, Co
 
 
 def _by_rule(t: Tables, violations: dict[dt.date, Counter]) -> DataFrame:
-    rows = [(day, table, rule, found[table, rule], not found) for day, found in violations.items() for table, rule in RULES]
-    return t.spark.createDataFrame(rows, "batch_day date, table_name string, rule string, violations bigint, accepted boolean")
+    rows = [(day, *rule, found[rule], not found) for day, found in violations.items() for rule in RULES]
+    schema = "batch_day date, table_name string, rule string, violations bigint, accepted boolean"
+    return t.spark.createDataFrame(rows, schema)
 
 
 def apply_rental_batch(t: Tables, start: str, end: str, out_dir: str | None = None) -> DataFrame:
@@ -315,7 +322,8 @@ def apply_batches_in_sequence(t: Tables, new: Deliveries, counted: DataFrame, ou
     books = Ledger(t.spark, out_dir)
     open_ledger(t, books, counted.groupBy("equipment_id").agg(F.sum("units").alias("stock")))
     violations = apply_batches(t, books, new)
-    sizes = [getattr(new, name).select("batch_day", F.lit(kind).alias("kind")) for name, kind in zip(ACTIVITY, ("rentals", "lines", "returns"), strict=True)]
-    sizes = functools.reduce(DataFrame.union, sizes).groupBy("batch_day").pivot("kind", ["rentals", "lines", "returns"]).count().fillna(0)
+    kinds = {"rentals": new.rental, "lines": new.rental_line, "returns": new.return_log}
+    rows = [delivered.select("batch_day", F.lit(kind).alias("kind")) for kind, delivered in kinds.items()]
+    sizes = functools.reduce(DataFrame.union, rows).groupBy("batch_day").pivot("kind", list(kinds)).count().fillna(0)
     found = [(day, not by_rule, by_rule.total()) for day, by_rule in violations.items()]
     return t.spark.createDataFrame(found, "batch_day date, accepted boolean, violations bigint").join(sizes, "batch_day")

@@ -72,7 +72,8 @@ def rental_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return billing.upsert_payments(load_tables(spark, folder), UPSERT_CUTOFF, os.path.join(run_folder(spark, "upsert"), "payment"))
+    path = os.path.join(run_folder(spark, "upsert"), "payment")
+    return billing.upsert_payments(load_tables(spark, folder), UPSERT_CUTOFF, path)
 
 
 def price_as_of_last_line(spark: SparkSession, folder: str) -> DataFrame:

@@ -255,7 +255,12 @@ def stock_changes(bookings: DataFrame) -> DataFrame:
     lines = (
         bookings.withColumn("newest", newest)
         .select("rental_id", F.explode(sides).alias("side"))
-        .select("rental_id", "side.sign", F.col("side.returns.time_stamp").alias("returned_at"), F.explode("side.lines").alias("line"))
+        .select(
+            "rental_id",
+            "side.sign",
+            F.col("side.returns.time_stamp").alias("returned_at"),
+            F.explode("side.lines").alias("line"),
+        )
         .groupBy("rental_id", "sign", F.col("line.equipment_id").alias("equipment_id"))
         .agg(F.min(F.struct("line.inserted_at", "line.quantity")).alias("first"), F.first("returned_at").alias("returned_at"))
     )
@@ -349,13 +354,15 @@ def new_log_events(bookings: DataFrame) -> DataFrame:
 
     def payment(item):
         of_item = F.filter("lines", lambda line: line["equipment_id"] == item)
-        return event(midnight(F.col("rental.start_date")), F.lit("PAYMENT"), F.array_min(F.transform(of_item, lambda line: line["arrived"])))
+        first = F.array_min(F.transform(of_item, lambda line: line["arrived"]))
+        return event(midnight(F.col("rental.start_date")), F.lit("PAYMENT"), first)
 
     rental = event(midnight(F.col("rental.start_date")), F.lit("RENTAL"), known)
     recorded = F.transform("events", lambda row: event(row["time_stamp"], row["event_type"], row["arrived"]))
-    events = F.when(known.isNotNull(), F.concat(F.array(rental), F.transform(F.array_distinct("lines.equipment_id"), payment), recorded))
-    events = events.when(F.col("rental_id").isNull(), recorded)
-    complete = bookings.select("rental_id", F.explode(F.filter(events, lambda row: due(row["at"]))).alias("event"))
+    payments = F.transform(F.array_distinct("lines.equipment_id"), payment)
+    events = F.when(known.isNotNull(), F.concat(F.array(rental), payments, recorded))
+    events = F.filter(events.when(F.col("rental_id").isNull(), recorded), lambda row: due(row["at"]))
+    complete = bookings.select("rental_id", F.explode(events).alias("event"))
     return complete.select("event.time_stamp", "rental_id", "event.event_type")
 
 
