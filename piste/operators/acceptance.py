@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piste.functions import enum_key
-from piste.operators.copies import expand_copies
+from piste.operators.copies import deal_by_booking, expand_copies
 from piste.schema import EVENT_TYPES, RATING_RANGE
 from piste.sources.tables import Tables
 
@@ -63,7 +63,7 @@ def accepted_lines(t: Tables, rentals: DataFrame | None = None, carry: tuple[str
     rentals = accepted_rentals(t) if rentals is None else rentals
     first = F.min(F.struct("inserted_at", "quantity")).alias("first")
     return (
-        t.rental_line.where(F.col("quantity").isNotNull())
+        deal_by_booking(t.rental_line.where(F.col("quantity").isNotNull()))
         .join(rentals.select("rental_id", *carry), "rental_id")  # rentals have one row each
         .groupBy("rental_id", "equipment_id", *carry)
         .agg(first)
