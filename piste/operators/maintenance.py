@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from piste.functions import enum_key
 from piste.operators.acceptance import ACCEPTED_SQL, accepted_rentals
+from piste.operators.copies import deal_by_booking
 from piste.operators.ids import assign_ids
 from piste.operators.inventory import STOCK_ON_HAND_SQL, stock_levels
 from piste.operators.quality import email_groups
@@ -159,7 +160,7 @@ def deletable_rentals(t: Tables) -> DataFrame:
     """Accepted rentals that nothing blocks: no line and no rating row names them."""
     return (
         accepted_rentals(t)
-        .join(t.rental_line.select("rental_id"), "rental_id", "left_anti")
+        .join(deal_by_booking(t.rental_line.select("rental_id")), "rental_id", "left_anti")
         .join(t.rating.select("rental_id"), "rental_id", "left_anti")
         .select("rental_id")
     )

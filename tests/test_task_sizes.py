@@ -2,7 +2,7 @@
 
 import pytest
 
-from piste.operators import events
+from piste.operators import events, maintenance
 from seed import seed_tables
 
 JOBS = {
@@ -14,3 +14,14 @@ JOBS = {
 def test_small_partitions_are_not_merged(spark, name):
     wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert JOBS[name](seed_tables(spark)).rdd.getNumPartitions() >= wanted
+
+
+def test_small_partitions_of_deletable_rentals_are_not_merged(spark):
+    t, limit = seed_tables(spark), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    some = {name: getattr(t, name).where("rental_id <= 20") for name in ("rating", "rental_line")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as where no table is small enough to broadcast
+    try:
+        parts = maintenance.deletable_rentals(t.replace(**some)).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert parts >= int(spark.conf.get("spark.sql.shuffle.partitions"))
