@@ -2,11 +2,12 @@
 
 import pytest
 
-from piste.operators import events, maintenance
+from piste.operators import events, inventory, maintenance
 from seed import seed_tables
 
 JOBS = {
     "payment_events": events.payment_events,
+    "stock_movements": inventory.stock_movements,
 }
 
 
