@@ -2,12 +2,13 @@
 
 import pytest
 
-from piste.operators import events, inventory, maintenance
+from piste.operators import acceptance, events, inventory, maintenance, returns
 from seed import seed_tables
 
 JOBS = {
     "payment_events": events.payment_events,
     "stock_movements": inventory.stock_movements,
+    "units_per_return": lambda t: returns.units_per_return(acceptance.valid_returns(t), acceptance.accepted_lines(t)),
 }
 
 
