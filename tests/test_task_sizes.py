@@ -2,11 +2,12 @@
 
 import pytest
 
-from piste.operators import acceptance, events, inventory, maintenance, returns
+from piste.operators import acceptance, billing, events, inventory, maintenance, returns
 from seed import seed_tables
 
 JOBS = {
     "payment_events": events.payment_events,
+    "paid_rentals": billing.paid_rentals,
     "stock_movements": inventory.stock_movements,
     "units_per_return": lambda t: returns.units_per_return(acceptance.valid_returns(t), acceptance.accepted_lines(t)),
 }
