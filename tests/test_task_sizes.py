@@ -10,6 +10,7 @@ JOBS = {
     "paid_rentals": billing.paid_rentals,
     "stock_movements": inventory.stock_movements,
     "units_per_return": lambda t: returns.units_per_return(acceptance.valid_returns(t), acceptance.accepted_lines(t)),
+    "unpaid_rentals": returns.unpaid_rentals,
 }
 
 
