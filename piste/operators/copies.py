@@ -42,10 +42,15 @@ def expand_copies(df: DataFrame, count_col: str = "copies", chunk: int = CHUNK)
     )
 
 
-def deal_by_booking(rows: DataFrame) -> DataFrame:
-    """The rows with each booking's in one task, over as many tasks as ``spark.sql.shuffle.partitions`` says.
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows with those of equal keys in one task, over as many tasks as ``spark.sql.shuffle.partitions`` says.
 
     Adaptive execution merges partitions by their compressed size. Where several joins then sort them one after the
     other, a task needs many times that size in memory. It leaves a number of partitions that is asked for as it is.
     """
-    return rows.repartition(_spread(rows), "rental_id")
+    return rows.repartition(_spread(rows), *keys)
+
+
+def deal_by_booking(rows: DataFrame) -> DataFrame:
+    """The rows with each booking's in one task; see ``deal``."""
+    return deal(rows, "rental_id")

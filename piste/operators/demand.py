@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from piste.operators.acceptance import ACCEPTED_SQL, accepted_lines, accepted_rentals
-from piste.operators.inventory import running_total
+from piste.operators.copies import deal
 from piste.operators.reports import _CATEGORY_LINE_SQL, category_lines
 from piste.schema import CATEGORIES, SEASONS
 from piste.sources.tables import Tables
@@ -86,19 +86,27 @@ def overbooked_lines(t: Tables) -> DataFrame:
     left. ``short_days`` counts the dates with a shortage; ``short_units`` is the largest one and ``short_day`` its
     first date. Recorded returns play no part, and items whose stock is not tracked are left out.
     """
-    lines = accepted_lines(t, carry=("start_date", "return_date")).where(
-        (F.col("quantity") > 0) & (F.col("return_date") > F.col("start_date"))
+    tracked = t.gear.where(F.col("stock").isNotNull()).select("equipment_id", "stock")
+    lines = (
+        accepted_lines(t, carry=("start_date", "return_date"))
+        .where((F.col("quantity") > 0) & (F.col("return_date") > F.col("start_date")))
+        .join(tracked, "equipment_id")
     )
-    days = lines.select(
-        "rental_id",
-        "equipment_id",
-        "quantity",
-        "inserted_at",
-        F.explode(F.sequence(F.col("start_date"), F.date_sub(F.col("return_date"), 1))).alias("day"),
+    last = F.date_sub("return_date", 1)
+    weeks = F.sequence(F.trunc("start_date", "week"), F.trunc(last, "week"), F.expr("interval 7 days"))
+    # Lines are dealt out by item and week, and only then expanded to dates.
+    weekly = lines.select(
+        "rental_id", "equipment_id", "quantity", "inserted_at", "stock", "start_date", last.alias("last"), F.explode(weeks).alias("week")
+    )
+    days = F.sequence(F.greatest("start_date", "week"), F.least("last", F.date_add("week", 6)))
+    arrival = Window.partitionBy("equipment_id", "week", "day").orderBy("inserted_at", "rental_id")
+    taken = F.sum("quantity").over(arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    short = (
+        deal(weekly, "equipment_id", "week")
+        .select("rental_id", "equipment_id", "quantity", "inserted_at", "stock", "week", F.explode(days).alias("day"))
+        .withColumn("short", taken - F.col("stock"))
+        .where("short > 0")
     )
-    taken = running_total(days, ["equipment_id", "day"], ["inserted_at", "rental_id"], "quantity", "taken")
-    tracked = t.gear.where(F.col("stock").isNotNull()).select("equipment_id", "stock")
-    short = taken.join(tracked, "equipment_id").withColumn("short", F.col("taken") - F.col("stock")).where("short > 0")
     worst = F.min(F.struct((-F.col("short")).alias("left"), "day"))
     return (
         short.groupBy("rental_id", "equipment_id")

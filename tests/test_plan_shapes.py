@@ -109,3 +109,8 @@ def test_stock_jobs_derive_accepted_lines_once(t, job):
     stock.collect()
     plan = stock._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("partial_min(struct(inserted_at") == 1, plan
+
+
+def test_lines_are_dealt_out_before_they_are_expanded_to_dates(t):
+    plan = plan_text(demand.overbooked_lines(t))
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "day#" in line]
