@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from piste.operators.acceptance import ACCEPTED_SQL, accepted_lines, accepted_rentals, valid_returns
+from piste.operators.copies import deal
 from piste.sources.tables import Tables
 
 
@@ -144,45 +145,38 @@ def stock_at_time_sql(as_of: str) -> str:
     return f"SELECT equipment_id, stock FROM ({inner})"
 
 
-def running_total(rows: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` over all rows of the same ``keys`` up to and with each row, in ``order``.
-
-    ``order`` begins with a time, never NULL. A two-level running sum: rows are cut into chunks of one hour,
-    the chunk totals give each chunk its start (a window over one row per chunk), and only the rows of one
-    chunk are sorted together. A busy key is spread over many tasks instead of one.
-    """
-    chunked = rows.withColumn("_chunk", F.date_trunc("hour", F.col(order[0])))
-    totals = chunked.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_total"))
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(*keys, "_chunk", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        chunked.join(starts, [*keys, "_chunk"])
-        .withColumn(name, F.col("_before") + F.sum(value).over(within))
-        .select(*rows.columns, name)
-    )
-
-
 def running_stock(movements: DataFrame, opening: DataFrame, keys: tuple[str, ...] = ("equipment_id",)) -> DataFrame:
     """Stock after each movement, in (at_time, kind, rental_id) order per item.
 
-    ``movements`` has ``equipment_id, at_time, kind, rental_id, delta, copies``.
+    ``movements`` has ``equipment_id, at_time, kind, rental_id, delta, copies``; those without a time count as the
+    first, and are not returned.
     With more ``keys`` in both tables, each of their values starts from its own ``opening_stock``.
     Identical movements are merged first (their order among themselves does
     not matter), and ``stock_after`` is the lowest level the merged group
     reaches: after its first copy when it adds stock, after its last when it
     takes stock out.
+
+    The running sum has two levels: movements are cut into chunks of one hour, the chunks' totals give each chunk its
+    start (a window over one row per chunk), and only the movements of one chunk are sorted together. So a busy item
+    is spread over many tasks. Movements are dealt out by chunk before they are merged, and both levels read that one
+    shuffle.
     """
-    merged = movements.groupBy(*keys, "at_time", "kind", "rental_id", "delta").agg(
-        F.sum("copies").alias("copies")
-    )
+    chunk = [*keys, "_chunk"]
+    hour = F.coalesce(F.date_trunc("hour", F.col("at_time")), F.timestamp_seconds(F.lit(0)))
+    dealt = deal(movements.withColumn("_chunk", hour), *chunk)
+    merged = dealt.groupBy(*chunk, "at_time", "kind", "rental_id", "delta").agg(F.sum("copies").alias("copies"))
     moved = merged.withColumn("_moved", F.col("delta") * F.col("copies"))
-    running = running_total(moved, [*keys], ["at_time", "kind", "rental_id"], "_moved", "_sum")
-    after = F.col("opening_stock") + F.col("_sum")
+    totals = moved.groupBy(*chunk).agg(F.sum("_moved").alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_total").over(earlier), F.lit(0))
+    starts = totals.select(*chunk, before.alias("_before")).join(opening, [*keys])
+    within = Window.partitionBy(*chunk).orderBy("at_time", "kind", "rental_id").rowsBetween(Window.unboundedPreceding, 0)
+    after = F.col("opening_stock") + F.col("_before") + F.sum("_moved").over(within)
     lowest = F.when(F.col("delta") >= 0, after - F.col("_moved") + F.col("delta")).otherwise(after)
-    return running.join(opening, [*keys]).select(
+    running = moved.join(starts, chunk).select(
         *keys, "at_time", "kind", "rental_id", "delta", "copies", lowest.alias("stock_after")
     )
+    return running.where(F.col("at_time").isNotNull())
 
 
 def stock_movements(t: Tables) -> DataFrame:
