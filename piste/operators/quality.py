@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piste.functions import enum_key, fold_text
+from piste.operators.copies import deal
 from piste.schema import ENUMS, INT_DOMAINS, PRIMARY_KEYS, RATING_RANGE, REFERENCES, REQUIRED, TEXT_LIMITS
 from piste.sources.tables import Tables
 
@@ -263,6 +264,10 @@ def validate_tables(t: Tables, out_path: str | None = None) -> DataFrame:
     return failing.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
+# Keyed tables that grow with the business, so that their rows are dealt out before they are checked.
+GROWING = ("renter", "rental", "rental_line", "rating")
+
+
 def failing_rows(t: Tables) -> DataFrame:
     """One row per (input row, rule it breaks): ``table_name, rule, row``."""
     frames = []
@@ -280,7 +285,7 @@ def failing_rows(t: Tables) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("_key_rows"))
                 .where(F.col("_key_rows") > 1)
             )
-            work = work.join(repeated, keys, "left")
+            work = (deal(df, *keys) if table in GROWING else df).join(repeated, keys, "left")
             flags["primary_key"] = _any_null(keys) | F.col("_key_rows").isNotNull()
         flags |= row_rules(table)
         if table == "renter":

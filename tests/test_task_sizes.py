@@ -2,7 +2,7 @@
 
 import pytest
 
-from piste.operators import acceptance, billing, events, inventory, maintenance, returns
+from piste.operators import acceptance, billing, events, inventory, maintenance, quality, returns
 from seed import seed_tables
 
 JOBS = {
@@ -29,3 +29,8 @@ def test_small_partitions_of_deletable_rentals_are_not_merged(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert parts >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_checked_tables_are_dealt_out(spark):
+    plan = quality.failing_rows(seed_tables(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") >= len(quality.GROWING)
