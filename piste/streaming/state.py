@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 STATUS_OUTPUT = (
     "rental_id bigint, equipment_id bigint, quantity bigint, inserted_at timestamp_ntz, status string, copies bigint"
 )
-STATUS_STATE = "lines string"
+STATUS_STATE = "lines binary"
 
-BLOCK_BITS = 6  # 64 bookings in a block
+BLOCK_BITS = 9  # 512 bookings in a block, whose state loads faster than Python is called
 
 
 def block_of(rental_id: str) -> Column:
@@ -33,17 +34,19 @@ def block_of(rental_id: str) -> Column:
     return F.shiftright(rental_id, BLOCK_BITS)
 
 
-def _micros(ts) -> int | None:
-    return None if pd.isna(ts) else int(pd.Timestamp(ts).value // 1000)
+def _texts(column: pd.Series) -> list[str]:
+    """Whole numbers, or times as microseconds, as JSON text."""
+    numbers = column.to_numpy("datetime64[us]").astype("int64") if column.dtype.kind == "M" else column
+    return ["null" if missing else str(int(x)) for x, missing in zip(numbers.tolist(), column.isna().tolist())]
 
 
-def _whole(number) -> int | None:
-    return None if pd.isna(number) else int(number)
+def _parsed(texts) -> list:
+    """The values of many JSON texts, read in one go, which costs far less than one by one."""
+    return json.loads(f"[{','.join(texts)}]")
 
 
-def _statuses(counts: dict) -> list:
+def _statuses(rows: list) -> list:
     """Status and copies of each distinct row of one item in one booking: (row, status, copies)."""
-    rows = [(json.loads(entry), n) for entry, n in counts.items()]
     out = [(row, row[2], n) for row, n in rows if row[2] is not None]
     order = lambda r: (r[0][0] is not None, r[0][0] or 0, r[0][1])  # a line without a time comes first
     competing = sorted(((row, n) for row, n in rows if row[2] is None), key=order)
@@ -65,22 +68,26 @@ def line_statuses(key, frames, state):
     lines = json.loads(state.get[0]) if state.exists else {}
     touched = set()
     for frame in frames:
-        for row in frame.itertuples(index=False):
-            line = json.dumps([_whole(row.rental_id), _whole(row.equipment_id)])
-            entry = json.dumps([_micros(row.inserted_at), _whole(row.quantity), None if pd.isna(row.rule) else row.rule])
+        rules = ["null" if missing else f'"{rule}"' for rule, missing in zip(frame["rule"], frame["rule"].isna())]
+        columns = [_texts(frame[name]) for name in ("rental_id", "equipment_id", "inserted_at", "quantity")]
+        for rental, item, time, quantity, rule in zip(*columns, rules):
+            line, entry = f"[{rental}, {item}]", f"[{time}, {quantity}, {rule}]"
             counts = lines.setdefault(line, {})
             counts[entry] = counts.get(entry, 0) + 1
             touched.add(line)
-    state.update((json.dumps(lines),))
-    out = [(*json.loads(line), *found) for line in sorted(touched) for found in _statuses(lines[line])]
+    state.update((json.dumps(lines).encode(),))
+    touched = sorted(touched)
+    rows = iter(_parsed(entry for line in touched for entry in lines[line]))
+    found = [_statuses([(next(rows), n) for n in lines[line].values()]) for line in touched]
+    out = [(*ids, *status) for ids, statuses in zip(_parsed(touched), found) for status in statuses]
     yield pd.DataFrame(
         {
-            "rental_id": pd.Series([o[0] for o in out], dtype="Int64"),
-            "equipment_id": pd.Series([o[1] for o in out], dtype="Int64"),
-            "quantity": pd.Series([o[2][1] for o in out], dtype="Int64"),
-            "inserted_at": pd.to_datetime([o[2][0] for o in out], unit="us"),
+            "rental_id": pd.array([o[0] for o in out], dtype="Int64"),
+            "equipment_id": pd.array([o[1] for o in out], dtype="Int64"),
+            "quantity": pd.array([o[2][1] for o in out], dtype="Int64"),
+            "inserted_at": np.array([o[2][0] for o in out], dtype="datetime64[us]"),
             "status": [o[3] for o in out],
-            "copies": pd.Series([o[4] for o in out], dtype="int64"),
+            "copies": [o[4] for o in out],
         }
     )
 

@@ -12,6 +12,7 @@ from piste import load_tables
 from piste.operators import acceptance, billing, events, inventory, reports
 from piste.schema import SCHEMAS
 from piste.streaming import jobs as J
+from piste.streaming import state
 from piste.streaming.store import BatchLog
 from seed import seed_tables
 
@@ -152,6 +153,12 @@ def test_lines_without_a_booking_or_a_time_are_quarantined(spark, scratch_dir):
     _same(J.current_line_status(spark, f"{scratch_dir}/out"), acceptance.quarantine_rental_lines(t))
 
 
+def test_neighbouring_bookings_share_a_call_of_python(spark):
+    """A call costs as much as hundreds of lines."""
+    blocks = spark.range(100_000).select(state.block_of("id").alias("block")).distinct()
+    assert blocks.count() <= 200
+
+
 @pytest.mark.parametrize(("job", "streams"), [(J.stream_stock_on_hand, 2), (J.stream_event_log, 3)])
 def test_streams_are_read_once_and_without_python(odd, scratch_dir, job, streams):
     live = _split_source(odd, scratch_dir)
