@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from piste.functions import enum_key
 from piste.operators.acceptance import LINE_COLUMNS, accepted_lines, accepted_rentals, priced_gear, recorded_events
-from piste.operators.billing import payments_from_lines
+from piste.operators.billing import payments_from_lines, rental_payments
 from piste.operators.events import log_events, number_events, payment_events, rental_events
 from piste.operators.inventory import running_stock, stock_levels
 from piste.operators.quality import row_rules
@@ -227,11 +227,8 @@ def weigh_batches(t: Tables, new: Deliveries, stock: DataFrame) -> tuple[dict[dt
 
 def open_ledger(t: Tables, books: Ledger, stock: DataFrame) -> None:
     """Begin a ledger with the existing activity, its payments and log, and the ``stock`` of each tracked item."""
-    rentals = accepted_rentals(t)
-    lines = accepted_lines(t, rentals)
-    payments = payments_from_lines(lines, rentals).select("rental_id", "payment_date", "amount")
-    log = number_events(log_events(t, rentals, lines))
-    books.write(OPENING, {name: getattr(t, name) for name in ACTIVITY} | {"payment": payments, "stock": stock} | _log(log, 0))
+    log = number_events(log_events(t))
+    books.write(OPENING, {name: getattr(t, name) for name in ACTIVITY} | {"payment": rental_payments(t), "stock": stock} | _log(log, 0))
 
 
 def _log(log: DataFrame, last: int) -> dict[str, DataFrame]:
