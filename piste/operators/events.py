@@ -31,8 +31,11 @@ SELECT rental_id, CAST(start_date AS TIMESTAMP) AS time_stamp, 'RENTAL' AS event
 def payment_events(t: Tables, rentals: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
     """One PAYMENT event per accepted line, with the line's item kept for ordering."""
     rentals = accepted_rentals(t) if rentals is None else rentals
-    lines = accepted_lines(t, rentals) if lines is None else lines
-    return lines.select("rental_id", "equipment_id").join(rentals.select("rental_id", "start_date"), "rental_id").select(
+    if lines is None:
+        dated = accepted_lines(t, rentals, carry=("start_date",))
+    else:
+        dated = lines.select("rental_id", "equipment_id").join(rentals.select("rental_id", "start_date"), "rental_id")
+    return dated.select(
         "rental_id", midnight(F.col("start_date")).alias("time_stamp"), F.lit("PAYMENT").alias("event_type"), "equipment_id"
     )
 

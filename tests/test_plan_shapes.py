@@ -79,6 +79,18 @@ def test_payments_read_bookings_once(spark, t):
     assert len(scans) == 1
 
 
+def test_payment_events_read_bookings_once(spark, t):
+    """Also where no table is small enough to broadcast."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(events.payment_events(t))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    scans = [part for part in plan.split("\n\n") if "Scan parquet" in part and "/rental.parquet" in part]
+    assert len(scans) == 1
+
+
 def test_scans_read_only_needed_columns(t):
     plan = plan_text(reports.most_profitable_store(t))
     assert "ReadSchema: struct<customer_id:bigint>" in plan
