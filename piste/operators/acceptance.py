@@ -21,7 +21,7 @@ execution splits the partitions of very active customers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from piste.functions import enum_key
@@ -93,8 +93,7 @@ def line_status(t: Tables, lines: DataFrame | None = None, rentals: DataFrame |
     known_rental = rentals.select("rental_id", F.lit(True).alias("_rental_ok"))
     known_item = priced_gear(t).select("equipment_id", F.lit(True).alias("_item_ok"))
     counted = (
-        lines.groupBy(*LINE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        deal_by_booking(lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_n")))
         .join(known_rental, "rental_id", "left")
         .join(known_item, "equipment_id", "left")
         .withColumn(
@@ -105,13 +104,10 @@ def line_status(t: Tables, lines: DataFrame | None = None, rentals: DataFrame |
         )
         .select(*LINE_COLUMNS, "_rule", "_n")
     )
-    # Only rows that pass the first three rules compete for their key.
-    winners = (
-        counted.where(F.col("_rule").isNull())
-        .groupBy("rental_id", "equipment_id")
-        .agg(F.min(F.struct("inserted_at", "quantity")).alias("_w"))
-    )
-    decided = counted.join(winners, ["rental_id", "equipment_id"], "left")
+    # Only rows that pass the first three rules compete for their key. A booking's rows are in one task already, so a
+    # window finds the winner without another shuffle.
+    competing = F.when(F.col("_rule").isNull(), F.struct("inserted_at", "quantity"))
+    decided = counted.withColumn("_w", F.min(competing).over(Window.partitionBy("rental_id", "equipment_id")))
     wins = (
         F.col("_rule").isNull()
         & F.col("inserted_at").eqNullSafe(F.col("_w.inserted_at"))
